@@ -1,0 +1,65 @@
+"""Folders on any file system that Spark can reach."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+# Left to itself, a file stream skips files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
+
+def literal_path(path: str) -> str:
+    """Escape a path so that Spark's readers don't take any part of it for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system. It needn't exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._hadoop_path(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(given)
+        self.uri: str = self._path.toString()
+
+    def path_to(self, name: str) -> str:
+        """The URI of an entry in this folder."""
+        return f"{self.uri.rstrip('/')}/{name}"
+
+    def depth(self) -> int:
+        """The number of path segments between the root of the file system and this folder."""
+        return self._path.depth()
+
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._path)
+
+    def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        if not self.exists():
+            self._files.mkdirs(self._path)
+
+    def create_temporary(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.uri)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def contains(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._files.exists(self._hadoop_path(self.path_to(name)))
+
+    def entries(self) -> list[str]:
+        """The sorted names in the folder, without those that Spark treats as hidden."""
+        if not self.exists():
+            return []
+        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry of the folder another name."""
+        source, target = self.path_to(name), self.path_to(new_name)
+        if not self._files.rename(self._hadoop_path(source), self._hadoop_path(target)):
+            raise OSError(f"could not rename {source} to {target}")

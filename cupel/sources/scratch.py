@@ -1,0 +1,39 @@
+"""Working storage that every executor can reach and that outlives any one of them."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cupel.sources.folders import Folder, literal_path
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder under `spark.checkpoint.dir` that lasts until the application ends."""
+    folder = Folder(spark, f"{_shared_root(spark)}/cupel-{purpose}-{uuid.uuid4().hex}")
+    folder.create_temporary()
+    return folder.uri
+
+
+def checkpointed(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once and continue from a scratch table.
+
+    Unlike a cache, the table survives the loss of executors, cuts the lineage, and tells the
+    optimizer its true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, purpose)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="cupel-"))
+    return context.getCheckpointDir()
