@@ -1,7 +1,7 @@
 """Rules that flag silver rows for a person to look at. Each flagged row gives one flag."""
 
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ MAX_DISCOUNT_PCT = 50
 ESTABLISHED_AFTER_DAYS = 365
 DORMANT_AFTER_DAYS = 90
 
+CENT = Decimal("0.01")
+
 
 def detect_anomalies(layers: Layers) -> DataFrame:
     """The flags of all rules: `table_name`, `record_id`, `anomaly_type` and `details`."""
@@ -43,7 +45,9 @@ def amount_outliers(orders: DataFrame, reach: Decimal = REACH) -> DataFrame:
         total,
         *(F.lit(fence).cast(MONEY) for fence in fences),
     )
-    outliers = orders.where(~total.between(*fences))
+    # Narrowed to whole cents, the fences select the same rows and reach the Parquet scan.
+    low, high = fences.low.quantize(CENT, ROUND_CEILING), fences.high.quantize(CENT, ROUND_FLOOR)
+    outliers = orders.where(~total.between(low, high))
     return _flags(outliers, "STG_ORDERS", "order_id", AMOUNT_OUTLIER, details)
 
 

@@ -1,6 +1,9 @@
-"""Exact money sums and ratios. No rounded figure passes through a floating-point number."""
+"""Exact money sums, means and rounded ratios.
 
-from decimal import Decimal
+An amount here is a decimal with two places and at most 15 digits, like every price, total and
+percentage of the feeds. Amounts are worked on as whole cents, because Spark's decimals fall back
+to slow big-number arithmetic beyond 18 digits, and any sum of them is that wide.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,28 +12,37 @@ MONEY = "decimal(38,2)"
 
 
 def or_zero(value: Column | str) -> Column:
-    """The value, or 0 for null, in the value's own numeric type."""
-    return F.coalesce(value, F.lit(0).cast("tinyint"))
+    """The value, or 0 for null."""
+    return F.coalesce(value, F.lit(0))
 
 
-def cents(column: str) -> Column:
-    """An amount as a whole number of cents, which divides much faster than a decimal."""
-    return (F.col(column) * 100).cast("bigint")
+def cents(amount: str) -> Column:
+    """An amount in whole cents. A double holds 15 digits, so the short cut through it is exact."""
+    return F.expr(f"CAST(rint(CAST({amount} AS DOUBLE) * 100) AS BIGINT)")
 
 
-def money_sum(column: str) -> Column:
-    """Aggregate: the exact sum of an amount, null without rows."""
-    return F.sum(column).cast(MONEY)
+def from_cents(whole_cents: Column) -> Column:
+    """Whole cents as money."""
+    return (whole_cents * F.expr("0.01")).cast(MONEY)
+
+
+def amount_sum(amount: str, only_if: Column | None = None) -> Column:
+    """Aggregate: the exact sum of an amount over all or some rows, 0 without any.
+
+    It holds up to 9e16, ample for one order, customer or day. Grand totals use `money_sum`.
+    """
+    counted = cents(amount) if only_if is None else F.when(only_if, cents(amount))
+    return from_cents(or_zero(F.sum(counted)))
 
 
-def money_sum_if(condition: Column, column: str) -> Column:
-    """Aggregate: the exact sum of an amount over the matching rows, 0 without any."""
-    return or_zero(F.sum(F.when(condition, F.col(column)))).cast(MONEY)
+def amount_mean(amount: str) -> Column:
+    """Aggregate: the unrounded mean of an amount. Whole cents add up alike in any row order."""
+    return F.avg(cents(amount)) / 100
 
 
-def mean(column: str) -> Column:
-    """Aggregate: the unrounded mean, from an exact sum, so that row order can't change it."""
-    return F.try_divide(F.sum(column).cast("double"), F.count(column))
+def money_sum(column: str) -> Column:
+    """Aggregate: the exact sum of any money column, null without rows."""
+    return F.sum(column).cast(MONEY)
 
 
 def rounded_mean(column: str, places: int = 2) -> Column:
@@ -45,9 +57,9 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Co
     the quotient off one digit past `places` leaves exactly one rounding.
     """
     digits = places + 1
-    shifted = numerator * F.lit(10**digits).cast("bigint")
+    shifted = numerator * F.expr(f"{10**digits}L")
     truncated = F.call_function("div", shifted, F.when(denominator != 0, denominator))
-    return (truncated * Decimal(1).scaleb(-digits)).cast(f"decimal(18,{places})")
+    return (truncated * F.expr(f"1E-{digits}BD")).cast(f"decimal(18,{places})")
 
 
 def percent(part: Column, whole: Column, places: int = 2) -> Column:

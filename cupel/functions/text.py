@@ -21,3 +21,9 @@ def distinct_list(column: str) -> Column:
     one copy of each value, however many rows the group has.
     """
     return F.array_join(F.sort_array(F.collect_set(column)), ", ")
+
+
+def sql_text(text: str) -> str:
+    """The text as a literal of Spark SQL."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

@@ -1,27 +1,22 @@
 """Which tables the layers have, and which metrics watch them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.numbers import or_zero, rounded_ratio
-from cupel.operators.frames import small_frame, union_all
-from cupel.session import for_each
-from cupel.sources import schemas
-from cupel.sources.tables import MissingTable
-from cupel.sources.warehouse import LAYER_OF, LAYERS, Warehouse
+from cupel.operators.frames import union_all
+from cupel.sources.warehouse import LAYER_OF, LAYERS
 
 BASE_TABLE = "BASE TABLE"
 LAYER_SCHEMAS = tuple(layer.upper() for layer in LAYERS)
 
 
-def table_catalog(warehouse: Warehouse) -> DataFrame:
-    """The catalog view of a warehouse's stored layer tables, from the metadata of their files."""
+def table_catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The catalog view of stored layer tables, from the metadata of their files."""
 
-    def describe(name):
-        try:
-            table = warehouse.read(name)
-        except MissingTable:
-            return small_frame(warehouse.spark, [], schemas.TABLE_CATALOG)
+    def describe(name, table):
         files = table.groupBy(
             "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
         ).count()
@@ -35,7 +30,7 @@ def table_catalog(warehouse: Warehouse) -> DataFrame:
             F.convert_timezone(None, F.lit("UTC"), written).alias("last_altered"),
         )
 
-    return union_all(for_each(warehouse.spark, LAYER_OF, describe).values())
+    return union_all(describe(name, table) for name, table in tables.items())
 
 
 def table_inventory(catalog: DataFrame) -> DataFrame:

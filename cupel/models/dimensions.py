@@ -6,10 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.dates import days_between, is_weekend
-from cupel.functions.numbers import MONEY, money_sum, or_zero, percent, rounded_ratio
+from cupel.functions.numbers import (
+    MONEY,
+    cents,
+    from_cents,
+    money_sum,
+    or_zero,
+    percent,
+    rounded_ratio,
+)
 from cupel.functions.rules import first_match
 from cupel.models import rollups, vocabulary
-from cupel.operators.frames import zero_filled
 from cupel.operators.skew import spread_join
 
 
@@ -21,7 +28,6 @@ def customer_orders(
     The columns of the `per_customer` frames are added before the tier.
     """
     history = _order_history(orders)
-    counts_and_sums = [name for name in history.columns[1:] if not name.endswith("_date")]
     rows = spread_join(customers, "customer_id", history, *per_customer)
 
     order_count, spend = F.col("total_orders"), F.col("lifetime_spend")
@@ -31,7 +37,7 @@ def customer_orders(
         tier: (order_count >= fewest_orders) & (spend >= least_spend)
         for tier, (fewest_orders, least_spend) in vocabulary.LOYALTY_TIERS.items()
     }
-    return zero_filled(rows, counts_and_sums).select(
+    return rows.fillna(0, history.columns[1:]).select(
         "customer_id",
         "first_name",
         "last_name",
@@ -68,7 +74,7 @@ def dim_customers(
     """One row per customer with order history, preferred channel, payments and loyalty tier."""
     cash = _customer_cash(orders, payments)
     rows = customer_orders(customers, orders, as_of, _preferred_channel(orders), cash)
-    return zero_filled(rows, cash.columns[1:])
+    return rows.fillna(0, cash.columns[1:])
 
 
 def _order_history(orders: DataFrame) -> DataFrame:
@@ -76,7 +82,7 @@ def _order_history(orders: DataFrame) -> DataFrame:
     statuses = {name.lower(): F.col("status") == name for name in vocabulary.FINAL_STATUSES}
     per_order = orders.groupBy("customer_id", "order_id").agg(
         F.count("*").alias("copies"),
-        F.sum("total_amount").alias("amount"),
+        F.sum(cents("total_amount")).alias("cents"),
         F.min("order_date").alias("earliest"),
         F.max("order_date").alias("latest"),
         F.count_if("is_high_value").alias("high_value"),
@@ -85,8 +91,8 @@ def _order_history(orders: DataFrame) -> DataFrame:
     )
     return per_order.groupBy("customer_id").agg(
         F.count("*").alias("total_orders"),
-        money_sum("amount").alias("lifetime_spend"),
-        (F.sum("amount").cast("double") / F.sum("copies")).alias("avg_order_value"),
+        from_cents(F.sum("cents")).alias("lifetime_spend"),
+        (F.sum("cents") / F.sum("copies") / 100).alias("avg_order_value"),
         F.min("earliest").alias("first_order_date"),
         F.max("latest").alias("last_order_date"),
         F.sum("high_value").alias("high_value_order_count"),
@@ -118,7 +124,7 @@ def dim_products(products: DataFrame, items: DataFrame, orders: DataFrame) -> Da
     `days_of_stock_remaining` assumes that the pace between the first and last sale goes on.
     """
     sold = _product_sales(items, orders)
-    measures = [name for name in sold.columns[1:] if not name.endswith("_date")]
+    rows = spread_join(products, "product_id", sold).fillna(0, sold.columns[1:])
 
     # As decimals, these can be scaled for rounding without overflowing.
     units = F.col("total_units_sold").cast("decimal(20,0)")
@@ -126,7 +132,7 @@ def dim_products(products: DataFrame, items: DataFrame, orders: DataFrame) -> Da
     span = days_between("first_sold_date", "last_sold_date")
     cover = rounded_ratio(stock * _if_positive(span), units, 0)
     tiers = {tier: F.col("total_revenue") > floor for tier, floor in vocabulary.SALES_TIERS.items()}
-    return zero_filled(spread_join(products, "product_id", sold), measures).select(
+    return rows.select(
         "product_id",
         "product_name",
         "category",
@@ -166,13 +172,13 @@ def _product_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
         F.min("order_date").alias("earliest"),
         F.max("order_date").alias("latest"),
     )
-    copies = F.col("copies")
+    copies, returned = F.col("copies"), _if_positive(F.col("returned_copies"))
 
     def total(column, weight=copies):
         return F.sum(F.col(column) * weight)
 
     def line_mean(column):
-        return total(column).cast("double") / F.sum(copies)
+        return F.sum(cents(column).cast("double") * copies) / F.sum(copies) / 100
 
     return (
         spread_join(items, "order_id", per_order, how="inner")
@@ -188,7 +194,7 @@ def _product_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
             total("quantity", F.when(F.col("is_discounted"), copies)).alias("discounted_units"),
             F.min("earliest").alias("first_sold_date"),
             F.max("latest").alias("last_sold_date"),
-            total("line_total", F.col("returned_copies")).cast(MONEY).alias("returned_revenue"),
+            total("line_total", returned).cast(MONEY).alias("returned_revenue"),
         )
     )
 

@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.dates import days_between
-from cupel.functions.numbers import MONEY, mean, money_sum, money_sum_if, or_zero, percent
+from cupel.functions.numbers import MONEY, amount_mean, amount_sum, or_zero, percent
 from cupel.functions.rules import flag
 from cupel.models import rollups, vocabulary
-from cupel.operators.frames import zero_filled
 from cupel.operators.skew import spread_join
 
 
@@ -44,6 +43,7 @@ def fact_sales(
     """
     order_rollups = (
         rollups.item_totals(items),
+        rollups.product_variety(items),
         rollups.payment_totals(payments),
         rollups.shipment_totals(shipments),
     )
@@ -155,25 +155,32 @@ def fact_shipment_performance(
 
 def daily_orders(orders: DataFrame) -> DataFrame:
     """The columns of the daily revenue fact that the order headers alone determine."""
-    days = orders.groupBy(F.col("order_date").alias("revenue_date")).agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        money_sum("total_amount").alias("gross_revenue"),
-        mean("total_amount").alias("avg_order_value"),
+    days = orders.groupBy(F.col("order_date").alias("revenue_date"))
+    amounts = days.agg(
+        amount_sum("total_amount").alias("gross_revenue"),
+        amount_mean("total_amount").alias("avg_order_value"),
         F.min("total_amount").alias("min_order_value"),
         F.max("total_amount").alias("max_order_value"),
         F.count_if("is_high_value").alias("high_value_orders"),
         F.count_if("is_weekend_order").alias("weekend_orders"),
         *revenue_by_status("status", "total_amount"),
-        # As FILTER clauses, the channel counts share the de-duplication of `total_orders`.
+    ).withColumn("net_revenue", booked_net_revenue())
+    # Counted apart, the ids are shuffled without the sums. FILTER adds no further copy of them.
+    counts = days.agg(
+        F.count_distinct("order_id").alias("total_orders"),
+        F.count_distinct("customer_id").alias("unique_customers"),
         *(
             F.expr(f"count(DISTINCT order_id) FILTER (WHERE channel = '{channel}')").alias(name)
             for channel, name in vocabulary.CHANNEL_COLUMNS.items()
         ),
+    ).withColumnRenamed("revenue_date", "day")
+    return amounts.join(counts, F.equal_null("revenue_date", "day")).select(
+        "revenue_date",
+        "total_orders",
+        "unique_customers",
+        *amounts.columns[1:],
+        *vocabulary.CHANNEL_COLUMNS.values(),
     )
-    by_channel = vocabulary.CHANNEL_COLUMNS.values()
-    others = [name for name in days.columns if name not in by_channel]
-    return days.select(*others, booked_net_revenue().alias("net_revenue"), *by_channel)
 
 
 def fact_daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -201,13 +208,13 @@ def fact_daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
             F.count_distinct("product_id").alias("unique_products_sold"),
         )
     )
-    return zero_filled(daily_orders(orders).join(sold, "revenue_date", "left"), sold.columns[1:])
+    return daily_orders(orders).join(sold, "revenue_date", "left").fillna(0, sold.columns[1:])
 
 
 def revenue_by_status(status: str, amount: str) -> list[Column]:
     """Aggregates: completed, cancelled and returned revenue."""
     return [
-        money_sum_if(F.col(status) == name, amount).alias(f"{name.lower()}_revenue")
+        amount_sum(amount, F.col(status) == name).alias(f"{name.lower()}_revenue")
         for name in vocabulary.FINAL_STATUSES
     ]
 

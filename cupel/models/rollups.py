@@ -7,11 +7,10 @@ and even a huge order is combined on each task before it is shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.numbers import mean, money_sum, money_sum_if
+from cupel.functions.numbers import amount_mean, amount_sum, money_sum
 from cupel.functions.rules import first_match
 from cupel.functions.text import distinct_list
 from cupel.models import vocabulary
-from cupel.operators.frames import zero_filled
 from cupel.operators.skew import spread_join
 
 # Roll-up columns that are 0 for an order without such children. The others stay null.
@@ -42,29 +41,33 @@ def with_rollups(
 ) -> DataFrame:
     """Each order row with the columns of the roll-ups."""
     joined = spread_join(orders, "order_id", *rollups, keys_like=keys_like)
-    return zero_filled(joined, _ZERO_WITHOUT_CHILDREN.intersection(joined.columns))
+    return joined.fillna(0, [name for name in joined.columns if name in _ZERO_WITHOUT_CHILDREN])
 
 
 def item_totals(items: DataFrame) -> DataFrame:
-    """Lines, units, amounts and distinct products per order."""
+    """Lines, units and amounts per order."""
     return items.groupBy("order_id").agg(
         F.count("*").alias("line_item_count"),
         F.sum("quantity").alias("total_units"),
         money_sum("line_total").alias("items_total"),
-        money_sum("discount").alias("total_discount"),
+        amount_sum("discount").alias("total_discount"),
         money_sum("item_margin").alias("total_item_margin"),
-        F.count_distinct("product_id").alias("unique_products"),
-        mean("discount_pct").alias("avg_discount_pct"),
+        amount_mean("discount_pct").alias("avg_discount_pct"),
         F.count_if("is_discounted").alias("discounted_line_items"),
     )
 
 
+def product_variety(items: DataFrame) -> DataFrame:
+    """Distinct products per order; apart from `item_totals`, whose sums would widen its shuffle."""
+    return items.groupBy("order_id").agg(F.count_distinct("product_id").alias("unique_products"))
+
+
 def payment_totals(payments: DataFrame) -> DataFrame:
     """Attempts, amounts, methods and dates per order. `net_revenue` is paid less refunded."""
     totals = payments.groupBy("order_id").agg(
         *payment_measures(),
-        money_sum("amount").alias("amount_attempted"),
-        money_sum_if(F.col("status") == "FAILED", "amount").alias("amount_failed"),
+        amount_sum("amount").alias("amount_attempted"),
+        amount_sum("amount", F.col("status") == "FAILED").alias("amount_failed"),
         distinct_list("payment_method").alias("payment_methods"),
         distinct_list("payment_method_group").alias("payment_method_groups"),
         F.min("payment_date").alias("first_payment_date"),
@@ -81,8 +84,8 @@ def payment_measures() -> list[Column]:
             F.count_if(status == name).alias(f"{name.lower()}_payments")
             for name in vocabulary.PAYMENT_STATUSES
         ),
-        money_sum_if(status == "COMPLETED", "amount").alias("amount_paid"),
-        money_sum_if(status == "REFUNDED", "amount").alias("amount_refunded"),
+        amount_sum("amount", status == "COMPLETED").alias("amount_paid"),
+        amount_sum("amount", status == "REFUNDED").alias("amount_refunded"),
         F.max("payment_date").alias("last_payment_date"),
     ]
 
@@ -108,7 +111,7 @@ def shipment_totals(shipments: DataFrame) -> DataFrame:
         F.min("ship_date").alias("first_ship_date"),
         F.max("delivery_date").alias("last_delivery_date"),
         F.max("status").alias("shipment_status"),
-        mean("delivery_days").alias("avg_delivery_days"),
+        F.avg("delivery_days").alias("avg_delivery_days"),
         F.bool_or("is_delayed").alias("has_delayed_shipment"),
         F.max("shipping_speed").alias("slowest_shipping_speed"),
     )

@@ -66,7 +66,7 @@ def stg_order_items(order_items: DataFrame, products: DataFrame) -> DataFrame:
     quantity, discount = F.col("quantity"), F.col("discount")
     lines = order_items.where(
         all_present("order_item_id", "order_id") & (quantity > 0) & (F.col("unit_price") >= 0)
-    ).withColumn("discount", or_zero(discount))
+    ).fillna(0, "discount")
 
     line_total = quantity * F.col("unit_price") - discount
     # A gross too large for 64 bits comes out null, and any discount on it does round to 0%.

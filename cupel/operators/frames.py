@@ -1,7 +1,6 @@
 """Small ways to make and combine DataFrames."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,8 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cupel.functions.numbers import or_zero
-
 COPIES_PER_TASK = 100_000
 
 
@@ -28,7 +25,13 @@ def small_frame(
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; columns that a frame lacks are null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    parts = list(frames)
+    if len(parts) <= 1:
+        (only,) = parts
+        return only
+    # Spark checks the whole plan again at every union, so halving beats adding one at a time.
+    left, right = union_all(parts[: len(parts) // 2]), union_all(parts[len(parts) // 2 :])
+    return left.unionByName(right, allowMissingColumns=True)
 
 
 def side_by_side(*totals: DataFrame) -> DataFrame:
@@ -37,11 +40,6 @@ def side_by_side(*totals: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
-def zero_filled(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """The rows with 0 instead of null in the given columns, which keep their types."""
-    return rows.withColumns({name: or_zero(name) for name in columns})
-
-
 def top_ranked(rows: DataFrame, order: Sequence[Column], limit: int, rank: str) -> DataFrame:
     """The first `limit` rows in the given order, numbered from 1 in a leading `rank` column.
 

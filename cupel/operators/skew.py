@@ -100,5 +100,5 @@ def _input_bytes(rows: DataFrame) -> int | None:
 
 def _will_be_broadcast(side: DataFrame) -> bool:
     """Whether Spark's own size estimate is within the session's broadcast threshold."""
-    plan = side._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+    estimate = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= side.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -8,7 +8,7 @@ from cupel.run import Run
 from cupel.sources.feeds import FEEDS
 from cupel.sources.landing import LandingFolder
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming.ingest import backfill
+from cupel.streaming.ingest import start_ingest
 
 
 def landing_to_gold(
@@ -19,6 +19,6 @@ def landing_to_gold(
     The run is named after the date and the state of bronze. So after a stop the job picks up
     where it was, and with nothing new it changes nothing.
     """
-    backfill(landing, warehouse)
+    start_ingest(landing, warehouse, every=None).awaitTermination()
     bronze = warehouse.read_all(FEEDS)
     return refresh(warehouse, bronze, Run.for_state(as_of, bronze.values()), gates)

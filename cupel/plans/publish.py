@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from cupel.governance import coverage, inventory, tags
 from cupel.operators.frames import union_all
-from cupel.quality import metrics
 from cupel.quality.measures import Tables
 from cupel.reports import customers, logs, monitoring, operations, products, revenue
 from cupel.run import Run
 from cupel.session import for_each
+from cupel.sources import schemas
 from cupel.sources.scratch import checkpointed
 from cupel.sources.warehouse import RFM_SCORES, Warehouse
 
@@ -29,9 +29,9 @@ class CatalogViews(NamedTuple):
     def of(cls, warehouse: Warehouse) -> "CatalogViews":
         """The views as the warehouse's own files, tag table and metric log give them."""
         return cls(
-            checkpointed(inventory.table_catalog(warehouse), "catalog"),
-            warehouse.read_tags(),
-            metrics.binding_catalog(warehouse.spark),
+            checkpointed(inventory.table_catalog(warehouse.read_stored()), "catalog"),
+            warehouse.tags.read_or_empty(schemas.TAG_REFERENCES),
+            warehouse.metric_bindings.read_or_empty(schemas.METRIC_BINDINGS),
             warehouse.metric_log.read(),
         )
 

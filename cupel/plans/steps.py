@@ -22,6 +22,7 @@ from cupel.quality.gates import Gate, Verdict
 from cupel.quality.measures import Tables
 from cupel.run import Run
 from cupel.session import for_each
+from cupel.sources import schemas
 from cupel.sources.feeds import FEEDS
 from cupel.sources.tables import MissingTable
 from cupel.sources.warehouse import GOLD_MODELS, LAYER_OF, RFM_SCORES, SILVER_MODELS, Warehouse
@@ -120,7 +121,8 @@ def log_metrics(
     run: Run,
     bindings: Sequence[metrics.Binding] = metrics.BINDINGS,
 ) -> DataFrame:
-    """Take the monitored metrics into the metric log and return this run's rows."""
+    """Note which metrics are monitored, take them into the metric log, and return their rows."""
+    warehouse.metric_bindings.replace(metrics.binding_catalog(warehouse.spark, bindings), run.label)
     results = metrics.measure_metrics(tables, run.started_at, bindings)
     warehouse.metric_log.append(results, run.run_id)
     return warehouse.metric_log.read(run.run_id)
@@ -128,7 +130,8 @@ def log_metrics(
 
 def set_tags(warehouse: Warehouse, new_tags: Iterable[tags.Tag], run: Run) -> DataFrame:
     """Upsert tags into the stored tag table and return all of its rows."""
-    warehouse.tags.replace(tags.with_tags(warehouse.read_tags(), new_tags), run.label)
+    assigned = warehouse.tags.read_or_empty(schemas.TAG_REFERENCES)
+    warehouse.tags.replace(tags.with_tags(assigned, new_tags), run.label)
     return warehouse.tags.read()
 
 

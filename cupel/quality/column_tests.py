@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +68,13 @@ class Relationship:
 
 ColumnTest = NotNull | Unique | AcceptedValues | Relationship
 
+_KINDS = {kind.name: kind for kind in get_args(ColumnTest)}
+
+
+def from_settings(test: str, **settings) -> ColumnTest:
+    """A test from a configuration entry: its kind by name, and that kind's fields."""
+    return _KINDS[test](**settings)
+
 
 def run_tests(models: Tables, tests: Sequence[ColumnTest]) -> DataFrame:
     """One row per test with its number of `failures`. No test stops another."""

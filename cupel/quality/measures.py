@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.text import sql_text
 from cupel.operators.frames import small_frame, union_all
 
 Tables = Mapping[str, DataFrame]
@@ -152,5 +153,4 @@ def _occurrences(with_null: bool) -> str:
 
 
 def _sql_list(texts: Iterable[str]) -> str:
-    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
-    return ", ".join(f"'{text}'" for text in escaped)
+    return ", ".join(map(sql_text, texts))

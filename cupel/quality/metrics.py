@@ -55,6 +55,11 @@ class Binding:
         return ", ".join(self.columns).upper()
 
 
+def custom_binding(metric: str, table: str, aggregate: str, columns: Sequence[str] = ()) -> Binding:
+    """A metric of one's own: any SQL aggregate over a table's rows that gives a whole number."""
+    return Binding(metric, Measure(measures.Rows(table), aggregate), columns)
+
+
 def _nulls(table: str, column: str) -> Binding:
     return Binding(NULL_COUNT, measures.null_count(table, column), [column])
 

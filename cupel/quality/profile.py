@@ -1,12 +1,12 @@
 """Column profiles: rows, nulls and distinct values. Null counts as one of the values."""
 
-from collections.abc import Callable
+from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.numbers import or_zero, percent
-from cupel.operators.frames import union_all
+from cupel.operators.frames import small_frame, union_all
 from cupel.quality.measures import Tables
 
 WHOLE_TABLE = "*"
@@ -18,24 +18,59 @@ SKETCH_BITS = 14
 def exact_statistics(tables: Tables) -> DataFrame:
     """One row per column with `row_count`, `null_count` and `distinct_count`.
 
-    Each table is read once, and each task sends on only one copy of each value that it saw.
+    All columns of one type share a shuffle of narrow (column, value, count) rows, so each column
+    is read once and each task sends on only one copy of each value that it saw.
     """
-
-    def distinct(column):
-        has_null = F.count("*") > F.count(column)
-        return F.count_distinct(column) + has_null.cast("int")
-
-    return _statistics(tables, distinct, "distinct_count")
+    names, cells = [], defaultdict(list)
+    for table_name, table in tables.items():
+        by_type = defaultdict(list)
+        for column, kind in table.dtypes:
+            by_type[kind].append(f"{len(names)}, `{column}`")
+            names.append((len(names), table_name.upper(), column.upper()))
+        for kind, pairs in by_type.items():
+            stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_no, value)"
+            cells[kind].append(table.selectExpr(stacked))
+
+    values = union_all(
+        union_all(of_type)
+        .groupBy("column_no", "value")
+        .count()
+        .selectExpr("column_no", "count", "if(value IS NULL, count, 0) AS nulls")
+        for of_type in cells.values()
+    )
+    figures = values.groupBy("column_no").agg(
+        F.sum("count").alias("row_count"),
+        F.sum("nulls").alias("null_count"),
+        F.count("*").alias("distinct_count"),
+    )
+    schema = "column_no int, table_name string, column_name string"
+    columns = small_frame(figures.sparkSession, names, schema)
+    return columns.join(F.broadcast(figures), "column_no", "left").drop("column_no").fillna(0)
 
 
 def approximate_statistics(tables: Tables) -> DataFrame:
     """Like `exact_statistics`, but only sketches are shuffled, and they give `approx_distinct`."""
 
-    def distinct(column):
+    def of_column(column):
         # Hashing gives every type a sketchable value, null and the empty text included.
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(column), SKETCH_BITS))
+        sketch = F.hll_sketch_agg(F.xxhash64(column), SKETCH_BITS)
+        return F.struct(
+            F.lit(column.upper()).alias("column_name"),
+            F.count_if(F.isnull(column)).alias("null_count"),
+            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+        )
 
-    return _statistics(tables, distinct, "approx_distinct")
+    totals = union_all(
+        table.agg(
+            F.lit(table_name.upper()).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.array(*map(of_column, table.columns)).alias("columns"),
+        )
+        for table_name, table in tables.items()
+    )
+    return totals.select("*", F.inline("columns")).select(
+        "table_name", "column_name", "row_count", "null_count", "approx_distinct"
+    )
 
 
 def profile(tables: Tables) -> DataFrame:
@@ -58,20 +93,3 @@ def profile(tables: Tables) -> DataFrame:
         entry(column, "DISTINCT_COUNT", F.col("distinct_count")),
     )
     return statistics.select("table_name", F.inline(entries)).distinct()
-
-
-def _statistics(tables: Tables, distinct: Callable[[str], Column], name: str) -> DataFrame:
-    def of_table(table_name, table):
-        columns = [
-            F.struct(
-                F.lit(column.upper()).alias("column_name"),
-                F.count("*").alias("row_count"),
-                (F.count("*") - F.count(column)).alias("null_count"),
-                distinct(column).alias(name),
-            )
-            for column in table.columns
-        ]
-        totals = table.agg(F.array(*columns).alias("columns"))
-        return totals.select(F.lit(table_name.upper()).alias("table_name"), F.inline("columns"))
-
-    return union_all(of_table(table_name, table) for table_name, table in tables.items())

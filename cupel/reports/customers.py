@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.numbers import mean, money_sum, rounded_mean
+from cupel.functions.numbers import amount_mean, money_sum, rounded_mean
 
 
 def customer_kpis(customers: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def segment_loyalty(customers: DataFrame) -> DataFrame:
         F.sum("total_orders").alias("total_orders"),
         money_sum("lifetime_spend").alias("total_spend"),
         F.avg("avg_order_value").alias("avg_aov"),
-        mean("cancellation_rate").alias("avg_cancel_rate"),
+        amount_mean("cancellation_rate").alias("avg_cancel_rate"),
         rounded_mean("lifetime_spend").alias("avg_spend"),
         rounded_mean("total_orders", 1).alias("avg_orders"),
     )
@@ -62,7 +62,7 @@ def rfm_segments(scores: DataFrame) -> DataFrame:
     """The size and the mean scores of each RFM segment."""
     return scores.groupBy("rfm_segment").agg(
         F.count("*").alias("customer_count"),
-        mean("recency_score").alias("avg_r"),
-        mean("frequency_score").alias("avg_f"),
-        mean("monetary_score").alias("avg_m"),
+        F.avg("recency_score").alias("avg_r"),
+        F.avg("frequency_score").alias("avg_f"),
+        F.avg("monetary_score").alias("avg_m"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.numbers import mean, money_sum, percent, rounded_mean, rounded_ratio
+from cupel.functions.numbers import amount_mean, money_sum, percent, rounded_mean, rounded_ratio
 
 _PAYMENT_TOTALS = ("completed", "refunded", "failed")
 
@@ -12,8 +12,8 @@ def shipment_breakdown(performance: DataFrame) -> DataFrame:
     """Counts and lead times of the shipment fact by carrier, status and speed class."""
     return performance.groupBy("carrier", "shipment_status", "shipping_speed").agg(
         F.count("*").alias("shipment_count"),
-        mean("delivery_days").alias("avg_delivery_days"),
-        mean("days_order_to_ship").alias("avg_days_to_ship"),
+        F.avg("delivery_days").alias("avg_delivery_days"),
+        F.avg("days_order_to_ship").alias("avg_days_to_ship"),
         F.count_if("is_delayed").alias("delayed_count"),
         F.count_if("is_delivered").alias("delivered_count"),
     )
@@ -71,7 +71,7 @@ def payment_outcomes(summary: DataFrame) -> DataFrame:
     return summary.groupBy("payment_outcome").agg(
         F.count("*").alias("order_count"),
         *(money_sum(f"total_amount_{name}").alias(f"total_{name}") for name in _PAYMENT_TOTALS),
-        mean("payment_success_rate").alias("avg_success_rate"),
+        amount_mean("payment_success_rate").alias("avg_success_rate"),
         rounded_mean("total_amount_completed").alias("avg_amount"),
     )
 
@@ -81,7 +81,7 @@ def payment_health(summary: DataFrame) -> DataFrame:
     outcomes = summary.groupBy("payment_outcome").agg(
         F.count("*").alias("orders"),
         F.sum("payment_success_rate").alias("rate_sum"),
-        mean("payment_success_rate").alias("mean_rate"),
+        amount_mean("payment_success_rate").alias("mean_rate"),
         *(F.sum(f"total_amount_{name}").alias(name) for name in _PAYMENT_TOTALS),
     )
     return outcomes.agg(

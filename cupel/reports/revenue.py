@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.numbers import MONEY, mean, money_sum, rounded_ratio
+from cupel.functions.numbers import MONEY, amount_mean, amount_sum, money_sum, rounded_ratio
 from cupel.models.facts import revenue_by_status
 from cupel.models.vocabulary import CHANNEL_COLUMNS, FINAL_STATUSES
 from cupel.operators.frames import side_by_side, small_frame, union_all
@@ -16,7 +16,7 @@ def kpi_totals(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
         sales.agg(
             money_sum("order_total").alias("total_revenue"),
             F.count("*").alias("total_orders"),
-            mean("order_total").alias("avg_order_value"),
+            amount_mean("order_total").alias("avg_order_value"),
             F.sum("total_units").alias("total_units_sold"),
         ),
         products.agg(F.count("*").alias("total_products")),
@@ -44,9 +44,9 @@ def daily_sales(sales: DataFrame) -> DataFrame:
     return sales.groupBy(F.col("order_date").alias("revenue_date")).agg(
         F.count("*").alias("total_orders"),
         F.count_distinct("customer_id").alias("unique_customers"),
-        money_sum("order_total").alias("gross_revenue"),
+        amount_sum("order_total").alias("gross_revenue"),
         money_sum("net_revenue").alias("net_revenue"),
-        mean("order_total").alias("avg_order_value"),
+        amount_mean("order_total").alias("avg_order_value"),
         *revenue_by_status("order_status", "order_total"),
         *(
             F.count_if(F.col("channel") == channel).alias(name)

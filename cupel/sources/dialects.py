@@ -2,9 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from cupel.functions.text import sql_text
 from cupel.sources.feeds import Feed
 
 # Where Spark's CSV parser leaves a record that has too few or too many fields.
@@ -56,34 +56,33 @@ def typed_records(records: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame
 
     The fault holds the record's first field and the leftmost value that doesn't fit its column.
     """
-    fields = records.withColumns(
-        {name: F.when(~F.col(name).isin(*dialect.null_words), F.col(name)) for name in feed.columns}
+    null_words = ", ".join(map(sql_text, dialect.null_words))
+    fields = records.selectExpr(
+        "file_path",
+        MISCOUNTED,
+        *(f"if({name} IN ({null_words}), NULL, {name}) AS {name}_text" for name in feed.columns),
+    )
+    typed = fields.selectExpr(
+        "*", *(f"{_typed(f'{name}_text', kind)} AS {name}" for name, kind in feed.columns.items())
     )
-    values = {f"{name}_typed": _typed(F.col(name), kind) for name, kind in feed.columns.items()}
 
-    def fault(column_name, source):
-        return F.struct(
-            F.col(feed.key).alias("record_key"),
-            F.lit(column_name).alias("column_name"),
-            F.col(source).alias("bad_value"),
-        )
+    def fault(condition, column_name, bad_value):
+        details = f"{feed.key}_text record_key, '{column_name}' column_name, {bad_value} bad_value"
+        return f"WHEN {condition} THEN struct({details})"
 
     faults = [
-        F.when(F.col(name).isNotNull() & F.col(f"{name}_typed").isNull(), fault(name, name))
+        fault(f"{name}_text IS NOT NULL AND {name} IS NULL", name, f"{name}_text")
         for name, kind in feed.columns.items()
         if kind != "string"
     ]
     if dialect.all_or_nothing:
-        faults.append(F.when(F.col(MISCOUNTED).isNotNull(), fault(WHOLE_RECORD, MISCOUNTED)))
-    return fields.withColumns(values).select(
-        "file_path",
-        *(F.col(f"{name}_typed").alias(name) for name in feed.columns),
-        F.coalesce(*faults).alias("fault"),
-    )
+        faults.append(fault(f"{MISCOUNTED} IS NOT NULL", WHOLE_RECORD, MISCOUNTED))
+    return typed.selectExpr("file_path", *feed.columns, f"CASE {' '.join(faults)} END AS fault")
 
 
-def _typed(text: Column, kind: str) -> Column:
+def _typed(text: str, kind: str) -> str:
+    """SQL for the value of a text column in a type, or null if it isn't one."""
     if kind == "string":
         return text
-    spelling = SPELLINGS[kind.partition("(")[0]]
-    return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(kind))
+    spelling = sql_text(rf"\A{SPELLINGS[kind.partition('(')[0]]}\z")
+    return f"if({text} RLIKE {spelling}, try_cast({text} AS {kind}), NULL)"

@@ -2,7 +2,8 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 # Left to itself, a file stream skips files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
@@ -27,9 +28,13 @@ class Folder:
         """The URI of an entry in this folder."""
         return f"{self.uri.rstrip('/')}/{name}"
 
-    def depth(self) -> int:
-        """The number of path segments between the root of the file system and this folder."""
-        return self._path.depth()
+    def relative(self, file_uri: Column) -> Column:
+        """The path within this folder of a file URI, such as Spark's `_metadata.file_path`."""
+        uri = self._path.toUri()
+        prefix = f"{uri.getRawAuthority() or ''}{uri.getRawPath().rstrip('/')}/"
+        encoded = F.substr(file_uri, F.instr(file_uri, prefix) + len(prefix))
+        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
     def exists(self) -> bool:
         """Whether the folder is there."""

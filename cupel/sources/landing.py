@@ -36,9 +36,10 @@ class LandingFolder:
         dialect: Dialect = LENIENT,
         split_above: int = SPLIT_ABOVE_BYTES,
     ):
+        folder = Folder(spark, root)
         self._spark = spark
-        self._folder = Folder(spark, root)
-        self._root = literal_path(self._folder.uri)
+        self._root = literal_path(folder.uri)
+        self._file_path = folder.relative(F.col("_metadata.file_path")).alias("file_path")
         self._dialect = dialect
         self._split_above = split_above
 
@@ -54,16 +55,18 @@ class LandingFolder:
     def records(self, feed: Feed, files: Sequence[Row] | None = None) -> DataFrame:
         """The typed records, good and bad, of all of a feed's files or of some rows of `files`."""
         if files is None:
-            paths = [self._root]
+            # A filter on file metadata alone keeps Spark from opening the other feeds' files.
+            paths, wanted = [self._root], routing.belongs_to(feed, self._file_path)
             large = (F.col("feed") == feed.name) & (F.col("length") > self._split_above)
             any_large = not self.files().where(large).isEmpty()
         else:
-            paths = [literal_path(file.path) for file in files]
+            paths, wanted = [literal_path(file.path) for file in files], F.lit(True)
             any_large = any(file.length > self._split_above for file in files)
 
-        texts = self._read_whole(feed, paths)
+        is_large = F.col("_metadata.file_size") > self._split_above
+        texts = self._read_whole(feed, paths, wanted & ~is_large)
         if any_large:
-            texts = texts.unionByName(self._read_split(feed, paths))
+            texts = texts.unionByName(self._read_split(feed, paths, wanted & is_large))
         return dialects.typed_records(texts, feed, self._dialect)
 
     def sort_out(self, feed: Feed, records: DataFrame) -> Load:
@@ -84,34 +87,23 @@ class LandingFolder:
     def _listing(self, reader) -> DataFrame:
         schema = "path string, modificationTime timestamp, length bigint, content binary"
         files = reader.load(self._root, "binaryFile", schema, recursiveFileLookup=True)
-        return routing.route(files.select("path", "length", self._file_path().alias("file_path")))
+        return routing.route(files.select("path", "length", self._file_path))
 
-    def _read_whole(self, feed: Feed, paths: list[str]) -> DataFrame:
+    def _read_whole(self, feed: Feed, paths: list[str], wanted: Column) -> DataFrame:
         # With LF as the only separator, the CR of a CRLF is trimmed as trailing white space.
         reader = self._spark.read.schema(dialects.text_schema(feed)).options(**CSV_OPTIONS)
         texts = reader.csv(
             paths, header=True, multiLine=True, lineSep="\n", recursiveFileLookup=True
         )
-        return self._of_feed(texts.where(F.col("_metadata.file_size") <= self._split_above), feed)
+        return texts.where(wanted).select(self._file_path, "*")
 
-    def _read_split(self, feed: Feed, paths: list[str]) -> DataFrame:
+    def _read_split(self, feed: Feed, paths: list[str], wanted: Column) -> DataFrame:
         scan = self._spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-        large = self._of_feed(scan.where(F.col("_metadata.file_size") > self._split_above), feed)
-        lines = large.select("file_path", "_metadata.file_block_start", "value")
-        fields = F.from_csv("record", dialects.text_schema(feed), CSV_OPTIONS)
+        lines = scan.where(wanted).select(self._file_path, "_metadata.file_block_start", "value")
         records = records_from_lines(lines.toDF("file_path", "split", "text"))
+        fields = F.from_csv("record", dialects.text_schema(feed), CSV_OPTIONS)
         return records.select("file_path", F.inline(F.array(fields)))
 
-    def _of_feed(self, scan: DataFrame, feed: Feed) -> DataFrame:
-        """The filter uses only file metadata, so Spark doesn't open other feeds' files."""
-        named = scan.withColumn("file_path", self._file_path())
-        return named.where(routing.belongs_to(feed, F.col("file_path")))
-
-    def _file_path(self) -> Column:
-        root = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{self._folder.depth()}}}/"
-        encoded = F.regexp_replace("_metadata.file_path", root, "")
-        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-
 
 def _refused_files(rejects: DataFrame) -> DataFrame:
     """The files that have bad records, each with their number and one of them as the reason."""

@@ -65,7 +65,8 @@ class AppendTable:
             path = self._folder.path_to(self._batch_name(label))
         else:
             raise MissingTable(f"{self._folder.uri} has no batch {label}")
-        reader = self._spark.read.schema(self._schema)
+        # Without a distinguishing option, Spark takes two reads of a folder for the same rows.
+        reader = self._spark.read.schema(self._schema).option("read_id", uuid.uuid4().hex)
         return reader.parquet(literal_path(path), recursiveFileLookup=True)
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
@@ -105,6 +106,7 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._written: dict[Version, StructType] = {}
 
     def labels(self) -> list[str]:
         """The labels of all versions, oldest first."""
@@ -122,10 +124,15 @@ class SnapshotTable:
         """The current contents, or those right after the write with that label."""
         return self._read_version(self._history(label)[-1])
 
-    def superseded(self) -> list[str]:
-        """The folders that the current contents don't need, for a retention job to expire."""
+    def read_or_empty(self, schema: str) -> DataFrame:
+        """The current contents, or no rows of that schema if the table was never written."""
+        return self.read() if self.labels() else small_frame(self._spark, [], schema)
+
+    def superseded(self, keep: str | None = None) -> list[str]:
+        """The folders that the current contents don't need, but for the one labelled `keep`."""
         versions = self._versions()
-        return [self._folder.path_to(old.name) for old in versions[: _last_full(versions)]]
+        older = versions[: _last_full(versions)]
+        return [self._folder.path_to(old.name) for old in older if old.label != keep]
 
     def _versions(self) -> list[Version]:
         return sorted(map(Version.from_name, self._folder.entries()))
@@ -139,13 +146,17 @@ class SnapshotTable:
         return versions
 
     def _read_version(self, version: Version) -> DataFrame:
-        return self._spark.read.parquet(literal_path(self._folder.path_to(version.name)))
+        reader = self._spark.read
+        if version in self._written:
+            reader = reader.schema(self._written[version])
+        return reader.parquet(literal_path(self._folder.path_to(version.name)))
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         versions = self._versions()
         if all(version.label != label for version in versions):
-            number = versions[-1].number + 1 if versions else 1
-            _publish(rows, self._folder, Version(number, kind, label).name)
+            new = Version(versions[-1].number + 1 if versions else 1, kind, label)
+            _publish(rows, self._folder, new.name)
+            self._written[new] = rows.schema
 
 
 class KeyedTable(SnapshotTable):

@@ -4,10 +4,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.operators.frames import small_frame
 from cupel.session import for_each
 from cupel.sources import schemas
 from cupel.sources.feeds import FEEDS
+from cupel.sources.folders import Folder
 from cupel.sources.scratch import scratch_folder
 from cupel.sources.tables import AppendTable, KeyedTable, MissingTable, SnapshotTable
 
@@ -95,6 +95,10 @@ class Warehouse:
     def tags(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.root}/governance/tags")
 
+    @property
+    def metric_bindings(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.root}/governance/metric_bindings")
+
     @property
     def merged_orders(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/silver/merged_orders", ["order_id"])
@@ -117,23 +121,39 @@ class Warehouse:
         """The current rows of several tables, by name."""
         return for_each(self.spark, names, self.read)
 
-    def read_tags(self) -> DataFrame:
-        """The current tag table, which is empty until the first tags are set."""
-        if not self.tags.labels():
-            return small_frame(self.spark, [], schemas.TAG_REFERENCES)
-        return self.tags.read()
+    def read_stored(self) -> dict[str, DataFrame]:
+        """The current rows of bronze and of every silver or gold table that was ever built."""
+        built = [name for name in DERIVED_TABLES if self.derived(name).labels()]
+        return self.read_all([*FEEDS, *built])
 
     def read_consistent(self) -> dict[str, DataFrame]:
         """Silver, gold and the RFM scores from the newest run that wrote all of them.
 
         The current tables can stem from different runs, for instance after a failed second gate.
         """
-        tables = {name: self.derived(name) for name in DERIVED_TABLES}
-        everywhere = set.intersection(*(set(table.labels()) for table in tables.values()))
-        complete = [label for label in tables[RFM_SCORES].labels() if label in everywhere]
-        if not complete:
+        label = self._newest_complete_run()
+        if label is None:
             raise MissingTable(f"no run has built all of silver and gold under {self.root}")
-        return for_each(self.spark, tables, lambda name: tables[name].read(complete[-1]))
+        return for_each(self.spark, DERIVED_TABLES, lambda name: self.derived(name).read(label))
+
+    def superseded(self) -> list[str]:
+        """The folders of versions that neither `read` nor `read_consistent` would return."""
+        keep = self._newest_complete_run()
+        tables = [
+            *map(self.derived, DERIVED_TABLES),
+            *map(self.report, Folder(self.spark, f"{self.root}/reports").entries()),
+            self.tags,
+            self.metric_bindings,
+            self.merged_orders,
+            self.live_daily_revenue,
+            self.live_payment_outcomes,
+        ]
+        return [folder for table in tables for folder in table.superseded(keep)]
+
+    def _newest_complete_run(self) -> str | None:
+        first, *others = (self.derived(name).labels() for name in DERIVED_TABLES)
+        everywhere = set(first).intersection(*others)
+        return next((label for label in reversed(first) if label in everywhere), None)
 
     def _appended(self, path: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.root}/{path}", schema)

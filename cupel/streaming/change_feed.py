@@ -5,35 +5,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.operators.frames import union_all
-from cupel.session import for_each
 from cupel.sources.feeds import FEEDS
 from cupel.sources.warehouse import Warehouse
 from cupel.streaming import micro_batches
 from cupel.streaming.micro_batches import FILES_PER_BATCH, POLL_INTERVAL
 
 
-def start_change_feed(
-    warehouse: Warehouse, consumer: Warehouse, feed: str, every: str | None = POLL_INTERVAL
-) -> StreamingQuery:
-    """Deliver a bronze table's rows to the consumer's table of the same name.
+def start_change_feeds(
+    warehouse: Warehouse, consumer: Warehouse, every: str | None = POLL_INTERVAL
+) -> list[StreamingQuery]:
+    """Deliver each bronze table's rows to the consumer's table of the same name.
 
-    The position is kept with the consumer, so any number of them can follow at their own pace.
+    The positions are kept with the consumer, so any number of them can follow at their own pace.
     """
-    return micro_batches.start(
-        warehouse.bronze(feed).read_stream(FILES_PER_BATCH),
-        consumer.checkpoint(f"change_feed/{feed}"),
-        lambda batch: consumer.bronze(feed).append(batch.rows, batch.label),
-        every,
-    )
 
+    def start(feed):
+        return micro_batches.start(
+            warehouse.bronze(feed).read_stream(FILES_PER_BATCH),
+            consumer.checkpoint(f"change_feed/{feed}"),
+            lambda batch: consumer.bronze(feed).append(batch.rows, batch.label),
+            every,
+        )
 
-def catch_up(warehouse: Warehouse, consumer: Warehouse) -> None:
-    """Deliver what the consumer lacks of all six tables, and end."""
-    for_each(
-        warehouse.spark,
-        FEEDS,
-        lambda feed: start_change_feed(warehouse, consumer, feed, every=None).awaitTermination(),
-    )
+    return [start(feed) for feed in FEEDS]
 
 
 def receipts(consumer: Warehouse) -> DataFrame:

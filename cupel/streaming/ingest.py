@@ -1,7 +1,7 @@
 """Loading landing files into bronze as they arrive, each file once per feed that takes it."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel.operators.frames import union_all
 from cupel.session import for_each
-from cupel.sources.feeds import FEEDS, Feed
+from cupel.sources.feeds import FEEDS
 from cupel.sources.landing import LandingFolder
 from cupel.sources.warehouse import Warehouse
 from cupel.streaming import micro_batches
@@ -33,11 +33,8 @@ def start_ingest(
         files = defaultdict(list)
         for file in batch.rows.where(F.col("feed").isNotNull()).collect():
             files[file.feed].append(file)
-        for_each(
-            warehouse.spark,
-            files,
-            lambda feed: load_feed(landing, warehouse, FEEDS[feed], batch.label, files[feed]),
-        )
+        if files:
+            load_files(landing, warehouse, files, batch.label)
 
     arrivals = landing.arrivals(files_per_batch)
     return micro_batches.start(arrivals, warehouse.checkpoint("ingest"), load_batch, every)
@@ -60,26 +57,30 @@ def backfill(landing: LandingFolder, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def load_feed(
+def load_files(
     landing: LandingFolder,
     warehouse: Warehouse,
-    feed: Feed,
+    files: Mapping[str, Sequence[Row] | None],
     label: str,
-    files: Sequence[Row] | None = None,
 ) -> None:
-    """Parse the given files of a feed, or all of them, once, and store them under `label`."""
-    records = landing.records(feed, files).persist()
+    """Parse each feed's files once and store the outcome under `label`. None means all files."""
+    spark, cached = warehouse.spark, []
+
+    def load_feed(name):
+        records = landing.records(FEEDS[name], files[name]).persist()
+        cached.append(records)
+        load = landing.sort_out(FEEDS[name], records)
+        warehouse.bronze(name).append(load.rows, label)
+        return load
+
     try:
-        total, bad = records.agg(F.count("*"), F.count("fault")).first()
-        load = landing.sort_out(feed, records)
-        if bad:
-            warehouse.quarantine.append(load.rejects, f"{label}-{feed.name}")
-        if bad and load.refused_files is not None:
-            warehouse.refused_files.append(load.refused_files, f"{label}-{feed.name}")
-        if total > bad:
-            warehouse.bronze(feed.name).append(load.rows, label)
+        loads = for_each(spark, files, load_feed).values()
+        warehouse.quarantine.append(union_all(load.rejects for load in loads), label)
+        if refused := [load.refused_files for load in loads if load.refused_files is not None]:
+            warehouse.refused_files.append(union_all(refused), label)
     finally:
-        records.unpersist()
+        for records in cached:
+            records.unpersist()
 
 
 def load_history(warehouse: Warehouse) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.functions.numbers import money_sum
+from cupel.functions.numbers import amount_sum
 from cupel.models import facts, rollups, silver
 from cupel.sources.tables import KeyedTable
 from cupel.sources.warehouse import Warehouse
@@ -84,7 +84,7 @@ def _day_entries(orders: DataFrame) -> DataFrame:
         .groupBy(F.col("order_date").alias("revenue_date"), "kind", "id")
         .agg(
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            money_sum("amount").alias("gross_revenue"),
+            amount_sum("amount").alias("gross_revenue"),
             *facts.revenue_by_status("status", "amount"),
         )
     )

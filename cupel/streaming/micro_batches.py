@@ -44,3 +44,13 @@ def start(
         .foreachBatch(labelled)
         .start()
     )
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()

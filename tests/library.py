@@ -1,0 +1,18 @@
+"""All queries of the library that take a session and an extract folder."""
+
+import inspect
+
+from cupel.analytics import queries as analytics
+from cupel.governance import queries as governance
+from cupel.models import queries as models
+from cupel.plans import queries as plans
+from cupel.quality import queries as quality
+from cupel.reports import queries as reports
+from cupel.sources import queries as sources
+
+QUERIES = {
+    name: function
+    for module in (sources, models, quality, analytics, plans, reports, governance)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
