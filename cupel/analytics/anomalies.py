@@ -11,7 +11,7 @@ from cupel.functions.dates import days_between
 from cupel.functions.numbers import MONEY
 from cupel.models.layers import Layers
 from cupel.operators.frames import union_all
-from cupel.operators.skew import spread_join
+from cupel.operators.skew import spread_lookup
 
 AMOUNT_OUTLIER = "AMOUNT_OUTLIER"
 HIGH_DISCOUNT = "HIGH_DISCOUNT"
@@ -73,7 +73,7 @@ def dormant_customers(
     established = customers.where(F.col("customer_tenure_days") > tenure_days)
     recent = orders.where(days_between("order_date", as_of) <= quiet_days)
     buyers = recent.select("customer_id").distinct()
-    dormant = spread_join(established, "customer_id", buyers, how="left_anti")
+    dormant = spread_lookup(established, "customer_id", buyers, how="left_anti")
     details = F.lit(f"Tenure >{tenure_days} days with no orders in last {quiet_days} days")
     return _flags(dormant, "STG_CUSTOMERS", "customer_id", DORMANT_CUSTOMER, details)
 

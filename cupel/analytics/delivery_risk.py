@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.skew import spread_join
+from cupel.operators.skew import spread_lookup
 from cupel.sources.scratch import checkpointed
 
 # All of these are known when the parcel leaves, and all are taken as categories.
@@ -25,11 +25,11 @@ def late_delivery_risk(shipments: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the shipment fact before `cutoff` and rate what was dispatched from then on.
 
     Shipments whose id is repeated are ambiguous and take no part. `was_delayed` is there to
-    judge the `risk` by and is null for parcels that are under way.
+    check the `risk` against and is null for parcels that are under way.
     """
     repeated = shipments.groupBy("shipment_id").count().where(F.col("count") > 1)
     cases = checkpointed(
-        spread_join(shipments, "shipment_id", repeated, how="left_anti")
+        spread_lookup(shipments, "shipment_id", repeated, how="left_anti")
         .withColumns(
             {
                 "dispatch_month": F.month("ship_date"),

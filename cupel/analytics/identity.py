@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.components import connected_components
-from cupel.operators.skew import spread_join
+from cupel.operators.skew import spread_lookup
 
 
 def duplicate_customer_groups(customers: DataFrame) -> DataFrame:
@@ -24,13 +24,13 @@ def duplicate_customer_groups(customers: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first_holder"), F.max("customer_id").alias("last_holder"))
         .where(F.col("first_holder") < F.col("last_holder"))
     )
-    links = spread_join(holders, "contact", shared, how="inner")
+    links = spread_lookup(holders, "contact", shared, how="inner")
     linked = connected_components(links.select("customer_id", "first_holder"))
 
     groups = linked.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    members = spread_join(linked, "component", groups).withColumnRenamed("node", "customer_id")
+    members = spread_lookup(linked, "component", groups).withColumnRenamed("node", "customer_id")
     accounts = customers.select("customer_id").distinct()
     return accounts.join(members, "customer_id", "left").select(
         "customer_id",

@@ -35,12 +35,12 @@ def iterated_outlier_fences(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_rfm_cuts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quartile cuts of recency, frequency and spend."""
-    return rfm.estimated_cuts(layers_of(spark, folder)["customer_orders"])
+    return rfm.estimated_cuts(rfm.stored_buyers(layers_of(spark, folder)["customer_orders"]))
 
 
 def rfm_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Four learned customer groups, next to the rule-based RFM segments."""
-    return rfm.rfm_clusters(layers_of(spark, folder)["customer_orders"])
+    return rfm.rfm_clusters(rfm.stored_buyers(layers_of(spark, folder)["customer_orders"]))
 
 
 def duplicate_customer_groups(spark: SparkSession, folder: str) -> DataFrame:

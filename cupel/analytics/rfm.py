@@ -1,4 +1,8 @@
-"""Recency, frequency and monetary value of the buying customers in the customer dimension."""
+"""Recency, frequency and monetary value of the buying customers in the customer dimension.
+
+Every analysis here reads its input a few times, one or three columns at a time. So it should be
+the stored dimension, or else the result of `stored_buyers`.
+"""
 
 from collections.abc import Sequence
 
@@ -29,6 +33,11 @@ UNDATED_RECENCY_DAYS = 9999
 UNDATED_RECENCY_SCORE = 2
 
 
+def stored_buyers(customers: DataFrame) -> DataFrame:
+    """Compute, once, all that these analyses need of a customer dimension that isn't stored."""
+    return checkpointed(_buyers(customers), "buyers")
+
+
 def rfm_scores(customers: DataFrame) -> DataFrame:
     """Three scores from 1 to 4 by exact quartiles, and a segment, for every buyer.
 
@@ -87,9 +96,7 @@ def rfm_clusters(customers: DataFrame, clusters: int = 4) -> DataFrame:
 
 
 def _buyers(customers: DataFrame) -> DataFrame:
-    """Just the four columns that the passes over the buyers need, computed once."""
-    buyers = customers.where(F.col("total_orders") > 0)
-    return checkpointed(buyers.select("customer_id", *MEASURES.values()), "buyers")
+    return customers.where(F.col("total_orders") > 0).select("customer_id", *MEASURES.values())
 
 
 def _scored_buyers(customers: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.governance import tags
+from cupel.governance.views import register_views
 from cupel.plans import publish, steps
 from cupel.plans.end_to_end import landing_to_gold
 from cupel.plans.rebuild import SELECTORS, rebuild
@@ -31,7 +32,7 @@ from cupel.streaming.micro_batches import POLL_INTERVAL, await_all
 
 Options = argparse.Namespace
 
-# Results that are printed have a row per table, check or report, which this covers.
+# Enough for any job's result, which has a row per table, check or report.
 PRINTED_ROWS = 1000
 
 OPTIONS = {
@@ -47,6 +48,7 @@ OPTIONS = {
     "--every": {"default": POLL_INTERVAL, "help": "how often to look for new data"},
     "--once": {"action": "store_true", "help": "work off what is there and end"},
     "--config": {"type": Path, "help": "a JSON list of entries to add to the built-in ones"},
+    "--sql": {"help": "a statement to run, such as 'SELECT * FROM gold.fact_daily_revenue'"},
     "--derived-pii": {"action": "store_true", "help": "also tag columns made of personal data"},
 }
 
@@ -109,6 +111,15 @@ def run_publish(warehouse: Warehouse, options: Options) -> None:
         _print(publish.publish_governance_reports(warehouse, views, _run(options)))
 
 
+def run_views(warehouse: Warehouse, options: Options) -> None:
+    """Register the current tables as views in Spark's catalog, and optionally query them."""
+    views = register_views(warehouse)
+    if options.sql:
+        _print(warehouse.spark.sql(options.sql))
+    else:
+        print(*views, sep="\n")
+
+
 def run_superseded(warehouse: Warehouse, options: Options) -> None:
     """List the folders of table versions that nothing reads any more."""
     for folder in warehouse.superseded():
@@ -154,6 +165,7 @@ COMMANDS = {
     "metrics": (run_metrics, *_RUN, "--extract", "--config"),
     "tag": (run_tag, *_RUN, "--derived-pii"),
     "publish": (run_publish, "dashboard", *_RUN),
+    "views": (run_views, "--sql"),
     "superseded": (run_superseded,),
     "ingest": (run_ingest, "landing", *_STREAM, "--dialect"),
     "watch": (run_watch, *_STREAM, "--as-of", "--gates"),

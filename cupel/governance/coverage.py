@@ -39,7 +39,7 @@ def tag_coverage(catalog: DataFrame, assigned: DataFrame) -> DataFrame:
 
 def tag_distribution(assigned: DataFrame) -> DataFrame:
     """Assignments per tag, and tables per value of each required tag, in long form."""
-    name, no_schema = F.col("tag_name"), F.lit(None).cast("string")
+    name, value, no_schema = F.col("tag_name"), F.col("tag_value"), F.lit(None).cast("string")
 
     def group(breakdown, schema, label):
         return F.struct(
@@ -49,7 +49,7 @@ def tag_distribution(assigned: DataFrame) -> DataFrame:
     by_value = [
         F.when(
             (F.col("domain") == tags.TABLE) & (name == tag),
-            group(breakdown, F.col("object_schema") if per_schema else no_schema, F.col("tag_value")),
+            group(breakdown, F.col("object_schema") if per_schema else no_schema, value),
         )
         for breakdown, (tag, per_schema) in BREAKDOWNS.items()
     ]

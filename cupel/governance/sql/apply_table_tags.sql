@@ -11,7 +11,8 @@ WITH objects AS (
         SELECT unnest([upper(feed), 'STG_' || upper(feed)]) AS name FROM feed_patterns
         UNION ALL
         SELECT unnest(['DIM_CUSTOMERS', 'DIM_PRODUCTS', 'DIM_DATES', 'FACT_SALES',
-                       'FACT_DAILY_REVENUE', 'FACT_PAYMENT_SUMMARY', 'FACT_SHIPMENT_PERFORMANCE']))),
+                       'FACT_DAILY_REVENUE', 'FACT_PAYMENT_SUMMARY',
+                       'FACT_SHIPMENT_PERFORMANCE']))),
 assigned AS (
     SELECT layer AS object_schema, name AS object_name,
            unnest(['PIPELINE_LAYER', 'QUALITY_TIER', 'DATA_DOMAIN', 'DATA_CLASSIFICATION'])

@@ -99,7 +99,7 @@ def with_tags(assigned: DataFrame, tags: Iterable[Tag]) -> DataFrame:
     ]
     new = small_frame(assigned.sparkSession, rows, schemas.TAG_REFERENCES)
     column = F.when(F.col("domain") == COLUMN, F.col("column_name"))
-    place = F.struct("object_database", "object_schema", "object_name", "domain", column, "tag_name")
+    place = F.struct(*new.drop("tag_value", "column_name").columns, column.alias("column_name"))
     replaced = F.broadcast(new.select(place.alias("place")))
     kept = assigned.withColumn("place", place).join(replaced, "place", "left_anti")
     return kept.drop("place").unionByName(new)

@@ -17,7 +17,7 @@ from cupel.functions.numbers import (
 )
 from cupel.functions.rules import first_match
 from cupel.models import rollups, vocabulary
-from cupel.operators.skew import spread_join
+from cupel.operators.skew import spread_lookup
 
 
 def customer_orders(
@@ -28,7 +28,7 @@ def customer_orders(
     The columns of the `per_customer` frames are added before the tier.
     """
     history = _order_history(orders)
-    rows = spread_join(customers, "customer_id", history, *per_customer)
+    rows = spread_lookup(customers, "customer_id", history, *per_customer)
 
     order_count, spend = F.col("total_orders"), F.col("lifetime_spend")
     span = days_between("first_order_date", "last_order_date")
@@ -110,7 +110,7 @@ def _preferred_channel(orders: DataFrame) -> DataFrame:
 
 def _customer_cash(orders: DataFrame, payments: DataFrame) -> DataFrame:
     owners = orders.select("order_id", "customer_id")
-    paid_orders = spread_join(owners, "order_id", rollups.payment_totals(payments), how="inner")
+    paid_orders = spread_lookup(owners, "order_id", rollups.payment_totals(payments), how="inner")
     cash = paid_orders.groupBy("customer_id").agg(
         money_sum("amount_paid").alias("total_paid"),
         money_sum("amount_refunded").alias("total_refunded"),
@@ -124,7 +124,7 @@ def dim_products(products: DataFrame, items: DataFrame, orders: DataFrame) -> Da
     `days_of_stock_remaining` assumes that the pace between the first and last sale goes on.
     """
     sold = _product_sales(items, orders)
-    rows = spread_join(products, "product_id", sold).fillna(0, sold.columns[1:])
+    rows = spread_lookup(products, "product_id", sold).fillna(0, sold.columns[1:])
 
     # As decimals, these can be scaled for rounding without overflowing.
     units = F.col("total_units_sold").cast("decimal(20,0)")
@@ -181,7 +181,7 @@ def _product_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
         return F.sum(cents(column).cast("double") * copies) / F.sum(copies) / 100
 
     return (
-        spread_join(items, "order_id", per_order, how="inner")
+        spread_lookup(items, "order_id", per_order, how="inner")
         .groupBy("product_id")
         .agg(
             total("quantity").alias("total_units_sold"),
@@ -199,11 +199,15 @@ def _product_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def dim_dates(orders: DataFrame) -> DataFrame:
-    """Every day from the first to the last order date. Weeks are ISO, and Sunday is day 0."""
+def dim_dates(orders: DataFrame, max_days: int | None = None) -> DataFrame:
+    """Every day from the first to the last order date, or on request only the first `max_days`.
+
+    Weeks are ISO weeks, and Sunday is day 0.
+    """
     day = F.col("date_key")
     bounds = orders.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
-    days = bounds.select(F.explode(F.sequence("first", "last")).alias("date_key"))
+    last = F.least("last", F.date_add("first", max_days - 1)) if max_days else F.col("last")
+    days = bounds.select(F.explode(F.sequence("first", last)).alias("date_key"))
     fiscal_day = F.add_months(day, 1 - vocabulary.FISCAL_YEAR_FIRST_MONTH)
     return days.withColumns(
         {

@@ -7,7 +7,7 @@ from cupel.functions.dates import days_between
 from cupel.functions.numbers import MONEY, amount_mean, amount_sum, or_zero, percent
 from cupel.functions.rules import flag
 from cupel.models import rollups, vocabulary
-from cupel.operators.skew import spread_join
+from cupel.operators.skew import spread_join, spread_lookup
 
 
 def sales(orders: DataFrame, customers: DataFrame, *order_rollups: DataFrame) -> DataFrame:
@@ -198,7 +198,7 @@ def fact_daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
         return F.sum(F.col(column) * F.col("copies"))
 
     sold = (
-        spread_join(items, "order_id", order_days, how="inner")
+        spread_lookup(items, "order_id", order_days, how="inner")
         .groupBy("revenue_date")
         .agg(
             total("quantity").alias("total_units_sold"),

@@ -11,7 +11,7 @@ from cupel.functions.numbers import amount_mean, amount_sum, money_sum
 from cupel.functions.rules import first_match
 from cupel.functions.text import distinct_list
 from cupel.models import vocabulary
-from cupel.operators.skew import spread_join
+from cupel.operators.skew import spread_lookup
 
 # Roll-up columns that are 0 for an order without such children. The others stay null.
 _ZERO_WITHOUT_CHILDREN = {
@@ -40,7 +40,7 @@ def with_rollups(
     orders: DataFrame, *rollups: DataFrame, keys_like: DataFrame | None = None
 ) -> DataFrame:
     """Each order row with the columns of the roll-ups."""
-    joined = spread_join(orders, "order_id", *rollups, keys_like=keys_like)
+    joined = spread_lookup(orders, "order_id", *rollups, keys_like=keys_like)
     return joined.fillna(0, [name for name in joined.columns if name in _ZERO_WITHOUT_CHILDREN])
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.rules import flag
 from cupel.operators.frames import repeat_rows
-from cupel.operators.skew import spread_join
+from cupel.operators.skew import spread_lookup
 from cupel.sources.scratch import checkpointed
 
 INSERT = "INSERT"
@@ -26,7 +26,7 @@ def net_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
         signed.groupBy(*columns).agg(F.sum(gain).alias("_gain")).where(gain != 0), "changes"
     )
     updates = changed.groupBy(key).agg(((F.min(gain) < 0) & (F.max(gain) > 0)).alias("is_update"))
-    described = spread_join(changed, key, updates).select(
+    described = spread_lookup(changed, key, updates).select(
         *columns,
         F.when(gain > 0, INSERT).otherwise(DELETE).alias("action"),
         flag(F.col("is_update")).alias("is_update"),

@@ -9,7 +9,7 @@ so the number of steps is logarithmic and each step works on a smaller graph.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.skew import spread_join
+from cupel.operators.skew import spread_lookup
 from cupel.sources.scratch import checkpointed
 
 
@@ -55,12 +55,12 @@ def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     moved = edges
     for end in ("one", "other"):
         ends = targets.toDF(end, f"{end}_target")
-        moved = spread_join(moved, end, ends, how="inner", keys_like=edges)
+        moved = spread_lookup(moved, end, ends, how="inner", keys_like=edges)
     return moved.select("one_target", "other_target").toDF("one", "other")
 
 
 def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Where the nodes of an earlier step end up after all later ones."""
-    followed = spread_join(earlier, "target", later.toDF("target", "final"))
+    followed = spread_lookup(earlier, "target", later.toDF("target", "final"))
     final = F.coalesce("final", "target").alias("target")
     return checkpointed(followed.select("node", final), "labels")

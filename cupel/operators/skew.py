@@ -1,23 +1,28 @@
 """Joins that stay parallel when one key, such as the walk-in customer, holds most rows.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle. Most
-joins in this library have an aggregate on one side, which rules that out, so they salt their
-hot keys themselves.
+Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and
+never the right side of a left join. That rules out most joins of this library, so they salt
+their hot keys themselves: the rows of a hot key are cut into slices, and that key's rows on the
+other side are repeated once per slice. The result is always that of the plain join, and the join
+does stay plain where the input is small, Spark will broadcast the other side, or no key is hot.
+
+Hot keys are found when the join is declared, from a sample of the key column.
 """
 
 from functools import reduce
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.frames import small_frame
 
 # Input up to this size is quick work for a single task, so it isn't searched for hot keys.
 SMALL_INPUT_SETTING = "spark.cupel.smallInputBytes"
-SMALL_INPUT_BYTES = 32 * 1024**2
+SMALL_INPUT_BYTES = 16 * 1024**2
 
 # How much input is sampled for each shuffle partition when looking for hot keys.
-SAMPLE_BYTES_PER_PARTITION = 64 * 1024
+SAMPLE_BYTES_PER_PARTITION = 16 * 1024
 
 # A key is cut into slices of this share of an average shuffle partition, if it fills several.
 SLICE_SHARE = 0.25
@@ -26,76 +31,112 @@ SLICE_SHARE = 0.25
 UNKNOWN_SIZE = 2**63 - 1
 
 
-def spread_join(
+def spread_lookup(
     facts: DataFrame,
     key: str,
-    *sides: DataFrame,
-    how: str = "left",
+    *lookups: DataFrame,
+    how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `facts` with each of `sides` on `key`, spreading its hot keys over many tasks.
-
-    The result is that of plain inner, left, semi or anti joins. The rows of a hot key are cut
-    into slices, and that key's rows in the other sides are repeated once per slice. Where the
-    facts are small, Spark will broadcast every side, or no key is hot, the joins stay plain.
+    """Join `facts` with frames that have no hot `key` themselves, such as aggregates by it.
 
-    Hot keys are found at once, from a sample of the key column. `keys_like` names a frame with
-    the same mix of keys that is cheaper to read than `facts`.
+    `keys_like` names a frame with the same mix of keys that is cheaper to sample than `facts`.
     """
-    slices = None
-    if not _is_small(facts) and not all(map(_will_be_broadcast, sides)):
-        slices = hot_key_slices(facts if keys_like is None else keys_like, key)
-    if slices is None:
-        return reduce(lambda joined, side: joined.join(side, key, how), sides, facts)
-
-    # The input partition is a salt that survives task retries and separates identical rows.
-    slice_count = F.coalesce("_slices", F.lit(1))
-    one_slice = F.spark_partition_id() % slice_count
-    every_slice = F.explode(F.sequence(F.lit(0), slice_count - 1))
-
-    def salted(rows, salt):
-        marked = rows.join(F.broadcast(slices), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-        return marked.withColumn("_slice", salt).drop("_hot_key", "_slices")
-
-    joined = salted(facts, one_slice)
-    for side in sides:
-        joined = joined.join(salted(side, every_slice), [key, "_slice"], how)
-    return joined.drop("_slice")
+    on = [key]
+    if _is_large(facts) and not all(map(_will_be_broadcast, lookups)):
+        if hot := HotKeys.find(facts if keys_like is None else keys_like, key, "_slice"):
+            facts, lookups = hot.cut(facts), [hot.repeat(lookup) for lookup in lookups]
+            on.append(hot.salt)
+    return reduce(lambda joined, lookup: joined.join(lookup, on, how), lookups, facts).drop(*on[1:])
 
 
-def hot_key_slices(rows: DataFrame, key: str) -> DataFrame | None:
-    """The hot keys, null included, with the number of slices for each; None without any.
-
-    A hot key holds more than `SLICE_SHARE` of an average partition, so their number is bounded
-    by the shuffle partitions and not by the data. The sample only steers where rows go: every
-    row is still joined.
+def spread_join(
+    left: DataFrame,
+    key: str,
+    right: DataFrame,
+    *lookups: DataFrame,
+    how: Literal["left", "inner"] = "left",
+) -> DataFrame:
+    """Join two frames that may both repeat a `key`, and any `lookups` in the same shuffle."""
+    is_shuffled = _is_large(right) and not _will_be_broadcast(right)
+    hot = HotKeys.find(right.dropna(subset=key), key, "_part") if is_shuffled else None
+    if hot is None:
+        return spread_lookup(left, key, right, *lookups, how=how)
+
+    # Each slice of a key that is hot on the right acts as a key of its own.
+    def rekeyed(rows):
+        return rows.withColumn("_key", F.struct(key, hot.salt)).drop(hot.salt)
+
+    sides = [hot.cut(right).withColumn("_matched", F.lit(True)), *map(hot.repeat, lookups)]
+    joined = spread_lookup(
+        rekeyed(hot.repeat(left, mark="_repeated")),
+        "_key",
+        *(rekeyed(side).dropna(subset=key).drop(key) for side in sides),
+        how=how,
+    )
+    # A hot key has a partner in some slice, so a copy that met an empty slice is no orphan.
+    real = joined.where(F.col("_matched") | ~F.col("_repeated"))
+    return real.select(key, *real.drop(key, "_key", "_matched", "_repeated").columns)
+
+
+class HotKeys:
+    """The hot keys of a column, null included, each with its number of slices.
+
+    A hot key holds more than `SLICE_SHARE` of an average partition. So the shuffle partitions
+    bound their number, whatever the data, and they can be collected and broadcast.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    size = _input_bytes(rows)
-    fraction = min(1.0, partitions * SAMPLE_BYTES_PER_PARTITION / size) if size else 1.0
-    sample = rows.select(F.col(key).alias("_hot_key")).sample(fraction, seed=0)
-    counts = sample.groupBy("_hot_key").count()
-    sampled = counts.agg(F.sum("count")).scalar()
-    slice_rows = F.greatest(sampled * (SLICE_SHARE / partitions), F.lit(1.0))
-    hot = counts.select(
-        "_hot_key", F.ceil(F.col("count") / slice_rows).cast("int").alias("_slices")
-    ).where(F.col("_slices") > 1)
-    found = hot.collect()
-    return small_frame(spark, found, hot.schema) if found else None
-
-
-def _is_small(rows: DataFrame) -> bool:
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-    size = _input_bytes(rows)
-    return size is not None and size <= limit
-
-
-def _input_bytes(rows: DataFrame) -> int | None:
-    """The size of the tables that the frame reads, or None if Spark doesn't know it."""
+
+    def __init__(self, slices: DataFrame, key: str, salt: str):
+        self.slices = slices
+        self.key = key
+        self.salt = salt
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: str, salt: str) -> "HotKeys | None":
+        """None if no key is hot. `salt` names the column that will hold the slice numbers."""
+        spark, size = rows.sparkSession, _input_bytes(rows)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        sampled_bytes = partitions * SAMPLE_BYTES_PER_PARTITION
+        fraction = sampled_bytes / size if sampled_bytes < size < UNKNOWN_SIZE else 1.0
+
+        counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+        sampled_rows = counts.agg(F.sum("count")).scalar()
+        slice_rows = F.greatest(sampled_rows * (SLICE_SHARE / partitions), F.lit(1.0))
+        hot = counts.select(
+            F.col(key).alias("_hot_key"), F.ceil(F.col("count") / slice_rows).alias("_slices")
+        ).where(F.col("_slices") > 1)
+        found = hot.collect()
+        return cls(small_frame(spark, found, hot.schema), key, salt) if found else None
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Put each row into one slice of its key.
+
+        The input partition is a salt that survives task retries and separates identical rows.
+        """
+        one_slice = F.spark_partition_id() % F.col("_slices")
+        return self._with_slices(rows).withColumn(self.salt, one_slice).drop("_slices")
+
+    def repeat(self, rows: DataFrame, mark: str | None = None) -> DataFrame:
+        """Put each row into every slice of its key. The column `mark` says if that is several."""
+        slices = F.col("_slices")
+        added: dict[str, Column] = {mark: slices > 1} if mark else {}
+        added[self.salt] = F.explode(F.sequence(F.lit(0), slices - 1))
+        return self._with_slices(rows).withColumns(added).drop("_slices")
+
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        joined = rows.join(F.broadcast(self.slices), F.equal_null(self.key, "_hot_key"), "left")
+        return joined.drop("_hot_key").fillna(1, "_slices")
+
+
+def _is_large(rows: DataFrame) -> bool:
+    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES))
+    return _input_bytes(rows) > int(limit)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the frame reads, as Spark knows it without running a job."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
-    return size if size < UNKNOWN_SIZE else None
+    return sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
 
 
 def _will_be_broadcast(side: DataFrame) -> bool:

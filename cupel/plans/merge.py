@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cupel.models.silver import clean_orders
 from cupel.operators.changes import apply_changes
-from cupel.operators.skew import spread_join
+from cupel.operators.skew import spread_lookup
 from cupel.sources.scratch import checkpointed
 from cupel.sources.tables import KeyedTable
 
@@ -17,6 +17,6 @@ def merge_orders(table: KeyedTable, changes: DataFrame, change_set: str) -> Data
     """
     changed = checkpointed(changes.select("order_id").distinct(), "changed-orders")
     if not table.has(change_set):
-        affected = spread_join(table.read(), "order_id", changed, how="left_semi")
+        affected = spread_lookup(table.read(), "order_id", changed, how="left_semi")
         table.upsert(apply_changes(affected, clean_orders(changes)), change_set, cleared=changed)
     return changed

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.analytics.rfm import stored_buyers
 from cupel.functions.rules import flag
 from cupel.governance import tags
 from cupel.models.layers import Layers, layers_of
 from cupel.models.silver import clean_orders
 from cupel.operators.changes import net_changes
-from cupel.operators.skew import spread_join
+from cupel.operators.skew import spread_lookup
 from cupel.plans import publish, steps
 from cupel.plans.merge import merge_orders
 from cupel.plans.rebuild import rebuild
@@ -85,8 +86,8 @@ def detect_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The stored recency, frequency and spend scores and the segment of every buyer."""
-    customers = layers_of(spark, folder)["customer_orders"]
-    scores = steps.score_customers(Warehouse.temporary(spark), customers, Run(EXTRACT_DATE))
+    buyers = stored_buyers(layers_of(spark, folder)["customer_orders"])
+    scores = steps.score_customers(Warehouse.temporary(spark), buyers, Run(EXTRACT_DATE))
     return scores.drop("scored_at")
 
 
@@ -136,7 +137,7 @@ def merge_order_changes(spark: SparkSession, folder: str) -> DataFrame:
     table = Warehouse.temporary(spark).merged_orders
     table.replace(clean_orders(before), fingerprint([before]))
     changed = merge_orders(table, net_changes(before, after, "order_id"), fingerprint([after]))
-    marked = spread_join(table.read(), "order_id", changed.withColumn("was_changed", F.lit(True)))
+    marked = spread_lookup(table.read(), "order_id", changed.withColumn("was_changed", F.lit(True)))
     return marked.withColumn("was_changed", flag(F.col("was_changed")))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cupel.functions.rules import all_present
 from cupel.models.layers import MODEL_KEYS
 from cupel.operators.frames import union_all
-from cupel.operators.skew import spread_join
+from cupel.operators.skew import spread_lookup
 from cupel.quality import measures
 from cupel.quality.measures import Measure, Tables
 
@@ -124,7 +124,7 @@ def relationship_violations(models: Tables, tests: Sequence[ColumnTest]) -> Data
         children = models[test.model].select(MODEL_KEYS[test.model], test.column)
         referring = children.toDF("record_id", "missing_key").dropna(subset="missing_key")
         known = models[test.parent].select(F.col(MODEL_KEYS[test.parent]).alias("missing_key"))
-        orphans = spread_join(referring, "missing_key", known.distinct(), how="left_anti")
+        orphans = spread_lookup(referring, "missing_key", known.distinct(), how="left_anti")
         return orphans.select(*_labels(test), "record_id", "missing_key")
 
     return union_all(violations(test) for test in tests if isinstance(test, Relationship))

@@ -102,7 +102,8 @@ def distinct_count(table: str, column: str) -> Measure:
 
 def unlisted_values(table: str, column: str, allowed: Iterable[str]) -> Measure:
     """Distinct values outside the list. Null passes."""
-    return Measure(Values(table, column), f"count_if(value NOT IN ({_sql_list(allowed)}))")
+    unlisted = f"if({column} NOT IN ({_sql_list(allowed)}), {column}, NULL)"
+    return Measure(Rows(table), f"count(DISTINCT {unlisted})")
 
 
 def repeated_values(table: str, column: str, null_is_value: bool = False) -> Measure:

@@ -77,7 +77,7 @@ def payment_outcomes(summary: DataFrame) -> DataFrame:
 
 
 def payment_health(summary: DataFrame) -> DataFrame:
-    """One row: payment totals, and the success rate with orders and with outcomes weighing alike."""
+    """One row: payment totals, and the mean success rate over orders and over outcomes."""
     outcomes = summary.groupBy("payment_outcome").agg(
         F.count("*").alias("orders"),
         F.sum("payment_success_rate").alias("rate_sum"),

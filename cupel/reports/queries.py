@@ -103,7 +103,8 @@ def loyalty_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The size and mean scores of each RFM segment."""
-    return customers.rfm_segments(rfm.rfm_scores(layers_of(spark, folder)["customer_orders"]))
+    buyers = rfm.stored_buyers(layers_of(spark, folder)["customer_orders"])
+    return customers.rfm_segments(rfm.rfm_scores(buyers))
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:

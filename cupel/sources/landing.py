@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from cupel.operators.skew import spread_join
+from cupel.functions.numbers import or_zero
+from cupel.operators.skew import spread_lookup
 from cupel.sources import dialects, routing
 from cupel.sources.dialects import CSV_OPTIONS, LENIENT, WHOLE_RECORD, Dialect
 from cupel.sources.feeds import Feed
@@ -14,8 +16,10 @@ from cupel.sources.folders import ANY_FILE_AGE, Folder, literal_path
 from cupel.sources.scratch import checkpointed
 from cupel.sources.split_csv import records_from_lines
 
-# Files up to this size are read by one task each and need no shuffle; larger ones are split.
-SPLIT_ABOVE_BYTES = 1024**3
+# One task reads a file without a shuffle. Splitting it costs about this many times as much, so
+# only a file that would keep one task busy for longer than that is split, and never a small one.
+SPLIT_COST = 4
+NEVER_SPLIT_BYTES = 128 * 1024**2
 
 
 class Load(NamedTuple):
@@ -27,14 +31,17 @@ class Load(NamedTuple):
 
 
 class LandingFolder:
-    """Reads the files under `root`. Every `file_path` is relative to that folder."""
+    """Reads the files under `root`. Every `file_path` is relative to that folder.
+
+    `split_above` fixes the size in bytes beyond which a file is read by several tasks.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         dialect: Dialect = LENIENT,
-        split_above: int = SPLIT_ABOVE_BYTES,
+        split_above: int | None = None,
     ):
         folder = Folder(spark, root)
         self._spark = spark
@@ -57,15 +64,16 @@ class LandingFolder:
         if files is None:
             # A filter on file metadata alone keeps Spark from opening the other feeds' files.
             paths, wanted = [self._root], routing.belongs_to(feed, self._file_path)
-            large = (F.col("feed") == feed.name) & (F.col("length") > self._split_above)
-            any_large = not self.files().where(large).isEmpty()
+            own = self.files().where(F.col("feed") == feed.name)
+            total, largest = own.agg(or_zero(F.sum("length")), or_zero(F.max("length"))).first()
         else:
             paths, wanted = [literal_path(file.path) for file in files], F.lit(True)
-            any_large = any(file.length > self._split_above for file in files)
+            total, largest = sum(file.length for file in files), max(file.length for file in files)
 
-        is_large = F.col("_metadata.file_size") > self._split_above
+        limit = self._split_limit(total)
+        is_large = F.col("_metadata.file_size") > limit
         texts = self._read_whole(feed, paths, wanted & ~is_large)
-        if any_large:
+        if largest > limit:
             texts = texts.unionByName(self._read_split(feed, paths, wanted & is_large))
         return dialects.typed_records(texts, feed, self._dialect)
 
@@ -82,9 +90,15 @@ class LandingFolder:
         if not self._dialect.all_or_nothing:
             return Load(rows, rejects)
         refused = checkpointed(_refused_files(rejects), "refused-files")
-        return Load(spread_join(rows, "file_path", refused, how="left_anti"), rejects, refused)
+        return Load(spread_lookup(rows, "file_path", refused, how="left_anti"), rejects, refused)
+
+    def _split_limit(self, total_bytes: int) -> int:
+        if self._split_above is not None:
+            return self._split_above
+        bytes_per_core = total_bytes // self._spark.sparkContext.defaultParallelism
+        return max(NEVER_SPLIT_BYTES, SPLIT_COST * bytes_per_core)
 
-    def _listing(self, reader) -> DataFrame:
+    def _listing(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         schema = "path string, modificationTime timestamp, length bigint, content binary"
         files = reader.load(self._root, "binaryFile", schema, recursiveFileLookup=True)
         return routing.route(files.select("path", "length", self._file_path))

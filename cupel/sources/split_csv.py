@@ -38,9 +38,14 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def _number_within_splits(lines: DataFrame) -> DataFrame:
-    """Adds, for a split that starts in a closed and in an open quote, each line's record."""
+    """Describe each line twice: for a split that starts with quotes `closed`, and with one `open`.
+
+    `open_if_*` is the state after the line, `counts_if_*` is false for a blank line between
+    records, `ends_if_*` marks the last line of a record, and `no_if_*` numbers the records.
+    """
     text = F.col("text")
     in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
+    earlier_in_split = in_split.rowsBetween(Window.unboundedPreceding, -1)
     lines = lines.withColumns(
         {
             "line_no": F.monotonically_increasing_id(),
@@ -49,14 +54,13 @@ def _number_within_splits(lines: DataFrame) -> DataFrame:
         }
     )
     lines = _carry_quote_state(lines, in_split)
+    counted, numbers = {}, {}
     for case, starts_open in (("closed", False), ("open", True)):
-        is_open = F.col(f"open_if_{case}")
-        counts = F.lag(is_open, 1, starts_open).over(in_split) | text.rlike(r"\S")
-        lines = lines.withColumns({f"counts_if_{case}": counts, f"ends_if_{case}": counts & ~is_open})
-    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    return lines.withColumns(
-        {f"no_if_{case}": F.count_if(f"ends_if_{case}").over(earlier) for case in ("closed", "open")}
-    )
+        ends_open = F.col(f"open_if_{case}")
+        counts = F.lag(ends_open, 1, starts_open).over(in_split) | text.rlike(r"\S")
+        counted |= {f"counts_if_{case}": counts, f"ends_if_{case}": counts & ~ends_open}
+        numbers[f"no_if_{case}"] = F.count_if(f"ends_if_{case}").over(earlier_in_split)
+    return lines.withColumns(counted).withColumns(numbers)
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:

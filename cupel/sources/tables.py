@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from cupel.functions.rules import flag
 from cupel.operators.frames import small_frame, union_all
-from cupel.operators.skew import spread_join
+from cupel.operators.skew import spread_lookup
 from cupel.sources.folders import ANY_FILE_AGE, Folder, literal_path
 
 FULL = "full"
@@ -49,6 +49,10 @@ class AppendTable:
         """Whether the batch was appended."""
         return self._folder.contains(self._batch_name(label))
 
+    def location(self) -> str | None:
+        """The folder that other Parquet readers can open; None before the first batch."""
+        return self._folder.uri if self._folder.entries() else None
+
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the table's columns of `rows` as a batch, unless that batch is there already."""
         if not self.has(label):
@@ -116,6 +120,11 @@ class SnapshotTable:
         """Whether a version was written under that label."""
         return label in self.labels()
 
+    def location(self) -> str | None:
+        """The folder of the newest full copy, for other Parquet readers; None without one."""
+        copies = [version for version in self._versions() if version.kind == FULL]
+        return self._folder.path_to(copies[-1].name) if copies else None
+
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make `rows` the table's contents, unless that label was written before."""
         self._write(rows, FULL, label)
@@ -198,7 +207,7 @@ class KeyedTable(SnapshotTable):
             patches = union_all(part for version, part in parts.items() if version.kind == PATCH)
             newest = patches.groupBy("_key").agg(F.max("_version").alias("_newest"))
             outdated = flag(F.col("_version") < F.col("_newest"))
-            rows = spread_join(rows, "_key", newest).where(~outdated)
+            rows = spread_lookup(rows, "_key", newest).where(~outdated)
         if "_cleared" in rows.columns:
             rows = rows.where(~flag(F.col("_cleared")))
         return rows.drop("_key", "_version", "_newest", "_cleared")

@@ -136,6 +136,12 @@ class Warehouse:
             raise MissingTable(f"no run has built all of silver and gold under {self.root}")
         return for_each(self.spark, DERIVED_TABLES, lambda name: self.derived(name).read(label))
 
+    def locations(self) -> dict[str, str]:
+        """The folder with the current rows of each layer table that was ever written."""
+        tables = {name: self.bronze(name) for name in FEEDS}
+        tables |= {name: self.derived(name) for name in DERIVED_TABLES}
+        return {name: folder for name, table in tables.items() if (folder := table.location())}
+
     def superseded(self) -> list[str]:
         """The folders of versions that neither `read` nor `read_consistent` would return."""
         keep = self._newest_complete_run()

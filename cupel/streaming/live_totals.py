@@ -1,20 +1,30 @@
 """Daily revenue and payment outcomes, kept current between two refreshes.
 
 Both streams are aggregations, so each task combines its rows before the shuffle, and a batch
-writes only the keys that it changed. Their state is never expired; on a large warehouse it
-belongs in the RocksDB state store, which `cupel.session.build_session` selects.
+writes only the keys that it changed. Their state never expires, so it is kept in RocksDB and not
+in the executors' memory, unless the session says otherwise.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions.numbers import amount_sum
 from cupel.models import facts, rollups, silver
+from cupel.session import default_settings
 from cupel.sources.tables import KeyedTable
 from cupel.sources.warehouse import Warehouse
 from cupel.streaming import micro_batches
-from cupel.streaming.micro_batches import FILES_PER_BATCH, POLL_INTERVAL, Batch
+from cupel.streaming.micro_batches import FILES_PER_BATCH, POLL_INTERVAL
+
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # Distinct count: the id that it counts.
 _DISTINCT_COUNTS = {"total_orders": "order_id", "unique_customers": "customer_id"}
@@ -38,13 +48,8 @@ def start_payment_outcomes(
             rollups.payment_outcome().alias("payment_outcome"),
         )
     )
-    table = warehouse.live_payment_outcomes
-
-    def store(batch):
-        if not _replayed(table, batch):
-            table.upsert(batch.rows, batch.label)
-
-    return micro_batches.start(outcomes, warehouse.checkpoint("payment_outcomes"), store, every)
+    table, checkpoint = warehouse.live_payment_outcomes, warehouse.checkpoint("payment_outcomes")
+    return _keep_current(table, outcomes, lambda changed: changed, checkpoint, every)
 
 
 def start_daily_revenue(
@@ -52,15 +57,32 @@ def start_daily_revenue(
 ) -> StreamingQuery:
     """Keep each day's revenue and exact numbers of orders and customers current."""
     orders = silver.clean_orders(warehouse.bronze("orders").read_stream(files_per_batch))
-    table = warehouse.live_daily_revenue
+    table, checkpoint = warehouse.live_daily_revenue, warehouse.checkpoint("daily_revenue")
+
+    def changed_days(entries):
+        return _changed_days(entries, table.read() if table.labels() else None)
+
+    return _keep_current(table, _day_entries(orders), changed_days, checkpoint, every)
+
+
+def _keep_current(
+    table: KeyedTable,
+    aggregation: DataFrame,
+    to_rows: Callable[[DataFrame], DataFrame],
+    checkpoint: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Upsert the rows that follow from the groups that each micro-batch changed."""
 
     def store(batch):
-        if not _replayed(table, batch):
-            stored = table.read() if table.labels() else None
-            table.upsert(_changed_days(batch.rows, stored), batch.label)
+        if table.has(batch.label):
+            # A batch that is replayed after it was stored must still run, to save its state.
+            batch.rows.write.format("noop").mode("append").save()
+        else:
+            table.upsert(to_rows(batch.rows), batch.label)
 
-    checkpoint = warehouse.checkpoint("daily_revenue")
-    return micro_batches.start(_day_entries(orders), checkpoint, store, every)
+    with default_settings(aggregation.sparkSession, STATE_ON_DISK):
+        return micro_batches.start(aggregation, checkpoint, store, every)
 
 
 def _day_entries(orders: DataFrame) -> DataFrame:
@@ -92,10 +114,10 @@ def _day_entries(orders: DataFrame) -> DataFrame:
 
 def _changed_days(entries: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The new rows of the days in a batch: running revenue, and stored counts plus new ids."""
-    kind = F.col("kind")
+    kind, is_new = F.col("kind"), F.col("is_new")
     parts = entries.select(
         "revenue_date",
-        *((F.col("is_new") & (kind == name)).cast("bigint").alias(name) for name in _DISTINCT_COUNTS),
+        *((is_new & (kind == name)).cast("bigint").alias(name) for name in _DISTINCT_COUNTS),
         *(F.when(kind == "revenue", F.col(name)).alias(name) for name in _REVENUES),
     )
     if stored is not None:
@@ -107,11 +129,3 @@ def _changed_days(entries: DataFrame, stored: DataFrame | None) -> DataFrame:
         .where(F.col("gross_revenue").isNotNull())
         .withColumn("net_revenue", facts.booked_net_revenue())
     )
-
-
-def _replayed(table: KeyedTable, batch: Batch) -> bool:
-    """Whether the batch is stored already. If so it is still run, so that its state is saved."""
-    stored = table.has(batch.label)
-    if stored:
-        batch.rows.write.format("noop").mode("append").save()
-    return stored

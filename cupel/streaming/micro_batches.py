@@ -48,9 +48,10 @@ def start(
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    running = queries
     try:
-        while not all([query.awaitTermination(timeout=1) for query in queries]):
-            continue
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

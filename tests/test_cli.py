@@ -41,7 +41,7 @@ def test_faults_set_the_exit_status(folder, extracts, tmp_path, capsys):
 
 
 def test_column_tests_can_be_configured(folder, capsys):
-    entry = {"test": "accepted_values", "model": "stg_orders", "column": "channel", "allowed": ["x"]}
+    entry = dict(test="accepted_values", model="stg_orders", column="channel", allowed=["phone"])
     (folder / "tests.json").write_text(json.dumps([entry]))
     assert cupel(folder, "test", "--config", folder / "tests.json") == 1
     assert capsys.readouterr().out.splitlines()[-2:] == [
@@ -66,7 +66,17 @@ def test_the_warehouse_reports_on_its_own_governance(folder, warehouse):
     assert shop.column(report("table_inventory"), "row_count") == [1] * 20
 
 
+def test_the_layers_can_be_queried_in_sql_with_their_tags(spark, folder, capsys):
+    statement = "SELECT sum(quantity) AS units FROM gold.fact_sales NATURAL JOIN bronze.order_items"
+    assert cupel(folder, "tag") == 0
+    assert cupel(folder, "views", "--sql", statement) == 0
+    assert "|units|\n+-----+\n|2    |" in capsys.readouterr().out
+    properties = dict(spark.sql("SHOW TBLPROPERTIES gold.dim_dates").collect())
+    assert properties["DATA_CLASSIFICATION"] == "PUBLIC"
+
+
 def test_live_tables(folder, warehouse):
     assert cupel(folder, "live", "--once") == 0
+    assert "RocksDB" in (folder / "warehouse/checkpoints/daily_revenue/offsets/0").read_text()
     assert shop.column(warehouse.live_daily_revenue.read(), "net_revenue") == [180]
     assert shop.column(warehouse.live_payment_outcomes.read(), "payment_outcome") == ["CLEAN"]

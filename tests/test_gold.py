@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from cupel.models.dimensions import dim_dates
 from tests import shop
 
 
@@ -116,3 +117,8 @@ def test_the_calendar_has_no_gaps_and_no_limit(spark):
     assert_has(days[date(2021, 1, 3)], day_of_week=0, week_of_year=53, is_weekend=True)
     assert_has(days[date(2024, 3, 31)], fiscal_quarter="FQ4", quarter_name="Q1")
     assert_has(days[date(2024, 4, 1)], fiscal_quarter="FQ1", month_name="Apr", day_name="Mon")
+
+
+def test_the_calendar_can_be_cut_short(spark):
+    layers = shop.layers(spark, orders=shop.vary("order_date", ["2015-01-01", "2024-04-01"]))
+    assert dim_dates(layers["stg_orders"], max_days=1500).count() == 1500

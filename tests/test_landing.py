@@ -12,7 +12,7 @@ from cupel.operators.frames import small_frame
 from cupel.sources import routing, schemas
 from cupel.sources.dialects import LENIENT, STRICT
 from cupel.sources.feeds import ORDERS, SHIPMENTS
-from cupel.sources.landing import SPLIT_ABOVE_BYTES, LandingFolder
+from cupel.sources.landing import LandingFolder
 
 
 @pytest.fixture
@@ -23,7 +23,7 @@ def root(tmp_path):
     return folder
 
 
-@pytest.fixture(params=[SPLIT_ABOVE_BYTES, 0], ids=["whole files", "split files"])
+@pytest.fixture(params=[None, 0], ids=["whole files", "split files"])
 def load(request, spark, root):
     def load_files(feed, files, dialect=LENIENT):
         for name, text in files.items():

@@ -67,7 +67,7 @@ def test_only_the_advisory_gate_minds_unknown_products(spark):
     assert shop.column(ADVISORY.silver.check(layers), "observed") == [0, 0, 2, 0]
 
 
-@pytest.mark.parametrize("tests, size", [(SILVER_TESTS, 50), (GOLD_TESTS, 47)], ids=["silver", "gold"])
+@pytest.mark.parametrize("tests, size", [(SILVER_TESTS, 50), (GOLD_TESTS, 47)])
 def test_every_column_test_can_pass_and_fail(good, bad, tests, size):
     assert shop.column(column_tests.run_tests(good, tests), "failures") == [0] * size
     assert column_tests.run_tests(bad, tests).where("failures = 0").collect() == []

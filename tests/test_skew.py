@@ -6,43 +6,58 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.operators.frames import repeat_rows, small_frame
-from cupel.operators.skew import hot_key_slices, spread_join
+from cupel.operators.skew import HotKeys, spread_join, spread_lookup
 
 ROWS = 9000
 
 
 @pytest.fixture
 def facts(spark):
-    """A third of the rows are identical copies with key 7, and a third have no key."""
+    """A third of the rows are identical copies with key 9, and a third have no key."""
     third = F.col("id") % 3
-    key = F.when(third == 0, 7).when(third == 1, F.col("id"))
+    key = F.when(third == 0, 9).when(third == 1, F.col("id"))
     return spark.range(ROWS, numPartitions=16).select(key.alias("key"), third.alias("value"))
 
 
 @pytest.fixture
 def side(spark):
-    rows = [(7, "a"), (7, "b"), (None, "c"), *((key, "d") for key in range(10, 500))]
+    rows = [(9, "a"), (9, "b"), (None, "c"), *((key, "d") for key in range(10, 500))]
     return small_frame(spark, rows, "key bigint, label string")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_the_result_is_that_of_a_plain_join(facts, side, as_if_large, how):
-    spread, plain = spread_join(facts, "key", side, how=how), facts.join(side, "key", how)
+    spread, plain = spread_lookup(facts, "key", side, how=how), facts.join(side, "key", how)
+    assert spread.columns == plain.columns
+    assert Counter(spread.collect()) == Counter(plain.collect())
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("partitions", [16, 1], ids=["full slices", "empty slices"])
+def test_a_key_can_be_hot_on_both_sides(facts, side, as_if_large, how, partitions):
+    left = side.union(side.select(F.lit(9), "label").limit(40))
+    right = facts.coalesce(partitions)
+    sizes = left.groupBy("key").count()
+    spread = spread_join(left, "key", right, sizes, how=how)
+    plain = left.join(right, "key", how).join(sizes, "key", how)
     assert spread.columns == plain.columns
     assert Counter(spread.collect()) == Counter(plain.collect())
 
 
 def test_only_hot_keys_are_sliced(facts, as_if_large):
-    assert {row[0] for row in hot_key_slices(facts, "key").collect()} == {7, None}
-    assert hot_key_slices(facts.where("value = 1"), "key") is None
+    assert {row[0] for row in HotKeys.find(facts, "key", "salt").slices.collect()} == {9, None}
+    assert HotKeys.find(facts.where("value = 1"), "key", "salt") is None
 
 
-def test_no_task_gets_a_third_of_the_rows(facts, as_if_large, setting):
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_no_task_gets_a_hot_key_whole(facts, as_if_large, setting, hot_side):
     setting("spark.sql.adaptive.enabled", "false")
-    joined = spread_join(facts, "key", facts.groupBy("key").count())
-    tasks = joined.select(F.spark_partition_id(), "count").collect()
-    assert len(tasks) == ROWS
-    assert max(Counter(task for task, _ in tasks).values()) < ROWS / 3
+    sizes = facts.groupBy("key").count()
+    left, right = (facts, sizes) if hot_side == "left" else (sizes, facts)
+    joined = spread_join(left, "key", right).withColumn("task", F.spark_partition_id()).collect()
+    per_task = Counter(row.task for row in joined if row.key == 9)
+    assert per_task.total() == ROWS / 3
+    assert max(per_task.values()) <= per_task.total() / 2
 
 
 def test_many_copies_of_a_row_are_made_by_several_tasks(spark, setting):

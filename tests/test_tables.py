@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.operators.frames import small_frame
 from cupel.sources import scratch
+from cupel.sources.folders import Folder
 from cupel.sources.tables import AppendTable, KeyedTable, MissingTable, SnapshotTable
 
 SCHEMA = "id bigint, name string"
@@ -49,6 +50,13 @@ def test_a_failed_append_leaves_no_rows(spark, path):
     assert table.read().isEmpty()
 
 
+def test_a_finished_write_stays_hidden_until_it_is_renamed(spark, path, monkeypatch):
+    monkeypatch.setattr(Folder, "rename", lambda *names: None)
+    table = AppendTable(spark, path, SCHEMA)
+    table.append(frame(spark, (1, "a")), "run")
+    assert table.read().isEmpty() and table.location() is None
+
+
 def test_a_failed_replacement_keeps_the_last_good_version(spark, path):
     table = SnapshotTable(spark, path)
     with pytest.raises(MissingTable):
