@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.skew import spread_lookup
-from cupel.sources.scratch import checkpointed
+from cupel.scratch import checkpointed
 
 # All of these are known when the parcel leaves, and all are taken as categories.
 FEATURES = ("carrier", "customer_state", "order_channel", "dispatch_month", "dispatch_weekday")
@@ -20,6 +20,9 @@ HASH_SLOTS = 2**15
 # The ridge penalty on the summed loss: it holds back rare categories and fades with more data.
 PENALTY = 2.0
 
+# Further iterations only move the weights of very rare categories.
+ITERATIONS = 20
+
 
 def late_delivery_risk(shipments: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the shipment fact before `cutoff` and rate what was dispatched from then on.
@@ -60,7 +63,9 @@ def _rate(history: DataFrame, new: DataFrame) -> DataFrame:
         categoricalCols=list(FEATURES),
         outputCol="features",
     )
-    learner = LogisticRegression(weightCol="count", regParam=PENALTY / total, standardization=False)
+    learner = LogisticRegression(
+        weightCol="count", regParam=PENALTY / total, standardization=False, maxIter=ITERATIONS
+    )
     model = learner.fit(hasher.transform(examples.sortWithinPartitions(*examples.columns)))
     scored = model.transform(hasher.transform(new))
     return scored.withColumn("risk", F.round(vector_to_array(F.col("probability"))[1], 6))

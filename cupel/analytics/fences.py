@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cupel.operators.frames import small_frame
 from cupel.operators.quantiles import SKETCH_ACCURACY, Distribution
-from cupel.sources.scratch import checkpointed
+from cupel.scratch import checkpointed
 
 QUARTILES = (Decimal("0.25"), Decimal("0.75"))
 REACH = Decimal("1.5")

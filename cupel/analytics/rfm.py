@@ -13,8 +13,8 @@ from cupel.functions.numbers import MONEY
 from cupel.functions.rules import first_match
 from cupel.operators import kmeans
 from cupel.operators.quantiles import SKETCH_ACCURACY, Distribution, Number
+from cupel.scratch import checkpointed
 from cupel.session import for_each
-from cupel.sources.scratch import checkpointed
 
 # Measure: its column in the customer dimension.
 MEASURES = {

@@ -2,10 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from cupel.folders import literal_path
 from cupel.functions.text import sql_text
 from cupel.governance import tags
 from cupel.sources import schemas
-from cupel.sources.folders import literal_path
 from cupel.sources.warehouse import LAYER_OF, LAYERS, Warehouse
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cupel.functions.rules import flag
 from cupel.operators.frames import repeat_rows
 from cupel.operators.skew import spread_lookup
-from cupel.sources.scratch import checkpointed
+from cupel.scratch import checkpointed
 
 INSERT = "INSERT"
 DELETE = "DELETE"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.skew import spread_lookup
-from cupel.sources.scratch import checkpointed
+from cupel.scratch import checkpointed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ SMALL_INPUT_BYTES = 16 * 1024**2
 # How much input is sampled for each shuffle partition when looking for hot keys.
 SAMPLE_BYTES_PER_PARTITION = 16 * 1024
 
-# A key is cut into slices of this share of an average shuffle partition, if it fills several.
-SLICE_SHARE = 0.25
+# A hot key is cut into this many slices for each average shuffle partition that it would fill.
+SLICES_PER_PARTITION = 4
 
 # What Spark reports as the size of a table that it knows nothing about.
 UNKNOWN_SIZE = 2**63 - 1
@@ -44,7 +44,7 @@ def spread_lookup(
     """
     on = [key]
     if _is_large(facts) and not all(map(_will_be_broadcast, lookups)):
-        if hot := HotKeys.find(facts if keys_like is None else keys_like, key, "_slice"):
+        if hot := HotKeys.find(facts if keys_like is None else keys_like, key):
             facts, lookups = hot.cut(facts), [hot.repeat(lookup) for lookup in lookups]
             on.append(hot.salt)
     return reduce(lambda joined, lookup: joined.join(lookup, on, how), lookups, facts).drop(*on[1:])
@@ -82,8 +82,8 @@ def spread_join(
 class HotKeys:
     """The hot keys of a column, null included, each with its number of slices.
 
-    A hot key holds more than `SLICE_SHARE` of an average partition. So the shuffle partitions
-    bound their number, whatever the data, and they can be collected and broadcast.
+    A hot key has more rows than an average shuffle partition. So there are fewer of them than
+    partitions, whatever the data, and they can be collected and broadcast.
     """
 
     def __init__(self, slices: DataFrame, key: str, salt: str):
@@ -92,7 +92,7 @@ class HotKeys:
         self.salt = salt
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str, salt: str) -> "HotKeys | None":
+    def find(cls, rows: DataFrame, key: str, salt: str = "_slice") -> "HotKeys | None":
         """None if no key is hot. `salt` names the column that will hold the slice numbers."""
         spark, size = rows.sparkSession, _input_bytes(rows)
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -100,11 +100,10 @@ class HotKeys:
         fraction = sampled_bytes / size if sampled_bytes < size < UNKNOWN_SIZE else 1.0
 
         counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-        sampled_rows = counts.agg(F.sum("count")).scalar()
-        slice_rows = F.greatest(sampled_rows * (SLICE_SHARE / partitions), F.lit(1.0))
+        filled = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
         hot = counts.select(
-            F.col(key).alias("_hot_key"), F.ceil(F.col("count") / slice_rows).alias("_slices")
-        ).where(F.col("_slices") > 1)
+            F.col(key).alias("_hot_key"), F.ceil(filled * SLICES_PER_PARTITION).alias("_slices")
+        ).where(F.col("_slices") > SLICES_PER_PARTITION)
         found = hot.collect()
         return cls(small_frame(spark, found, hot.schema), key, salt) if found else None
 

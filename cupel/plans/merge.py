@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from cupel.models.silver import clean_orders
 from cupel.operators.changes import apply_changes
 from cupel.operators.skew import spread_lookup
-from cupel.sources.scratch import checkpointed
+from cupel.scratch import checkpointed
 from cupel.sources.tables import KeyedTable
 
 

@@ -11,9 +11,9 @@ from cupel.operators.frames import union_all
 from cupel.quality.measures import Tables
 from cupel.reports import customers, logs, monitoring, operations, products, revenue
 from cupel.run import Run
+from cupel.scratch import checkpointed
 from cupel.session import for_each
 from cupel.sources import schemas
-from cupel.sources.scratch import checkpointed
 from cupel.sources.warehouse import RFM_SCORES, Warehouse
 
 

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.sources.folders import Folder, literal_path
+from cupel.folders import Folder, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

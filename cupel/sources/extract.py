@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.folders import literal_path
 from cupel.sources import schemas
 from cupel.sources.feeds import FEEDS, ORDERS
-from cupel.sources.folders import literal_path
 
 # The business date of an extract, unless the caller names another.
 EXTRACT_DATE = date(2024, 6, 30)

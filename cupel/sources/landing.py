@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from cupel.folders import ANY_FILE_AGE, Folder, literal_path
 from cupel.functions.numbers import or_zero
 from cupel.operators.skew import spread_lookup
+from cupel.scratch import checkpointed
 from cupel.sources import dialects, routing
 from cupel.sources.dialects import CSV_OPTIONS, LENIENT, WHOLE_RECORD, Dialect
 from cupel.sources.feeds import Feed
-from cupel.sources.folders import ANY_FILE_AGE, Folder, literal_path
-from cupel.sources.scratch import checkpointed
 from cupel.sources.split_csv import records_from_lines
 
 # One task reads a file without a shuffle. Splitting it costs about this many times as much, so

@@ -7,7 +7,8 @@ system that renames atomically.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -15,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cupel.folders import ANY_FILE_AGE, Folder, literal_path
 from cupel.functions.rules import flag
 from cupel.operators.frames import small_frame, union_all
 from cupel.operators.skew import spread_lookup
-from cupel.sources.folders import ANY_FILE_AGE, Folder, literal_path
 
 FULL = "full"
 PATCH = "patch"
@@ -31,9 +32,11 @@ class MissingTable(LookupError):
     """The table, or the wanted version of it, was never written."""
 
 
-def _publish(rows: DataFrame, folder: Folder, name: str) -> None:
+@contextmanager
+def _published(folder: Folder, name: str) -> Iterator[str]:
+    """A hidden path to write to, which gets its real name only if the block succeeds."""
     pending = f"_pending-{uuid.uuid4().hex}"
-    rows.write.parquet(folder.path_to(pending))
+    yield folder.path_to(pending)
     folder.rename(pending, name)
 
 
@@ -56,8 +59,8 @@ class AppendTable:
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the table's columns of `rows` as a batch, unless that batch is there already."""
         if not self.has(label):
-            batch = rows.select(*self._schema.names).to(self._schema)
-            _publish(batch, self._folder, self._batch_name(label))
+            with _published(self._folder, self._batch_name(label)) as path:
+                rows.select(*self._schema.names).to(self._schema).write.parquet(path)
 
     def read(self, label: str | None = None) -> DataFrame:
         """All rows, or those of one batch. Later appends don't change the returned frame."""
@@ -122,7 +125,7 @@ class SnapshotTable:
 
     def location(self) -> str | None:
         """The folder of the newest full copy, for other Parquet readers; None without one."""
-        copies = [version for version in self._versions() if version.kind == FULL]
+        copies = [version for version in self._versions() if version.kind != PATCH]
         return self._folder.path_to(copies[-1].name) if copies else None
 
     def replace(self, rows: DataFrame, label: str) -> None:
@@ -164,9 +167,13 @@ class SnapshotTable:
         versions = self._versions()
         if all(version.label != label for version in versions):
             new = Version(versions[-1].number + 1 if versions else 1, kind, label)
-            _publish(rows, self._folder, new.name)
+            with _published(self._folder, new.name) as path:
+                self._save(rows, new, path)
             self._written[new] = rows.schema
 
+    def _save(self, rows: DataFrame, version: Version, path: str) -> None:
+        rows.write.parquet(path)
+
 
 class KeyedTable(SnapshotTable):
     """A table that also takes upserts, at a cost that follows the changes and not its size."""
@@ -215,4 +222,4 @@ class KeyedTable(SnapshotTable):
 
 def _last_full(versions: Sequence[Version]) -> int:
     """The position of the newest full copy, or 0 for a table that has had only patches."""
-    return max((at for at, version in enumerate(versions) if version.kind == FULL), default=0)
+    return max((at for at, version in enumerate(versions) if version.kind != PATCH), default=0)

@@ -4,11 +4,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.folders import Folder
+from cupel.scratch import scratch_folder
 from cupel.session import for_each
 from cupel.sources import schemas
+from cupel.sources.buckets import BucketedTable
 from cupel.sources.feeds import FEEDS
-from cupel.sources.folders import Folder
-from cupel.sources.scratch import scratch_folder
 from cupel.sources.tables import AppendTable, KeyedTable, MissingTable, SnapshotTable
 
 # The name of the warehouse in tags and metric results.
@@ -27,6 +28,9 @@ GOLD_MODELS = (
 )
 DERIVED_TABLES = (*SILVER_MODELS, *GOLD_MODELS, RFM_SCORES)
 
+# The silver models that gate 2 and six gold models join or group on the order id.
+JOINED_BY_ORDER = ("stg_orders", "stg_order_items", "stg_payments", "stg_shipments")
+
 LAYERS = {"bronze": tuple(FEEDS), "silver": SILVER_MODELS, "gold": (*GOLD_MODELS, RFM_SCORES)}
 LAYER_OF = {table: layer for layer, tables in LAYERS.items() for table in tables}
 
@@ -49,7 +53,10 @@ class Warehouse:
 
     def derived(self, name: str) -> SnapshotTable:
         """A silver or gold model, or the RFM scores."""
-        return SnapshotTable(self.spark, f"{self.root}/{LAYER_OF[name]}/{name}")
+        path = f"{self.root}/{LAYER_OF[name]}/{name}"
+        if name in JOINED_BY_ORDER:
+            return BucketedTable(self.spark, path, "order_id")
+        return SnapshotTable(self.spark, path)
 
     def report(self, name: str) -> SnapshotTable:
         """A report that is stored for the dashboards."""

@@ -24,6 +24,7 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Distinct count: the id that it counts.
@@ -109,6 +110,7 @@ def _day_entries(orders: DataFrame) -> DataFrame:
             amount_sum("amount").alias("gross_revenue"),
             *facts.revenue_by_status("status", "amount"),
         )
+        .select("revenue_date", "kind", "is_new", *_REVENUES)
     )
 
 

@@ -12,7 +12,10 @@ UNWANTED = ("EvalPython", "InPandas", "CartesianProduct", "NestedLoopJoin", "Win
 
 
 @pytest.fixture
-def plan(spark, extracts, as_if_large, capsys):
+def plan(spark, extracts, as_if_large, setting, capsys):
+    """With this many partitions, the walk-in customer and the best seller are hot keys."""
+    setting("spark.sql.shuffle.partitions", "64")
+
     def explain(name):
         QUERIES[name](spark, str(extracts / "sf0.001")).explain("formatted")
         return capsys.readouterr().out

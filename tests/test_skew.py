@@ -45,8 +45,8 @@ def test_a_key_can_be_hot_on_both_sides(facts, side, as_if_large, how, partition
 
 
 def test_only_hot_keys_are_sliced(facts, as_if_large):
-    assert {row[0] for row in HotKeys.find(facts, "key", "salt").slices.collect()} == {9, None}
-    assert HotKeys.find(facts.where("value = 1"), "key", "salt") is None
+    assert {row[0] for row in HotKeys.find(facts, "key").slices.collect()} == {9, None}
+    assert HotKeys.find(facts.where("value = 1"), "key") is None
 
 
 @pytest.mark.parametrize("hot_side", ["left", "right"])

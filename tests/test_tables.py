@@ -5,9 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cupel import scratch
+from cupel.folders import Folder
 from cupel.operators.frames import small_frame
-from cupel.sources import scratch
-from cupel.sources.folders import Folder
 from cupel.sources.tables import AppendTable, KeyedTable, MissingTable, SnapshotTable
 
 SCHEMA = "id bigint, name string"
