@@ -3,16 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.analytics.anomalies import detect_anomalies
-from cupel.governance import coverage, inventory, tags
+from cupel.governance import coverage, inventory
 from cupel.models.layers import layers_of
 from cupel.sources.extract import read_table
 
 
-def tag_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """All table and column tags of the warehouse, by schema, object and tag."""
-    return tags.tag_listing(read_table(spark, folder, "tag_references"))
-
-
 def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Every table of the three layers with its rows, size and last change."""
     return inventory.table_inventory(read_table(spark, folder, "table_catalog"))

@@ -59,8 +59,10 @@ def repeat_rows(rows: DataFrame, copies: str, per_task: int = COPIES_PER_TASK) -
         "_lot", F.explode(F.sequence(F.lit(0), wanted - 1, F.lit(per_task)))
     )
     lot_size = F.least(wanted - F.col("_lot"), F.lit(per_task))
+    # Without a fixed number, adaptive execution would put the tiny lots back into one task.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        lots.repartition(*lots.columns)
+        lots.repartition(partitions, *lots.columns)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), lot_size)))
         .drop(copies, "_lot", "_copy")
     )

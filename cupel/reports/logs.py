@@ -18,9 +18,11 @@ RECONCILED_TABLES = {
 }
 
 
-def anomaly_summary(anomaly_log: DataFrame) -> DataFrame:
-    """Flags by type and source table, over all runs, with their grand total on every row."""
-    counts = anomaly_log.groupBy("anomaly_type", "table_name").agg(F.count("*").alias("flag_count"))
+def anomaly_summary(
+    anomaly_log: DataFrame, by: Sequence[str] = ("anomaly_type", "table_name")
+) -> DataFrame:
+    """The flags of all runs by type and source table, with their grand total on every row."""
+    counts = anomaly_log.groupBy(*by).agg(F.count("*").alias("flag_count"))
     return counts.withColumn("total_flags", counts.agg(F.sum("flag_count")).scalar())
 
 

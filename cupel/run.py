@@ -16,8 +16,11 @@ def utc_now() -> datetime:
 
 def fingerprint(tables: Iterable[DataFrame]) -> str:
     """A short name for the exact set of files behind the tables."""
-    files = sorted(path for table in tables for path in table.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+    return _digest(*sorted(path for table in tables for path in table.inputFiles()))
+
+
+def _digest(*parts: str) -> str:
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:12]
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,7 @@ class Run:
     as_of: date
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     started_at: datetime = field(default_factory=utc_now)
-    input_state: str | None = None
+    input_state: str = ""
 
     @classmethod
     def for_state(cls, as_of: date, tables: Iterable[DataFrame]) -> "Run":
@@ -44,5 +47,5 @@ class Run:
 
     @property
     def label(self) -> str:
-        """Names the table versions that this run writes."""
-        return "-".join(filter(None, (self.run_id, f"{self.as_of:%Y%m%d}", self.input_state)))
+        """Names the table versions that this run writes for its date and input."""
+        return f"{self.run_id}-{_digest(self.as_of.isoformat(), self.input_state)}"

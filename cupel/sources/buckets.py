@@ -46,10 +46,13 @@ class BucketedTable(SnapshotTable):
         writer = rows.repartition(buckets, self._key).write.bucketBy(buckets, self._key)
         with self._catalog_name() as name:
             writer.sortBy(self._key).saveAsTable(name, "parquet", path=path)
+            if self._spark.table(name).isEmpty():
+                # No bucket got a file, but readers need one to learn the columns from.
+                rows.limit(0).write.mode("append").parquet(path)
 
     def _read_version(self, version: Version) -> DataFrame:
         plain = super()._read_version(version)
-        if not (buckets := _bucket_count(version)):
+        if not (buckets := _bucket_count(version)) or plain.isEmpty():
             return plain
         location = sql_text(self._folder.path_to(version.name))
         with self._catalog_name() as name:

@@ -68,54 +68,67 @@ class Warehouse:
 
     @property
     def quarantine(self) -> AppendTable:
+        """The landing records that couldn't be typed."""
         return self._appended("bronze/quarantine", schemas.QUARANTINE)
 
     @property
     def refused_files(self) -> AppendTable:
+        """The landing files that the strict dialect turned down, with a reason."""
         return self._appended("bronze/refused_files", schemas.REFUSED_FILES)
 
     @property
     def profile_log(self) -> AppendTable:
+        """Every run's profile of bronze."""
         return self._appended("logs/profile", schemas.PROFILE_LOG)
 
     @property
     def anomaly_log(self) -> AppendTable:
+        """Every run's flags on silver."""
         return self._appended("logs/anomalies", schemas.ANOMALY_LOG)
 
     @property
     def run_summary_log(self) -> AppendTable:
+        """Every run's row counts of the layer tables."""
         return self._appended("logs/run_summary", schemas.RUN_SUMMARY_LOG)
 
     @property
     def gate_log(self) -> AppendTable:
+        """The result of every check of every gate that ran."""
         return self._appended("logs/gates", schemas.GATE_LOG)
 
     @property
     def refresh_log(self) -> AppendTable:
+        """What set off each refresh of the watching stream, and how it ended."""
         return self._appended("logs/refreshes", schemas.REFRESH_LOG)
 
     @property
     def metric_log(self) -> AppendTable:
+        """The time series of the monitored metrics."""
         return self._appended("logs/metrics", schemas.METRIC_RESULTS)
 
     @property
     def tags(self) -> SnapshotTable:
+        """The tags on tables and columns."""
         return SnapshotTable(self.spark, f"{self.root}/governance/tags")
 
     @property
     def metric_bindings(self) -> SnapshotTable:
+        """Which metrics were last taken on which tables."""
         return SnapshotTable(self.spark, f"{self.root}/governance/metric_bindings")
 
     @property
     def merged_orders(self) -> KeyedTable:
+        """Clean orders that are maintained by merging changes instead of rebuilding."""
         return KeyedTable(self.spark, f"{self.root}/silver/merged_orders", ["order_id"])
 
     @property
     def live_daily_revenue(self) -> KeyedTable:
+        """Revenue per day as of the latest micro-batch."""
         return KeyedTable(self.spark, f"{self.root}/live/daily_revenue", ["revenue_date"])
 
     @property
     def live_payment_outcomes(self) -> KeyedTable:
+        """Payment outcomes per order as of the latest micro-batch."""
         return KeyedTable(self.spark, f"{self.root}/live/payment_outcomes", ["order_id"])
 
     def read(self, name: str) -> DataFrame:

@@ -17,7 +17,7 @@ from cupel.session import default_settings
 from cupel.sources.tables import KeyedTable
 from cupel.sources.warehouse import Warehouse
 from cupel.streaming import micro_batches
-from cupel.streaming.micro_batches import FILES_PER_BATCH, POLL_INTERVAL
+from cupel.streaming.micro_batches import FILES_PER_BATCH, POLL_INTERVAL, Batch
 
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,7 +50,7 @@ def start_payment_outcomes(
         )
     )
     table, checkpoint = warehouse.live_payment_outcomes, warehouse.checkpoint("payment_outcomes")
-    return _keep_current(table, outcomes, lambda changed: changed, checkpoint, every)
+    return _keep_current(table, outcomes, lambda batch: batch.rows, checkpoint, every)
 
 
 def start_daily_revenue(
@@ -60,8 +60,8 @@ def start_daily_revenue(
     orders = silver.clean_orders(warehouse.bronze("orders").read_stream(files_per_batch))
     table, checkpoint = warehouse.live_daily_revenue, warehouse.checkpoint("daily_revenue")
 
-    def changed_days(entries):
-        return _changed_days(entries, table.read() if table.labels() else None)
+    def changed_days(batch):
+        return _changed_days(batch.rows, table.read() if batch.number else None)
 
     return _keep_current(table, _day_entries(orders), changed_days, checkpoint, every)
 
@@ -69,7 +69,7 @@ def start_daily_revenue(
 def _keep_current(
     table: KeyedTable,
     aggregation: DataFrame,
-    to_rows: Callable[[DataFrame], DataFrame],
+    to_rows: Callable[[Batch], DataFrame],
     checkpoint: str,
     every: str | None,
 ) -> StreamingQuery:
@@ -79,8 +79,11 @@ def _keep_current(
         if table.has(batch.label):
             # A batch that is replayed after it was stored must still run, to save its state.
             batch.rows.write.format("noop").mode("append").save()
+        elif batch.number == 0:
+            # A new checkpoint reads bronze from its start, so the table starts afresh with it.
+            table.replace(to_rows(batch), batch.label)
         else:
-            table.upsert(to_rows(batch.rows), batch.label)
+            table.upsert(to_rows(batch), batch.label)
 
     with default_settings(aggregation.sparkSession, STATE_ON_DISK):
         return micro_batches.start(aggregation, checkpoint, store, every)

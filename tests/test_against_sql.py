@@ -1,6 +1,7 @@
 """Every query that has a DuckDB statement returns the same columns, types and rows."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -51,10 +52,23 @@ def rough_extract(extracts, tmp_path_factory):
     return shop.copy_extract(extracts / "sf0.001", tmp_path_factory.mktemp("rough"), roughen)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
-def test_query_matches_its_statement(spark, extracts, name):
+@pytest.fixture(scope="module")
+def comparisons(spark, extracts, request):
+    """The selected comparisons, started side by side, as each alone leaves most cores idle."""
     folder = str(extracts / "sf0.001")
-    assert_matches(QUERIES[name](spark, folder), connect(folder).sql(STATEMENTS.text(name)))
+
+    def compare(name):
+        assert_matches(QUERIES[name](spark, folder), connect(folder).sql(STATEMENTS.text(name)))
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", JOINING_QUERIES)

@@ -43,3 +43,10 @@ def test_buckets_are_used_only_where_they_are_safe(spark, tmp_path, setting, fol
     table.replace(spark.range(900).select(F.expr(key).alias("key")), "run")
     assert table.location().endswith(f".{kind}.run")
     assert table.read().count() == 900
+
+
+def test_an_empty_bucketed_table_keeps_its_columns(spark, tmp_path, setting):
+    setting(BUCKETS_SETTING, "8")
+    BucketedTable(spark, str(tmp_path), "id").replace(spark.range(9).where("id < 0"), "run")
+    stored = BucketedTable(spark, str(tmp_path), "id").read()
+    assert (stored.columns, stored.groupBy("id").count().collect()) == (["id"], [])

@@ -60,8 +60,7 @@ def test_no_task_gets_a_hot_key_whole(facts, as_if_large, setting, hot_side):
     assert max(per_task.values()) <= per_task.total() / 2
 
 
-def test_many_copies_of_a_row_are_made_by_several_tasks(spark, setting):
-    setting("spark.sql.adaptive.enabled", "false")
+def test_many_copies_of_a_row_are_made_by_several_tasks(spark):
     rows = small_frame(spark, [("a", 1005), (None, 1), ("c", 0), ("d", -2)], "name string, n long")
     copies = repeat_rows(rows, "n", per_task=50).select("name", F.spark_partition_id()).collect()
     assert Counter(name for name, _ in copies) == {"a": 1005, None: 1}

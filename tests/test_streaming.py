@@ -156,6 +156,14 @@ def test_live_daily_revenue_equals_the_batch_fact(spark, warehouse, crash_after)
     assert Counter(live.collect()) == Counter(batch.select(live.columns).collect())
 
 
+def test_a_new_checkpoint_counts_nothing_twice(warehouse, tmp_path, monkeypatch):
+    shop.append(warehouse, "all", orders=[{}])
+    for checkpoint in (tmp_path / "lost", tmp_path / "new"):
+        monkeypatch.setattr(warehouse, "checkpoint", lambda stream, path=checkpoint: str(path))
+        await_all(live_totals.start_daily_revenue(warehouse, every=None))
+    assert shop.column(warehouse.live_daily_revenue.read(), "total_orders") == [1]
+
+
 def test_live_payment_outcomes_equal_the_batch_fact(spark, warehouse, crash_after):
     payments = random_rows(
         2,

@@ -77,7 +77,7 @@ def test_retrying_an_old_replacement_rolls_nothing_back(spark, path):
 
 
 @pytest.mark.parametrize("max_patches", [2, 10])
-def test_upserts_replace_all_rows_of_their_keys(spark, path, max_patches):
+def test_upserts_replace_all_rows_of_their_keys(spark, path, as_if_large, max_patches):
     table = KeyedTable(spark, path, ["id"], max_patches)
     table.replace(frame(spark, (1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "n")), "start")
     table.upsert(frame(spark, (1, "x"), (None, "m")), "one", cleared=frame(spark, (2, None)))
