@@ -12,9 +12,11 @@ Hot keys are found when the join is declared, from a sample of the key column.
 from functools import reduce
 from typing import Literal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.numbers import or_zero
 from cupel.operators.frames import small_frame
 
 # Input up to this size is quick work for a single task, so it isn't searched for hot keys.
@@ -108,12 +110,9 @@ class HotKeys:
         return cls(small_frame(spark, found, hot.schema), key, salt) if found else None
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Put each row into one slice of its key.
-
-        The input partition is a salt that survives task retries and separates identical rows.
-        """
-        one_slice = F.spark_partition_id() % F.col("_slices")
-        return self._with_slices(rows).withColumn(self.salt, one_slice).drop("_slices")
+        """Put each row into one slice of its key."""
+        numbered = self._with_slices(rows.withColumn(self.salt, _position(rows)))
+        return numbered.withColumn(self.salt, F.col(self.salt) % F.col("_slices")).drop("_slices")
 
     def repeat(self, rows: DataFrame, mark: str | None = None) -> DataFrame:
         """Put each row into every slice of its key. The column `mark` says if that is several."""
@@ -127,6 +126,21 @@ class HotKeys:
         return joined.drop("_hot_key").fillna(1, "_slices")
 
 
+def _position(rows: DataFrame) -> Column:
+    """A salt from where a row lies: its input partition and, in Parquet, its place in the file.
+
+    Unlike a hash, this parts identical rows and needs none of their columns. Unlike a random
+    number or a counter, it is the same when a lost task is run again on rows in another order.
+    """
+    partition = F.spark_partition_id()
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return partition
+    has_index = "row_index" in rows.select(origin).schema[0].dataType.names
+    return partition + or_zero(origin["row_index"]) if has_index else partition
+
+
 def _is_large(rows: DataFrame) -> bool:
     limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES))
     return _input_bytes(rows) > int(limit)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.operators.frames import repeat_rows, small_frame
 from cupel.operators.skew import HotKeys, spread_join, spread_lookup
+from cupel.scratch import checkpointed
 
 ROWS = 9000
 
@@ -50,8 +51,11 @@ def test_only_hot_keys_are_sliced(facts, as_if_large):
 
 
 @pytest.mark.parametrize("hot_side", ["left", "right"])
-def test_no_task_gets_a_hot_key_whole(facts, as_if_large, setting, hot_side):
+@pytest.mark.parametrize("in_one_file", [False, True])
+def test_no_task_gets_a_hot_key_whole(facts, as_if_large, setting, hot_side, in_one_file):
     setting("spark.sql.adaptive.enabled", "false")
+    if in_one_file:
+        facts = checkpointed(facts.coalesce(1), "facts")
     sizes = facts.groupBy("key").count()
     left, right = (facts, sizes) if hot_side == "left" else (sizes, facts)
     joined = spread_join(left, "key", right).withColumn("task", F.spark_partition_id()).collect()
