@@ -1,44 +1,31 @@
 """The command line: one command per job. A command that finds faults exits with status 1."""
 
 import argparse
-import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from cupel.governance import tags
-from cupel.governance.views import register_views
-from cupel.plans import publish, steps
-from cupel.plans.end_to_end import landing_to_gold
-from cupel.plans.rebuild import SELECTORS, rebuild
-from cupel.plans.refresh import FAILED, Outcome, refresh
-from cupel.quality import column_tests, metrics
-from cupel.quality.expectations import check_expectations
+from cupel import commands
+from cupel.plans.rebuild import SELECTORS
 from cupel.quality.gates import GATE_SETS
-from cupel.quality.suites import GOLD_TESTS, SILVER_TESTS
-from cupel.run import Run, utc_now
+from cupel.queries import QUERIES
 from cupel.session import build_session
 from cupel.sources.dialects import DIALECTS
-from cupel.sources.extract import read_bronze
-from cupel.sources.feeds import FEEDS
-from cupel.sources.landing import LandingFolder
+from cupel.sources.tables import MissingTable
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming import change_feed, ingest, live_totals, watch
-from cupel.streaming.micro_batches import POLL_INTERVAL, await_all
-
-Options = argparse.Namespace
+from cupel.streaming.micro_batches import POLL_INTERVAL
 
-# Enough for any job's result, which has a row per table, check or report.
-PRINTED_ROWS = 1000
+logger = logging.getLogger("cupel")
 
 OPTIONS = {
     "landing": {"help": "the folder in which the CSV files arrive"},
     "consumer": {"help": "the folder that receives the rows and keeps the position"},
-    "dashboard": {"choices": ["business", "governance"]},
+    "subject": {"choices": list(commands.PUBLICATIONS)},
+    "before": {"help": "a Parquet table with the earlier state of bronze orders"},
+    "after": {"help": "a Parquet table with the later state of bronze orders"},
+    "extract": {"help": "a folder with one Parquet table per feed and catalog view"},
+    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of %(choices)s"},
     "--as-of": {"type": date.fromisoformat, "help": "the business date; by default today, in UTC"},
     "--run-id": {"help": "give the id of an interrupted run to resume it"},
     "--extract": {"help": "take bronze from this extract folder and not from the warehouse"},
@@ -52,134 +39,37 @@ OPTIONS = {
     "--derived-pii": {"action": "store_true", "help": "also tag columns made of personal data"},
 }
 
-
-def run_all(warehouse: Warehouse, options: Options) -> bool:
-    """Load the waiting landing files and refresh silver and gold."""
-    landing, gates = _landing(warehouse, options), GATE_SETS[options.gates]
-    return _print_steps(landing_to_gold(landing, warehouse, _as_of(options), gates))
-
-
-def run_backfill(warehouse: Warehouse, options: Options) -> None:
-    """Load the landing files that no earlier load took."""
-    _print(ingest.backfill(_landing(warehouse, options), warehouse))
-
-
-def run_refresh(warehouse: Warehouse, options: Options) -> bool:
-    """Take bronze through the gates to silver and gold."""
-    bronze, gates = _bronze(warehouse, options), GATE_SETS[options.gates]
-    return _print_steps(refresh(warehouse, bronze, _run(options), gates))
-
-
-def run_build(warehouse: Warehouse, options: Options) -> None:
-    """Rebuild all models, one layer or named models, without gates."""
-    _print(rebuild(warehouse, _bronze(warehouse, options), _run(options), options.select))
-
-
-def run_expect(warehouse: Warehouse, options: Options) -> bool:
-    """Check that all expectations hold on bronze."""
-    return _print_failures(check_expectations(_bronze(warehouse, options)), ~F.col("passed"))
-
-
-def run_test(warehouse: Warehouse, options: Options) -> bool:
-    """Run the column tests on the stored models."""
-    models = warehouse.read_all(SELECTORS["all"])
-    declared = (*SILVER_TESTS, *GOLD_TESTS, *_configured(options, column_tests.from_settings))
-    return _print_failures(column_tests.run_tests(models, declared), F.col("failures") > 0)
-
-
-def run_metrics(warehouse: Warehouse, options: Options) -> None:
-    """Take the monitored metrics of the stored tables and log them; meant to run hourly."""
-    tables = warehouse.read_stored() | _bronze(warehouse, options)
-    built_in = [binding for binding in metrics.BINDINGS if binding.measure.view.table in tables]
-    bindings = [*built_in, *_configured(options, metrics.custom_binding)]
-    _print(steps.log_metrics(warehouse, tables, _run(options), bindings))
-
-
-def run_tag(warehouse: Warehouse, options: Options) -> None:
-    """Set the required table tags and the personal-data tags."""
-    derived = tags.pii_tags(tags.DERIVED_PERSONAL_COLUMNS) if options.derived_pii else []
-    new_tags = [*tags.table_tags(), *tags.pii_tags(), *derived]
-    _print(tags.tag_listing(steps.set_tags(warehouse, new_tags, _run(options))))
-
-
-def run_publish(warehouse: Warehouse, options: Options) -> None:
-    """Store all reports of a dashboard."""
-    if options.dashboard == "business":
-        _print(publish.publish_business_reports(warehouse, _run(options)))
-    else:
-        views = publish.CatalogViews.of(warehouse)
-        _print(publish.publish_governance_reports(warehouse, views, _run(options)))
-
-
-def run_views(warehouse: Warehouse, options: Options) -> None:
-    """Register the current tables as views in Spark's catalog, and optionally query them."""
-    views = register_views(warehouse)
-    if options.sql:
-        _print(warehouse.spark.sql(options.sql))
-    else:
-        print(*views, sep="\n")
-
-
-def run_superseded(warehouse: Warehouse, options: Options) -> None:
-    """List the folders of table versions that nothing reads any more."""
-    for folder in warehouse.superseded():
-        print(folder)
-
-
-def run_ingest(warehouse: Warehouse, options: Options) -> None:
-    """Keep loading landing files as they arrive."""
-    await_all(ingest.start_ingest(_landing(warehouse, options), warehouse, _every(options)))
-
-
-def run_watch(warehouse: Warehouse, options: Options) -> None:
-    """Refresh silver and gold whenever bronze gets new rows."""
-    gates = GATE_SETS[options.gates]
-    await_all(watch.start_refresh_on_change(warehouse, options.as_of, gates, _every(options)))
-
-
-def run_live(warehouse: Warehouse, options: Options) -> None:
-    """Keep daily revenue and payment outcomes current between refreshes."""
-    await_all(
-        live_totals.start_daily_revenue(warehouse, _every(options)),
-        live_totals.start_payment_outcomes(warehouse, _every(options)),
-    )
-
-
-def run_feed(warehouse: Warehouse, options: Options) -> None:
-    """Deliver every bronze row once to a consumer."""
-    consumer = Warehouse(warehouse.spark, options.consumer)
-    await_all(*change_feed.start_change_feeds(warehouse, consumer, _every(options)))
-
-
 _RUN = ("--as-of", "--run-id")
 _STREAM = ("--every", "--once")
 
 # Command: its job, and the options that it takes after the warehouse folder.
 COMMANDS = {
-    "run": (run_all, "landing", "--as-of", "--dialect", "--gates"),
-    "backfill": (run_backfill, "landing", "--dialect"),
-    "refresh": (run_refresh, *_RUN, "--extract", "--gates"),
-    "build": (run_build, *_RUN, "--extract", "--select"),
-    "expect": (run_expect, "--extract"),
-    "test": (run_test, "--config"),
-    "metrics": (run_metrics, *_RUN, "--extract", "--config"),
-    "tag": (run_tag, *_RUN, "--derived-pii"),
-    "publish": (run_publish, "dashboard", *_RUN),
-    "views": (run_views, "--sql"),
-    "superseded": (run_superseded,),
-    "ingest": (run_ingest, "landing", *_STREAM, "--dialect"),
-    "watch": (run_watch, *_STREAM, "--as-of", "--gates"),
-    "live": (run_live, *_STREAM),
-    "feed": (run_feed, "consumer", *_STREAM),
+    "run": (commands.run_all, "landing", "--as-of", "--dialect", "--gates"),
+    "backfill": (commands.run_backfill, "landing", "--dialect"),
+    "refresh": (commands.run_refresh, *_RUN, "--extract", "--gates"),
+    "build": (commands.run_build, *_RUN, "--extract", "--select"),
+    "expect": (commands.run_expect, "--extract"),
+    "test": (commands.run_test, "--config"),
+    "metrics": (commands.run_metrics, *_RUN, "--extract", "--config"),
+    "tag": (commands.run_tag, *_RUN, "--derived-pii"),
+    "publish": (commands.run_publish, "subject", *_RUN),
+    "query": (commands.run_query, "extract", "query"),
+    "merge": (commands.run_merge, "before", "after"),
+    "views": (commands.run_views, "--sql"),
+    "superseded": (commands.run_superseded,),
+    "ingest": (commands.run_ingest, "landing", *_STREAM, "--dialect"),
+    "watch": (commands.run_watch, *_STREAM, "--as-of", "--gates"),
+    "live": (commands.run_live, *_STREAM),
+    "feed": (commands.run_feed, "consumer", *_STREAM),
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     parser = argparse.ArgumentParser(prog="cupel", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (job, *option_names) in COMMANDS.items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command = subparsers.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("warehouse", help="the root folder of the stored tables")
         for option in option_names:
@@ -187,51 +77,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("cupel").setLevel(logging.INFO)
-    all_is_well = options.job(Warehouse(build_session(), options.warehouse), options)
+    logger.setLevel(logging.INFO)
+    try:
+        all_is_well = options.job(Warehouse(build_session(), options.warehouse), options)
+    except MissingTable as missing:
+        logger.error("%s; run a refresh or a build first", missing)
+        return 1
     return 1 if all_is_well is False else 0
-
-
-def _as_of(options: Options) -> date:
-    return options.as_of or utc_now().date()
-
-
-def _run(options: Options) -> Run:
-    return Run(_as_of(options), options.run_id) if options.run_id else Run(_as_of(options))
-
-
-def _every(options: Options) -> str | None:
-    return None if options.once else options.every
-
-
-def _landing(warehouse: Warehouse, options: Options) -> LandingFolder:
-    return LandingFolder(warehouse.spark, options.landing, DIALECTS[options.dialect])
-
-
-def _bronze(warehouse: Warehouse, options: Options) -> dict[str, DataFrame]:
-    if options.extract:
-        return read_bronze(warehouse.spark, options.extract)
-    return warehouse.read_all(FEEDS)
-
-
-def _configured(options: Options, make: Callable) -> list:
-    entries = json.loads(options.config.read_text(encoding="utf-8")) if options.config else []
-    return [make(**entry) for entry in entries]
-
-
-def _print(rows: DataFrame) -> None:
-    rows.show(PRINTED_ROWS, truncate=False)
-
-
-def _print_steps(outcomes: dict[str, Outcome]) -> bool:
-    for step, outcome in outcomes.items():
-        print(f"{step:<10}{outcome.status:<8}{outcome.message}")
-    return all(outcome.status != FAILED for outcome in outcomes.values())
-
-
-def _print_failures(results: DataFrame, failed: Column) -> bool:
-    failures = results.where(failed).collect()
-    for failure in failures:
-        print("FAILED", *(f"{name}={value}" for name, value in failure.asDict().items()))
-    print(f"{len(failures)} failed" if failures else "all passed")
-    return not failures

@@ -1,4 +1,4 @@
-"""Small ways to make and combine DataFrames."""
+"""Small ways to make, size and combine DataFrames."""
 
 from collections.abc import Iterable, Sequence
 
@@ -23,6 +23,12 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the frame reads, as Spark knows it without running a job."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; columns that a frame lacks are null."""
     parts = list(frames)

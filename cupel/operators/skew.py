@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.numbers import or_zero
-from cupel.operators.frames import small_frame
+from cupel.operators.frames import input_bytes, small_frame
 
 # Input up to this size is quick work for a single task, so it isn't searched for hot keys.
 SMALL_INPUT_SETTING = "spark.cupel.smallInputBytes"
@@ -96,7 +96,7 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: str, salt: str = "_slice") -> "HotKeys | None":
         """None if no key is hot. `salt` names the column that will hold the slice numbers."""
-        spark, size = rows.sparkSession, _input_bytes(rows)
+        spark, size = rows.sparkSession, input_bytes(rows)
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         sampled_bytes = partitions * SAMPLE_BYTES_PER_PARTITION
         fraction = sampled_bytes / size if sampled_bytes < size < UNKNOWN_SIZE else 1.0
@@ -143,13 +143,7 @@ def _position(rows: DataFrame) -> Column:
 
 def _is_large(rows: DataFrame) -> bool:
     limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES))
-    return _input_bytes(rows) > int(limit)
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the tables that the frame reads, as Spark knows it without running a job."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+    return input_bytes(rows) > int(limit)
 
 
 def _will_be_broadcast(side: DataFrame) -> bool:

@@ -3,12 +3,25 @@
 from pyspark.sql import DataFrame
 
 from cupel.models.silver import clean_orders
-from cupel.operators.changes import apply_changes
+from cupel.operators.changes import apply_changes, net_changes
 from cupel.operators.skew import spread_lookup
+from cupel.run import fingerprint
 from cupel.scratch import checkpointed
 from cupel.sources.tables import KeyedTable
 
 
+def merge_snapshots(table: KeyedTable, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Take the table from one stored state of bronze orders to the next; returns the changed ids.
+
+    The table must stand at `before`, or else never have been written. The two states' files name
+    the change set, so repeating a merge changes nothing.
+    """
+    if not table.labels():
+        table.replace(clean_orders(before), fingerprint([before]))
+    change_set = f"{fingerprint([before])}-to-{fingerprint([after])}"
+    return merge_orders(table, net_changes(before, after, "order_id"), change_set)
+
+
 def merge_orders(table: KeyedTable, changes: DataFrame, change_set: str) -> DataFrame:
     """Apply net changes of bronze orders to the table, once per `change_set`.
 

@@ -1,20 +1,24 @@
 """Storing all reports, so that a dashboard reads small tables and never the models."""
 
 from collections.abc import Mapping
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.analytics import delivery_risk, fences, identity, rfm
 from cupel.governance import coverage, inventory, tags
 from cupel.operators.frames import union_all
+from cupel.quality import column_tests
 from cupel.quality.measures import Tables
+from cupel.quality.suites import SILVER_TESTS
 from cupel.reports import customers, logs, monitoring, operations, products, revenue
 from cupel.run import Run
 from cupel.scratch import checkpointed
 from cupel.session import for_each
 from cupel.sources import schemas
-from cupel.sources.warehouse import RFM_SCORES, Warehouse
+from cupel.sources.warehouse import RFM_SCORES, SILVER_MODELS, Warehouse
 
 
 class CatalogViews(NamedTuple):
@@ -41,13 +45,26 @@ def publish_business_reports(warehouse: Warehouse, run: Run) -> DataFrame:
     return publish(warehouse, "business", business_reports(warehouse.read_consistent()), run)
 
 
-def publish_governance_reports(warehouse: Warehouse, views: CatalogViews, run: Run) -> DataFrame:
-    """Store the reports on the warehouse's logs and on the views; returns the manifest."""
-    return publish(warehouse, "governance", governance_reports(warehouse, views), run)
+def publish_governance_reports(
+    warehouse: Warehouse, run: Run, views: CatalogViews | None = None
+) -> DataFrame:
+    """Store the reports on the logs and on the given or own catalog views; returns the manifest."""
+    reports = governance_reports(warehouse, views or CatalogViews.of(warehouse))
+    return publish(warehouse, "governance", reports, run)
+
+
+def publish_analyses(warehouse: Warehouse, run: Run) -> DataFrame:
+    """Store the costlier analyses of the newest complete silver and gold; returns the manifest."""
+    return publish(warehouse, "analyses", analyses(warehouse.read_consistent(), run.as_of), run)
+
+
+def publish_violations(warehouse: Warehouse, run: Run) -> DataFrame:
+    """Store what fails the column tests in the current silver; returns the manifest."""
+    return publish(warehouse, "violations", violations(warehouse.read_all(SILVER_MODELS)), run)
 
 
 def publish(
-    warehouse: Warehouse, dashboard: str, reports: Mapping[str, DataFrame], run: Run
+    warehouse: Warehouse, subject: str, reports: Mapping[str, DataFrame], run: Run
 ) -> DataFrame:
     """Store the reports, and after them a manifest with each one's `version` and `row_count`.
 
@@ -63,7 +80,7 @@ def publish(
             F.count("*").alias("row_count"),
         )
 
-    manifest = warehouse.report(f"{dashboard}_manifest")
+    manifest = warehouse.report(f"{subject}_manifest")
     manifest.replace(union_all(for_each(warehouse.spark, reports, store).values()), run.label)
     return manifest.read(run.label)
 
@@ -128,3 +145,25 @@ def governance_reports(warehouse: Warehouse, views: CatalogViews) -> dict[str, D
         "pii_inventory": coverage.pii_inventory(assigned),
         "pii_propagation": coverage.pii_propagation(assigned),
     }
+
+
+def analyses(tables: Tables, as_of: date) -> dict[str, DataFrame]:
+    """Hidden outliers, linked accounts, learned customer groups and this year's delay risks."""
+    orders, accounts = tables["stg_orders"], tables["stg_customers"]
+    parcels, new_year = tables["fact_shipment_performance"], as_of.replace(month=1, day=1)
+    return {
+        "iterated_outlier_fences": fences.iterated_fences(orders, "total_amount"),
+        "duplicate_customer_groups": identity.duplicate_customer_groups(accounts),
+        "rfm_clusters": rfm.rfm_clusters(tables["dim_customers"]),
+        "late_delivery_risk": delivery_risk.late_delivery_risk(parcels, new_year),
+    }
+
+
+def violations(silver: Tables) -> dict[str, DataFrame]:
+    """The values and rows behind the failures of the silver column tests."""
+    return {
+        "unique_violations": column_tests.unique_violations(silver, SILVER_TESTS),
+        "not_null_violations": column_tests.not_null_violations(silver, SILVER_TESTS),
+        "accepted_values_violations": column_tests.accepted_values_violations(silver, SILVER_TESTS),
+        "relationship_violations": column_tests.relationship_violations(silver, SILVER_TESTS),
+    }

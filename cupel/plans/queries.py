@@ -7,16 +7,15 @@ from cupel.analytics.rfm import stored_buyers
 from cupel.functions.rules import flag
 from cupel.governance import tags
 from cupel.models.layers import Layers, layers_of
-from cupel.models.silver import clean_orders
 from cupel.operators.changes import net_changes
 from cupel.operators.skew import spread_lookup
 from cupel.plans import publish, steps
-from cupel.plans.merge import merge_orders
+from cupel.plans.merge import merge_snapshots
 from cupel.plans.rebuild import rebuild
 from cupel.plans.refresh import outcome_table, refresh
 from cupel.quality.gates import ADVISORY, ENFORCING, Gate
 from cupel.quality.metrics import FRESHNESS
-from cupel.run import Run, fingerprint
+from cupel.run import Run
 from cupel.sources.extract import EXTRACT_DATE, read_bronze, read_table
 from cupel.sources.warehouse import Warehouse
 
@@ -135,8 +134,7 @@ def merge_order_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The stored clean orders of the prior state, after the changes since then were merged."""
     before, after = read_table(spark, folder, "orders_prior"), read_table(spark, folder, "orders")
     table = Warehouse.temporary(spark).merged_orders
-    table.replace(clean_orders(before), fingerprint([before]))
-    changed = merge_orders(table, net_changes(before, after, "order_id"), fingerprint([after]))
+    changed = merge_snapshots(table, before, after)
     marked = spread_lookup(table.read(), "order_id", changed.withColumn("was_changed", F.lit(True)))
     return marked.withColumn("was_changed", flag(F.col("was_changed")))
 

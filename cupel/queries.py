@@ -1,4 +1,4 @@
-"""All queries of the library that take a session and an extract folder."""
+"""Every query by name. Each takes a session and an extract folder and returns a DataFrame."""
 
 import inspect
 

@@ -8,6 +8,8 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 
+from cupel.operators.frames import input_bytes
+
 
 def utc_now() -> datetime:
     """The current UTC time without a zone, as all stored timestamps are."""
@@ -15,8 +17,9 @@ def utc_now() -> datetime:
 
 
 def fingerprint(tables: Iterable[DataFrame]) -> str:
-    """A short name for the exact set of files behind the tables."""
-    return _digest(*sorted(path for table in tables for path in table.inputFiles()))
+    """A short name for the state of the tables: which files they have, and how many bytes."""
+    states = (_digest(str(input_bytes(table)), *sorted(table.inputFiles())) for table in tables)
+    return _digest(*sorted(states))
 
 
 def _digest(*parts: str) -> str:

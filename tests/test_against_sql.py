@@ -8,9 +8,9 @@ import pytest
 
 from cupel.crosscheck import Statements
 from cupel.models.layers import MODEL_KEYS
+from cupel.queries import QUERIES
 from tests import shop
 from tests.compare import assert_matches, connect
-from tests.library import QUERIES
 
 STATEMENTS = Statements()
 

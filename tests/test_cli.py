@@ -80,3 +80,28 @@ def test_live_tables(folder, warehouse):
     assert "RocksDB" in (folder / "warehouse/checkpoints/daily_revenue/offsets/0").read_text()
     assert shop.column(warehouse.live_daily_revenue.read(), "net_revenue") == [180]
     assert shop.column(warehouse.live_payment_outcomes.read(), "payment_outcome") == ["CLEAN"]
+
+
+def test_analyses_and_violations_are_published(folder, warehouse):
+    assert cupel(folder, "publish", "analyses", "--as-of", shop.AS_OF) == 0
+    assert cupel(folder, "publish", "violations") == 0
+    for subject, rows in (("analyses", 1), ("violations", 0)):
+        manifest = warehouse.report(f"{subject}_manifest").read()
+        assert shop.column(manifest, "row_count") == [rows] * 4
+
+
+def test_publishing_needs_a_refresh_first(spark, tmp_path, caplog):
+    assert cupel(tmp_path, "publish", "business") == 1
+    assert "run a refresh" in caplog.text
+
+
+def test_a_query_on_an_extract_is_stored(folder, warehouse, extracts):
+    assert cupel(folder, "query", extracts / "sf0.001", "feed_freshness") == 0
+    assert warehouse.report("query_feed_freshness").read().count() == 6
+
+
+def test_merging_the_same_snapshots_again_writes_nothing(folder, warehouse, extracts):
+    states = [extracts / f"sf0.001/bronze_{name}.parquet" for name in ("orders_prior", "orders")]
+    for _ in range(2):
+        assert cupel(folder, "merge", *states) == 0
+        assert len(warehouse.merged_orders.labels()) == 2

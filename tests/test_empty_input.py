@@ -2,8 +2,8 @@
 
 import pytest
 
+from cupel.queries import QUERIES
 from tests import shop
-from tests.library import QUERIES
 
 ONE_ROW = {
     "kpi_totals": (0, None, 0, None, 0, None),

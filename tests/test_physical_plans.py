@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cupel.models.layers import MODEL_KEYS
-from tests.library import QUERIES
+from cupel.queries import QUERIES
 
 # Operators that run Python per row, pair all rows, or gather a group in one task.
 UNWANTED = ("EvalPython", "InPandas", "CartesianProduct", "NestedLoopJoin", "Window")
