@@ -20,7 +20,6 @@ from cupel.functions.numbers import or_zero
 from cupel.operators.frames import input_bytes, small_frame
 
 # Input up to this size is quick work for a single task, so it isn't searched for hot keys.
-SMALL_INPUT_SETTING = "spark.cupel.smallInputBytes"
 SMALL_INPUT_BYTES = 16 * 1024**2
 
 # How much input is sampled for each shuffle partition when looking for hot keys.
@@ -142,11 +141,15 @@ def _position(rows: DataFrame) -> Column:
 
 
 def _is_large(rows: DataFrame) -> bool:
-    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES))
-    return input_bytes(rows) > int(limit)
+    """A session that broadcasts less than usual also trusts a single task with less."""
+    return input_bytes(rows) > min(SMALL_INPUT_BYTES, _broadcast_limit(rows))
 
 
 def _will_be_broadcast(side: DataFrame) -> bool:
     """Whether Spark's own size estimate is within the session's broadcast threshold."""
     estimate = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= side.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimate <= _broadcast_limit(side)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -19,7 +19,6 @@ from cupel.sources.split_csv import records_from_lines
 # One task reads a file without a shuffle. Splitting it costs about this many times as much, so
 # only a file that would keep one task busy for longer than that is split, and never a small one.
 SPLIT_COST = 4
-NEVER_SPLIT_BYTES = 128 * 1024**2
 
 
 class Load(NamedTuple):
@@ -96,7 +95,7 @@ class LandingFolder:
         if self._split_above is not None:
             return self._split_above
         bytes_per_core = total_bytes // self._spark.sparkContext.defaultParallelism
-        return max(NEVER_SPLIT_BYTES, SPLIT_COST * bytes_per_core)
+        return max(self._spark._jconf.filesMaxPartitionBytes(), SPLIT_COST * bytes_per_core)
 
     def _listing(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         schema = "path string, modificationTime timestamp, length bigint, content binary"

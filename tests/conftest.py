@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from cupel.operators.skew import SMALL_INPUT_SETTING
 from cupel.session import build_session
 from cupel.sources.warehouse import Warehouse
 
@@ -59,5 +58,4 @@ def setting(spark):
 @pytest.fixture
 def as_if_large(setting):
     """Plans every join as for large tables: nothing is broadcast, and hot keys are salted."""
-    setting(SMALL_INPUT_SETTING, "0")
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -13,6 +13,7 @@ from cupel.sources import routing, schemas
 from cupel.sources.dialects import LENIENT, STRICT
 from cupel.sources.feeds import ORDERS, SHIPMENTS
 from cupel.sources.landing import LandingFolder
+from tests import shop
 
 
 @pytest.fixture
@@ -125,6 +126,21 @@ def test_records_survive_splits_that_begin_inside_quotes(spark, root, setting):
     assert sorted(found) == [*texts.items(), (401, 'a 7" stray quote')]
 
 
+def test_only_a_file_that_would_hold_up_the_others_is_split(spark, root, setting, monkeypatch):
+    def splits_a_file():
+        records = LandingFolder(spark, str(root)).records(ORDERS)
+        return "from_csv" in records._jdf.queryExecution().analyzed().toString()
+
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 16)
+    for site in range(6):
+        shop.deliver(root / str(site), orders=[{}] * 100)
+    assert not splits_a_file()
+    shop.deliver(root / "head office", orders=[{}] * 300)
+    assert splits_a_file()
+    assert LandingFolder(spark, str(root)).records(ORDERS).count() == 900
+
+
 def test_freshness_counts_files_with_data_and_drops_fractions(spark):
     now = datetime(2024, 7, 1)
     records = [

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from cupel.plans import publish, steps
+from cupel.plans import publish, queries, steps
 from cupel.plans.rebuild import rebuild
 from cupel.plans.refresh import outcome_table, refresh
 from cupel.run import Run
@@ -62,6 +62,13 @@ def test_a_failed_first_gate_still_profiles_and_touches_nothing_else(spark, cert
     assert versions(certified, DERIVED_TABLES) == {1}
 
 
+def test_dirty_bronze_stops_at_the_first_gate(spark, extracts):
+    folder = str(extracts / "sf0.001")
+    failed = queries.bronze_gate(spark, folder).where("NOT passed").count()
+    table = queries.gated_refresh(spark, folder)
+    assert shop.column(table, "failed_checks") == [failed] + [None] * 7
+
+
 def test_a_failed_second_gate_keeps_gold_and_reports_stay_consistent(certified):
     shop.append(certified, "orphan", orders=[{"order_id": 11, "customer_id": 2}])
     outcomes = run_refresh(certified, "second")
