@@ -73,8 +73,8 @@ def estimated_cuts(customers: DataFrame) -> DataFrame:
     return buyers.agg(cuts.alias("cuts")).select(F.inline("cuts")).where("customer_count > 0")
 
 
-def rfm_clusters(customers: DataFrame, clusters: int = 4) -> DataFrame:
-    """Learn groups of customers with order dates, numbered by rising spend.
+def rfm_clusters(customers: DataFrame) -> DataFrame:
+    """Learn four groups of customers with order dates, numbered by rising spend.
 
     The points are recency, log frequency and log spend, each standardised. Learning starts from
     the rule-based segments and can only tighten them.
@@ -88,7 +88,7 @@ def rfm_clusters(customers: DataFrame, clusters: int = 4) -> DataFrame:
     unscaled = checkpointed(dated.select("customer_id", "rfm_segment", *features).distinct(), "rfm")
     points = kmeans.standardised(unscaled, list(features))
 
-    found = kmeans.refine(points, list(features), F.col("rfm_segment"), clusters)
+    found = kmeans.refine(points, list(features), F.col("rfm_segment"), k=len(SEGMENTS) + 1)
     by_spend = sorted(range(len(found)), key=lambda index: found[index].mean[-1])
     numbers = F.lit([by_spend.index(index) + 1 for index in range(len(found))]).cast("array<int>")
     nearest = kmeans.nearest(list(features), [cluster.centre for cluster in found])

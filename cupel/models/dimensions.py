@@ -37,6 +37,7 @@ def customer_orders(
         tier: (order_count >= fewest_orders) & (spend >= least_spend)
         for tier, (fewest_orders, least_spend) in vocabulary.LOYALTY_TIERS.items()
     }
+    # Filling with a number leaves the two dates null.
     return rows.fillna(0, history.columns[1:]).select(
         "customer_id",
         "first_name",

@@ -65,16 +65,14 @@ class AppendTable:
     def read(self, label: str | None = None) -> DataFrame:
         """All rows, or those of one batch. Later appends don't change the returned frame."""
         if label is None:
-            if not self._folder.exists():
-                return small_frame(self._spark, [], self._schema)
-            path = self._folder.uri
+            paths = [self._folder.uri] if self._folder.exists() else []
         elif self.has(label):
-            path = self._folder.path_to(self._batch_name(label))
+            paths = [self._folder.path_to(self._batch_name(label))]
         else:
             raise MissingTable(f"{self._folder.uri} has no batch {label}")
         # Without a distinguishing option, Spark takes two reads of a folder for the same rows.
         reader = self._spark.read.schema(self._schema).option("read_id", uuid.uuid4().hex)
-        return reader.parquet(literal_path(path), recursiveFileLookup=True)
+        return reader.parquet(*map(literal_path, paths), recursiveFileLookup=True)
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream of the existing rows and then of every later batch."""
@@ -91,7 +89,7 @@ class AppendTable:
 
 
 class Version(NamedTuple):
-    """One write to a versioned table. Its folder name holds all three fields."""
+    """One write to a versioned table: a PATCH, or of any other kind a full copy."""
 
     number: int
     kind: str
@@ -176,7 +174,10 @@ class SnapshotTable:
 
 
 class KeyedTable(SnapshotTable):
-    """A table that also takes upserts, at a cost that follows the changes and not its size."""
+    """A table that also takes upserts, each of which writes only the rows of its own keys.
+
+    The whole table is rewritten only once in `max_patches` upserts.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str], max_patches: int = MAX_PATCHES

@@ -105,3 +105,12 @@ def test_merging_the_same_snapshots_again_writes_nothing(folder, warehouse, extr
     for _ in range(2):
         assert cupel(folder, "merge", *states) == 0
         assert len(warehouse.merged_orders.labels()) == 2
+
+
+def test_governance_works_before_every_feed_has_arrived(spark, tmp_path):
+    shop.deliver(tmp_path / "landing", orders=[{}])
+    assert cupel(tmp_path, "backfill", tmp_path / "landing") == 0
+    assert cupel(tmp_path, "metrics") == 0
+    assert cupel(tmp_path, "publish", "governance") == 0
+    reconciled = Warehouse(spark, str(tmp_path / "warehouse")).report("layer_reconciliation").read()
+    assert ("ORDERS", 1, 0, 0, "No") in reconciled.collect()
