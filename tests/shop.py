@@ -38,6 +38,9 @@ VALID = {
     "shipments": (300, 10, "Post", "T1", "2024-06-02 23:00:00", "2024-06-07 01:00:00", "delivered"),
 }
 
+# The changes that ask for that row of every feed.
+EVERY_FEED = {feed: [{}] for feed in FEEDS}
+
 _PARSERS = {"decimal": Decimal, "date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}
 
 
@@ -104,6 +107,3 @@ def copy_extract(source: Path, target: Path, change) -> str:
             changed: pa.Table = change(path.stem, pq.read_table(path))
             pq.write_table(changed, target / path.name)
     return str(target)
-
-
-EVERY_FEED = {feed: [{}] for feed in FEEDS}

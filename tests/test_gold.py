@@ -1,11 +1,15 @@
 """The gold models on cases that were worked out by hand."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cupel.models.dimensions import dim_dates
+from cupel.models.layers import Layers
+from cupel.sources.extract import read_bronze
 from tests import shop
 
 
@@ -122,3 +126,11 @@ def test_the_calendar_has_no_gaps_and_no_limit(spark):
 def test_the_calendar_can_be_cut_short(spark):
     layers = shop.layers(spark, orders=shop.vary("order_date", ["2015-01-01", "2024-04-01"]))
     assert dim_dates(layers["stg_orders"], max_days=1500).count() == 1500
+
+
+@pytest.mark.parametrize("name", ["dim_customers", "dim_products", "fact_daily_revenue"])
+def test_row_order_and_partitioning_change_not_even_a_mean(spark, extracts, name):
+    bronze = read_bronze(spark, str(extracts / "sf0.001"))
+    scattered = {feed: table.repartition(5, F.hash("*")) for feed, table in bronze.items()}
+    one, other = (Layers.over(tables, shop.AS_OF)[name].collect() for tables in (bronze, scattered))
+    assert Counter(one) == Counter(other)
