@@ -5,7 +5,6 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from cupel.models.dimensions import dim_dates
 from cupel.models.layers import Layers
@@ -131,6 +130,6 @@ def test_the_calendar_can_be_cut_short(spark):
 @pytest.mark.parametrize("name", ["dim_customers", "dim_products", "fact_daily_revenue"])
 def test_row_order_and_partitioning_change_not_even_a_mean(spark, extracts, name):
     bronze = read_bronze(spark, str(extracts / "sf0.001"))
-    scattered = {feed: table.repartition(5, F.hash("*")) for feed, table in bronze.items()}
+    scattered = {feed: table.repartition(5) for feed, table in bronze.items()}
     one, other = (Layers.over(tables, shop.AS_OF)[name].collect() for tables in (bronze, scattered))
     assert Counter(one) == Counter(other)
