@@ -63,6 +63,14 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Make a small new file in the folder."""
+        stream = self._files.create(self._hadoop_path(self.path_to(name)), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry of the folder another name."""
         source, target = self.path_to(name), self.path_to(new_name)

@@ -108,9 +108,10 @@ class HotKeys:
         found = hot.collect()
         return cls(small_frame(spark, found, hot.schema), key, salt) if found else None
 
-    def cut(self, rows: DataFrame) -> DataFrame:
-        """Put each row into one slice of its key."""
-        numbered = self._with_slices(rows.withColumn(self.salt, _position(rows)))
+    def cut(self, rows: DataFrame, also_by: str | None = None) -> DataFrame:
+        """Put each row into one slice of its key, by its position and the column `also_by`."""
+        salt = _position(rows) + (F.abs(F.hash(also_by).cast("long")) if also_by else 0)
+        numbered = self._with_slices(rows.withColumn(self.salt, salt))
         return numbered.withColumn(self.salt, F.col(self.salt) % F.col("_slices")).drop("_slices")
 
     def repeat(self, rows: DataFrame, mark: str | None = None) -> DataFrame:
