@@ -6,10 +6,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.tasks import annotate, share, unused_name
+from cupel.llm.tasks import unused_name
 
-# A Bloom filter gets a 64-bit word for each member, up to 32 MiB. A fuller one lets more through.
-MAX_FILTER_WORDS = 1 << 22
+# A Bloom filter gets a 64-bit word for each member, up to 16 MiB. A fuller one lets more through.
+MAX_FILTER_WORDS = 1 << 21
 
 # Where in a hash lie the three 6-bit numbers that choose its bits within the word.
 _BIT_FIELDS = (40, 46, 52)
@@ -23,16 +23,10 @@ class BloomFilter(NamedTuple):
     @classmethod
     def of(cls, hashes: DataFrame) -> "BloomFilter":
         """The filter for a frame of one column of 64-bit hashes, which is read twice."""
-        size = min(1 << hashes.count().bit_length(), MAX_FILTER_WORDS)
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {at}) & 63))" for at in _BIT_FIELDS)
-        filled = (
-            hashes.toDF("hash")
-            .groupBy(F.col("hash").bitwiseAND(size - 1).alias("word"))
-            .agg(F.bit_or(F.expr(bits)).alias("bits"))
-            .toArrow()
-        )
+        size, filled = _filter_words(hashes)
+        places, bits = (column.to_numpy() for column in filled.toArrow().columns)
         words = np.zeros(size, np.int64)
-        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+        words[places] = bits
         return cls(words)
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
@@ -59,19 +53,18 @@ def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     `findings` is a stored table of two columns, `row_key` and the finding, with no key twice.
     A Bloom filter of its ids lets nearly all other documents bypass the join.
     """
-    key, suspect = unused_name(), unused_name()
+    key, word, bits = unused_name(), unused_name(), unused_name()
     id_hashes = findings.select(F.conv(F.hex(F.substring("row_key", 1, 8)), 16, -10).cast("long"))
-    known = share(docs, BloomFilter.of(id_hashes))
-    screened = annotate(
-        docs.drop(name),
-        [F.xxhash64("doc_id")],
-        lambda hashes: [known.value.may_hold(hashes.to_numpy())],
-        f"{suspect} boolean",
+    size, filled = _filter_words(id_hashes)
+    own_word, own_bits = F.xxhash64("doc_id").bitwiseAND(size - 1), _bits("xxhash64(doc_id)")
+    screened = docs.drop(name).join(
+        F.broadcast(filled.toDF(word, bits)), own_word == F.col(word), "left"
     )
+    is_suspect = F.col(bits).bitwiseAND(own_bits).eqNullSafe(own_bits)
     found = findings.toDF(key, name)
-    joined = screened.where(F.col(suspect)).join(found, row_key() == F.col(key), "left").drop(key)
+    joined = screened.where(is_suspect).join(found, row_key() == F.col(key), "left").drop(key)
     nothing = F.lit(None).cast(found.schema[name].dataType)
-    return joined.union(screened.where(~F.col(suspect)).withColumn(name, nothing)).drop(suspect)
+    return joined.union(screened.where(~is_suspect).withColumn(name, nothing)).drop(word, bits)
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -79,3 +72,15 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     listed = unused_name()
     marked = attach(docs, keys.select("row_key", F.lit(True)), listed)
     return marked.where(F.col(listed).isNull()).drop(listed)
+
+
+def _filter_words(hashes: DataFrame) -> tuple[int, DataFrame]:
+    """The number of words in the filter of the hashes, and the place and bits of those in use."""
+    size = min(1 << hashes.count().bit_length(), MAX_FILTER_WORDS)
+    by_word = hashes.toDF("hash").groupBy(F.col("hash").bitwiseAND(size - 1).alias("word"))
+    return size, by_word.agg(F.bit_or(_bits("hash")).alias("bits"))
+
+
+def _bits(hash_sql: str) -> Column:
+    bits = (f"shiftleft(1L, int(shiftright({hash_sql}, {at}) & 63))" for at in _BIT_FIELDS)
+    return F.expr(" | ".join(bits))

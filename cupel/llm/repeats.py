@@ -11,7 +11,7 @@ pieces: the exchange takes several steps, and each merges its pieces into longer
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cupel.llm import sorted_runs
 from cupel.llm.lookups import attach, row_key
 from cupel.llm.sorted_runs import Entry
-from cupel.llm.suffixes import Mark, Suffixes, without_twins
+from cupel.llm.suffixes import Anchor, Mark, Suffixes, without_twins
 from cupel.llm.tasks import Columns, annotate, map_blocks, share, unused_name
 from cupel.llm.texts import Texts
 from cupel.operators.frames import input_bytes
@@ -132,34 +132,38 @@ def _plan(rows: DataFrame, suffixes: Suffixes, bucket_size: int | None) -> _Plan
         bucket_size = min(max(expected // tasks, BUCKET_SIZES[0]), BUCKET_SIZES[1])
     sample = _sample(rows, suffixes, SAMPLES_PER_BUCKET / bucket_size)
 
-    def variants(describe):
-        def expand(blocks):
-            for texts, positions in blocks:
-                found = [
-                    (core, crc32(carried))
-                    for raw, position in zip(texts.to_pylist(), positions.to_pylist())
-                    for core, carried in describe(raw, (position, 0, len(raw) - suffixes.length))
-                ]
-                if found:
-                    yield list(zip(*found))
-
-        return map_blocks(sample, expand, "core binary, variant long").distinct()
-
-    crowds = variants(suffixes.divisible).groupBy("core").count()
-    crowds = crowds.where(F.col("count") >= HOT_SAMPLES).orderBy(F.desc("count"))
-    hot = crowds.limit(MAX_HOT_CORES).toArrow()["core"].to_pylist()
-    refined = Suffixes(suffixes.length, hot)
-
-    def final_cores(raw, anchor):
-        for key, position, first in refined.split(raw, anchor):
-            yield refined.core(key), raw[first:position] + key
-
-    cores = checkpointed(variants(final_cores), "sampled-cores")
+    # Only anchors whose own core is crowded are tried at every level of splitting.
+    if crowded := _crowded(_cores(sample, suffixes.final)):
+        hot = _crowded(_cores(sample, partial(suffixes.divisible, among=frozenset(crowded))))
+        suffixes = Suffixes(suffixes.length, hot)
+
+    cores = checkpointed(_cores(sample, suffixes.final), "sampled-cores")
     stride = max(SAMPLES_PER_BUCKET, math.ceil(cores.count() / MAX_BUCKETS))
     ranked = cores.orderBy("core").withColumn("rank", F.monotonically_increasing_id())
     # The id counts up within a partition, from an offset that differs between partitions.
     chosen = ranked.where(F.pmod(F.col("rank") + F.hash(F.shiftright("rank", 33)), stride) == 0)
-    return _Plan(refined, sorted(set(chosen.select("core").toArrow()["core"].to_pylist())))
+    return _Plan(suffixes, sorted(set(chosen.select("core").toArrow()["core"].to_pylist())))
+
+
+def _cores(sample: DataFrame, describe: Callable[[bytes, Anchor], Iterable[tuple]]) -> DataFrame:
+    """The cores that `describe` gives for the sampled anchors, once for each different suffix."""
+
+    def expand(blocks):
+        for block in blocks:
+            found = [
+                (core, crc32(carried))
+                for raw, position, last in zip(*(column.to_pylist() for column in block))
+                for core, carried in describe(raw, (position, 0, last))
+            ]
+            if found:
+                yield list(zip(*found))
+
+    return map_blocks(sample, expand, "core binary, variant long").distinct()
+
+
+def _crowded(cores: DataFrame) -> list[bytes]:
+    crowds = cores.groupBy("core").count().where(F.col("count") >= HOT_SAMPLES)
+    return crowds.orderBy(F.desc("count")).limit(MAX_HOT_CORES).toArrow()["core"].to_pylist()
 
 
 def _sample(rows: DataFrame, suffixes: Suffixes, rate: float) -> DataFrame:
@@ -171,13 +175,15 @@ def _sample(rows: DataFrame, suffixes: Suffixes, rate: float) -> DataFrame:
             for owner, anchors in groupby(suffixes.anchors(texts), itemgetter(0)):
                 skipped = crc32(keys[owner].as_py()) % _ANCHOR_STRIDE
                 for _, (position, first, last) in islice(anchors, skipped, None, _ANCHOR_STRIDE):
-                    found.append((texts.raw[first : last + suffixes.length], position - first))
+                    windows = texts.raw[first : last + suffixes.length]
+                    found.append((windows, position - first, last - first))
             if found:
                 yield list(zip(*set(found)))
 
     lots = 1 << 30
     opened = rows.where(F.pmod(F.xxhash64("row_key"), lots) < rate * _ANCHOR_STRIDE * lots)
-    return checkpointed(map_blocks(opened, draw, "windows binary, position long"), "anchor-sample")
+    anchors = map_blocks(opened, draw, "windows binary, position long, last long")
+    return checkpointed(anchors, "anchor-sample")
 
 
 def _sort_locally(plan: Broadcast, width: int, blocks: Iterator[Columns]) -> Iterator[Columns]:

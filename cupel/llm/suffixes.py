@@ -13,7 +13,7 @@ among several closer anchors, whose longer cores tell them apart, and so on down
 """
 
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from operator import attrgetter
 
 import numpy as np
@@ -86,14 +86,19 @@ class Suffixes:
         closer = self._closer_anchors(anchor, level)
         return [suffix for each in closer for suffix in self.split(raw, each, level + 1)]
 
+    def final(self, raw: bytes, anchor: Anchor) -> Iterator[tuple[bytes, bytes]]:
+        """The core of each suffix that `split` gives, with all the bytes that it carries."""
+        for key, position, first in self.split(raw, anchor):
+            yield self.core(key), raw[first:position] + key
+
     def divisible(
-        self, raw: bytes, anchor: Anchor, level: int = 0
+        self, raw: bytes, anchor: Anchor, level: int = 0, among: Container[bytes] | None = None
     ) -> Iterator[tuple[bytes, bytes]]:
-        """Each core that `split` might find hot, with all the bytes that its suffix would carry."""
+        """Like `final`, for every core that could be hot, if the first is `among` the given."""
         position, first, last = anchor
-        if self.reaches[level] > 1:
-            end = last + self.length
-            yield self.core(bytes((level,)) + raw[position:end]), raw[first:end]
+        core = self.core(bytes((level,)) + raw[position : last + self.length])
+        if self.reaches[level] > 1 and (among is None or core in among):
+            yield core, raw[first : last + self.length]
             for each in self._closer_anchors(anchor, level):
                 yield from self.divisible(raw, each, level + 1)
 

@@ -25,6 +25,10 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 BLOCK_ROWS = 8192
 BLOCK_BYTES = 1 << 20
 
+# Each batch exists in several copies on both sides, so Spark's default of 64 MiB is wasteful.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 23
+
 # A task sums its partial counts whenever this many are waiting, and hands them on if many remain.
 PENDING_COUNTS = 1 << 20
 
@@ -45,7 +49,7 @@ def map_blocks(
         blocks = (block for batch in batches for block in _blocks(batch.columns, block_bytes))
         return (_as_batch(columns, layout) for columns in function(blocks))
 
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(on_partition, struct)
 
 
@@ -67,7 +71,7 @@ def annotate(
         parts = [_as_batch(function(*block), layout) for block in _blocks(columns, block_bytes)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     names = {unused_name(): name for name in struct.names}
     # No filter moves through a generator, so the function runs once however its results are used.
     results = F.inline(F.array(F.arrow_udf(on_batch, struct)(*inputs))).alias(*names)
@@ -142,6 +146,13 @@ def _as_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=layout)
 
 
+def _prepare(spark: SparkSession) -> None:
+    # The frames are lazy, so the setting has to outlast this call. An explicit one is respected.
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _supply_library(spark)
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Let the Python workers import this library, even if only the submitting machine has it."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
