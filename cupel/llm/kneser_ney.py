@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.llm.tasks import annotate, count_values, share, unused_name
+from cupel.llm.tasks import Annotation, annotate_together, count_values, share, unused_name
 from cupel.llm.texts import Texts, bounds_of, eight_bytes, lists, numbered, ranges, sum_by
 from cupel.operators.frames import union_all
 from cupel.operators.quantiles import Distribution
@@ -90,20 +90,20 @@ def fit(
     return KneserNeyModel(order, share(docs, arrays), overflow)
 
 
-def with_perplexity(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
+def with_perplexity(docs: DataFrame, model: KneserNeyModel, *alongside: Annotation) -> DataFrame:
     """Add the `perplexity` per byte of each text, its end included, in its `lang`.
 
-    A language that the model has never seen gives 256.
+    A language that the model has never seen gives 256. `alongside` is added in the same pass.
     """
     order, arrays = model.order, model.arrays
     total, absent = unused_name(), unused_name()
-    scored = annotate(
-        docs,
+    scores = Annotation(
         ["text", F.xxhash64("lang")],
         lambda texts, languages: _log_probabilities(texts, languages, order, arrays.value),
         f"{total} double, {absent} array<long>",
         _BLOCK_BYTES,
     )
+    scored = annotate_together(docs, scores, *alongside)
     if model.overflow is not None:
         scored = _add_overflow(scored, total, absent, model.overflow)
     positions = F.coalesce(F.octet_length("text"), F.lit(0)) + 1

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm import kneser_ney
 from cupel.llm.kneser_ney import KneserNeyModel
-from cupel.llm.tasks import Columns, annotate
+from cupel.llm.tasks import Annotation, Columns, annotate_together
 from cupel.llm.texts import BLANKS, NOT_BLANK, Spans, Texts, binaries, byte_class, numbered, sum_by
 from cupel.operators.skew import spread_lookup
 from cupel.scratch import checkpointed
@@ -55,10 +55,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     `n_repeat_words` the words within runs of eight that the text has more than once. A null or
     empty text has zeros and fails.
     """
-    counted = annotate(docs, ["text"], _statistics, ", ".join(f"{n} long" for n in STATISTICS))
-    words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
-    return counted.withColumn("base_failed", failed)
+    return _with_base_rules(annotate_together(docs, _COUNTED))
 
 
 def prose_model(docs: DataFrame) -> KneserNeyModel:
@@ -94,8 +91,9 @@ def judge_quality(
     come from all distinct texts that pass the base rules, so that a heap of copies can't shift
     them. A null `lang` is a language of its own. Without a band, only the base rules count.
     """
+    model = model or prose_model(docs)
     rows = docs.select(F.struct(*carry).alias("document"), "text", "lang")
-    scored = kneser_ney.with_perplexity(with_statistics(rows), model or prose_model(docs))
+    scored = _with_base_rules(kneser_ney.with_perplexity(rows, model, _COUNTED))
     scored = checkpointed(scored.withColumn("text", F.xxhash64("text")), "quality-scores")
     if bands is None:
         texts = scored.where(~F.col("base_failed")).groupBy("lang", "text")
@@ -118,6 +116,12 @@ def drop_low_quality(docs: DataFrame, model: KneserNeyModel | None = None) -> Da
     return judge_quality(docs, ["*"], model).where("kept").select("document.*")
 
 
+def _with_base_rules(counted: DataFrame) -> DataFrame:
+    words, repeated = F.col("n_words"), F.col("n_repeat_words")
+    failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
+    return counted.withColumn("base_failed", failed)
+
+
 def _statistics(column: pa.Array) -> Columns:
     texts = Texts.of(column)
     words = texts.runs(texts.matches(NOT_BLANK))
@@ -130,6 +134,9 @@ def _statistics(column: pa.Array) -> Columns:
     )
 
 
+_COUNTED = Annotation(["text"], _statistics, ", ".join(f"{name} long" for name in STATISTICS))
+
+
 def _duplicate_lines(texts: Texts, words: Spans) -> np.ndarray:
     lines = texts.runs(texts.matches(_WITHIN_LINE))
     has_word = words.starts.searchsorted(lines.starts) < words.starts.searchsorted(lines.ends)

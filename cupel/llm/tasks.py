@@ -6,6 +6,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,7 @@ def map_blocks(
     layout = to_arrow_schema(struct)
 
     def on_partition(batches):
+        _use_one_allocator()
         blocks = (block for batch in batches for block in _blocks(batch.columns, block_bytes))
         return (_as_batch(columns, layout) for columns in function(blocks))
 
@@ -53,6 +55,15 @@ def map_blocks(
     return rows.mapInArrow(on_partition, struct)
 
 
+class Annotation(NamedTuple):
+    """The columns that `function` makes of each block of `inputs`. A text input comes first."""
+
+    inputs: Sequence[Column | str]
+    function: Callable[..., Columns]
+    schema: str
+    block_bytes: int = BLOCK_BYTES
+
+
 def annotate(
     rows: DataFrame,
     inputs: Sequence[Column | str],
@@ -60,22 +71,22 @@ def annotate(
     schema: str,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Add the columns that `function` makes of each block of `inputs`. A text input comes first.
+    """Add the columns of one `Annotation`."""
+    return annotate_together(rows, Annotation(inputs, function, schema, block_bytes))
 
-    Only the inputs travel to Python, and columns with the names of the new ones are replaced.
-    """
-    struct = StructType.fromDDL(schema)
-    layout = to_arrow_schema(struct)
 
-    def on_batch(*columns: pa.Array) -> pa.Array:
-        parts = [_as_batch(function(*block), layout) for block in _blocks(columns, block_bytes)]
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
+def annotate_together(rows: DataFrame, *annotations: Annotation) -> DataFrame:
+    """Add the columns of all annotations. They share one Python worker; a chain would need several.
 
+    Only the inputs travel to Python, and columns with the names of the new ones are replaced.
+    """
     _prepare(rows.sparkSession)
-    names = {unused_name(): name for name in struct.names}
-    # No filter moves through a generator, so the function runs once however its results are used.
-    results = F.inline(F.array(F.arrow_udf(on_batch, struct)(*inputs))).alias(*names)
-    return rows.select("*", results).drop(*struct.names).withColumnsRenamed(names)
+    structs = {unused_name(): StructType.fromDDL(each.schema) for each in annotations}
+    computed = map(_as_column, annotations, structs.values())
+    # No filter moves through a generator, so a function runs once however its results are used.
+    results = F.inline(F.array(F.struct(*computed))).alias(*structs)
+    fields = {name: F.col(own)[name] for own, struct in structs.items() for name in struct.names}
+    return rows.select("*", results).drop(*fields).withColumns(fields).drop(*structs)
 
 
 def count_values(
@@ -123,6 +134,24 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex[:12]}"
 
 
+def _as_column(annotation: Annotation, struct: StructType) -> Column:
+    inputs, function, _, block_bytes = annotation
+    layout = to_arrow_schema(struct)
+
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        _use_one_allocator()
+        parts = [_as_batch(function(*block), layout) for block in _blocks(columns, block_bytes)]
+        return pa.concat_arrays([part.to_struct_array() for part in parts])
+
+    return F.arrow_udf(on_batch, struct)(*inputs)
+
+
+def _use_one_allocator() -> None:
+    """Let Arrow reuse what numpy has freed. With an allocator each, a worker keeps both peaks."""
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def _blocks(columns: Sequence[pa.Array], block_bytes: int) -> Iterator[Columns]:
     first = columns[0]
     if not len(first):
