@@ -19,15 +19,18 @@ from cupel.functions.rules import first_match
 from cupel.models import rollups, vocabulary
 from cupel.operators.skew import spread_lookup
 
+# A customer's cash total: the column of the payment roll-up that it adds up.
+_CASH = {"total_paid": "amount_paid", "total_refunded": "amount_refunded"}
+
 
 def customer_orders(
-    customers: DataFrame, orders: DataFrame, as_of: date, *per_customer: DataFrame
+    customers: DataFrame, orders: DataFrame, as_of: date, *per_customer: DataFrame, **sums: str
 ) -> DataFrame:
     """The rows of the customer dimension with all that order headers tell, loyalty included.
 
-    The columns of the `per_customer` frames are added before the tier.
+    Before the tier come the columns of the `per_customer` frames, and `sums` of money columns.
     """
-    history = _order_history(orders)
+    history = _order_history(orders, sums)
     rows = spread_lookup(customers, "customer_id", history, *per_customer)
 
     order_count, spend = F.col("total_orders"), F.col("lifetime_spend")
@@ -65,6 +68,7 @@ def customer_orders(
         rounded_ratio(_if_positive(span), order_count - 1, 1).alias("avg_days_between_orders"),
         or_zero(monthly).alias("orders_per_month"),
         *(name for frame in per_customer for name in frame.columns if name != "customer_id"),
+        *sums,
         first_match(tiers, vocabulary.ENTRY_LOYALTY_TIER).alias("loyalty_tier"),
     )
 
@@ -73,12 +77,14 @@ def dim_customers(
     customers: DataFrame, orders: DataFrame, payments: DataFrame, as_of: date
 ) -> DataFrame:
     """One row per customer with order history, preferred channel, payments and loyalty tier."""
-    cash = _customer_cash(orders, payments)
-    rows = customer_orders(customers, orders, as_of, _preferred_channel(orders), cash)
-    return rows.fillna(0, cash.columns[1:])
+    # The join leaves each order's rows together, so the history needs no shuffle by order itself.
+    paid_orders = spread_lookup(orders, "order_id", rollups.payment_totals(payments))
+    rows = customer_orders(customers, paid_orders, as_of, _preferred_channel(orders), **_CASH)
+    net_paid = (F.col("total_paid") - F.col("total_refunded")).alias("net_paid")
+    return rows.select(*rows.drop("loyalty_tier").columns, net_paid, "loyalty_tier")
 
 
-def _order_history(orders: DataFrame) -> DataFrame:
+def _order_history(orders: DataFrame, sums: dict[str, str]) -> DataFrame:
     """Reduce to orders and then to customers, which makes four distinct counts plain ones."""
     statuses = {name.lower(): F.col("status") == name for name in vocabulary.FINAL_STATUSES}
     per_order = orders.groupBy("customer_id", "order_id").agg(
@@ -89,6 +95,7 @@ def _order_history(orders: DataFrame) -> DataFrame:
         F.count_if("is_high_value").alias("high_value"),
         F.count_if("is_weekend_order").alias("weekend"),
         *(F.bool_or(has_status).alias(name) for name, has_status in statuses.items()),
+        *(F.sum(column).alias(name) for name, column in sums.items()),
     )
     return per_order.groupBy("customer_id").agg(
         F.count("*").alias("total_orders"),
@@ -99,6 +106,7 @@ def _order_history(orders: DataFrame) -> DataFrame:
         F.sum("high_value").alias("high_value_order_count"),
         F.sum("weekend").alias("weekend_order_count"),
         *(F.count_if(name).alias(f"{name}_orders") for name in statuses),
+        *(money_sum(name).alias(name) for name in sums),
     )
 
 
@@ -109,16 +117,6 @@ def _preferred_channel(orders: DataFrame) -> DataFrame:
     return usage.groupBy("customer_id").agg(F.min(ranking)["channel"].alias("preferred_channel"))
 
 
-def _customer_cash(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    owners = orders.select("order_id", "customer_id")
-    paid_orders = spread_lookup(owners, "order_id", rollups.payment_totals(payments), how="inner")
-    cash = paid_orders.groupBy("customer_id").agg(
-        money_sum("amount_paid").alias("total_paid"),
-        money_sum("amount_refunded").alias("total_refunded"),
-    )
-    return cash.withColumn("net_paid", F.col("total_paid") - F.col("total_refunded"))
-
-
 def dim_products(products: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per product with sales, returns, stock cover and sales tier.
 
@@ -200,15 +198,11 @@ def _product_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def dim_dates(orders: DataFrame, max_days: int | None = None) -> DataFrame:
-    """Every day from the first to the last order date, or on request only the first `max_days`.
-
-    Weeks are ISO weeks, and Sunday is day 0.
-    """
+def dim_dates(orders: DataFrame) -> DataFrame:
+    """Every day from the first to the last order date. Weeks are ISO weeks, and Sunday is day 0."""
     day = F.col("date_key")
     bounds = orders.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
-    last = F.least("last", F.date_add("first", max_days - 1)) if max_days else F.col("last")
-    days = bounds.select(F.explode(F.sequence("first", last)).alias("date_key"))
+    days = bounds.select(F.explode(F.sequence("first", "last")).alias("date_key"))
     fiscal_day = F.add_months(day, 1 - vocabulary.FISCAL_YEAR_FIRST_MONTH)
     return days.withColumns(
         {

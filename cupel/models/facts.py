@@ -4,10 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.dates import days_between
-from cupel.functions.numbers import MONEY, amount_mean, amount_sum, or_zero, percent
+from cupel.functions.numbers import MONEY, amount_sum, cents, or_zero, percent
 from cupel.functions.rules import flag
 from cupel.models import rollups, vocabulary
-from cupel.operators.skew import spread_join, spread_lookup
+from cupel.operators.frames import union_all
+from cupel.operators.skew import keyed_like, spread_join, spread_lookup
+
+# An order's tally for a day has one bit for each known channel, and above them its number of rows.
+_CHANNEL_BITS = {channel: 1 << at for at, channel in enumerate(vocabulary.CHANNEL_COLUMNS)}
 
 
 def sales(orders: DataFrame, customers: DataFrame, *order_rollups: DataFrame) -> DataFrame:
@@ -25,8 +29,9 @@ def sales(orders: DataFrame, customers: DataFrame, *order_rollups: DataFrame) ->
     repeaters = orders.groupBy("customer_id").agg(
         (F.min("order_id") < F.max("order_id")).alias("is_repeat_customer")
     )
+    buyers = keyed_like(customers, buyers)
     headers = spread_join(_order_headers(orders), "customer_id", buyers, repeaters)
-    return rollups.with_rollups(headers, *order_rollups, keys_like=orders)
+    return rollups.with_rollups(headers, *order_rollups)
 
 
 def fact_sales(
@@ -42,8 +47,7 @@ def fact_sales(
     knows nothing of costs. An order of an unknown customer has null customer columns.
     """
     order_rollups = (
-        rollups.item_totals(items),
-        rollups.product_variety(items),
+        rollups.item_totals_with_variety(items),
         rollups.payment_totals(payments),
         rollups.shipment_totals(shipments),
     )
@@ -126,7 +130,7 @@ def fact_shipment_performance(
         F.col("segment").alias("customer_segment"),
         F.col("state").alias("customer_state"),
     )
-    context = spread_join(_order_headers(orders), "customer_id", buyers)
+    context = spread_join(_order_headers(orders), "customer_id", keyed_like(customers, buyers))
     return spread_join(shipments, "order_id", context, how="inner").select(
         "shipment_id",
         "order_id",
@@ -153,34 +157,28 @@ def fact_shipment_performance(
     )
 
 
-def daily_orders(orders: DataFrame) -> DataFrame:
-    """The columns of the daily revenue fact that the order headers alone determine."""
-    days = orders.groupBy(F.col("order_date").alias("revenue_date"))
-    amounts = days.agg(
+def daily_orders(orders: DataFrame, *per_day: DataFrame) -> DataFrame:
+    """What order headers determine of the daily revenue fact, then the columns of `per_day`."""
+    amounts = orders.groupBy(F.col("order_date").alias("revenue_date")).agg(
+        F.count_distinct("customer_id").alias("unique_customers"),
         amount_sum("total_amount").alias("gross_revenue"),
-        amount_mean("total_amount").alias("avg_order_value"),
+        (F.sum(cents("total_amount")) / F.count("*") / 100).alias("avg_order_value"),
         F.min("total_amount").alias("min_order_value"),
         F.max("total_amount").alias("max_order_value"),
         F.count_if("is_high_value").alias("high_value_orders"),
         F.count_if("is_weekend_order").alias("weekend_orders"),
         *revenue_by_status("status", "total_amount"),
-    ).withColumn("net_revenue", booked_net_revenue())
-    # Counted apart, the ids are shuffled without the sums. FILTER adds no further copy of them.
-    counts = days.agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        *(
-            F.expr(f"count(DISTINCT order_id) FILTER (WHERE channel = '{channel}')").alias(name)
-            for channel, name in vocabulary.CHANNEL_COLUMNS.items()
-        ),
-    ).withColumnRenamed("revenue_date", "day")
-    return amounts.join(counts, F.equal_null("revenue_date", "day")).select(
-        "revenue_date",
-        "total_orders",
-        "unique_customers",
-        *amounts.columns[1:],
-        *vocabulary.CHANNEL_COLUMNS.values(),
     )
+    amounts = amounts.withColumn("net_revenue", booked_net_revenue())
+    by_channel = (
+        F.count_if(F.col("tally").bitwiseAND(_CHANNEL_BITS[channel]) > 0).alias(name)
+        for channel, name in vocabulary.CHANNEL_COLUMNS.items()
+    )
+    days = _order_days(orders).groupBy("revenue_date")
+    counts = days.agg(F.count("*").alias("total_orders"), *by_channel)
+    parts = union_all([amounts, counts, *per_day])
+    figures = ["total_orders", *parts.drop("revenue_date", "total_orders").columns]
+    return parts.groupBy("revenue_date").agg(*(F.max(name).alias(name) for name in figures))
 
 
 def fact_daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -188,27 +186,24 @@ def fact_daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     Orders without a date form a row of their own, whose item totals are 0.
     """
-    order_days = (
-        orders.where(F.col("order_date").isNotNull())
-        .groupBy("order_id", F.col("order_date").alias("revenue_date"))
-        .agg(F.count("*").alias("copies"))
-    )
 
     def total(column):
-        return F.sum(F.col(column) * F.col("copies"))
-
+        return F.sum(F.col(column) * F.shiftright("tally", len(_CHANNEL_BITS)))
+
+    totals = {
+        "total_units_sold": total("quantity"),
+        "total_discount": total("discount").cast(MONEY),
+        "total_line_revenue": total("line_total").cast(MONEY),
+        "total_item_margin": total("item_margin").cast(MONEY),
+        "unique_products_sold": F.count_distinct("product_id"),
+    }
+    is_dated = F.col("revenue_date").isNotNull()
     sold = (
-        spread_lookup(items, "order_id", order_days, how="inner")
+        spread_lookup(items, "order_id", _order_days(orders), how="inner")
         .groupBy("revenue_date")
-        .agg(
-            total("quantity").alias("total_units_sold"),
-            total("discount").cast(MONEY).alias("total_discount"),
-            total("line_total").cast(MONEY).alias("total_line_revenue"),
-            total("item_margin").cast(MONEY).alias("total_item_margin"),
-            F.count_distinct("product_id").alias("unique_products_sold"),
-        )
+        .agg(*(F.when(is_dated, value).alias(name) for name, value in totals.items()))
     )
-    return daily_orders(orders).join(sold, "revenue_date", "left").fillna(0, sold.columns[1:])
+    return daily_orders(orders, sold).fillna(0, list(totals))
 
 
 def revenue_by_status(status: str, amount: str) -> list[Column]:
@@ -225,4 +220,14 @@ def booked_net_revenue() -> Column:
 
 
 def _order_headers(orders: DataFrame) -> DataFrame:
-    return orders.withColumnsRenamed({"status": "order_status", "total_amount": "order_total"})
+    names = {"status": "order_status", "total_amount": "order_total"}
+    return keyed_like(orders, orders.withColumnsRenamed(names))
+
+
+def _order_days(orders: DataFrame) -> DataFrame:
+    """One `tally` per order and day. As all its readers need the same column, they share a pass."""
+    channel = F.col("channel")
+    bit = sum(F.when(channel == name, bit).otherwise(0) for name, bit in _CHANNEL_BITS.items())
+    tally = F.shiftleft(F.count("*"), len(_CHANNEL_BITS)) + F.bit_or(bit)
+    days = orders.groupBy("order_id", F.col("order_date").alias("revenue_date"))
+    return days.agg(tally.alias("tally"))

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.models import dimensions, facts, silver
+from cupel.operators.skew import keyed_like
 from cupel.sources import extract
 
 
@@ -30,7 +31,11 @@ class Layers(dict[str, DataFrame]):
         return layers
 
     def __missing__(self, name: str) -> DataFrame:
-        return self.setdefault(name, MODELS[name](self) if name in MODELS else self._read(name))
+        rows = MODELS[name](self) if name in MODELS else self._read(name)
+        if name.startswith("stg_"):
+            # Silver keeps the ids of its feed, which are far cheaper to search for hot keys.
+            keyed_like(self[name.removeprefix("stg_")], rows)
+        return self.setdefault(name, rows)
 
 
 def layers_of(spark: SparkSession, folder: str, as_of: date = extract.EXTRACT_DATE) -> Layers:
@@ -90,3 +95,6 @@ MODEL_KEYS = {
     "fact_payment_summary": "order_id",
     "fact_shipment_performance": "shipment_id",
 }
+
+# The models that take more than a scan to compute.
+JOINED_MODELS = MODEL_KEYS.keys() - {"stg_customers", "stg_orders", "stg_products", "stg_shipments"}

@@ -11,7 +11,7 @@ from cupel.functions.numbers import amount_mean, amount_sum, money_sum
 from cupel.functions.rules import first_match
 from cupel.functions.text import distinct_list
 from cupel.models import vocabulary
-from cupel.operators.skew import spread_lookup
+from cupel.operators.skew import gathered_by, spread_lookup
 
 # Roll-up columns that are 0 for an order without such children. The others stay null.
 _ZERO_WITHOUT_CHILDREN = {
@@ -36,16 +36,14 @@ _ZERO_WITHOUT_CHILDREN = {
 }
 
 
-def with_rollups(
-    orders: DataFrame, *rollups: DataFrame, keys_like: DataFrame | None = None
-) -> DataFrame:
+def with_rollups(orders: DataFrame, *rollups: DataFrame) -> DataFrame:
     """Each order row with the columns of the roll-ups."""
-    joined = spread_lookup(orders, "order_id", *rollups, keys_like=keys_like)
+    joined = spread_lookup(orders, "order_id", *rollups)
     return joined.fillna(0, [name for name in joined.columns if name in _ZERO_WITHOUT_CHILDREN])
 
 
-def item_totals(items: DataFrame) -> DataFrame:
-    """Lines, units and amounts per order."""
+def item_totals(items: DataFrame, *further: Column) -> DataFrame:
+    """Lines, units and amounts per order, and any `further` aggregates."""
     return items.groupBy("order_id").agg(
         F.count("*").alias("line_item_count"),
         F.sum("quantity").alias("total_units"),
@@ -54,12 +52,14 @@ def item_totals(items: DataFrame) -> DataFrame:
         money_sum("item_margin").alias("total_item_margin"),
         amount_mean("discount_pct").alias("avg_discount_pct"),
         F.count_if("is_discounted").alias("discounted_line_items"),
+        *further,
     )
 
 
-def product_variety(items: DataFrame) -> DataFrame:
-    """Distinct products per order; apart from `item_totals`, whose sums would widen its shuffle."""
-    return items.groupBy("order_id").agg(F.count_distinct("product_id").alias("unique_products"))
+def item_totals_with_variety(items: DataFrame) -> DataFrame:
+    """`item_totals` and the distinct products of each order, from one pass over the lines."""
+    variety = F.count_distinct("product_id").alias("unique_products")
+    return item_totals(gathered_by(items, "order_id"), variety)
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:

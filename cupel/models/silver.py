@@ -14,7 +14,7 @@ from cupel.functions.numbers import MONEY, cents, or_zero, percent
 from cupel.functions.rules import all_present, first_match, flag
 from cupel.functions.text import lower_trimmed, upper_trimmed
 from cupel.models import vocabulary
-from cupel.operators.skew import spread_join
+from cupel.operators.skew import keyed_like, spread_join
 
 
 def stg_customers(customers: DataFrame, as_of: date) -> DataFrame:
@@ -71,7 +71,8 @@ def stg_order_items(order_items: DataFrame, products: DataFrame) -> DataFrame:
     line_total = quantity * F.col("unit_price") - discount
     # A gross too large for 64 bits comes out null, and any discount on it does round to 0%.
     gross_cents = F.try_multiply(quantity, cents("unit_price"))
-    return spread_join(lines, "product_id", products.select("product_id", "cost_price")).select(
+    costs = keyed_like(products, products.select("product_id", "cost_price"))
+    return spread_join(keyed_like(order_items, lines), "product_id", costs).select(
         "order_item_id",
         "order_id",
         "product_id",
@@ -117,8 +118,9 @@ def stg_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Clean payments with their method group and the days since their order, if it is known."""
     method = F.col("payment_method")
     groups = {group: method.isin(*methods) for group, methods in vocabulary.METHOD_GROUPS.items()}
-    order_dates = orders.select("order_id", "order_date")
-    return spread_join(clean_payments(payments), "order_id", order_dates).select(
+    cleaned = keyed_like(payments, clean_payments(payments))
+    order_dates = keyed_like(orders, orders.select("order_id", "order_date"))
+    return spread_join(cleaned, "order_id", order_dates).select(
         "payment_id",
         "order_id",
         "payment_method",

@@ -55,7 +55,7 @@ def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     moved = edges
     for end in ("one", "other"):
         ends = targets.toDF(end, f"{end}_target")
-        moved = spread_lookup(moved, end, ends, how="inner", keys_like=edges)
+        moved = spread_lookup(moved, end, ends, how="inner")
     return moved.select("one_target", "other_target").toDF("one", "other")
 
 

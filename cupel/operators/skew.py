@@ -6,14 +6,19 @@ their hot keys themselves: the rows of a hot key are cut into slices, and that k
 other side are repeated once per slice. The result is always that of the plain join, and the join
 does stay plain where the input is small, Spark will broadcast the other side, or no key is hot.
 
-Hot keys are found when the join is declared, from a sample of the key column.
+Hot keys are found when the join is declared, from a sample of the key column. An opened table is
+searched once per column, and frames that are `keyed_like` it use that result. So no search has to
+run a join.
 """
 
+from collections.abc import Iterable
 from functools import reduce
+from threading import Lock
 from typing import Literal
+from weakref import WeakKeyDictionary
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cupel.functions.numbers import or_zero
@@ -32,23 +37,24 @@ SLICES_PER_PARTITION = 4
 UNKNOWN_SIZE = 2**63 - 1
 
 
+def keyed_like(source: DataFrame, rows: DataFrame) -> DataFrame:
+    """Return `rows`, noting that the columns it shares with `source` have about the same mix."""
+    _searches[rows] = _search_of(source)
+    return rows
+
+
 def spread_lookup(
     facts: DataFrame,
     key: str,
     *lookups: DataFrame,
     how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
-    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `facts` with frames that have no hot `key` themselves, such as aggregates by it.
-
-    `keys_like` names a frame with the same mix of keys that is cheaper to sample than `facts`.
-    """
-    on = [key]
-    if _is_large(facts) and not all(map(_will_be_broadcast, lookups)):
-        if hot := HotKeys.find(facts if keys_like is None else keys_like, key):
-            facts, lookups = hot.cut(facts), [hot.repeat(lookup) for lookup in lookups]
-            on.append(hot.salt)
-    return reduce(lambda joined, lookup: joined.join(lookup, on, how), lookups, facts).drop(*on[1:])
+    """Join `facts` with frames that have no hot `key` themselves, such as aggregates by it."""
+    rows, on = facts, [key]
+    if hot := _hot_if_shuffled(facts, key, lookups):
+        rows, lookups = hot.cut(facts), map(hot.repeat, lookups)
+        on.append(hot.salt)
+    return keyed_like(facts, _join_all(rows, lookups, on, how))
 
 
 def spread_join(
@@ -60,24 +66,31 @@ def spread_join(
 ) -> DataFrame:
     """Join two frames that may both repeat a `key`, and any `lookups` in the same shuffle."""
     is_shuffled = _is_large(right) and not _will_be_broadcast(right)
-    hot = HotKeys.find(right.dropna(subset=key), key, "_part") if is_shuffled else None
-    if hot is None:
+    on_right = HotKeys.find(right, key, "_part", with_null=False) if is_shuffled else None
+    if on_right is None:
         return spread_lookup(left, key, right, *lookups, how=how)
-
-    # Each slice of a key that is hot on the right acts as a key of its own.
-    def rekeyed(rows):
-        return rows.withColumn("_key", F.struct(key, hot.salt)).drop(hot.salt)
-
-    sides = [hot.cut(right).withColumn("_matched", F.lit(True)), *map(hot.repeat, lookups)]
-    joined = spread_lookup(
-        rekeyed(hot.repeat(left, mark="_repeated")),
-        "_key",
-        *(rekeyed(side).dropna(subset=key).drop(key) for side in sides),
-        how=how,
-    )
+    if how == "left":
+        on_right = on_right.occurring_in(right)
+
+    # A key that is hot on both sides becomes a grid: each slice of one meets each of the other.
+    rows, on = left, [key, on_right.salt]
+    parts = on_right.cut(right).withColumn("_matched", F.lit(True))
+    sides = [parts, *map(on_right.repeat, lookups)]
+    if on_left := _hot_if_shuffled(left, key, [right]):
+        rows, sides = on_left.cut(left), map(on_left.repeat, sides)
+        on.append(on_left.salt)
+    joined = _join_all(on_right.repeat(rows, mark="_repeated"), sides, on, how)
     # A hot key has a partner in some slice, so a copy that met an empty slice is no orphan.
-    real = joined.where(F.col("_matched") | ~F.col("_repeated"))
-    return real.select(key, *real.drop(key, "_key", "_matched", "_repeated").columns)
+    real = joined.where(F.col("_matched") | ~F.col("_repeated")).drop("_matched", "_repeated")
+    return keyed_like(left, real)
+
+
+def gathered_by(rows: DataFrame, key: str) -> DataFrame:
+    """The rows dealt out by `key`, so that even distinct counts per key need no second shuffle.
+
+    If a key is hot they stay where they are, and the aggregate combines them before it shuffles.
+    """
+    return rows if _is_large(rows) and HotKeys.find(rows, key) else rows.repartition(key)
 
 
 class HotKeys:
@@ -93,20 +106,20 @@ class HotKeys:
         self.salt = salt
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str, salt: str = "_slice") -> "HotKeys | None":
+    def find(
+        cls, rows: DataFrame, key: str, salt: str = "_slice", with_null: bool = True
+    ) -> "HotKeys | None":
         """None if no key is hot. `salt` names the column that will hold the slice numbers."""
-        spark, size = rows.sparkSession, input_bytes(rows)
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        sampled_bytes = partitions * SAMPLE_BYTES_PER_PARTITION
-        fraction = sampled_bytes / size if sampled_bytes < size < UNKNOWN_SIZE else 1.0
-
-        counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-        filled = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
-        hot = counts.select(
-            F.col(key).alias("_hot_key"), F.ceil(filled * SLICES_PER_PARTITION).alias("_slices")
-        ).where(F.col("_slices") > SLICES_PER_PARTITION)
-        found = hot.collect()
-        return cls(small_frame(spark, found, hot.schema), key, salt) if found else None
+        search = _search_of(rows)
+        found = (search if key in search.rows.columns else _Search(rows)).hot_keys(key)
+        wanted = [row for row in found if with_null or row[0] is not None]
+        schema = f"_hot_key {rows.schema[key].dataType.simpleString()}, _slices bigint"
+        return cls(small_frame(rows.sparkSession, wanted, schema), key, salt) if wanted else None
+
+    def occurring_in(self, rows: DataFrame) -> "HotKeys":
+        """Only the keys that `rows` has. A filter may have removed some since the search."""
+        present = self._with_slices(rows.select(self.key)).where(F.col("_slices") > 1).distinct()
+        return HotKeys(present.toDF(*self.slices.columns), self.key, self.salt)
 
     def cut(self, rows: DataFrame, also_by: str | None = None) -> DataFrame:
         """Put each row into one slice of its key, by its position and the column `also_by`."""
@@ -126,6 +139,50 @@ class HotKeys:
         return joined.drop("_hot_key").fillna(1, "_slices")
 
 
+class _Search:
+    """The hot keys of one frame's columns. Threads that ask at the same time share one job."""
+
+    def __init__(self, rows: DataFrame):
+        # A copy, since a reference to the frame itself would keep its entry alive for ever.
+        self.rows = rows.select("*")
+        self._found: dict[tuple[str, int], list[Row]] = {}
+        self._lock = Lock()
+
+    def hot_keys(self, key: str) -> list[Row]:
+        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        with self._lock:
+            if (key, partitions) not in self._found:
+                self._found[key, partitions] = _sampled_slices(self.rows, key, partitions).collect()
+            return self._found[key, partitions]
+
+
+_searches: WeakKeyDictionary[DataFrame, _Search] = WeakKeyDictionary()
+
+
+def _search_of(rows: DataFrame) -> _Search:
+    return _searches.get(rows) or _searches.setdefault(rows, _Search(rows))
+
+
+def _sampled_slices(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Each key that would overfill a shuffle partition, and the slices that it needs."""
+    size, sampled_bytes = input_bytes(rows), partitions * SAMPLE_BYTES_PER_PARTITION
+    fraction = sampled_bytes / size if sampled_bytes < size < UNKNOWN_SIZE else 1.0
+    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    filled = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
+    slices = counts.select(key, F.ceil(filled * SLICES_PER_PARTITION).alias("_slices"))
+    return slices.where(F.col("_slices") > SLICES_PER_PARTITION)
+
+
+def _hot_if_shuffled(rows: DataFrame, key: str, partners: Iterable[DataFrame]) -> HotKeys | None:
+    is_shuffled = _is_large(rows) and not all(map(_will_be_broadcast, partners))
+    return HotKeys.find(rows, key) if is_shuffled else None
+
+
+def _join_all(rows: DataFrame, sides: Iterable[DataFrame], on: list[str], how: str) -> DataFrame:
+    """Join on a key and its salts, and drop the salts."""
+    return reduce(lambda joined, side: joined.join(side, on, how), sides, rows).drop(*on[1:])
+
+
 def _position(rows: DataFrame) -> Column:
     """A salt from where a row lies: its input partition and, in Parquet, its place in the file.
 

@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, get_args
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.rules import all_present
-from cupel.models.layers import MODEL_KEYS
+from cupel.models.layers import JOINED_MODELS, MODEL_KEYS
 from cupel.operators.frames import union_all
 from cupel.operators.skew import spread_lookup
 from cupel.quality import measures
 from cupel.quality.measures import Measure, Tables
+from cupel.scratch import checkpointed
+from cupel.session import for_each
 
 
 @dataclass(frozen=True)
@@ -76,6 +78,21 @@ def from_settings(test: str, **settings) -> ColumnTest:
     return _KINDS[test](**settings)
 
 
+def computed_once(spark: SparkSession, models: Tables, tests: Sequence[ColumnTest]) -> Tables:
+    """The tested columns of models that aren't stored. Those behind a join go to scratch tables."""
+    columns = defaultdict(set)
+    for test in tests:
+        columns[test.model].add(test.column)
+        if isinstance(test, Relationship):
+            columns[test.parent].add(MODEL_KEYS[test.parent])
+
+    def tested_part(model):
+        rows = models[model].select(*sorted(columns[model]))
+        return checkpointed(rows, "tested-columns") if model in JOINED_MODELS else rows
+
+    return for_each(spark, columns, tested_part)
+
+
 def run_tests(models: Tables, tests: Sequence[ColumnTest]) -> DataFrame:
     """One row per test with its number of `failures`. No test stops another."""
     wanted = [(test.model, test.column, test.name, test.failures()) for test in tests]

@@ -1,8 +1,9 @@
 """Measures: the counts from which every gate, metric, expectation and column test is made.
 
 A measure is an SQL aggregate over one view of a table: its rows, the values of a column, or the
-keys that lack a parent. Measures of the same view share one pass. The last two views count
-before they shuffle, so a value that fills most of a table costs no more than any other.
+keys that lack a parent. Measures of the same rows share one pass, and a key column is counted in
+one shuffle together with all columns that refer to it. Counting comes before that shuffle, so a
+value that fills most of a table costs no more than any other.
 """
 
 from collections import defaultdict
@@ -17,6 +18,8 @@ from cupel.operators.frames import small_frame, union_all
 
 Tables = Mapping[str, DataFrame]
 
+_LACKS_PARENT = "value IS NULL OR count_if(origin = 0) = 0"
+
 
 @dataclass(frozen=True)
 class Rows:
@@ -24,9 +27,6 @@ class Rows:
 
     table: str
 
-    def read(self, tables: Tables) -> DataFrame:
-        return tables[self.table]
-
 
 @dataclass(frozen=True)
 class Values:
@@ -49,17 +49,14 @@ class Unmatched:
     parent: str
     parent_column: str
 
-    def read(self, tables: Tables) -> DataFrame:
-        children = tables[self.table].select(self.column, F.lit(True))
-        parents = tables[self.parent].select(self.parent_column, F.lit(False)).dropna()
-        keys = children.union(parents).toDF("value", "is_child").groupBy("value")
-        counted = keys.agg(F.count("*").alias("occurrences"), F.every("is_child").alias("alone"))
-        return counted.where("alone").drop("alone")
-
 
 @dataclass(frozen=True)
 class Measure:
-    """One whole number about a table. Custom metrics are written as instances of this class."""
+    """One whole number about a table. Custom metrics are written as instances of this class.
+
+    Over values, the aggregate reads `$view.value` and `$view.occurrences`. Both are null in rows
+    that belong only to other views of the same pass.
+    """
 
     view: Rows | Values | Unmatched
     aggregate: str
@@ -97,7 +94,7 @@ def last_write(table: str) -> Measure:
 
 def distinct_count(table: str, column: str) -> Measure:
     """Distinct non-null values."""
-    return Measure(Values(table, column), "count(value)")
+    return Measure(Values(table, column), "count($view.value)")
 
 
 def unlisted_values(table: str, column: str, allowed: Iterable[str]) -> Measure:
@@ -108,13 +105,13 @@ def unlisted_values(table: str, column: str, allowed: Iterable[str]) -> Measure:
 
 def repeated_values(table: str, column: str, null_is_value: bool = False) -> Measure:
     """Values that occur more than once, each counted once."""
-    repeated = "occurrences > 1" if null_is_value else "occurrences > 1 AND value IS NOT NULL"
-    return Measure(Values(table, column), f"count_if({repeated})")
+    only_values = "" if null_is_value else " AND $view.value IS NOT NULL"
+    return Measure(Values(table, column), f"count_if($view.occurrences > 1{only_values})")
 
 
 def duplicate_count(table: str, column: str, null_is_surplus: bool = False) -> Measure:
     """Rows beyond the first of each non-null value, and on request every null as well."""
-    return Measure(Values(table, column), f"{_occurrences(null_is_surplus)} - count(value)")
+    return Measure(Values(table, column), f"{_occurrences(null_is_surplus)} - count($view.value)")
 
 
 def orphan_count(
@@ -136,21 +133,52 @@ def evaluate(tables: Tables, wanted: Sequence[tuple], label_schema: str) -> Data
     """
     numbers: dict[Measure, int] = {}
     labels = [(*label, numbers.setdefault(measure, len(numbers))) for *label, measure in wanted]
-    by_view = defaultdict(list)
+    passes = defaultdict(dict)
     for measure, number in numbers.items():
-        by_view[measure.view].append(f"{number}, CAST({measure.aggregate} AS BIGINT)")
+        passes[_pass_of(measure.view)][number] = measure
 
-    values = union_all(
-        view.read(tables).agg(F.expr(f"map({', '.join(entries)})").alias("values"))
-        for view, entries in by_view.items()
-    ).select(F.explode("values").alias("measure_no", "value"))
+    maps = union_all(_take(tables, shared, measures) for shared, measures in passes.items())
+    values = maps.select(F.explode("values").alias("measure_no", "value"))
     labelled = small_frame(values.sparkSession, labels, f"{label_schema}, measure_no int")
     return F.broadcast(labelled).join(values, "measure_no").drop("measure_no")
 
 
+def _pass_of(view: Rows | Values | Unmatched) -> Rows | Values:
+    return Values(view.parent, view.parent_column) if isinstance(view, Unmatched) else view
+
+
+def _take(tables: Tables, shared: Rows | Values, measures: Mapping[int, Measure]) -> DataFrame:
+    """One row with a map from the measures' numbers to their values."""
+    entries = {number: measure.aggregate for number, measure in measures.items()}
+    if isinstance(shared, Rows):
+        rows = tables[shared.table]
+    else:
+        views = list(dict.fromkeys([shared, *(measure.view for measure in measures.values())]))
+        rows = _counted_together(tables, views)
+        for number, measure in measures.items():
+            entries[number] = measure.aggregate.replace("$view", f"view{views.index(measure.view)}")
+    pairs = ", ".join(f"{number}, CAST({value} AS BIGINT)" for number, value in entries.items())
+    return rows.agg(F.expr(f"map({pairs})").alias("values"))
+
+
+def _counted_together(tables: Tables, views: Sequence[Values | Unmatched]) -> DataFrame:
+    """One row per value, with a struct `view<n>` for each view. The parent key's comes first."""
+    keys = union_all(
+        tables[view.table].selectExpr(f"{view.column} AS value", f"{at} AS origin")
+        for at, view in enumerate(views)
+    )
+
+    def entry(at):
+        own = f"count_if(origin = {at})"
+        belongs = f"{own} > 0" if at == 0 else f"{own} > 0 AND ({_LACKS_PARENT})"
+        return F.expr(f"if({belongs}, struct(value, {own} AS occurrences), NULL) AS view{at}")
+
+    return keys.groupBy("value").agg(*map(entry, range(len(views))))
+
+
 def _occurrences(with_null: bool) -> str:
-    only_values = "" if with_null else " FILTER (WHERE value IS NOT NULL)"
-    return f"coalesce(sum(occurrences){only_values}, 0)"
+    only_values = "" if with_null else " FILTER (WHERE $view.value IS NOT NULL)"
+    return f"coalesce(sum($view.occurrences){only_values}, 0)"
 
 
 def _sql_list(texts: Iterable[str]) -> str:

@@ -1,9 +1,12 @@
 """Quality checks on an extract folder. Models are built as needed, whatever the gates say."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.models.layers import layers_of
 from cupel.quality import column_tests, expectations, profile
+from cupel.quality.column_tests import ColumnTest
 from cupel.quality.suites import GOLD_TESTS, SILVER_TESTS
 from cupel.sources.extract import read_bronze
 
@@ -15,12 +18,12 @@ def check_expectations(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_column_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The number of failures of each column test on silver."""
-    return column_tests.run_tests(layers_of(spark, folder), SILVER_TESTS)
+    return _run_suite(spark, folder, SILVER_TESTS)
 
 
 def gold_column_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The number of failures of each column test on gold."""
-    return column_tests.run_tests(layers_of(spark, folder), GOLD_TESTS)
+    return _run_suite(spark, folder, GOLD_TESTS)
 
 
 def unique_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,3 +50,8 @@ def relationship_violations(spark: SparkSession, folder: str) -> DataFrame:
 def approx_profile_distincts(spark: SparkSession, folder: str) -> DataFrame:
     """A cheap profile of bronze: exact null counts and estimated distinct counts."""
     return profile.approximate_statistics(read_bronze(spark, folder))
+
+
+def _run_suite(spark: SparkSession, folder: str, tests: Sequence[ColumnTest]) -> DataFrame:
+    models = column_tests.computed_once(spark, layers_of(spark, folder), tests)
+    return column_tests.run_tests(models, tests)

@@ -6,7 +6,6 @@ from decimal import Decimal
 
 import pytest
 
-from cupel.models.dimensions import dim_dates
 from cupel.models.layers import Layers
 from cupel.sources.extract import read_bronze
 from tests import shop
@@ -122,9 +121,9 @@ def test_the_calendar_has_no_gaps_and_no_limit(spark):
     assert_has(days[date(2024, 4, 1)], fiscal_quarter="FQ1", month_name="Apr", day_name="Mon")
 
 
-def test_the_calendar_can_be_cut_short(spark):
-    layers = shop.layers(spark, orders=shop.vary("order_date", ["2015-01-01", "2024-04-01"]))
-    assert dim_dates(layers["stg_orders"], max_days=1500).count() == 1500
+def test_the_calendar_has_no_limit_on_its_length(spark):
+    layers = shop.layers(spark, orders=shop.vary("order_date", ["1700-01-01", "2099-12-31"]))
+    assert layers["dim_dates"].count() == 146_097
 
 
 @pytest.mark.parametrize("name", ["dim_customers", "dim_products", "fact_daily_revenue"])

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from cupel.models.layers import MODEL_KEYS
+from cupel.operators import skew
 from cupel.queries import QUERIES
 
 # Operators that run Python per row, pair all rows, or gather a group in one task.
@@ -16,8 +17,8 @@ def plan(spark, extracts, as_if_large, setting, capsys):
     """With this many partitions, the walk-in customer and the best seller are hot keys."""
     setting("spark.sql.shuffle.partitions", "64")
 
-    def explain(name):
-        QUERIES[name](spark, str(extracts / "sf0.001")).explain("formatted")
+    def explain(name, extract="sf0.001", mode="formatted"):
+        QUERIES[name](spark, str(extracts / extract)).explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -52,3 +53,34 @@ def test_a_salted_join_reads_only_the_needed_columns_of_its_facts(plan):
     text = plan("channel_totals")
     assert "_slice" in text
     assert scanned_columns(text).isdisjoint({"status", "order_date", "first_name"})
+
+
+@pytest.mark.parametrize(
+    "name, scans, shuffles",
+    [
+        ("dim_customers", 5, 7),
+        ("fact_sales", 8, 11),
+        ("fact_daily_revenue", 4, 11),
+        ("silver_column_tests", 18, 12),
+        ("gold_column_tests", 18, 12),
+    ],
+)
+def test_rows_are_not_read_or_shuffled_more_often_than_needed(plan, setting, name, scans, shuffles):
+    setting("spark.sql.adaptive.enabled", "false")
+    text = plan(name, "sf0.01", "simple")
+    assert text.count("FileScan parquet") <= scans
+    assert text.count("- Exchange hashpartitioning") <= shuffles
+    assert "SortMergeJoin" not in text or name in MODEL_KEYS
+
+
+def test_each_table_and_key_is_searched_once_and_without_a_join(plan, monkeypatch):
+    searched, sample = [], skew._sampled_slices
+
+    def noted(rows, key, partitions):
+        assert "Join" not in rows._jdf.queryExecution().analyzed().toString()
+        searched.append((*rows.inputFiles(), key))
+        return sample(rows, key, partitions)
+
+    monkeypatch.setattr(skew, "_sampled_slices", noted)
+    plan("gold_column_tests")
+    assert len(set(searched)) == len(searched) == 8

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.operators.frames import repeat_rows, small_frame
-from cupel.operators.skew import HotKeys, spread_join, spread_lookup
+from cupel.operators.skew import HotKeys, gathered_by, keyed_like, spread_join, spread_lookup
 from cupel.scratch import checkpointed
 
 ROWS = 9000
@@ -45,6 +45,18 @@ def test_a_key_can_be_hot_on_both_sides(facts, side, as_if_large, how, partition
     assert Counter(spread.collect()) == Counter(plain.collect())
 
 
+def test_a_hot_key_that_was_filtered_out_on_the_right_leaves_orphans(facts, side, as_if_large):
+    right = keyed_like(facts, facts.where("key != 9"))
+    plain = side.join(right, "key", "left")
+    assert Counter(spread_join(side, "key", right).collect()) == Counter(plain.collect())
+
+
+def test_rows_are_gathered_by_a_key_only_if_none_is_hot(facts, as_if_large):
+    even = facts.where("value = 1")
+    assert gathered_by(facts, "key") is facts
+    assert gathered_by(even, "key").sameSemantics(even.repartition("key"))
+
+
 def test_only_hot_keys_are_sliced(facts, as_if_large):
     assert {row[0] for row in HotKeys.find(facts, "key").slices.collect()} == {9, None}
     assert HotKeys.find(facts.where("value = 1"), "key") is None
