@@ -2,12 +2,17 @@
 
 import re
 
+from py4j.java_collections import JavaArray
+from py4j.java_gateway import JavaClass
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Left to itself, a file stream skips files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
+_LASTING_FAULTS = ("FileNotFoundException", "AccessControlException", "AccessDeniedException")
+
 
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers don't take any part of it for a glob."""
@@ -18,6 +23,7 @@ class Folder:
     """A folder on a Hadoop-compatible file system. It needn't exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._gateway = spark.sparkContext._gateway
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -63,6 +69,57 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def count(self, glob: str) -> int:
+        """How many entries match a glob. Their names stay in the JVM."""
+        return len(self._files.globStatus(self._hadoop_path(f"{literal_path(self.uri)}/{glob}")))
+
+    def files_matching(self, pattern: str) -> list[str]:
+        """The relative paths in which a regular expression is found, hidden ones included.
+
+        The whole tree is listed and filtered in the JVM, so only the matches reach Python.
+        """
+        jvm = self._gateway.jvm
+        java, hadoop, guava = jvm.java, jvm.org.apache.hadoop, jvm.com.google.common
+        tree = self._files.listFiles(self._path, True)
+        listed = hadoop.util.functional.RemoteIterators.toList(tree).toArray()
+        paths = hadoop.fs.FileUtil.stat2Paths(self._as_array_of(hadoop.fs.FileStatus, listed))
+        paths = java.util.Arrays.asList(self._as_array_of(java.lang.Object, paths))
+        prefix = self.path_to("")
+        matches = guava.collect.Collections2.filter(
+            guava.collect.Lists.transform(paths, guava.base.Functions.toStringFunction()),
+            guava.base.Predicates.containsPattern(rf"(?s)\A\Q{prefix}\E.*?(?:{pattern})"),
+        )
+        joined = guava.base.Joiner.on("\0").join(matches)
+        return sorted(path.removeprefix(prefix) for path in joined.split("\0") if path)
+
+    def encoded_uri(self, name: str) -> str:
+        """The URI of an entry with spaces and the like escaped."""
+        return self._hadoop_path(self.path_to(name)).toUri().toString()
+
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path_to(name))).getLength()
+
+    def lasting_fault(self, name: str) -> str | None:
+        """Why no retry will open a file, or None if it opens. Passing faults are raised."""
+        is_local = self.uri.startswith("file:")
+        files = self._files.getRawFileSystem() if is_local else self._files
+        try:
+            files.open(self._hadoop_path(self.path_to(name))).close()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() not in _LASTING_FAULTS:
+                raise
+            return error.java_exception.toString()
+        return None
+
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file in the folder."""
+        stream = self._files.open(self._hadoop_path(self.path_to(name)))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, name: str, content: bytes) -> None:
         """Make a small new file in the folder."""
         stream = self._files.create(self._hadoop_path(self.path_to(name)), False)
@@ -76,3 +133,9 @@ class Folder:
         source, target = self.path_to(name), self.path_to(new_name)
         if not self._files.rename(self._hadoop_path(source), self._hadoop_path(target)):
             raise OSError(f"could not rename {source} to {target}")
+
+    def _as_array_of(self, kind: JavaClass, values: JavaArray) -> JavaArray:
+        """Py4J passes an array only to a parameter of exactly its type."""
+        typed = self._gateway.new_array(kind, len(values))
+        self._gateway.jvm.System.arraycopy(values, 0, typed, 0, len(values))
+        return typed

@@ -1,4 +1,8 @@
-"""How the text fields of a CSV record become typed values, and when they can't."""
+"""How a CSV record is cut into fields, how these become typed values, and when they can't.
+
+Spark's CSV reader drops blank records, trims tabs, and fails on a very wide record. So the fields
+are cut by expressions, and by the same ones whatever the size of the file.
+"""
 
 from dataclasses import dataclass
 
@@ -7,20 +11,13 @@ from pyspark.sql import DataFrame
 from cupel.functions.text import sql_text
 from cupel.sources.feeds import Feed
 
-# Where Spark's CSV parser leaves a record that has too few or too many fields.
-MISCOUNTED = "_miscounted_record"
-
 # Stands for the column in a fault that concerns the record as a whole.
 WHOLE_RECORD = "*"
 
-# Comma-separated fields, trimmed and optionally quoted, with quotes escaped by doubling.
-CSV_OPTIONS = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "true",
-    "ignoreTrailingWhiteSpace": "true",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": MISCOUNTED,
-}
+# A quote opens a field only after nothing but spaces, and within it a doubled quote is text.
+_OPENED = r' *+"(?:[^"]++|"")*+'
+_FIELD = rf'(?>{_OPENED}"| *+(?!"))[^,]*+'
+LEAVES_QUOTE_OPEN = rf"\A(?:{_FIELD},)*+{_OPENED}\z"
 
 # The only spellings of each type. A bare cast would also take '1e3' or '2024-6', and would
 # silently round away fractions of a cent.
@@ -46,21 +43,22 @@ STRICT = Dialect(("",), all_or_nothing=True)
 DIALECTS = {"lenient": LENIENT, "strict": STRICT}
 
 
-def text_schema(feed: Feed) -> str:
-    """The feed's columns as text, so that a value that doesn't fit can still be reported."""
-    return ", ".join(f"{name} string" for name in (*feed.columns, MISCOUNTED))
-
-
 def typed_records(records: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame:
     """`file_path`, the feed's typed columns, and a `fault` that is null for a good record.
 
+    `records` has `file_path`, the `record` without its line end, and whether it is `unclosed`.
     The fault holds the record's first field and the leftmost value that doesn't fit its column.
+    A blank record is one empty field. A quote that is never closed is a fault in every dialect.
     """
-    null_words = ", ".join(map(sql_text, dialect.null_words))
-    fields = records.selectExpr(
-        "file_path",
-        MISCOUNTED,
-        *(f"if({name} IN ({null_words}), NULL, {name}) AS {name}_text" for name in feed.columns),
+    nulls = ", ".join(map(sql_text, dialect.null_words))
+    quoted = f"regexp_extract_all(',' || record, {sql_text(f',({_FIELD})')})"
+    plain = f"split(record, ',', {len(feed.columns) + 1})"
+    # No filter moves through a generator, so a record is cut once however its fields are used.
+    cut = f"explode(array(if(contains(record, '\"'), {quoted}, {plain}))) AS fields"
+    texts = {name: _unquoted(f"trim(get(fields, {at}))") for at, name in enumerate(feed.columns)}
+    fields = records.selectExpr("*", cut).selectExpr(
+        "*",
+        *(f"if({text} IN ({nulls}), NULL, {text}) AS {name}_text" for name, text in texts.items()),
     )
     typed = fields.selectExpr(
         "*", *(f"{_typed(f'{name}_text', kind)} AS {name}" for name, kind in feed.columns.items())
@@ -70,16 +68,22 @@ def typed_records(records: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame
         details = f"{feed.key}_text record_key, '{column_name}' column_name, {bad_value} bad_value"
         return f"WHEN {condition} THEN struct({details})"
 
-    faults = [
+    faults = [fault("unclosed", WHOLE_RECORD, "record")] + [
         fault(f"{name}_text IS NOT NULL AND {name} IS NULL", name, f"{name}_text")
         for name, kind in feed.columns.items()
         if kind != "string"
     ]
     if dialect.all_or_nothing:
-        faults.append(fault(f"{MISCOUNTED} IS NOT NULL", WHOLE_RECORD, MISCOUNTED))
+        faults.append(fault(f"size(fields) != {len(feed.columns)}", WHOLE_RECORD, "record"))
     return typed.selectExpr("file_path", *feed.columns, f"CASE {' '.join(faults)} END AS fault")
 
 
+def _unquoted(field: str) -> str:
+    """SQL for a field's text without the quotes that enclose it."""
+    inside = f"replace(substr({field}, 2, length({field}) - 2), '\"\"', '\"')"
+    return f"if({field} LIKE '\"%\"', {inside}, {field})"
+
+
 def _typed(text: str, kind: str) -> str:
     """SQL for the value of a text column in a type, or null if it isn't one."""
     if kind == "string":

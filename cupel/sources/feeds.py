@@ -1,5 +1,6 @@
 """The six feeds of the shop: their columns in file order, and the file names that carry them."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -22,6 +23,10 @@ class Feed:
         """The columns and their types as DDL."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    def takes(self, file_path: str) -> bool:
+        """Whether a path, relative to the landing folder, carries this feed."""
+        return re.fullmatch(self.pattern, file_path) is not None
+
 
 CUSTOMERS = Feed(
     "customers",

@@ -3,22 +3,37 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cupel.folders import ANY_FILE_AGE, Folder, literal_path
-from cupel.functions.numbers import or_zero
+from cupel.operators.frames import small_frame, union_all
 from cupel.operators.skew import spread_lookup
 from cupel.scratch import checkpointed
-from cupel.sources import dialects, routing
-from cupel.sources.dialects import CSV_OPTIONS, LENIENT, WHOLE_RECORD, Dialect
-from cupel.sources.feeds import Feed
-from cupel.sources.split_csv import records_from_lines
+from cupel.sources import dialects, routing, split_csv
+from cupel.sources.dialects import LENIENT, WHOLE_RECORD, Dialect
+from cupel.sources.feeds import FEEDS, Feed
+from cupel.sources.split_csv import MAX_RECORD_BYTES
 
-# One task reads a file without a shuffle. Splitting it costs about this many times as much, so
-# only a file that would keep one task busy for longer than that is split, and never a small one.
-SPLIT_COST = 4
+# Paths that Spark's readers skip or fail on: a name starts with `_` or `.`, or holds a colon.
+_HIDDEN = r"(?<![^/])[_.]|:"
+
+# Senders write no Hadoop checksums, and merely looking for one fails on a name with a colon.
+_MOUNT_OPTIONS = {
+    "fs.viewfs.impl.disable.cache": "true",
+    "fs.viewfs.enable.inner.cache": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+class LandingFile(NamedTuple):
+    """A file as one feed takes it. A hidden one, which Spark didn't list, has no `length`."""
+
+    file_path: str
+    length: int | None
+    feed: str
 
 
 class Load(NamedTuple):
@@ -32,7 +47,8 @@ class Load(NamedTuple):
 class LandingFolder:
     """Reads the files under `root`. Every `file_path` is relative to that folder.
 
-    `split_above` fixes the size in bytes beyond which a file is read by several tasks.
+    A file of more than `split_above` bytes is read line by line, by as many tasks as its size
+    calls for. That never changes its records.
     """
 
     def __init__(
@@ -40,41 +56,48 @@ class LandingFolder:
         spark: SparkSession,
         root: str,
         dialect: Dialect = LENIENT,
-        split_above: int | None = None,
+        split_above: int = MAX_RECORD_BYTES,
     ):
-        folder = Folder(spark, root)
+        self.folder = Folder(spark, root)
         self._spark = spark
-        self._root = literal_path(folder.uri)
-        self._file_path = folder.relative(F.col("_metadata.file_path")).alias("file_path")
+        self._file_path = self.folder.relative(F.col("_metadata.file_path")).alias("file_path")
         self._dialect = dialect
-        self._split_above = split_above
+        self._split_above = min(split_above, MAX_RECORD_BYTES)
 
     def files(self) -> DataFrame:
-        """The files that are there: `path`, `length`, `file_path` and the `feed` that takes it."""
-        return self._listing(self._spark.read)
+        """The files that are there, as rows of `LandingFile`. A stray file has a null feed."""
+        return self._listing(self._spark.read).union(self.routed(self.hidden_paths()))
 
     def arrivals(self, files_per_batch: int) -> DataFrame:
-        """`files` as a stream. One listing serves all feeds, and no file is opened for it."""
+        """`files` as a stream, less the `hidden_paths`. No file is opened for it."""
         reader = self._spark.readStream.option("maxFileAge", ANY_FILE_AGE)
         return self._listing(reader.option("maxFilesPerTrigger", files_per_batch))
 
-    def records(self, feed: Feed, files: Sequence[Row] | None = None) -> DataFrame:
-        """The typed records, good and bad, of all of a feed's files or of some rows of `files`."""
-        if files is None:
-            # A filter on file metadata alone keeps Spark from opening the other feeds' files.
-            paths, wanted = [self._root], routing.belongs_to(feed, self._file_path)
-            own = self.files().where(F.col("feed") == feed.name)
-            total, largest = own.agg(or_zero(F.sum("length")), or_zero(F.max("length"))).first()
-        else:
-            paths, wanted = [literal_path(file.path) for file in files], F.lit(True)
-            total, largest = sum(file.length for file in files), max(file.length for file in files)
-
-        limit = self._split_limit(total)
-        is_large = F.col("_metadata.file_size") > limit
-        texts = self._read_whole(feed, paths, wanted & ~is_large)
-        if largest > limit:
-            texts = texts.unionByName(self._read_split(feed, paths, wanted & is_large))
-        return dialects.typed_records(texts, feed, self._dialect)
+    def hidden_paths(self) -> list[str]:
+        """The files that some feed takes, but that Spark's own listing can't serve."""
+        paths = self.folder.files_matching(rf"(?:{_HIDDEN}).*csv\z")
+        return [path for path in paths if any(feed.takes(path) for feed in FEEDS.values())]
+
+    def routed(self, hidden_paths: Sequence[str]) -> DataFrame:
+        """Hidden files as rows of `LandingFile`."""
+        rows = [(path, None) for path in hidden_paths]
+        return routing.route(small_frame(self._spark, rows, "file_path string, length bigint"))
+
+    def records(self, feed: Feed, files: Sequence[LandingFile]) -> DataFrame:
+        """The typed records, good and bad, of one or more files."""
+        small, large = [], []
+        for file in files:
+            length = self.folder.size_of(file.file_path) if file.length is None else file.length
+            (large if length > self._split_above else small).append(file)
+        parts = [split_csv.records_from_texts(self._read(small, whole=True))] if small else []
+        if large:
+            found = split_csv.plain_files(self._read(large), feed.key)
+            plain = {path for (path,) in found.collect()}
+            if chosen := [file for file in large if file.file_path in plain]:
+                parts.append(split_csv.records_from_plain_lines(self._read(chosen), feed.key))
+            if chosen := [file for file in large if file.file_path not in plain]:
+                parts.append(split_csv.records_from_lines(self._read(chosen)))
+        return dialects.typed_records(union_all(parts), feed, self._dialect)
 
     def sort_out(self, feed: Feed, records: DataFrame) -> Load:
         """Part `records` into what the dialect loads and what it rejects.
@@ -91,31 +114,38 @@ class LandingFolder:
         refused = checkpointed(_refused_files(rejects), "refused-files")
         return Load(spread_lookup(rows, "file_path", refused, how="left_anti"), rejects, refused)
 
-    def _split_limit(self, total_bytes: int) -> int:
-        if self._split_above is not None:
-            return self._split_above
-        bytes_per_core = total_bytes // self._spark.sparkContext.defaultParallelism
-        return max(self._spark._jconf.filesMaxPartitionBytes(), SPLIT_COST * bytes_per_core)
-
     def _listing(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         schema = "path string, modificationTime timestamp, length bigint, content binary"
-        files = reader.load(self._root, "binaryFile", schema, recursiveFileLookup=True)
-        return routing.route(files.select("path", "length", self._file_path))
-
-    def _read_whole(self, feed: Feed, paths: list[str], wanted: Column) -> DataFrame:
-        # With LF as the only separator, the CR of a CRLF is trimmed as trailing white space.
-        reader = self._spark.read.schema(dialects.text_schema(feed)).options(**CSV_OPTIONS)
-        texts = reader.csv(
-            paths, header=True, multiLine=True, lineSep="\n", recursiveFileLookup=True
-        )
-        return texts.where(wanted).select(self._file_path, "*")
-
-    def _read_split(self, feed: Feed, paths: list[str], wanted: Column) -> DataFrame:
-        scan = self._spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-        lines = scan.where(wanted).select(self._file_path, "_metadata.file_block_start", "value")
-        records = records_from_lines(lines.toDF("file_path", "split", "text"))
-        fields = F.from_csv("record", dialects.text_schema(feed), CSV_OPTIONS)
-        return records.select("file_path", F.inline(F.array(fields)))
+        root = literal_path(self.folder.uri)
+        reader = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        files = reader.load(root, "binaryFile", schema)
+        visible = files.select(self._file_path, "length").where(~F.col("file_path").rlike(_HIDDEN))
+        return routing.route(visible)
+
+    def _read(self, files: Sequence[LandingFile], whole: bool = False) -> DataFrame:
+        """`file_path`, `split` and `text` of every line, or of every `whole` file.
+
+        Hidden files are mounted under plain names for this read, so executors read them in place.
+        """
+
+        def scan(paths, file_path, options):
+            texts = self._spark.read.options(**options).text(paths, whole, lineSep="\n")
+            named = texts.select(file_path, "_metadata.file_block_start", "value")
+            return named.toDF("file_path", "split", "text")
+
+        scans = []
+        if visible := [file.file_path for file in files if file.length is not None]:
+            paths = [literal_path(self.folder.path_to(path)) for path in visible]
+            scans.append(scan(paths, self._file_path, {}))
+        if hidden := {path.encode().hex(): path for path, length, _ in files if length is None}:
+            links = {
+                f"fs.viewfs.mounttable.landing.link./{name}": self.folder.encoded_uri(path)
+                for name, path in hidden.items()
+            }
+            paths = [f"viewfs://landing/{name}" for name in hidden]
+            file_path = F.unhex("_metadata.file_name").cast("string")
+            scans.append(scan(paths, file_path, _MOUNT_OPTIONS | links))
+        return union_all(scans)
 
 
 def _refused_files(rejects: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ ANOMALY_LOG = (
     "run_id string, anomaly_id string, table_name string, record_id string, "
     "anomaly_type string, details string, detected_at timestamp_ntz"
 )
+DETECTION_LOG = "run_id string, anomaly_type string, flag_count bigint, detected_at timestamp_ntz"
 RUN_SUMMARY_LOG = (
     "run_id string, layer string, table_name string, row_count bigint, run_timestamp timestamp_ntz"
 )

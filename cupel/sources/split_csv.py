@@ -1,66 +1,120 @@
-"""Reading one huge CSV file with many tasks, although its quoted fields hold line breaks.
+"""Finding the records of CSV files, whose quoted fields may hold line breaks.
 
-Spark reads such a file in a single task, because a split can't know whether it begins inside a
-quoted field. Here each split numbers its records for both cases. One summary row per split then
-settles which case holds, and the lines are put together into records by their number.
+Every function here gives `file_path`, the `record` and whether its last quote is `unclosed`, for
+all records after a file's first, blank ones included. They differ only in how they spread the work.
+
+A split of a huge file can't know whether it begins inside a quoted field. So each split numbers its
+records for both cases. One summary row per split then settles which case holds, and the lines are
+put together into records by their number.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A line that starts a record and ends within a quoted field.
-_QUOTED = r'\s*+"(?:[^"]++|"")*+'
-_FIELD = rf'(?>{_QUOTED}"|\s*+(?!"))[^,]*+'
-_LEAVES_QUOTE_OPEN = rf"\A(?:{_FIELD},)*+{_QUOTED}\z"
+from cupel.operators.skew import spread_lookup
+from cupel.scratch import checkpointed
+from cupel.sources.dialects import LEAVES_QUOTE_OPEN
+
+# A quote that stays open for more than this is broken. Its lines are rejected one by one, since
+# joining them could put the rest of a huge file into one row.
+MAX_RECORD_BYTES = 8 * 1024**2
+
+# A field within a whole text. An unclosed one runs up to the file's last line end.
+_FIELD = r'(?: *+"(?:[^"\n]++|\n(?!\z)|"")*+)?+[^,\n]*+'
+_RECORD = rf"(?:\A\uFEFF)?+(?!\z)({_FIELD}(?:,{_FIELD})*+)\n?"
 
 _SPLIT = ["file_path", "split"]
 
 
-def records_from_lines(lines: DataFrame) -> DataFrame:
-    """Turn `file_path`, `split` and `text`, as scanned, into `file_path` and `record`.
+def records_from_texts(texts: DataFrame) -> DataFrame:
+    """For small files, each given as one `text`. Nothing is shuffled."""
+    found = F.regexp_extract_all("text", F.lit(_RECORD))
+    numbered = texts.select("file_path", F.posexplode(found).alias("record_no", "text"))
+    return _as_records(numbered.where(F.col("record_no") > 0))
 
-    `split` is the byte offset of the line's file split. Each file's header is left out, and so
-    are blank lines between records.
-    """
-    lines = _number_within_splits(lines)
-    started_open = F.col("started_open")
-    numbered = lines.join(_split_starts(lines), _SPLIT).where(
-        _either(started_open, "counts_if_open", "counts_if_closed")
+
+def plain_files(lines: DataFrame, header_word: str) -> DataFrame:
+    """The files in which every line is a record, and only the first has `header_word`."""
+    has_word, line_no = _has_word(header_word), F.col("line_no")
+    files = (
+        lines.withColumn("line_no", F.when(F.col("split") == 0, F.monotonically_increasing_id()))
+        .groupBy("file_path")
+        .agg(
+            F.bool_or(_leaves_quote_open()).alias("has_breaks"),
+            F.count_if(has_word).alias("headers"),
+            (F.min(F.when(has_word, line_no)) == F.min(line_no)).alias("header_is_first"),
+        )
     )
+    return files.where("NOT has_breaks AND headers = 1 AND header_is_first").select("file_path")
+
+
+def records_from_plain_lines(lines: DataFrame, header_word: str) -> DataFrame:
+    """For `plain_files` of any size. Nothing is shuffled."""
+    return _as_records(lines.where(~_has_word(header_word)))
+
+
+def records_from_lines(lines: DataFrame) -> DataFrame:
+    """For any files, given as `file_path`, the byte offset of the `split`, and a line's `text`."""
+    lines = checkpointed(_number_within_splits(lines), "csv-lines")
+    starts = checkpointed(_split_starts(lines), "csv-splits")
+    started_open = F.col("started_open")
     record_no = F.col("records_before") + _either(started_open, "no_if_open", "no_if_closed")
+    numbered = lines.join(starts, _SPLIT).where(record_no > 0)
+    is_whole = _either(started_open, "whole_if_open", "whole_if_closed")
+
+    record = F.struct("file_path", record_no.alias("number")).alias("record")
+    parts = numbered.where(~is_whole).select(record, *_SPLIT, "line_no", "text")
+    return _as_records(numbered.where(is_whole)).union(_joined(checkpointed(parts, "csv-parts")))
+
+
+def _joined(parts: DataFrame) -> DataFrame:
+    """The records that span several lines. They are measured before any task gathers them."""
+    sizes = parts.groupBy("record").agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
+    measured = spread_lookup(parts, "record", sizes.where(F.col("bytes") > MAX_RECORD_BYTES))
     in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "text")))
-    return (
-        numbered.where(record_no > 0)
-        .groupBy("file_path", record_no.alias("record_no"))
-        .agg(F.array_join(in_order["text"], "\n").alias("record"))
-        .drop("record_no")
-    )
+    gathered = measured.where("bytes IS NULL").groupBy("record", "file_path")
+    joined = _as_records(gathered.agg(F.array_join(in_order["text"], "\n").alias("text")))
+    broken = _as_records(measured.where("bytes IS NOT NULL")).withColumn("unclosed", F.lit(True))
+    return joined.union(broken)
+
+
+def _as_records(rows: DataFrame) -> DataFrame:
+    text = F.col("text")
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return rows.select("file_path", record.alias("record"), _leaves_quote_open().alias("unclosed"))
+
+
+def _leaves_quote_open() -> Column:
+    return F.col("text").contains('"') & F.col("text").rlike(LEAVES_QUOTE_OPEN)
+
+
+def _has_word(word: str) -> Column:
+    return F.col("text").contains(word) | F.col("text").contains(word.upper())
 
 
 def _number_within_splits(lines: DataFrame) -> DataFrame:
     """Describe each line twice: for a split that starts with quotes `closed`, and with one `open`.
 
-    `open_if_*` is the state after the line, `counts_if_*` is false for a blank line between
-    records, `ends_if_*` marks the last line of a record, and `no_if_*` numbers the records.
+    `open_if_*` is the state after the line, `ends_if_*` marks the last line of a record,
+    `whole_if_*` one that is also its first, and `no_if_*` numbers the records.
     """
-    text = F.col("text")
     in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
     earlier_in_split = in_split.rowsBetween(Window.unboundedPreceding, -1)
     lines = lines.withColumns(
         {
             "line_no": F.monotonically_increasing_id(),
-            "open_if_closed": text.rlike(_LEAVES_QUOTE_OPEN),
-            "open_if_open": F.concat(F.lit('"'), text).rlike(_LEAVES_QUOTE_OPEN),
+            "open_if_closed": _leaves_quote_open(),
+            "open_if_open": F.concat(F.lit('"'), "text").rlike(LEAVES_QUOTE_OPEN),
         }
     )
     lines = _carry_quote_state(lines, in_split)
-    counted, numbers = {}, {}
+    marks, numbers = {}, {}
     for case, starts_open in (("closed", False), ("open", True)):
         ends_open = F.col(f"open_if_{case}")
-        counts = F.lag(ends_open, 1, starts_open).over(in_split) | text.rlike(r"\S")
-        counted |= {f"counts_if_{case}": counts, f"ends_if_{case}": counts & ~ends_open}
+        continues = F.lag(ends_open, 1, starts_open).over(in_split)
+        marks |= {f"ends_if_{case}": ~ends_open, f"whole_if_{case}": ~continues & ~ends_open}
         numbers[f"no_if_{case}"] = F.count_if(f"ends_if_{case}").over(earlier_in_split)
-    return lines.withColumns(counted).withColumns(numbers)
+    return lines.withColumns(marks).withColumns(numbers)
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ Nothing is overwritten or deleted. Like Spark's streaming checkpoints, this reli
 system that renames atomically.
 """
 
+import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,12 @@ from cupel.operators.skew import spread_lookup
 FULL = "full"
 PATCH = "patch"
 
-# Reading a keyed table gets slower with every patch, so this many are folded into a new copy.
+# Reading a keyed table gets slower with every patch, so they are merged once there are this many.
 MAX_PATCHES = 16
 
+# A merge also rewrites the next older patch or copy if that is at most this many times its size.
+RIVAL_FACTOR = 2
+
 
 class MissingTable(LookupError):
     """The table, or the wanted version of it, was never written."""
@@ -40,8 +44,39 @@ def _published(folder: Folder, name: str) -> Iterator[str]:
     folder.rename(pending, name)
 
 
+class Notes:
+    """Small JSON documents, each written once, such as what a run was started on."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def has(self, name: str) -> bool:
+        """Whether the note was written."""
+        return self._folder.contains(self._file_name(name))
+
+    def get(self, name: str) -> Any:
+        """The content of a note, or None."""
+        if not self.has(name):
+            return None
+        return json.loads(self._folder.read_bytes(self._file_name(name)))
+
+    def add(self, name: str, content: Any) -> None:
+        """Write a note, unless one of that name is there already."""
+        if not self.has(name):
+            pending = f"_pending-{uuid.uuid4().hex}"
+            self._folder.write_bytes(pending, json.dumps(content).encode())
+            self._folder.rename(pending, self._file_name(name))
+
+    @staticmethod
+    def _file_name(name: str) -> str:
+        return f"{quote(name, safe='')}.json"
+
+
 class AppendTable:
-    """A table that only grows, by one labelled batch at a time: a bronze table or a log."""
+    """A table that only grows, by one labelled batch at a time: a bronze table or a log.
+
+    Batches are numbered as they come, so one number names any state that the table ever had.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
@@ -50,29 +85,40 @@ class AppendTable:
 
     def has(self, label: str) -> bool:
         """Whether the batch was appended."""
-        return self._folder.contains(self._batch_name(label))
+        return self._folder.count(self._batch_name(label)) > 0
+
+    def batches(self) -> int:
+        """The number of batches so far."""
+        return self._folder.count("batch=*")
 
     def location(self) -> str | None:
         """The folder that other Parquet readers can open; None before the first batch."""
-        return self._folder.uri if self._folder.entries() else None
+        return self._folder.uri if self.batches() else None
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the table's columns of `rows` as a batch, unless that batch is there already."""
         if not self.has(label):
-            with _published(self._folder, self._batch_name(label)) as path:
+            name = self._batch_name(label, f"{self.batches() + 1:08d}")
+            with _published(self._folder, name) as path:
                 rows.select(*self._schema.names).to(self._schema).write.parquet(path)
 
     def read(self, label: str | None = None) -> DataFrame:
         """All rows, or those of one batch. Later appends don't change the returned frame."""
+        root = literal_path(self._folder.uri)
         if label is None:
-            paths = [self._folder.uri] if self._folder.exists() else []
+            paths = [root] if self._folder.exists() else []
         elif self.has(label):
-            paths = [self._folder.path_to(self._batch_name(label))]
+            paths = [f"{root}/{self._batch_name(label)}"]
         else:
             raise MissingTable(f"{self._folder.uri} has no batch {label}")
         # Without a distinguishing option, Spark takes two reads of a folder for the same rows.
         reader = self._spark.read.schema(self._schema).option("read_id", uuid.uuid4().hex)
-        return reader.parquet(*map(literal_path, paths), recursiveFileLookup=True)
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def read_first(self, batches: int) -> DataFrame:
+        """The rows that the table had with that many batches. Later files aren't opened."""
+        number = F.regexp_extract("_metadata.file_path", r"/batch=(\d+)[^/]*/[^/]*$", 1)
+        return self.read().where(number <= f"{batches:08d}")
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream of the existing rows and then of every later batch."""
@@ -84,12 +130,15 @@ class AppendTable:
         return reader.parquet(literal_path(self._folder.uri), recursiveFileLookup=True)
 
     @staticmethod
-    def _batch_name(label: str) -> str:
-        return f"batch={quote(label, safe='')}"
+    def _batch_name(label: str, number: str = "????????") -> str:
+        return f"batch={number}_{quote(label, safe='')}"
 
 
 class Version(NamedTuple):
-    """One write to a versioned table: a PATCH, or of any other kind a full copy."""
+    """One write to a versioned table: a patch, or of any other kind a full copy.
+
+    The kind of a merged patch ends in the number of the oldest patch that it takes the place of.
+    """
 
     number: int
     kind: str
@@ -100,6 +149,15 @@ class Version(NamedTuple):
         number, kind, label = name.split(".", 2)
         return cls(int(number), kind, unquote(label))
 
+    @property
+    def is_patch(self) -> bool:
+        return self.kind.startswith(PATCH)
+
+    @property
+    def covers_from(self) -> int:
+        """The number from which on earlier versions aren't needed beside this one."""
+        return int(self.kind.removeprefix(PATCH) or self.number) if self.is_patch else 0
+
     @property
     def name(self) -> str:
         return f"{self.number:08d}.{self.kind}.{quote(self.label, safe='')}"
@@ -117,13 +175,17 @@ class SnapshotTable:
         """The labels of all versions, oldest first."""
         return [version.label for version in self._versions()]
 
+    def writes(self) -> int:
+        """How many versions there have been, also if old ones were expired."""
+        return max((version.number for version in self._versions()), default=0)
+
     def has(self, label: str) -> bool:
         """Whether a version was written under that label."""
         return label in self.labels()
 
     def location(self) -> str | None:
         """The folder of the newest full copy, for other Parquet readers; None without one."""
-        copies = [version for version in self._versions() if version.kind != PATCH]
+        copies = [version for version in self._versions() if not version.is_patch]
         return self._folder.path_to(copies[-1].name) if copies else None
 
     def replace(self, rows: DataFrame, label: str) -> None:
@@ -141,7 +203,7 @@ class SnapshotTable:
     def superseded(self, keep: str | None = None) -> list[str]:
         """The folders that the current contents don't need, but for the one labelled `keep`."""
         versions = self._versions()
-        older = versions[: _last_full(versions)]
+        older = sorted(set(versions).difference(_live(versions)))
         return [self._folder.path_to(old.name) for old in older if old.label != keep]
 
     def _versions(self) -> list[Version]:
@@ -164,10 +226,12 @@ class SnapshotTable:
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         versions = self._versions()
         if all(version.label != label for version in versions):
-            new = Version(versions[-1].number + 1 if versions else 1, kind, label)
-            with _published(self._folder, new.name) as path:
-                self._save(rows, new, path)
-            self._written[new] = rows.schema
+            self._add(rows, Version(versions[-1].number + 1 if versions else 1, kind, label))
+
+    def _add(self, rows: DataFrame, version: Version) -> None:
+        with _published(self._folder, version.name) as path:
+            self._save(rows, version, path)
+        self._written[version] = rows.schema
 
     def _save(self, rows: DataFrame, version: Version, path: str) -> None:
         rows.write.parquet(path)
@@ -176,7 +240,8 @@ class SnapshotTable:
 class KeyedTable(SnapshotTable):
     """A table that also takes upserts, each of which writes only the rows of its own keys.
 
-    The whole table is rewritten only once in `max_patches` upserts.
+    Small patches are merged with each other. The whole table is rewritten only when they rival it
+    in size, so a row is written a logarithmic number of times.
     """
 
     def __init__(
@@ -196,31 +261,47 @@ class KeyedTable(SnapshotTable):
             patch.append(cleared.select(*self._key, F.lit(True).alias("_cleared")))
         self._write(union_all(patch), PATCH, label)
 
-        versions = self._versions()
-        patches = [each for each in versions[_last_full(versions) :] if each.kind == PATCH]
-        if len(patches) >= self._max_patches:
-            self.replace(self.read(), f"{patches[-1].label}-folded")
+        live = _live(self._versions())
+        if sum(version.is_patch for version in live) >= self._max_patches:
+            self._merge_newest(live)
 
     def read(self, label: str | None = None) -> DataFrame:
         """The last full copy with the later patches applied."""
-        history = self._history(label)
+        rows = self._newest_rows(_live(self._history(label)))
+        if "_cleared" in rows.columns:
+            rows = rows.where(~flag(F.col("_cleared")))
+        return rows.drop("_cleared")
+
+    def _merge_newest(self, live: Sequence[Version]) -> None:
+        """Make one version of the newest ones. It keeps their last label, as it has those rows."""
+        sizes = [self._folder.size_of(version.name) for version in live]
+        first = max(len(live) - 2, 0)
+        while first and sizes[first - 1] <= RIVAL_FACTOR * sum(sizes[first:]):
+            first -= 1
+        rows = self._newest_rows(live[first:]) if first else self.read()
+        kind = f"{PATCH}{live[first].number}" if first else FULL
+        self._add(rows, Version(live[-1].number + 1, kind, live[-1].label))
+
+    def _newest_rows(self, versions: Sequence[Version]) -> DataFrame:
+        """For each key, its rows and `_cleared` marks in the newest version that has any."""
         parts = {
             version: self._read_version(version).withColumns(
                 {"_key": F.struct(*self._key), "_version": F.lit(version.number)}
             )
-            for version in history[_last_full(history) :]
+            for version in versions
         }
         rows = union_all(parts.values())
         if len(parts) > 1:
-            patches = union_all(part for version, part in parts.items() if version.kind == PATCH)
+            patches = union_all(part for version, part in parts.items() if version.is_patch)
             newest = patches.groupBy("_key").agg(F.max("_version").alias("_newest"))
             outdated = flag(F.col("_version") < F.col("_newest"))
             rows = spread_lookup(rows, "_key", newest).where(~outdated)
-        if "_cleared" in rows.columns:
-            rows = rows.where(~flag(F.col("_cleared")))
-        return rows.drop("_key", "_version", "_newest", "_cleared")
+        return rows.drop("_key", "_version", "_newest")
 
 
-def _last_full(versions: Sequence[Version]) -> int:
-    """The position of the newest full copy, or 0 for a table that has had only patches."""
-    return max((at for at, version in enumerate(versions) if version.kind != PATCH), default=0)
+def _live(versions: Sequence[Version]) -> list[Version]:
+    """The versions that make up the contents after the last one, oldest first."""
+    live: list[Version] = []
+    for version in versions:
+        live = [*(older for older in live if older.number < version.covers_from), version]
+    return live

@@ -1,6 +1,7 @@
 """The warehouse: every table that the jobs store, by layer, under one root folder."""
 
 from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from cupel.session import for_each
 from cupel.sources import schemas
 from cupel.sources.buckets import BucketedTable
 from cupel.sources.feeds import FEEDS
-from cupel.sources.tables import AppendTable, KeyedTable, MissingTable, SnapshotTable
+from cupel.sources.tables import AppendTable, KeyedTable, MissingTable, Notes, SnapshotTable
 
 # The name of the warehouse in tags and metric results.
 DATABASE = "RETAIL"
@@ -73,7 +74,7 @@ class Warehouse:
 
     @property
     def refused_files(self) -> AppendTable:
-        """The landing files that the strict dialect turned down, with a reason."""
+        """The landing files that can't be read or that the strict dialect turned down, and why."""
         return self._appended("bronze/refused_files", schemas.REFUSED_FILES)
 
     @property
@@ -86,6 +87,21 @@ class Warehouse:
         """Every run's flags on silver."""
         return self._appended("logs/anomalies", schemas.ANOMALY_LOG)
 
+    @property
+    def detection_log(self) -> AppendTable:
+        """Every run's number of flags per rule, also where it raised none."""
+        return self._appended("logs/detections", schemas.DETECTION_LOG)
+
+    @property
+    def runs(self) -> Notes:
+        """By run id, the date, time and state of bronze with which the run was first started."""
+        return Notes(self.spark, f"{self.root}/logs/runs")
+
+    @property
+    def reused_versions(self) -> Notes:
+        """By label, the versions of other tables that a run built on instead of writing its own."""
+        return Notes(self.spark, f"{self.root}/logs/reused_versions")
+
     @property
     def run_summary_log(self) -> AppendTable:
         """Every run's row counts of the layer tables."""
@@ -111,6 +127,11 @@ class Warehouse:
         """The tags on tables and columns."""
         return SnapshotTable(self.spark, f"{self.root}/governance/tags")
 
+    @property
+    def descriptions(self) -> SnapshotTable:
+        """The descriptions of models and columns that were configured beyond the built-in ones."""
+        return SnapshotTable(self.spark, f"{self.root}/governance/descriptions")
+
     @property
     def metric_bindings(self) -> SnapshotTable:
         """Which metrics were last taken on which tables."""
@@ -141,6 +162,20 @@ class Warehouse:
         """The current rows of several tables, by name."""
         return for_each(self.spark, names, self.read)
 
+    def bronze_state(self) -> str:
+        """Names what bronze holds now: the number of batches in each of its tables."""
+        counts = for_each(self.spark, FEEDS, lambda feed: self.bronze(feed).batches())
+        return "-".join(map(str, counts.values()))
+
+    def read_bronze(self, state: str) -> dict[str, DataFrame]:
+        """The bronze tables as they stood at a `bronze_state`, whatever was appended since."""
+        batches = dict(zip(FEEDS, map(int, state.split("-")), strict=True))
+
+        def read(feed):
+            return self.bronze(feed).read_first(batches[feed]).drop("file_path")
+
+        return for_each(self.spark, FEEDS, read)
+
     def read_stored(self) -> dict[str, DataFrame]:
         """The current rows of bronze and of every silver or gold table that was ever built."""
         built = [name for name in DERIVED_TABLES if self.derived(name).labels()]
@@ -151,10 +186,10 @@ class Warehouse:
 
         The current tables can stem from different runs, for instance after a failed second gate.
         """
-        label = self._newest_complete_run()
-        if label is None:
+        labels = self._newest_complete_run()
+        if not labels:
             raise MissingTable(f"no run has built all of silver and gold under {self.root}")
-        return for_each(self.spark, DERIVED_TABLES, lambda name: self.derived(name).read(label))
+        return for_each(self.spark, labels, lambda name: self.derived(name).read(labels[name]))
 
     def locations(self) -> dict[str, str]:
         """The folder with the current rows of each layer table that was ever written."""
@@ -166,20 +201,25 @@ class Warehouse:
         """The folders of versions that neither `read` nor `read_consistent` would return."""
         keep = self._newest_complete_run()
         tables = [
-            *map(self.derived, DERIVED_TABLES),
             *map(self.report, Folder(self.spark, f"{self.root}/reports").entries()),
             self.tags,
+            self.descriptions,
             self.metric_bindings,
             self.merged_orders,
             self.live_daily_revenue,
             self.live_payment_outcomes,
         ]
-        return [folder for table in tables for folder in table.superseded(keep)]
-
-    def _newest_complete_run(self) -> str | None:
-        first, *others = (self.derived(name).labels() for name in DERIVED_TABLES)
-        everywhere = set(first).intersection(*others)
-        return next((label for label in reversed(first) if label in everywhere), None)
+        models = (self.derived(name).superseded(keep.get(name)) for name in DERIVED_TABLES)
+        return [*chain(*models, *(table.superseded() for table in tables))]
+
+    def _newest_complete_run(self) -> dict[str, str]:
+        """By table, the label of its version in that run; empty if there is none."""
+        stored = {name: self.derived(name).labels() for name in DERIVED_TABLES}
+        for label in reversed(stored[RFM_SCORES]):
+            labels = dict.fromkeys(stored, label) | (self.reused_versions.get(label) or {})
+            if all(labels[name] in stored[name] for name in stored):
+                return labels
+        return {}
 
     def _appended(self, path: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.root}/{path}", schema)

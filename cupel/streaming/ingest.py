@@ -1,16 +1,21 @@
 """Loading landing files into bronze as they arrive, each file once per feed that takes it."""
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+import hashlib
+from collections.abc import Iterable, Sequence
+from itertools import islice
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.operators.frames import union_all
+from cupel.operators.frames import small_frame, union_all
 from cupel.session import for_each
+from cupel.sources import schemas
 from cupel.sources.feeds import FEEDS
-from cupel.sources.landing import LandingFolder
+from cupel.sources.landing import LandingFile, LandingFolder
+from cupel.sources.tables import Notes
 from cupel.sources.warehouse import Warehouse
 from cupel.streaming import micro_batches
 from cupel.streaming.micro_batches import FILES_PER_BATCH, POLL_INTERVAL
@@ -26,18 +31,22 @@ def start_ingest(
 
     One stream follows the folder for all six feeds, since listing a large folder is the costly
     part of a trigger. A micro-batch names at most `files_per_batch` files, and every feed then
-    reads its own with its own schema.
+    reads its own with its own schema. Files that Spark's listing hides, such as `_eu/orders.csv`,
+    are looked for on every trigger and remembered in the same checkpoint.
     """
+    spark, checkpoint = warehouse.spark, warehouse.checkpoint("ingest")
+    taken = Notes(spark, f"{checkpoint}/hidden_files")
 
     def load_batch(batch):
-        files = defaultdict(list)
-        for file in batch.rows.where(F.col("feed").isNotNull()).collect():
-            files[file.feed].append(file)
-        if files:
-            load_files(landing, warehouse, files, batch.label)
+        _load_in_lots(landing, warehouse, batch.rows.dropna(subset="feed").collect(), batch.label)
+        if hidden := _claim_hidden(landing, taken, batch.label):
+            files = landing.routed(hidden).collect()
+            _load_in_lots(landing, warehouse, files, f"{batch.label}-hidden")
 
-    arrivals = landing.arrivals(files_per_batch)
-    return micro_batches.start(arrivals, warehouse.checkpoint("ingest"), load_batch, every)
+    # Spark doesn't see a hidden file arrive, so one empty row per trigger forces a look for them.
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    arrivals = union_all([landing.arrivals(files_per_batch), ticks.select()])
+    return micro_batches.start(arrivals, checkpoint, load_batch, every)
 
 
 def backfill(landing: LandingFolder, warehouse: Warehouse) -> DataFrame:
@@ -57,30 +66,30 @@ def backfill(landing: LandingFolder, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def load_feed(landing: LandingFolder, warehouse: Warehouse, feed: str, label: str) -> None:
+    """Load all files of one feed, whether or not an earlier load took them."""
+    files = landing.files().where(F.col("feed") == feed).orderBy("file_path")
+    _load_in_lots(landing, warehouse, files.toLocalIterator(), label)
+
+
 def load_files(
-    landing: LandingFolder,
-    warehouse: Warehouse,
-    files: Mapping[str, Sequence[Row] | None],
-    label: str,
+    landing: LandingFolder, warehouse: Warehouse, files: Sequence[LandingFile], label: str
 ) -> None:
-    """Parse each feed's files once and store the outcome under `label`. None means all files."""
-    spark, cached = warehouse.spark, []
-
-    def load_feed(name):
-        records = landing.records(FEEDS[name], files[name]).persist()
-        cached.append(records)
-        load = landing.sort_out(FEEDS[name], records)
-        warehouse.bronze(name).append(load.rows, label)
-        return load
+    """Parse the files once and store the outcome under `label`.
 
+    A file that is gone or forbidden is recorded as refused, and the others load. Any other fault
+    is raised, since a retry may get past it.
+    """
     try:
-        loads = for_each(spark, files, load_feed).values()
-        warehouse.quarantine.append(union_all(load.rejects for load in loads), label)
-        if refused := [load.refused_files for load in loads if load.refused_files is not None]:
-            warehouse.refused_files.append(union_all(refused), label)
-    finally:
-        for records in cached:
-            records.unpersist()
+        _store(landing, warehouse, files, label)
+    except (PySparkException, Py4JJavaError):
+        faults = {file: landing.folder.lasting_fault(file.file_path) for file in files}
+        refused = [(file.feed, file.file_path, None, why) for file, why in faults.items() if why]
+        if not refused:
+            raise
+        reported = small_frame(warehouse.spark, refused, schemas.REFUSED_FILES)
+        warehouse.refused_files.append(reported, f"{label}-unreadable")
+        _store(landing, warehouse, [file for file in files if not faults[file]], label)
 
 
 def load_history(warehouse: Warehouse) -> DataFrame:
@@ -97,3 +106,47 @@ def load_history(warehouse: Warehouse) -> DataFrame:
         )
 
     return union_all(map(of_feed, FEEDS.values()))
+
+
+def _claim_hidden(landing: LandingFolder, taken: Notes, label: str) -> list[str]:
+    """The hidden files that no earlier batch took. A retry gets those of the first attempt."""
+
+    def name(path):
+        return hashlib.sha256(path.encode()).hexdigest()
+
+    paths = taken.get(label) or [new for new in landing.hidden_paths() if not taken.has(name(new))]
+    if paths:
+        taken.add(label, paths)
+    for path in paths:
+        taken.add(name(path), label)
+    return paths
+
+
+def _load_in_lots(
+    landing: LandingFolder, warehouse: Warehouse, listed: Iterable[Row], label: str
+) -> None:
+    files = (LandingFile(*row) for row in listed)
+    for number, lot in enumerate(iter(lambda: list(islice(files, FILES_PER_BATCH)), [])):
+        load_files(landing, warehouse, lot, f"{label}-{number}")
+
+
+def _store(
+    landing: LandingFolder, warehouse: Warehouse, files: Sequence[LandingFile], label: str
+) -> None:
+    cached = []
+
+    def store_rows(name):
+        records = landing.records(FEEDS[name], [file for file in files if file.feed == name])
+        cached.append(records.persist())
+        load = landing.sort_out(FEEDS[name], records)
+        warehouse.bronze(name).append(load.rows, label)
+        return load
+
+    try:
+        if loads := for_each(warehouse.spark, {file.feed for file in files}, store_rows).values():
+            warehouse.quarantine.append(union_all(load.rejects for load in loads), label)
+        if refused := [load.refused_files for load in loads if load.refused_files is not None]:
+            warehouse.refused_files.append(union_all(refused), label)
+    finally:
+        for records in cached:
+            records.unpersist()

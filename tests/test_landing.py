@@ -9,10 +9,11 @@ from decimal import Decimal
 import pytest
 
 from cupel.operators.frames import small_frame
-from cupel.sources import routing, schemas
+from cupel.scratch import checkpointed
+from cupel.sources import routing, schemas, split_csv
 from cupel.sources.dialects import LENIENT, STRICT
 from cupel.sources.feeds import ORDERS, SHIPMENTS
-from cupel.sources.landing import LandingFolder
+from cupel.sources.landing import LandingFile, LandingFolder
 from tests import shop
 
 
@@ -24,14 +25,23 @@ def root(tmp_path):
     return folder
 
 
-@pytest.fixture(params=[None, 0], ids=["whole files", "split files"])
+def records_of(landing, feed):
+    files = [LandingFile(*row) for row in landing.files().collect() if row.feed == feed.name]
+    return landing.records(feed, files)
+
+
+def write(root, files):
+    for name, text in files.items():
+        (root / name).parent.mkdir(exist_ok=True)
+        (root / name).write_bytes(text.encode(errors="surrogateescape"))
+
+
+@pytest.fixture(params=[10**9, 0], ids=["whole files", "split files"])
 def load(request, spark, root):
     def load_files(feed, files, dialect=LENIENT):
-        for name, text in files.items():
-            (root / name).parent.mkdir(exist_ok=True)
-            (root / name).write_bytes(text.encode())
+        write(root, files)
         landing = LandingFolder(spark, str(root), dialect, split_above=request.param)
-        return landing.sort_out(feed, landing.records(feed))
+        return landing.sort_out(feed, checkpointed(records_of(landing, feed), "records"))
 
     return load_files
 
@@ -44,6 +54,8 @@ def test_files_go_to_every_feed_whose_pattern_matches(spark, root):
         ("payments/batch 7.csv", "payments"),
         ("payments_for_orders.csv", "payments"),
         ("payments_for_orders.csv", "orders"),
+        ("_eu/customers.csv", "customers"),
+        (".customers.csv", "customers"),
         ("orders_backup.csv", None),
         ("orders.csv.tmp", None),
         ("Customers.CSV", None),
@@ -67,7 +79,8 @@ def test_lenient_fields(load, ending):
     ]
     rows, rejects, _ = load(ORDERS, {"day 1/orders.csv": ending.join(records) + ending})
     assert rejects.isEmpty()
-    assert sorted(rows.collect()) == [
+    assert rows.orderBy("order_id").collect() == [
+        ("day 1/orders.csv", None, None, None, None, None, None),
         ("day 1/orders.csv", 1, 2, date(2024, 2, 29), 'a,"b"', " two\nlines\t", Decimal("12.5")),
         ("day 1/orders.csv", 2, None, None, None, None, None),
         ("day 1/orders.csv", 3, 4, None, None, None, None),
@@ -75,6 +88,26 @@ def test_lenient_fields(load, ending):
     ]
 
 
+def test_only_spaces_are_trimmed_and_no_byte_or_record_is_lost(load):
+    wide = "4,,,a\rb" + "," * 21_000
+    records = ["", "1,,,A\uffffB,\tweb\t", "\t2", "\x003", "  ", wide, '5,,,"open']
+    files = {"orders.csv": "\n".join(records) + "\n", "orders_2.csv": "order_id\n\n6,,, a\t \r\n"}
+    rows, rejects, _ = load(ORDERS, files)
+    assert Counter(rows.select("order_id", "status", "sales_channel").collect()) == {
+        (1, "A\uffffB", "\tweb\t"): 1,
+        (4, "a\rb", None): 1,
+        (6, "a\t", None): 1,
+        (None, None, None): 2,
+    }
+    assert sorted(row.bad_value for row in rejects.collect()) == ["\x003", "\t2", '5,,,"open']
+
+
+def test_files_with_hidden_names_load_like_any_other(load):
+    names = ["orders.csv", "_orders.csv", ".orders.csv", "_eu/orders.csv", "10:30 é+ orders.csv"]
+    rows, _, _ = load(ORDERS, {name: f"order_id\n{at}\n" for at, name in enumerate(names)})
+    assert shop.column(rows, "file_path", order="order_id") == names
+
+
 def test_a_value_that_does_not_fit_rejects_its_record(load):
     faults = {
         "12x,1,never": ("12x", "order_id", "12x"),
@@ -99,12 +132,14 @@ def test_the_strict_dialect_refuses_a_file_for_one_fault(load):
         "shipments_short.csv": good + "1,2,a,b,,\n",
         "shipments_long.csv": good + "1,2,a,b,,,c,\n",
         "shipments_word.csv": good + "1,NULL,a,b,,,c\n1,2,a,b,2024-06-01 24:00:00,,c\n",
+        "shipments_blank.csv": good + "\n",
         "shipments_none.csv": "header\n",
     }
     rows, _, refused = load(SHIPMENTS, files, STRICT)
     shipped = datetime(2024, 6, 1, 23, 59, 59)
     assert rows.collect() == [("shipments.csv", 1, 2, "NULL", None, shipped, None, "N/A")]
     assert sorted(refused.drop("feed").collect()) == [
+        ("shipments_blank.csv", 1, "wrong number of fields in: "),
         ("shipments_long.csv", 1, "wrong number of fields in: 1,2,a,b,,,c,"),
         ("shipments_short.csv", 1, "wrong number of fields in: 1,2,a,b,,"),
         ("shipments_word.csv", 2, "order_id can't hold 'NULL'"),
@@ -121,24 +156,40 @@ def test_records_survive_splits_that_begin_inside_quotes(spark, root, setting):
         csv.writer(file).writerows((n, 1, None, text, text, 1) for n, text in texts.items())
 
     setting("spark.sql.files.maxPartitionBytes", "700")
-    records = LandingFolder(spark, str(root), split_above=0).records(ORDERS)
+    records = records_of(LandingFolder(spark, str(root), split_above=0), ORDERS)
     found = records.select("order_id", "status").collect()
     assert sorted(found) == [*texts.items(), (401, 'a 7" stray quote')]
 
 
-def test_only_a_file_that_would_hold_up_the_others_is_split(spark, root, setting, monkeypatch):
-    def splits_a_file():
-        records = LandingFolder(spark, str(root)).records(ORDERS)
-        return "from_csv" in records._jdf.queryExecution().analyzed().toString()
-
-    setting("spark.sql.files.maxPartitionBytes", "1000")
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 16)
-    for site in range(6):
-        shop.deliver(root / str(site), orders=[{}] * 100)
-    assert not splits_a_file()
-    shop.deliver(root / "head office", orders=[{}] * 300)
-    assert splits_a_file()
-    assert LandingFolder(spark, str(root)).records(ORDERS).count() == 900
+def test_any_bytes_give_the_same_records_at_any_split_size(spark, root, setting):
+    chance = random.Random(7)
+    pieces = [*'\n\n\n,,,"  \t\r7x', "\r\n", '""', "\0", "\uffff", "\ufeff", "\udcff", "order_id"]
+    texts = ("".join(chance.choices(pieces, k=chance.randrange(80))) for _ in range(30))
+    write(root, {f"orders_{at}.csv": text for at, text in enumerate(texts)})
+    whole = records_of(LandingFolder(spark, str(root)), ORDERS).collect()
+    setting("spark.sql.files.maxPartitionBytes", "48")
+    split = records_of(LandingFolder(spark, str(root), split_above=0), ORDERS).collect()
+    assert Counter(split) == Counter(whole) and len(whole) > 100
+
+
+def test_a_large_file_without_quoted_line_breaks_is_not_shuffled(spark, root, setting, capsys):
+    setting("spark.sql.files.maxPartitionBytes", "3000")
+    shop.deliver(root, orders=[{"status": "a, b"}] * 300)
+    records = records_of(LandingFolder(spark, str(root), split_above=0), ORDERS)
+    records.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert records.rdd.getNumPartitions() > 3
+    assert shop.column(records, "status") == ["a, b"] * 300
+
+
+def test_an_unclosed_quote_does_not_gather_a_huge_file(spark, root, monkeypatch):
+    monkeypatch.setattr(split_csv, "MAX_RECORD_BYTES", 100)
+    lines = ['2,,,"open', *map(str, range(3, 90))]
+    write(root, {"orders.csv": "\n".join(["order_id", "1", *lines])})
+    landing = LandingFolder(spark, str(root), split_above=0)
+    rows, rejects, _ = landing.sort_out(ORDERS, records_of(landing, ORDERS))
+    assert shop.column(rows, "order_id") == [1]
+    assert shop.column(rejects, "bad_value", order="bad_value") == sorted(lines)
 
 
 def test_freshness_counts_files_with_data_and_drops_fractions(spark):

@@ -2,15 +2,16 @@
 
 import os
 import random
+import time
 from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from cupel.models import facts
 from cupel.sources.dialects import STRICT
-from cupel.sources.landing import LandingFolder
+from cupel.sources.landing import LandingFile, LandingFolder
 from cupel.sources.tables import AppendTable, KeyedTable
 from cupel.sources.warehouse import Warehouse
 from cupel.streaming import change_feed, ingest, live_totals, watch
@@ -75,16 +76,61 @@ def test_an_ingest_that_dies_within_a_batch_doubles_nothing(spark, root, warehou
     assert warehouse.quarantine.read().count() == 1
 
 
+def test_hidden_files_load_once_even_if_more_arrive_before_a_retry(
+    spark, root, warehouse, crash_after
+):
+    landing = LandingFolder(spark, str(root))
+    shop.deliver(root / "_eu", orders=[{}])
+    (root / "10:30 orders.csv").write_text("header\n1" + "," * 21_000)
+    crash_after(AppendTable, "append", lambda: ingest.backfill(landing, warehouse))
+    shop.deliver(root / ".late", orders=[{}])
+    for _ in range(2):
+        ingest.backfill(landing, warehouse)
+        paths = shop.column(warehouse.bronze("orders").read(), "file_path")
+        assert paths == [".late/orders.csv", "10:30 orders.csv", "_eu/orders.csv"]
+
+
+def test_a_file_that_is_gone_is_refused_and_its_neighbours_load(spark, root, warehouse):
+    shop.deliver(root, orders=[{}], products=[{}])
+    listed = {"orders.csv": "orders", "gone/orders.csv": "orders", "products.csv": "products"}
+    files = [LandingFile(path, 99, feed) for path, feed in listed.items()]
+    ingest.load_files(LandingFolder(spark, str(root)), warehouse, files, "batch")
+    assert [warehouse.read(feed).count() for feed in ("orders", "products")] == [1, 1]
+    (refused,) = warehouse.refused_files.read().collect()
+    assert refused.file_path == "gone/orders.csv" and "FileNotFound" in refused.reason
+
+
+def test_a_passing_fault_is_raised_and_refuses_nothing(spark, root, warehouse, monkeypatch):
+    def time_out(*arguments):
+        raise PySparkException("timed out")
+
+    shop.deliver(root, orders=[{}])
+    monkeypatch.setattr(LandingFolder, "records", time_out)
+    with pytest.raises(PySparkException, match="timed out"):
+        ingest.load_feed(LandingFolder(spark, str(root)), warehouse, "orders", "batch")
+    assert warehouse.refused_files.batches() == 0
+
+
+def wait_for(*tables):
+    deadline = time.monotonic() + 120
+    while not all(table.batches() for table in tables):
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
 def test_a_running_ingest_shares_its_memory_with_backfills(spark, root, warehouse):
     landing = LandingFolder(spark, str(root), STRICT)
     query = ingest.start_ingest(landing, warehouse, every="100 milliseconds", files_per_batch=1)
     try:
         shop.deliver(root.parent / "upload", orders=[{}], payments=[{}, {"amount": "N/A"}])
         (root.parent / "upload").rename(root / "upload")
-        query.processAllAvailable()
+        wait_for(warehouse.bronze("orders"), warehouse.refused_files)
+        shop.deliver(root.parent / "upload", products=[{}])
+        (root.parent / "upload").rename(root / "_hidden")
+        wait_for(warehouse.bronze("products"))
     finally:
         query.stop()
-    assert added(ingest.backfill(landing, warehouse)) == {"orders": (0, 1)}
+    assert added(ingest.backfill(landing, warehouse)) == {"orders": (0, 1), "products": (0, 1)}
     assert shop.column(warehouse.refused_files.read(), "file_path") == ["upload/payments.csv"]
 
 

@@ -40,6 +40,7 @@ def test_a_batch_is_appended_once(spark, path):
     table.append(frame(spark, (1, "a")), "next")
     assert contents(table.read()) == [(1, "a"), (1, "a")]
     assert contents(opened) == contents(table.read("next")) == [(1, "a")]
+    assert [table.read_first(batches).count() for batches in range(3)] == [0, 1, 2]
 
 
 def test_a_failed_append_leaves_no_rows(spark, path):
@@ -88,6 +89,18 @@ def test_upserts_replace_all_rows_of_their_keys(spark, path, as_if_large, max_pa
     assert len(table.superseded()) == (3 if max_patches == 2 else 0)
 
 
+def test_tiny_patches_are_merged_without_rewriting_a_large_table(spark, path):
+    table = KeyedTable(spark, path, ["id"])
+    table.replace(spark.range(20_000).withColumn("name", F.md5(F.hex("id"))), "start")
+    for number in range(16):
+        cleared = frame(spark, (100 + number, None))
+        table.upsert(frame(spark, (number % 2, f"patch {number}")), str(number), cleared)
+    assert table.location().endswith("00000001.full.start")
+    assert len(table.superseded()) == 16
+    assert table.read().count() == 20_000 - 16
+    assert contents(table.read().where("id < 2")) == [(0, "patch 14"), (1, "patch 15")]
+
+
 def test_scratch_storage_is_never_a_local_folder_on_a_cluster():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
