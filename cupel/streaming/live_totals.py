@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions.numbers import amount_sum
 from cupel.models import facts, rollups, silver
+from cupel.operators.frames import union_all
 from cupel.session import default_settings
 from cupel.sources.tables import KeyedTable
 from cupel.sources.warehouse import Warehouse
@@ -90,47 +91,42 @@ def _keep_current(
 
 
 def _day_entries(orders: DataFrame) -> DataFrame:
-    """The state: per day, one entry with its revenue and one for each order and customer id.
+    """What each batch adds to its days: the `amount` of every order row, and the ids that are new.
 
-    A day's ids thus spread over all partitions. An id `is_new` only in the batch that first has it.
+    The state has one narrow entry per day and id, so a day's ids spread over all partitions. The
+    running revenue needs no state, since the stored table holds it.
     """
-    no_id, no_amount = F.lit(None).cast("bigint"), F.lit(None).cast("decimal(12,2)")
-
-    def entry(kind, member, amount):
-        return F.struct(F.lit(kind).alias("kind"), member.alias("id"), amount.alias("amount"))
-
-    entries = F.array(
-        entry("revenue", no_id, F.col("total_amount")),
-        *(entry(kind, F.col(column), no_amount) for kind, column in _DISTINCT_COUNTS.items()),
-    )
+    day = F.col("order_date").alias("revenue_date")
     # In a stream, the current time is that of the micro-batch and stays the same on a retry.
     batch_time = F.current_timestamp().alias("batch_time")
-    return (
-        orders.select("order_date", "status", batch_time, F.inline(entries))
-        .groupBy(F.col("order_date").alias("revenue_date"), "kind", "id")
-        .agg(
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            amount_sum("amount").alias("gross_revenue"),
-            *facts.revenue_by_status("status", "amount"),
-        )
-        .select("revenue_date", "kind", "is_new", *_REVENUES)
+    ids = F.posexplode(F.array(*_DISTINCT_COUNTS.values())).alias("kind", "id")
+    seen = (
+        orders.select(day, batch_time, ids)
+        .groupBy("revenue_date", "kind", "id")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
+    amounts = orders.select(day, "status", F.col("total_amount").alias("amount"))
+    return union_all([amounts, seen.drop("id")])
 
 
 def _changed_days(entries: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The new rows of the days in a batch: running revenue, and stored counts plus new ids."""
-    kind, is_new = F.col("kind"), F.col("is_new")
-    parts = entries.select(
-        "revenue_date",
-        *((is_new & (kind == name)).cast("bigint").alias(name) for name in _DISTINCT_COUNTS),
-        *(F.when(kind == "revenue", F.col(name)).alias(name) for name in _REVENUES),
+    """The new rows of the days in a batch: what is stored for them plus what the batch adds."""
+    new_ids = (
+        F.count_if(F.col("is_new") & (F.col("kind") == kind)).alias(name)
+        for kind, name in enumerate(_DISTINCT_COUNTS)
+    )
+    added = entries.groupBy("revenue_date").agg(
+        F.lit(True).alias("in_batch"),
+        *new_ids,
+        amount_sum("amount").alias("gross_revenue"),
+        *facts.revenue_by_status("status", "amount"),
     )
-    if stored is not None:
-        counted = stored.select("revenue_date", *_DISTINCT_COUNTS)
-        parts = parts.unionByName(counted, allowMissingColumns=True)
+    totals = (F.sum(name).alias(name) for name in (*_DISTINCT_COUNTS, *_REVENUES))
     return (
-        parts.groupBy("revenue_date")
-        .agg(*(F.sum(name).alias(name) for name in (*_DISTINCT_COUNTS, *_REVENUES)))
-        .where(F.col("gross_revenue").isNotNull())
+        (added if stored is None else union_all([added, stored]))
+        .groupBy("revenue_date")
+        .agg(F.bool_or("in_batch").alias("in_batch"), *totals)
+        .where("in_batch")
+        .drop("in_batch")
         .withColumn("net_revenue", facts.booked_net_revenue())
     )
