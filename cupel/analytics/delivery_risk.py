@@ -20,8 +20,9 @@ HASH_SLOTS = 2**15
 # The ridge penalty on the summed loss: it holds back rare categories and fades with more data.
 PENALTY = 2.0
 
-# Further iterations only move the weights of very rare categories.
-ITERATIONS = 20
+# The fit ends when the loss improves by less than this share, however many iterations that takes.
+TOLERANCE = 1e-6
+_NO_LIMIT = 2**31 - 1
 
 
 def late_delivery_risk(shipments: DataFrame, cutoff: date) -> DataFrame:
@@ -64,7 +65,11 @@ def _rate(history: DataFrame, new: DataFrame) -> DataFrame:
         outputCol="features",
     )
     learner = LogisticRegression(
-        weightCol="count", regParam=PENALTY / total, standardization=False, maxIter=ITERATIONS
+        weightCol="count",
+        regParam=PENALTY / total,
+        standardization=False,
+        tol=TOLERANCE,
+        maxIter=_NO_LIMIT,
     )
     model = learner.fit(hasher.transform(examples.sortWithinPartitions(*examples.columns)))
     scored = model.transform(hasher.transform(new))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cupel.analytics import delivery_risk
 from cupel.analytics.delivery_risk import late_delivery_risk
 from cupel.models.layers import layers_of
 from tests import shop
@@ -46,6 +47,12 @@ def test_what_happens_after_dispatch_does_not_change_the_risk(shipments, rated):
     assert dict(again.collect()) == {row.shipment_id: row.risk for row in rated}
 
 
+def test_the_fit_runs_until_the_risks_have_settled(shipments, rated, monkeypatch):
+    monkeypatch.setattr(delivery_risk, "TOLERANCE", delivery_risk.TOLERANCE / 100)
+    tighter = dict(late_delivery_risk(shipments, CUTOFF).select("shipment_id", "risk").collect())
+    assert max(abs(row.risk - tighter[row.shipment_id]) for row in rated) < 1e-3
+
+
 def test_without_history_every_unambiguous_shipment_still_gets_a_risk(spark):
     parcels = [{"shipment_id": 1, "carrier": None, "delivery_date": None}, {}, {}]
     fact = shop.layers(spark, shipments=parcels)["fact_shipment_performance"]
