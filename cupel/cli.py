@@ -7,7 +7,9 @@ from datetime import date
 from pathlib import Path
 
 from cupel import commands
+from cupel.plans.merge import WrongStartingPoint
 from cupel.plans.rebuild import SELECTORS
+from cupel.plans.steps import ChangedInput
 from cupel.quality.gates import GATE_SETS
 from cupel.queries import QUERIES
 from cupel.session import build_session
@@ -48,6 +50,7 @@ COMMANDS = {
     "backfill": (commands.run_backfill, "landing", "--dialect"),
     "refresh": (commands.run_refresh, *_RUN, "--extract", "--gates"),
     "build": (commands.run_build, *_RUN, "--extract", "--select"),
+    "describe": (commands.run_describe, *_RUN, "--extract", "--config"),
     "expect": (commands.run_expect, "--extract"),
     "test": (commands.run_test, "--config"),
     "metrics": (commands.run_metrics, *_RUN, "--extract", "--config"),
@@ -55,6 +58,7 @@ COMMANDS = {
     "publish": (commands.run_publish, "subject", *_RUN),
     "query": (commands.run_query, "extract", "query"),
     "merge": (commands.run_merge, "before", "after"),
+    "restate": (commands.run_restate, "before", "after", "--as-of", "--extract"),
     "views": (commands.run_views, "--sql"),
     "superseded": (commands.run_superseded,),
     "ingest": (commands.run_ingest, "landing", *_STREAM, "--dialect"),
@@ -83,4 +87,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except MissingTable as missing:
         logger.error("%s; run a refresh or a build first", missing)
         return 1
+    except (ChangedInput, WrongStartingPoint) as refusal:
+        logger.error("%s", refusal)
+        return 1
     return 1 if all_is_well is False else 0

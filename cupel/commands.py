@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.governance import tags
+from cupel.governance.dictionary import Description
 from cupel.governance.views import register_views
 from cupel.plans import publish, steps
 from cupel.plans.end_to_end import landing_to_gold
 from cupel.plans.merge import merge_snapshots
 from cupel.plans.rebuild import SELECTORS, rebuild
 from cupel.plans.refresh import FAILED, Outcome, refresh
+from cupel.plans.restate import restate
 from cupel.quality import column_tests, metrics
 from cupel.quality.expectations import check_expectations
 from cupel.quality.gates import GATE_SETS
@@ -39,6 +41,7 @@ PUBLICATIONS = {
     "governance": publish.publish_governance_reports,
     "analyses": publish.publish_analyses,
     "violations": publish.publish_violations,
+    "dictionary": publish.publish_dictionary,
 }
 
 
@@ -55,13 +58,19 @@ def run_backfill(warehouse: Warehouse, options: Options) -> None:
 
 def run_refresh(warehouse: Warehouse, options: Options) -> bool:
     """Take bronze through the gates to silver and gold."""
-    bronze, gates = _bronze(warehouse, options), GATE_SETS[options.gates]
-    return _print_steps(refresh(warehouse, bronze, _run(options), gates))
+    bronze, gates = _extract(warehouse, options), GATE_SETS[options.gates]
+    return _print_steps(refresh(warehouse, _run(options), gates, bronze))
 
 
 def run_build(warehouse: Warehouse, options: Options) -> None:
     """Rebuild all models, one layer or named models, without gates."""
-    _print(rebuild(warehouse, _bronze(warehouse, options), _run(options), options.select))
+    _print(rebuild(warehouse, _run(options), options.select, _extract(warehouse, options)))
+
+
+def run_describe(warehouse: Warehouse, options: Options) -> None:
+    """Rebuild the models with configured descriptions, without gates, and store the dictionary."""
+    descriptions, bronze = _configured(options, Description), _extract(warehouse, options)
+    _print(publish.publish_data_dictionary(warehouse, _run(options), descriptions, bronze))
 
 
 def run_expect(warehouse: Warehouse, options: Options) -> bool:
@@ -92,33 +101,35 @@ def run_tag(warehouse: Warehouse, options: Options) -> None:
 
 
 def run_publish(warehouse: Warehouse, options: Options) -> None:
-    """Store all business or governance reports, all analyses, or all test violations."""
+    """Store the business or governance reports, analyses, test violations or data dictionary."""
     _print(PUBLICATIONS[options.subject](warehouse, _run(options)))
 
 
 def run_query(warehouse: Warehouse, options: Options) -> None:
     """Answer one query straight from an extract, and store the result as a report."""
     result = QUERIES[options.query](warehouse.spark, options.extract)
-    report = warehouse.report(f"query_{options.query}")
-    report.replace(result, Run(EXTRACT_DATE).label)
-    print(report.location())
-    report.read().show(truncate=False)
+    _store_and_preview(warehouse, f"query_{options.query}", result)
 
 
 def run_merge(warehouse: Warehouse, options: Options) -> None:
     """Merge the changes between two states of bronze orders into the stored clean orders."""
-    reader = warehouse.spark.read.schema(FEEDS["orders"].schema)
-    states = reader.parquet(options.before), reader.parquet(options.after)
-    print(merge_snapshots(warehouse.merged_orders, *states).count(), "order ids changed")
+    changed = merge_snapshots(warehouse.merged_orders, *_order_states(warehouse, options))
+    print(changed.count(), "order ids changed")
+
+
+def run_restate(warehouse: Warehouse, options: Options) -> None:
+    """Carry the changes between two states of bronze orders through to silver and gold."""
+    bronze, states = _bronze(warehouse, options), _order_states(warehouse, options)
+    _print(restate(warehouse, bronze, *states, _as_of(options)))
 
 
 def run_views(warehouse: Warehouse, options: Options) -> None:
-    """Register the current tables as views in Spark's catalog, and optionally query them."""
+    """Register the current tables as views in Spark's catalog, and store a query's result."""
     views = register_views(warehouse)
-    if options.sql:
-        _print(warehouse.spark.sql(options.sql))
-    else:
+    if not options.sql:
         print(*views, sep="\n")
+    elif (result := warehouse.spark.sql(options.sql)).columns:
+        _store_and_preview(warehouse, "sql", result)
 
 
 def run_superseded(warehouse: Warehouse, options: Options) -> None:
@@ -168,10 +179,24 @@ def _landing(warehouse: Warehouse, options: Options) -> LandingFolder:
     return LandingFolder(warehouse.spark, options.landing, DIALECTS[options.dialect])
 
 
+def _extract(warehouse: Warehouse, options: Options) -> dict[str, DataFrame] | None:
+    return read_bronze(warehouse.spark, options.extract) if options.extract else None
+
+
 def _bronze(warehouse: Warehouse, options: Options) -> dict[str, DataFrame]:
-    if options.extract:
-        return read_bronze(warehouse.spark, options.extract)
-    return warehouse.read_all(FEEDS)
+    return _extract(warehouse, options) or warehouse.read_all(FEEDS)
+
+
+def _order_states(warehouse: Warehouse, options: Options) -> tuple[DataFrame, DataFrame]:
+    reader = warehouse.spark.read.schema(FEEDS["orders"].schema)
+    return reader.parquet(options.before), reader.parquet(options.after)
+
+
+def _store_and_preview(warehouse: Warehouse, name: str, result: DataFrame) -> None:
+    report = warehouse.report(name)
+    report.replace(result, Run(EXTRACT_DATE).label)
+    print(report.location())
+    report.read().show(truncate=False)
 
 
 def _configured(options: Options, make: Callable) -> list:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from cupel.folders import literal_path
 from cupel.functions.text import sql_text
-from cupel.governance import tags
+from cupel.governance import dictionary, tags
 from cupel.sources import schemas
 from cupel.sources.warehouse import LAYER_OF, LAYERS, Warehouse
 
@@ -14,7 +14,7 @@ def register_views(warehouse: Warehouse) -> list[str]:
 
     A view keeps showing the version that was current when it was registered, so SQL users move
     to a refresh's tables only when this is called again. The required tags that the tag table
-    has for a table become properties of its view.
+    has for a table become properties of its view, and the stored descriptions its comments.
     """
     spark, properties = warehouse.spark, _required_tags(warehouse)
     for layer in LAYERS:
@@ -23,6 +23,8 @@ def register_views(warehouse: Warehouse) -> list[str]:
     for view, folder in views.items():
         pairs = [f"{sql_text(name)} = {sql_text(value)}" for name, value in properties[view]]
         described = f"TBLPROPERTIES ({', '.join(pairs)})" if pairs else ""
+        if comment := dictionary.table_description(spark.read.parquet(literal_path(folder))):
+            described = f"COMMENT {sql_text(comment)} {described}"
         source = literal_path(folder).replace("`", "``")
         spark.sql(f"CREATE OR REPLACE VIEW {view} {described} AS SELECT * FROM parquet.`{source}`")
     return list(views)

@@ -5,7 +5,6 @@ from datetime import date
 from cupel.plans.refresh import Outcome, refresh
 from cupel.quality.gates import ENFORCING, Gates
 from cupel.run import Run
-from cupel.sources.feeds import FEEDS
 from cupel.sources.landing import LandingFolder
 from cupel.sources.warehouse import Warehouse
 from cupel.streaming.ingest import start_ingest
@@ -20,5 +19,4 @@ def landing_to_gold(
     where it was, and with nothing new it changes nothing.
     """
     start_ingest(landing, warehouse, every=None).awaitTermination()
-    bronze = warehouse.read_all(FEEDS)
-    return refresh(warehouse, bronze, Run.for_state(as_of, bronze.values()), gates)
+    return refresh(warehouse, Run.for_state(as_of, warehouse.bronze_state()), gates)

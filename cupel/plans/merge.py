@@ -5,20 +5,36 @@ from pyspark.sql import DataFrame
 from cupel.models.silver import clean_orders
 from cupel.operators.changes import apply_changes, net_changes
 from cupel.operators.skew import spread_lookup
-from cupel.run import fingerprint
+from cupel.run import rows_digest
 from cupel.scratch import checkpointed
-from cupel.sources.tables import KeyedTable
+from cupel.sources.tables import KeyedTable, SnapshotTable
+
+
+class WrongStartingPoint(ValueError):
+    """The stored table doesn't stand at the state that the changes start from."""
+
+
+def change_label(table: SnapshotTable, start: str, end: str) -> str:
+    """The label for taking a table from one state to another: a new one, unless that is a retry.
+
+    Only the last change can be retried. The same change after others have followed is a new one.
+    """
+    labels, change = table.labels(), f"-{start}-to-{end}"
+    return labels[-1] if labels and labels[-1].endswith(change) else f"{table.writes()}{change}"
 
 
 def merge_snapshots(table: KeyedTable, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Take the table from one stored state of bronze orders to the next; returns the changed ids.
+    """Take the table from one state of bronze orders to the next; returns the changed ids.
 
-    The table must stand at `before`, or else never have been written. The two states' files name
-    the change set, so repeating a merge changes nothing.
+    The table must stand at `before`, or else never have been written. States are known by their
+    rows, wherever those are stored, and repeating the last merge changes nothing.
     """
+    start, end = (rows_digest({"orders": state}) for state in (before, after))
     if not table.labels():
-        table.replace(clean_orders(before), fingerprint([before]))
-    change_set = f"{fingerprint([before])}-to-{fingerprint([after])}"
+        table.replace(clean_orders(before), f"nothing-to-{start}")
+    last, change_set = table.labels()[-1], change_label(table, start, end)
+    if last != change_set and not last.endswith(f"-to-{start}"):
+        raise WrongStartingPoint(f"the table stands at {last}, but the changes start at {start}")
     return merge_orders(table, net_changes(before, after, "order_id"), change_set)
 
 

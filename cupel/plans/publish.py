@@ -1,6 +1,6 @@
 """Storing all reports, so that a dashboard reads small tables and never the models."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 from typing import NamedTuple
 
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.analytics import delivery_risk, fences, identity, rfm
-from cupel.governance import coverage, inventory, tags
+from cupel.governance import coverage, dictionary, inventory, tags
 from cupel.operators.frames import union_all
+from cupel.plans.rebuild import rebuild
 from cupel.quality import column_tests
 from cupel.quality.measures import Tables
 from cupel.quality.suites import SILVER_TESTS
@@ -63,6 +64,28 @@ def publish_violations(warehouse: Warehouse, run: Run) -> DataFrame:
     return publish(warehouse, "violations", violations(warehouse.read_all(SILVER_MODELS)), run)
 
 
+def publish_data_dictionary(
+    warehouse: Warehouse,
+    run: Run,
+    descriptions: Iterable[dictionary.Description] = (),
+    bronze: Tables | None = None,
+) -> DataFrame:
+    """Rebuild the models with their descriptions, without gates, and `publish_dictionary`.
+
+    `descriptions` override the built-in ones, in this build and in all later ones.
+    """
+    dictionary.configure(warehouse, descriptions, run.label)
+    rebuild(warehouse, run, bronze=bronze)
+    return publish_dictionary(warehouse, run)
+
+
+def publish_dictionary(warehouse: Warehouse, run: Run) -> DataFrame:
+    """Store and return the dictionary of the models as they are stored now."""
+    table = warehouse.report("data_dictionary")
+    table.replace(dictionary.data_dictionary(warehouse), run.label)
+    return table.read(run.label)
+
+
 def publish(
     warehouse: Warehouse, subject: str, reports: Mapping[str, DataFrame], run: Run
 ) -> DataFrame:
@@ -120,15 +143,14 @@ def governance_reports(warehouse: Warehouse, views: CatalogViews) -> dict[str, D
     """The quality, anomaly, profile, tag and inventory reports."""
     catalog, assigned, bindings, results = views
     flags, profiles = warehouse.anomaly_log.read(), warehouse.profile_log.read()
+    current = logs.current_flags(flags, warehouse.detection_log.read())
     tables = inventory.table_inventory(catalog)
     return {
-        "governance_overview": coverage.governance_overview(
-            assigned, catalog, bindings, logs.current_flags(flags)
-        ),
+        "governance_overview": coverage.governance_overview(assigned, catalog, bindings, current),
         "metric_inventory": inventory.metric_inventory(bindings, catalog),
         "latest_metric_status": monitoring.latest_metric_status(results),
         "metric_scorecard": monitoring.metric_scorecard(results),
-        "metric_trend": monitoring.metric_trend(results),
+        "metric_trend": monitoring.metric_trends(results),
         "anomaly_summary": logs.anomaly_summary(flags),
         "anomaly_timeline": logs.anomaly_timeline(flags),
         "newest_anomalies": logs.newest_anomalies(flags),

@@ -13,6 +13,7 @@ from cupel.plans import publish, steps
 from cupel.plans.merge import merge_snapshots
 from cupel.plans.rebuild import rebuild
 from cupel.plans.refresh import outcome_table, refresh
+from cupel.plans.restate import restate
 from cupel.quality.gates import ADVISORY, ENFORCING, Gate
 from cupel.quality.metrics import FRESHNESS
 from cupel.run import Run
@@ -52,21 +53,33 @@ def advisory_gold_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def gated_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """One refresh in which a failed gate stops promotion; a row for each of its eight steps."""
-    outcomes = refresh(Warehouse.temporary(spark), read_bronze(spark, folder), Run(EXTRACT_DATE))
-    return outcome_table(spark, outcomes)
+    warehouse, bronze = Warehouse.temporary(spark), read_bronze(spark, folder)
+    return outcome_table(spark, refresh(warehouse, Run(EXTRACT_DATE), bronze=bronze))
 
 
 def advisory_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """One refresh whose lighter gates report faults but stop nothing; a row for each check."""
     warehouse = Warehouse.temporary(spark)
-    refresh(warehouse, read_bronze(spark, folder), Run(EXTRACT_DATE), ADVISORY)
+    refresh(warehouse, Run(EXTRACT_DATE), ADVISORY, read_bronze(spark, folder))
     checks = warehouse.gate_log.read()
     return checks.select("gate_no", "check_no", "check_name", "observed", "passed")
 
 
 def rebuild_models(spark: SparkSession, folder: str) -> DataFrame:
     """All thirteen models rebuilt without gates, with their rows and distinct keys."""
-    return rebuild(Warehouse.temporary(spark), read_bronze(spark, folder), Run(EXTRACT_DATE))
+    return rebuild(Warehouse.temporary(spark), Run(EXTRACT_DATE), bronze=read_bronze(spark, folder))
+
+
+def restate_models(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each stored table the changes since the prior orders remove and add."""
+    bronze, before = read_bronze(spark, folder), read_table(spark, folder, "orders_prior")
+    return restate(Warehouse.temporary(spark), bronze, before, bronze["orders"], EXTRACT_DATE)
+
+
+def publish_data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """The types, tests, sizes and descriptions that the thirteen models are stored with."""
+    warehouse, bronze = Warehouse.temporary(spark), read_bronze(spark, folder)
+    return publish.publish_data_dictionary(warehouse, Run(EXTRACT_DATE), bronze=bronze)
 
 
 def profile_bronze(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Rebuilding models without gates, for instance after a change to their rules."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +23,15 @@ SELECTORS = {
 
 
 def rebuild(
-    warehouse: Warehouse, bronze: Tables, run: Run, selection: Sequence[str] = ("all",)
+    warehouse: Warehouse,
+    run: Run,
+    selection: Sequence[str] = ("all",),
+    bronze: Tables | None = None,
 ) -> DataFrame:
     """Replace the selected layers or models, and return each one's rows and distinct keys.
 
     Gold is built from the stored silver tables. Silver models that it may need and that were
-    never stored are built first.
+    never stored are built first, from the warehouse's bronze unless `bronze` is given.
     """
     names = {model for selector in selection for model in SELECTORS[selector]}
     kept = []
@@ -35,8 +39,10 @@ def rebuild(
         names.update(name for name in SILVER_MODELS if not warehouse.derived(name).labels())
         kept = [name for name in SILVER_MODELS if name not in names]
 
+    run, bronze = steps.begin(warehouse, run, bronze)
     layers = Layers.over({**bronze, **warehouse.read_all(kept)}, run.as_of)
-    steps.build_models(warehouse, layers, run.over(layers.values()), names)
+    state = " ".join([run.input_state, *(warehouse.derived(name).labels()[-1] for name in kept)])
+    steps.build_models(warehouse, layers, replace(run, input_state=state), names)
     return union_all(
         layers[name].agg(
             F.lit(LAYER_OF[name]).alias("layer"),

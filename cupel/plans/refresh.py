@@ -31,15 +31,16 @@ class Outcome(NamedTuple):
 
 
 def refresh(
-    warehouse: Warehouse, bronze: Tables, run: Run, gates: Gates = ENFORCING
+    warehouse: Warehouse, run: Run, gates: Gates = ENFORCING, bronze: Tables | None = None
 ) -> dict[str, Outcome]:
     """Run the eight steps and return their outcomes by name, in order.
 
-    `bronze` holds the six tables as they were opened, so gates and models see the same rows
-    even while ingest goes on. Steps behind a failed blocking gate are skipped, and their stored
-    tables stay as they were. Calling this again with the same run resumes it.
+    Gates and models see one state of the warehouse's bronze, or of the six tables in `bronze`, even
+    while ingest goes on. Steps behind a failed blocking gate are skipped, and their stored tables
+    stay as they were. Calling this again with the same run id resumes it on that same state.
     """
-    outcomes = list(_run_steps(warehouse, bronze, run.over(bronze.values()), gates))
+    run, bronze = steps.begin(warehouse, run, bronze)
+    outcomes = list(_run_steps(warehouse, bronze, run, gates))
     failures = [outcome.message for outcome in outcomes if outcome.status == FAILED]
     outcomes += [Outcome(SKIPPED, None, failures[-1]) for _ in STEPS[len(outcomes) :]]
     return dict(zip(STEPS, outcomes, strict=True))

@@ -6,6 +6,7 @@ resumes: it is simply started again.
 
 import logging
 from collections.abc import Collection, Iterable, Sequence
+from datetime import date, datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 
 from cupel.analytics import anomalies, rfm
 from cupel.functions.dates import timestamp_literal
-from cupel.governance import tags
+from cupel.governance import dictionary, tags
 from cupel.models.layers import Layers
 from cupel.operators.frames import small_frame
+from cupel.operators.skew import keyed_like
 from cupel.quality import metrics, profile
 from cupel.quality.gates import Gate, Verdict
 from cupel.quality.measures import Tables
-from cupel.run import Run
+from cupel.run import Run, files_digest
 from cupel.session import for_each
 from cupel.sources import schemas
 from cupel.sources.feeds import FEEDS
@@ -33,6 +35,29 @@ logger = logging.getLogger(__name__)
 UNREADABLE = -1
 
 
+class ChangedInput(ValueError):
+    """A run was resumed on other tables than those that it was started on."""
+
+
+def begin(warehouse: Warehouse, run: Run, bronze: Tables | None = None) -> tuple[Run, Tables]:
+    """Tie a run to one state of bronze, its own or that of the given tables, and open that state.
+
+    A resumed run gets the date, the time and the batches of its first attempt, so all its tables
+    and logs describe the same rows. What arrived meanwhile is left to the next run.
+    """
+    files = None if bronze is None else files_digest(bronze)
+    if not warehouse.runs.has(run.run_id):
+        state = files or run.input_state or warehouse.bronze_state()
+        times = {"as_of": run.as_of.isoformat(), "started_at": run.started_at.isoformat()}
+        warehouse.runs.add(run.run_id, {**times, "state": state, "files": files})
+    first = warehouse.runs.get(run.run_id)
+    if first["files"] != files:
+        raise ChangedInput(f"run {run.run_id} was started on other files; start a new run")
+    as_of, started_at = date.fromisoformat(first["as_of"]), first["started_at"]
+    run = Run(as_of, run.run_id, datetime.fromisoformat(started_at), first["state"])
+    return run, warehouse.read_bronze(run.input_state) if bronze is None else bronze
+
+
 def check_gate(warehouse: Warehouse, tables: Tables, run: Run, gate: Gate) -> Verdict:
     """Run a gate's checks, keep them in the gate log, and return the verdict."""
     label = f"{run.label}-{gate.version}"
@@ -58,12 +83,14 @@ def build_models(
     names: Collection[str] = (*SILVER_MODELS, *GOLD_MODELS),
 ) -> None:
     """Replace the named models, silver before gold, and put the stored tables into `layers`."""
+    descriptions = dictionary.descriptions_of(warehouse)
 
     def build(name):
         table = warehouse.derived(name)
         if not table.has(run.label):
             rows = layers[name].withColumn("_loaded_at", timestamp_literal(run.started_at))
-            table.replace(tags.mark_personal_columns(rows, name), run.label)
+            rows = dictionary.described(tags.mark_personal_columns(rows, name), name, descriptions)
+            table.replace(keyed_like(layers[name], rows), run.label)
         return table.read(run.label)
 
     for layer in (SILVER_MODELS, GOLD_MODELS):
@@ -77,6 +104,8 @@ def log_anomalies(warehouse: Warehouse, layers: Layers, run: Run) -> dict[str, i
         warehouse.anomaly_log.append(_logged(flags, run, "detected_at"), run.run_id)
     per_rule = warehouse.anomaly_log.read(run.run_id).groupBy("anomaly_type").count()
     counts = dict.fromkeys(anomalies.ANOMALY_TYPES, 0) | dict(per_rule.collect())
+    totals = small_frame(warehouse.spark, counts.items(), "anomaly_type string, flag_count bigint")
+    warehouse.detection_log.append(_logged(totals, run, "detected_at"), run.run_id)
     logger.info("anomalies flagged: %s", counts)
     return counts
 

@@ -18,8 +18,8 @@ def customer_kpis(customers: DataFrame) -> DataFrame:
 
 
 def segment_loyalty(customers: DataFrame) -> DataFrame:
-    """Customers, orders, spend and cancellations by segment and loyalty tier."""
-    return customers.groupBy("segment", "loyalty_tier").agg(
+    """Customers, orders, spend and cancellations by segment and tier, highest spend first."""
+    groups = customers.groupBy("segment", "loyalty_tier").agg(
         F.count("*").alias("customer_count"),
         F.sum("total_orders").alias("total_orders"),
         money_sum("lifetime_spend").alias("total_spend"),
@@ -28,6 +28,7 @@ def segment_loyalty(customers: DataFrame) -> DataFrame:
         rounded_mean("lifetime_spend").alias("avg_spend"),
         rounded_mean("total_orders", 1).alias("avg_orders"),
     )
+    return groups.orderBy(F.desc("total_spend"), F.asc_nulls_last("segment"), "loyalty_tier")
 
 
 def segment_breakdown(customers: DataFrame) -> DataFrame:

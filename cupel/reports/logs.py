@@ -42,9 +42,9 @@ def newest_anomalies(
     return flags.orderBy(F.desc("detected_at"), *described).limit(limit)
 
 
-def current_flags(anomaly_log: DataFrame) -> DataFrame:
-    """The flags of the newest run that raised any."""
-    return anomaly_log.where(_in_newest_run(anomaly_log, "detected_at"))
+def current_flags(anomaly_log: DataFrame, detection_log: DataFrame) -> DataFrame:
+    """The flags of the newest detection run: none, if that run found nothing."""
+    return anomaly_log.where(_in_newest_run(detection_log, "detected_at"))
 
 
 def latest_profile(profile_log: DataFrame) -> DataFrame:

@@ -26,7 +26,13 @@ def metric_scorecard(results: DataFrame) -> DataFrame:
 
 def metric_trend(results: DataFrame, metric: str = NULL_COUNT) -> DataFrame:
     """Every measurement of one metric, labelled with its schema and table."""
-    return results.where(F.col("metric_name") == metric).select(
+    return metric_trends(results).where(F.col("metric_name") == metric).drop("metric_name")
+
+
+def metric_trends(results: DataFrame) -> DataFrame:
+    """Every measurement of every metric, labelled with its schema and table."""
+    return results.select(
+        "metric_name",
         F.concat_ws(".", "table_schema", "table_name").alias("label"),
         "argument_names",
         "measurement_time",

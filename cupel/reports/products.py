@@ -30,14 +30,15 @@ def top_products(products: DataFrame, limit: int = 15) -> DataFrame:
 
 
 def category_revenue(products: DataFrame) -> DataFrame:
-    """Line revenue per category."""
-    return products.groupBy("category").agg(money_sum("total_revenue").alias("revenue"))
+    """Line revenue per category, highest first."""
+    totals = products.groupBy("category").agg(money_sum("total_revenue").alias("revenue"))
+    return totals.orderBy(F.desc("revenue"), F.asc_nulls_last("category"))
 
 
 def low_stock_products(products: DataFrame, below: int = LOW_STOCK) -> DataFrame:
-    """Every product with a known stock under `below`, with its sales and days of cover."""
+    """Every product with a known stock under `below`, lowest first, with its sales and cover."""
     stock = F.col("stock_quantity")
-    return products.where(stock < below).select(
+    low = products.where(stock < below).select(
         "product_id",
         "product_name",
         "category",
@@ -47,6 +48,7 @@ def low_stock_products(products: DataFrame, below: int = LOW_STOCK) -> DataFrame
         "days_of_stock_remaining",
         (stock < CRITICAL_STOCK).alias("is_critical"),
     )
+    return low.orderBy("stock_quantity", "product_id")
 
 
 def product_kpis(products: DataFrame) -> DataFrame:

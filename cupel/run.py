@@ -2,13 +2,15 @@
 
 import hashlib
 import uuid
-from collections.abc import Iterable
-from dataclasses import dataclass, field, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cupel.operators.frames import input_bytes
+from cupel.operators.frames import union_all
 
 
 def utc_now() -> datetime:
@@ -16,10 +18,30 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def fingerprint(tables: Iterable[DataFrame]) -> str:
-    """A short name for the state of the tables: which files they have, and how many bytes."""
-    states = (_digest(str(input_bytes(table)), *sorted(table.inputFiles())) for table in tables)
-    return _digest(*sorted(states))
+def rows_digest(tables: Mapping[str, DataFrame]) -> str:
+    """A short name for the tables' rows, whatever their order and place. It takes one scan."""
+
+    def hashes(name, rows):
+        # A hash skips nulls, so it must also be told where they are.
+        own = F.xxhash64(F.lit(name), *rows.columns, *map(F.isnull, rows.columns))
+        return rows.select(own.cast("decimal(20,0)").alias("hash"))
+
+    hashed = union_all(hashes(name, rows) for name, rows in tables.items())
+    return _digest(*map(str, hashed.agg(F.count("*"), F.sum("hash")).first()))
+
+
+def files_digest(tables: Mapping[str, DataFrame]) -> str:
+    """A short name for the Parquet files of the tables. Other tables go by their rows."""
+
+    def first_rows(rows):
+        try:
+            files = rows.select(rows.metadataColumn("_metadata").alias("file")).select("file.*")
+            firsts = files.where(F.col("row_index") == 0)
+        except AnalysisException:
+            return rows
+        return firsts.select("file_path", "file_size", "file_modification_time")
+
+    return rows_digest({name: first_rows(rows) for name, rows in tables.items()})
 
 
 def _digest(*parts: str) -> str:
@@ -40,13 +62,9 @@ class Run:
     input_state: str = ""
 
     @classmethod
-    def for_state(cls, as_of: date, tables: Iterable[DataFrame]) -> "Run":
-        """The run that belongs to this date and state of the tables, whenever it is started."""
-        return cls(as_of, f"{as_of:%Y%m%d}-{fingerprint(tables)}")
-
-    def over(self, tables: Iterable[DataFrame]) -> "Run":
-        """Tie the run to its input, so that a retry reuses only what the same files produced."""
-        return replace(self, input_state=fingerprint(tables))
+    def for_state(cls, as_of: date, state: str) -> "Run":
+        """The run that belongs to this date and state of its input, whenever it is started."""
+        return cls(as_of, f"{as_of:%Y%m%d}-{_digest(state)}", input_state=state)
 
     @property
     def label(self) -> str:

@@ -41,9 +41,8 @@ def start_refresh_on_change(
         new_rows = dict(batch.rows.groupBy("feed").count().collect())
         if not new_rows:
             return
-        bronze = warehouse.read_all(FEEDS)
-        run = Run.for_state(as_of or utc_now().date(), bronze.values())
-        outcomes = refresh(warehouse, bronze, run, gates)
+        run = Run.for_state(as_of or utc_now().date(), warehouse.bronze_state())
+        outcomes = refresh(warehouse, run, gates)
         entry = (
             run.run_id,
             batch.number,

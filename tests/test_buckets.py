@@ -18,7 +18,7 @@ from tests.compare import assert_matches, connect
 def test_gold_from_bucketed_silver(spark, extracts, warehouse, as_if_large, setting, capsys):
     setting(BUCKETS_SETTING, "8")
     folder = str(extracts / "sf0.001")
-    rebuild(warehouse, read_bronze(spark, folder), Run(EXTRACT_DATE))
+    rebuild(warehouse, Run(EXTRACT_DATE), bronze=read_bronze(spark, folder))
     for name in GOLD_MODELS:
         expected = connect(folder).sql(Statements().text(name))
         assert_matches(warehouse.read(name).drop("_loaded_at"), expected)

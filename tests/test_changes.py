@@ -7,7 +7,7 @@ import pytest
 
 from cupel.models.silver import clean_orders
 from cupel.operators.changes import apply_changes, net_changes
-from cupel.plans.merge import merge_orders
+from cupel.plans.merge import WrongStartingPoint, merge_orders, merge_snapshots
 from tests import shop
 
 
@@ -62,3 +62,13 @@ def test_merging_equals_rebuilding_and_happens_once(states, warehouse):
         for _ in range(2):
             merge_orders(table, changes, f"week {week}")
             assert multiset(table.read()) == multiset(clean_orders(after))
+
+
+def test_a_change_that_was_undone_can_be_made_again(states, warehouse):
+    table, (one, other, third) = warehouse.merged_orders, states
+    for before, after in ((one, other), (other, one), (one, other), (one, other)):
+        merge_snapshots(table, before, after)
+        assert multiset(table.read()) == multiset(clean_orders(after))
+    assert len(table.labels()) == 4
+    with pytest.raises(WrongStartingPoint):
+        merge_snapshots(table, one, third)

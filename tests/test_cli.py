@@ -73,6 +73,14 @@ def test_the_layers_can_be_queried_in_sql_with_their_tags(spark, folder, capsys)
     assert "|units|\n+-----+\n|2    |" in capsys.readouterr().out
     properties = dict(spark.sql("SHOW TBLPROPERTIES gold.dim_dates").collect())
     assert properties["DATA_CLASSIFICATION"] == "PUBLIC"
+    assert spark.catalog.getTable("gold.dim_dates").description.startswith("A calendar day")
+    assert ("year_num", "int", "The calendar year.") in spark.sql("DESC gold.dim_dates").collect()
+
+
+def test_the_whole_result_of_a_statement_is_stored(folder, warehouse):
+    statement = "SELECT explode(sequence(1, 1500)) AS number FROM gold.fact_sales"
+    assert cupel(folder, "views", "--sql", statement) == 0
+    assert warehouse.report("sql").read().count() == 1500
 
 
 def test_live_tables(folder, warehouse):

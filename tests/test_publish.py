@@ -1,18 +1,21 @@
 """Reports that are published from stored gold equal those computed straight from bronze."""
 
+import pytest
+
 from cupel.crosscheck import Statements
-from cupel.plans import publish
+from cupel.plans import publish, steps
 from cupel.plans.refresh import refresh
 from cupel.quality.gates import ADVISORY
 from cupel.run import Run
 from cupel.session import for_each
-from cupel.sources.extract import EXTRACT_DATE, read_bronze
+from cupel.sources.extract import EXTRACT_DATE, read_bronze, read_table
+from tests import shop
 from tests.compare import assert_matches, connect
 
 
 def test_every_stored_business_report_matches_its_statement(spark, extracts, warehouse):
     folder, run = str(extracts / "sf0.001"), Run(EXTRACT_DATE)
-    refresh(warehouse, read_bronze(spark, folder), run, ADVISORY)
+    refresh(warehouse, run, ADVISORY, read_bronze(spark, folder))
 
     def compare(entry):
         expected = connect(folder).sql(Statements().text(entry.report))
@@ -20,3 +23,23 @@ def test_every_stored_business_report_matches_its_statement(spark, extracts, war
         assert entry.row_count == len(expected)
 
     assert for_each(spark, publish.publish_business_reports(warehouse, run).collect(), compare)
+
+
+@pytest.fixture
+def views(spark, extracts):
+    folder, names = str(extracts / "sf0.001"), publish.CatalogViews._fields
+    return publish.CatalogViews(*(read_table(spark, folder, name) for name in names))
+
+
+def test_the_overview_shows_no_anomalies_after_a_clean_run(spark, warehouse, views):
+    for discount, flags in (("150", 1), ("0", 0)):
+        layers = shop.layers(spark, order_items=[{"discount": discount}])
+        steps.log_anomalies(warehouse, layers, Run(shop.AS_OF))
+        overview = publish.governance_reports(warehouse, views)["governance_overview"]
+        assert overview.first().anomalies == flags
+
+
+def test_the_trend_of_every_metric_is_published(warehouse, views):
+    trend = publish.governance_reports(warehouse, views)["metric_trend"]
+    published, logged = (rows.groupBy("metric_name").count() for rows in (trend, views[-1]))
+    assert sorted(published.collect()) == sorted(logged.collect())

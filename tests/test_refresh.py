@@ -17,7 +17,7 @@ ALL_WELL = ["PASSED", "DONE", "DONE", "DONE", "PASSED", "DONE", "DONE", "PASSED"
 
 
 def run_refresh(warehouse, run_id):
-    return refresh(warehouse, warehouse.read_all(FEEDS), Run(shop.AS_OF, run_id))
+    return refresh(warehouse, Run(shop.AS_OF, run_id))
 
 
 def statuses(outcomes):
@@ -49,7 +49,7 @@ def test_a_passed_refresh_stores_stamped_tables_and_logs_under_one_run(certified
         assert shop.column(log.read(), "run_id") == ["first"] * rows
     models = certified.read_all([*SILVER_MODELS, *GOLD_MODELS])
     assert len({model.first()["_loaded_at"] for model in models.values()}) == 1
-    assert models["dim_customers"].schema["email"].metadata == {"PII": "TRUE"}
+    assert models["dim_customers"].schema["email"].metadata["PII"] == "TRUE"
 
 
 def test_a_failed_first_gate_still_profiles_and_touches_nothing_else(spark, certified):
@@ -102,17 +102,37 @@ def test_a_restart_finishes_without_doing_anything_twice(interrupted):
     assert [log.read().count() for log in logs] == [135, 1, 20]
 
 
-def test_a_restart_after_bronze_has_grown_rebuilds_from_the_new_state(interrupted):
-    shop.append(interrupted, "more", orders=[{"order_id": 11}])
-    assert statuses(run_refresh(interrupted, "nightly")) == ALL_WELL
-    assert interrupted.read("fact_sales").count() == 2
-    assert interrupted.profile_log.read().count() == 135
-    assert len(interrupted.superseded()) == 13
+def test_a_restart_keeps_its_state_of_bronze_and_the_next_run_takes_the_rest(interrupted):
+    def figures(run_id):
+        profile = interrupted.profile_log.read(run_id).where("metric = 'ROW_COUNT'")
+        summary = interrupted.run_summary_log.read(run_id)
+        return [
+            int(profile.where("table_name = 'ORDER_ITEMS'").first().metric_value),
+            interrupted.anomaly_log.read(run_id).count(),
+            *shop.column(summary.where("table_name LIKE '%ORDER_ITEMS'"), "row_count"),
+            interrupted.read("fact_sales").first().line_item_count,
+        ]
+
+    shop.append(interrupted, "more", order_items=[{"order_item_id": 101, "discount": "160"}])
+    for run_id, lines in (("nightly", 1), ("next", 2)):
+        assert statuses(run_refresh(interrupted, run_id)) == ALL_WELL
+        assert figures(run_id) == [lines] * 5
+    assert len(interrupted.superseded()) == 14
+
+
+def test_a_run_on_given_tables_resumes_only_on_the_same_files(warehouse):
+    shop.append(warehouse, "first", orders=[{}])
+    first, _ = steps.begin(warehouse, Run(shop.AS_OF, "nightly"), warehouse.read_all(FEEDS))
+    later = Run(shop.AS_OF.replace(year=2030), "nightly")
+    assert steps.begin(warehouse, later, warehouse.read_all(FEEDS))[0] == first
+    shop.append(warehouse, "more", orders=[{}])
+    with pytest.raises(steps.ChangedInput):
+        steps.begin(warehouse, later, warehouse.read_all(FEEDS))
 
 
 def test_a_named_gold_model_is_rebuilt_from_stored_silver(certified):
     shop.append(certified, "more", orders=[{"order_id": 11}])
-    built = rebuild(certified, certified.read_all(FEEDS), Run(shop.AS_OF), ["fact_sales"])
+    built = rebuild(certified, Run(shop.AS_OF), ["fact_sales"])
     assert built.collect() == [("gold", "fact_sales", 1, 1)]
     assert versions(certified, ["fact_sales"]) == {2}
     assert versions(certified, [*SILVER_MODELS, "dim_dates"]) == {1}
