@@ -71,15 +71,20 @@ class KneserNeyModel(NamedTuple):
 
 
 def fit(
-    docs: DataFrame, order: int = ORDER, max_broadcast: int = MAX_BROADCAST_ENTRIES
+    docs: DataFrame,
+    order: int = ORDER,
+    max_broadcast: int = MAX_BROADCAST_ENTRIES,
+    unknown: bytes = b"",
 ) -> KneserNeyModel:
     """Estimate one model for each `lang`, null included, from the whole of every `text`.
 
+    The `unknown` bytes lie outside the vocabulary: they get only what backing off leaves to them.
     `max_broadcast` only decides where entries are looked up; it doesn't change any score.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must lie between 1 and {MAX_ORDER}")
-    entries = checkpointed(_entries(_discounted(_adjusted_counts(docs, order)), order), "ngrams")
+    counts = _adjusted_counts(docs, order, unknown)
+    entries = checkpointed(_entries(_discounted(counts), order), "ngrams")
     overflow = None
     if (surplus := entries.count() - max_broadcast) > 0:
         (uses,) = Distribution(entries, "uses").values_at([surplus - 1])
@@ -132,11 +137,13 @@ def _ngrams(
             done += len(grams)
 
 
-def _adjusted_counts(docs: DataFrame, order: int) -> DataFrame:
+def _adjusted_counts(docs: DataFrame, order: int, unknown: bytes) -> DataFrame:
     """`count` is how often a longest n-gram occurs, or how many bytes precede a shorter one."""
+    is_known = np.isin(np.arange(256), list(unknown), invert=True)
 
     def grams(texts, languages):
-        return (lot[:2] for lot in _ngrams(texts, languages, order))
+        for language, found, _, _ in _ngrams(texts, languages, order):
+            yield language, found[is_known[found.view(np.uint8)[order - 1 :: 8]]]
 
     counted = count_values(docs.select("text", F.xxhash64("lang")), grams, _BLOCK_BYTES)
     level = checkpointed(counted, "ngram-counts").toDF("language", "gram", "count")

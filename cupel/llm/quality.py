@@ -25,10 +25,9 @@ MAX_REPEATED_PERCENT = 30
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# A model that had learned from decorated lists and menus would find them natural. So it learns from
-# all the prose: the texts in which at most this share of the bytes are symbols.
+# A model that learned these from decorated lists and menus would find those natural. So they stay
+# outside its vocabulary, and are surprising however many documents are strewn with them.
 SYMBOLS = "#*$%&|<>"
-MAX_SYMBOL_SHARE_OF_PROSE = 0.01
 
 # A band reaches this many standard deviations to either side of the median log perplexity. They are
 # estimated from the quartiles, which the documents that are to be rejected hardly move.
@@ -58,10 +57,9 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     return _with_base_rules(annotate_together(docs, _COUNTED))
 
 
-def prose_model(docs: DataFrame) -> KneserNeyModel:
-    """A model of each language, counted from every text that isn't strewn with symbols."""
-    symbols = F.regexp_count("text", F.lit(f"[{SYMBOLS}]"))
-    return kneser_ney.fit(docs.where(symbols <= MAX_SYMBOL_SHARE_OF_PROSE * F.octet_length("text")))
+def corpus_model(docs: DataFrame) -> KneserNeyModel:
+    """A model of each language, counted from all documents, that doesn't know the `SYMBOLS`."""
+    return kneser_ney.fit(docs, unknown=SYMBOLS.encode())
 
 
 def perplexity_bands(scores: DataFrame, deviations: float = BAND_DEVIATIONS) -> DataFrame:
@@ -87,11 +85,11 @@ def judge_quality(
     """One verdict per row: `kept` if it passes the base rules and lies in its language's band.
 
     Returns the `carry` columns in a struct `document`, the statistics, `base_failed`, `kept`,
-    `perplexity` and the band. By default the model is the `prose_model` of `docs`, and the bands
+    `perplexity` and the band. By default the model is the `corpus_model` of `docs`, and the bands
     come from all distinct texts that pass the base rules, so that a heap of copies can't shift
     them. A null `lang` is a language of its own. Without a band, only the base rules count.
     """
-    model = model or prose_model(docs)
+    model = model or corpus_model(docs)
     rows = docs.select(F.struct(*carry).alias("document"), "text", "lang")
     scored = _with_base_rules(kneser_ney.with_perplexity(rows, model, _COUNTED))
     scored = checkpointed(scored.withColumn("text", F.xxhash64("text")), "quality-scores")

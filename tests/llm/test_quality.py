@@ -28,9 +28,10 @@ def plain_statistics(text):
 
 
 class PlainKneserNey:
-    def __init__(self, texts, order):
+    def __init__(self, texts, order, unknown=b""):
         self.order = order
-        level = Counter(gram for text in texts for gram in self.grams(text))
+        grams = (gram for text in texts for gram in self.grams(text))
+        level = Counter(gram for gram in grams if gram[-1] not in unknown)
         self.followers, self.discounts = defaultdict(dict), {}
         for length in range(order, 0, -1):
             for gram, count in level.items():
@@ -129,3 +130,11 @@ def test_odd_rows_each_get_a_verdict(spark):
     judged = quality.judge_quality(frame(spark, ODD_ROWS)).collect()
     assert bag(row.document for row in judged) == bag(row[:1] for row in ODD_ROWS)
     assert all(row.perplexity >= 1 and row.kept in (False, not row.base_failed) for row in judged)
+
+
+def test_every_document_is_counted_but_no_symbol_is_learned(spark):
+    texts = [prose(1, 60), " | ".join(prose(2, 60).split()), "### menu ###"]
+    docs = frame(spark, [(doc_id, text, "north") for doc_id, text in enumerate(texts)])
+    plain = PlainKneserNey(texts, kneser_ney.ORDER, quality.SYMBOLS.encode())
+    for row in kneser_ney.with_perplexity(docs, quality.corpus_model(docs)).collect():
+        assert row.perplexity == pytest.approx(plain.perplexity(row.text), rel=1e-5)
