@@ -24,9 +24,15 @@ from cupel.llm.packing import SEQUENCE_LENGTH
 from cupel.llm.tasks import Columns, map_blocks, share
 from cupel.llm.texts import Texts, binaries, bounds_of, lists, ranges, sum_by
 from cupel.llm.vocabulary import Encoder
+from cupel.operators.frames import input_bytes
 
 POOL_TOKENS = 1 << 23
 
+# A small partition leaves best fit little choice. So partitions are joined, without a shuffle,
+# until each has a stored byte for this many tokens of a pool.
+_POOL_TOKENS_PER_BYTE = 8
+_MAX_TASKS = 2**31 - 1
+
 # A sequence id is the number of its task, shifted by this many bits, plus a count within the task.
 _TASK_SHIFT = 33
 _TOKENS_PER_BATCH = 1 << 20
@@ -59,7 +65,8 @@ def pack_best_fit(
         raise ValueError("a sequence must have room for a token")
     pack = partial(_pack_partition, share(docs, encoder), length, pool_tokens)
     schema = _SEQUENCES.format(docs.select("doc_id").dtypes[0][1])
-    return map_blocks(docs.select("text", "doc_id"), pack, schema, MEMO_BLOCK_BYTES)
+    tasks = min(1 + input_bytes(docs) * _POOL_TOKENS_PER_BYTE // pool_tokens, _MAX_TASKS)
+    return map_blocks(docs.select("text", "doc_id").coalesce(tasks), pack, schema, MEMO_BLOCK_BYTES)
 
 
 def write_matrices(
