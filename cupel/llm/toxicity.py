@@ -83,7 +83,8 @@ class ToxicityModel(NamedTuple):
         np.maximum.at(scores, hits.texts, strengths)
         decisive = np.flatnonzero(strengths == scores[hits.texts])
         triggers[hits.texts[decisive]] = decisive
-        return scores, texts.slices(words, examples).take(pa.array(triggers, mask=triggers < 0))
+        spelled = texts.slices(words, examples).cast(pa.large_string())
+        return scores, spelled.take(pa.array(triggers, mask=triggers < 0))
 
 
 def fit(
