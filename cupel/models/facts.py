@@ -8,7 +8,7 @@ from cupel.functions.numbers import MONEY, amount_sum, cents, or_zero, percent
 from cupel.functions.rules import flag
 from cupel.models import rollups, vocabulary
 from cupel.operators.frames import union_all
-from cupel.operators.skew import keyed_like, spread_join, spread_lookup
+from cupel.operators.skew import distinct_count, keyed_like, spread_join, spread_lookup
 
 # An order's tally for a day has one bit for each known channel, and above them its number of rows.
 _CHANNEL_BITS = {channel: 1 << at for at, channel in enumerate(vocabulary.CHANNEL_COLUMNS)}
@@ -46,8 +46,9 @@ def fact_sales(
     `net_revenue` is cash: payments less refunds. `is_profitable` says that it is positive and
     knows nothing of costs. An order of an unknown customer has null customer columns.
     """
+    variety = distinct_count(items, "order_id", "product_id").alias("unique_products")
     order_rollups = (
-        rollups.item_totals_with_variety(items),
+        rollups.item_totals(items, variety),
         rollups.payment_totals(payments),
         rollups.shipment_totals(shipments),
     )

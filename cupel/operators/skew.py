@@ -85,12 +85,15 @@ def spread_join(
     return keyed_like(left, real)
 
 
-def gathered_by(rows: DataFrame, key: str) -> DataFrame:
-    """The rows dealt out by `key`, so that even distinct counts per key need no second shuffle.
+def distinct_count(rows: DataFrame, key: str, column: str) -> Column:
+    """Aggregate: the distinct non-null values of a column, for `rows` grouped by `key`.
 
-    If a key is hot they stay where they are, and the aggregate combines them before it shuffles.
+    A small set per key saves the second shuffle of a distinct count. The values of a hot key
+    mustn't meet in one task, so where there is one, that shuffle is paid for.
     """
-    return rows if _is_large(rows) and HotKeys.find(rows, key) else rows.repartition(key)
+    if _is_large(rows) and HotKeys.find(rows, key):
+        return F.count_distinct(column)
+    return F.size(F.collect_set(column)).cast("bigint")
 
 
 class HotKeys:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.operators.frames import repeat_rows, small_frame
-from cupel.operators.skew import HotKeys, gathered_by, keyed_like, spread_join, spread_lookup
+from cupel.operators.skew import HotKeys, distinct_count, keyed_like, spread_join, spread_lookup
 from cupel.scratch import checkpointed
 
 ROWS = 9000
@@ -51,10 +51,11 @@ def test_a_hot_key_that_was_filtered_out_on_the_right_leaves_orphans(facts, side
     assert Counter(spread_join(side, "key", right).collect()) == Counter(plain.collect())
 
 
-def test_rows_are_gathered_by_a_key_only_if_none_is_hot(facts, as_if_large):
-    even = facts.where("value = 1")
-    assert gathered_by(facts, "key") is facts
-    assert gathered_by(even, "key").sameSemantics(even.repartition("key"))
+def test_distinct_values_are_gathered_only_if_no_key_is_hot(facts, as_if_large):
+    for rows, gathers in ((facts, False), (facts.where("value = 1"), True)):
+        counted = distinct_count(rows, "key", "value")
+        assert ("collect_set" in str(counted)) == gathers
+        assert rows.groupBy("key").agg(counted).drop("key").distinct().collect() == [(1,)]
 
 
 def test_only_hot_keys_are_sliced(facts, as_if_large):
