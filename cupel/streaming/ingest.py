@@ -38,9 +38,10 @@ def start_ingest(
     taken = Notes(spark, f"{checkpoint}/hidden_files")
 
     def load_batch(batch):
-        _load_in_lots(landing, warehouse, batch.rows.dropna(subset="feed").collect(), batch.label)
+        visible = [LandingFile(*row) for row in batch.rows.dropna(subset="feed").collect()]
+        load_files(landing, warehouse, visible, batch.label)
         if hidden := _claim_hidden(landing, taken, batch.label):
-            files = landing.routed(hidden).collect()
+            files = landing.routed(hidden).dropna(subset="feed").collect()
             _load_in_lots(landing, warehouse, files, f"{batch.label}-hidden")
 
     # Spark doesn't see a hidden file arrive, so one empty row per trigger forces a look for them.

@@ -122,3 +122,17 @@ def test_governance_works_before_every_feed_has_arrived(spark, tmp_path):
     assert cupel(tmp_path, "publish", "governance") == 0
     reconciled = Warehouse(spark, str(tmp_path / "warehouse")).report("layer_reconciliation").read()
     assert ("ORDERS", 1, 0, 0, "No") in reconciled.collect()
+
+
+def test_a_restatement_keeps_configured_descriptions(spark, extracts, tmp_path):
+    extract, config = extracts / "sf0.001", tmp_path / "descriptions.json"
+    config.write_text(json.dumps([{"model": "fact_sales", "description": "A sale."}]))
+    states = [extract / f"bronze_{name}.parquet" for name in ("orders", "orders_prior")]
+    common = ("--extract", extract, "--as-of", shop.AS_OF)
+    assert cupel(tmp_path, "describe", "--config", config, *common) == 0
+    assert cupel(tmp_path, "restate", *states, *common) == 0
+    assert cupel(tmp_path, "publish", "dictionary") == 0
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    figures = warehouse.report("restatement").read().where("model = 'fact_sales'").first()
+    entry = ("gold", "fact_sales", "*", None, None, figures.rows_after, "A sale.")
+    assert entry in warehouse.report("data_dictionary").read().collect()
