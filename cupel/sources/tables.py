@@ -183,9 +183,10 @@ class SnapshotTable:
         """Whether a version was written under that label."""
         return label in self.labels()
 
-    def location(self) -> str | None:
-        """The folder of the newest full copy, for other Parquet readers; None without one."""
-        copies = [version for version in self._versions() if not version.is_patch]
+    def location(self, label: str | None = None) -> str | None:
+        """For other Parquet readers, the newest full copy or the one of that label, if any."""
+        wanted = (version for version in self._versions() if label in (None, version.label))
+        copies = [version for version in wanted if not version.is_patch]
         return self._folder.path_to(copies[-1].name) if copies else None
 
     def replace(self, rows: DataFrame, label: str) -> None:

@@ -105,3 +105,12 @@ def test_scratch_storage_is_never_a_local_folder_on_a_cluster():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+def test_an_older_copy_is_located_by_its_label(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path))
+    table.replace(spark.range(1), "older")
+    table.replace(spark.range(2), "newer")
+    places = table.location("older"), table.location()
+    assert [spark.read.parquet(place).count() for place in places] == [1, 2]
+    assert table.location("unknown") is None
