@@ -18,19 +18,20 @@ class Sample(NamedTuple):
 
 
 def balanced_sample(rows: DataFrame, label: str, max_rows: int) -> Sample:
-    """At most `max_rows` of the rows with a label, about equally many for each label.
+    """At most `max_rows` different rows with a label, about equally many for each label.
 
-    A rare label keeps all its rows. Rows are drawn by a hash of their values, so partitioning,
-    row order and retries don't change the sample.
+    A rare label keeps all its rows, and copies of a row count once, so that a heap of them can't
+    crowd out the rest. Rows are drawn by a hash of their values, so partitioning, row order and
+    retries don't change the sample.
     """
-    labelled = rows.where(F.col(label).isNotNull())
-    counts = dict(labelled.groupBy(label).count().limit(MAX_CLASSES + 1).collect())
+    labelled, lot = rows.where(F.col(label).isNotNull()), F.xxhash64(*rows.columns)
+    different = labelled.groupBy(label).agg(F.approx_count_distinct(lot))
+    counts = dict(different.limit(MAX_CLASSES + 1).collect())
     if len(counts) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} values")
     if not counts:
         return Sample(labelled, {})
     shares = {value: min(1.0, max_rows / len(counts) / count) for value, count in counts.items()}
     share = F.create_map(*(F.lit(part) for pair in shares.items() for part in pair))[F.col(label)]
-    lot = F.xxhash64(*rows.columns)
-    drawn = labelled.where(F.pmod(lot, F.lit(_LOTS)) < share * _LOTS)
+    drawn = labelled.where(F.pmod(lot, F.lit(_LOTS)) < share * _LOTS).distinct()
     return Sample(drawn.orderBy(lot).limit(max_rows), shares)

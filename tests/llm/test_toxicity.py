@@ -90,3 +90,11 @@ def test_a_sample_is_bounded_keeps_a_rare_label_and_ignores_partitioning(spark):
     one, other = (balanced_sample(rows.repartition(n), "toxic", 200).rows.collect() for n in (1, 7))
     assert bag(one) == bag(other)
     assert 80 < len(one) <= 200 and sum(row.toxic for row in one) == 20
+
+
+def test_heaps_of_copies_do_not_change_a_sample(spark):
+    rows = spark.range(1000).selectExpr("id", "int(id % 2) AS toxic")
+    copies = spark.range(50_000).selectExpr("id % 20 * 2 AS id", "0 AS toxic")
+    plain, heaped = (balanced_sample(each, "toxic", 300) for each in (rows, rows.union(copies)))
+    assert bag(heaped.rows.collect()) == bag(plain.rows.collect())
+    assert heaped.shares == plain.shares
