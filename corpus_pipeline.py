@@ -4,6 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 input tables. All but the last return documents again.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +16,10 @@ from cupel.llm.quality import drop_low_quality
 from cupel.llm.queries import END_OF_DOCUMENT, read_table
 from cupel.llm.repeats import remove_repeats
 from cupel.llm.simhash import drop_near_duplicates
+from cupel.llm.stages import store_stages
 from cupel.llm.vocabulary import Encoder, Vocabulary
 from cupel.scratch import checkpointed
+from cupel.session import build_session
 
 # Fifty words have about this many bytes, so any repeated passage of more words than that is cut.
 MIN_PASSAGE_BYTES = 256
@@ -67,3 +72,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = checkpointed(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Apply all stages and keep their results. Started again, it skips the finished ones."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder that gets a table for each stage")
+    parser.add_argument("--revision", default="", help="a new value makes all stages run again")
+    options = parser.parse_args(arguments)
+    stored = store_stages(
+        build_session(), STAGES, options.corpus, options.output, ["benchmark"], options.revision
+    )
+    for name, location, rows, reused in stored:
+        print(f"{name:<26}{rows:>16,} rows  {'reused' if reused else 'computed':<10}{location}")
+
+
+if __name__ == "__main__":
+    main()
