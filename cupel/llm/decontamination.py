@@ -7,7 +7,8 @@ the documents (Xiao et al., "Efficient similarity joins for near duplicate detec
 Bounds on length and position discard pairs that can't fit, and the rest are compared word by word.
 
 A Bloom filter of the prefix shingles keeps nearly all of the corpus out of the join. It has a
-bounded size and only ever lets too much through, so the benchmark may be of any size.
+bounded size and only ever lets too much through, so the benchmark may be of any size. A window that
+many items share, such as the wording of a template, is joined and compared only once.
 """
 
 from collections.abc import Iterator
@@ -50,26 +51,17 @@ def find_contamination(
     occurrence, and `item_ids` the distinct items that occur. A null text has no words, and an item
     with a null id hits words but isn't listed.
     """
-    if window < 1 or not 0 < containment <= 1:
-        raise ValueError("the window must have a word, and containment lie above 0 and up to 1")
     windows = _windows(benchmark, window)
-    spans = [span for (span,) in windows.select("span").distinct().collect()]
-    prefixes = _prefixes(windows, docs, spans, containment)
-    wanted = share(docs, BloomFilter.of(prefixes.select("shingle")))
-    scanned = map_blocks(
-        docs.select("text", "doc_id", row_key()),
-        partial(_probe, wanted, spans, window),
-        _PROBES.format(docs.select("doc_id").dtypes[0][1]),
-    )
-    scanned = checkpointed(scanned, "probes")
-
-    occurrences = _verify(scanned.where(F.col("shingle").isNotNull()), prefixes, window)
-    hits = occurrences.groupBy("row_key").agg(
-        F.collect_set(F.struct("first", "last")).alias("places"),
+    documents, occurrences = _search(docs, windows, window, containment)
+    occurrences = checkpointed(occurrences, "occurrences")
+    quoted = occurrences.select("row_key", "phrase").distinct()
+    sources = quoted.join(windows.select("phrase", "item_id").distinct(), "phrase")
+    findings = occurrences.unionByName(sources, allowMissingColumns=True)
+    hits = findings.groupBy("row_key").agg(
+        F.collect_set("place").alias("places"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     covered = F.flatten(F.transform("places", lambda at: F.sequence(at["first"], at["last"])))
-    documents = scanned.where(F.col("shingle").isNull()).select("doc_id", "row_key", "n_words")
     return documents.join(checkpointed(hits, "hits"), "row_key", "left").select(
         *documents.columns,
         F.coalesce(F.sort_array(F.array_distinct(covered)), F.array()).alias("hit_words"),
@@ -81,12 +73,33 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, containment: float = 1.0
 ) -> DataFrame:
     """The rows in which no window of the benchmark occurs, with all their columns."""
-    found = find_contamination(docs, benchmark, window, containment).where(F.size("hit_words") > 0)
-    return without(docs, checkpointed(found.select("row_key").distinct(), "contaminated"))
+    _, occurrences = _search(docs, _windows(benchmark, window), window, containment)
+    return without(docs, checkpointed(occurrences.select("row_key").distinct(), "contaminated"))
+
+
+def _search(
+    docs: DataFrame, windows: DataFrame, window: int, containment: float
+) -> tuple[DataFrame, DataFrame]:
+    """`doc_id`, `row_key` and `n_words` of all documents, and the occurrences of the windows."""
+    if not 0 < containment <= 1:
+        raise ValueError("containment must lie above 0 and up to 1")
+    spans = [span for (span,) in windows.select("span").distinct().collect()]
+    prefixes = _prefixes(windows, docs, spans, containment)
+    wanted = share(docs, BloomFilter.of(prefixes.select("shingle")))
+    scanned = map_blocks(
+        docs.select("text", "doc_id", row_key()),
+        partial(_probe, wanted, spans, window),
+        _PROBES.format(docs.select("doc_id").dtypes[0][1]),
+    )
+    scanned, is_probe = checkpointed(scanned, "probes"), F.col("shingle").isNotNull()
+    documents = scanned.where(~is_probe).select("doc_id", "row_key", "n_words")
+    return documents, _verify(scanned.where(is_probe), prefixes, window)
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The items' windows, numbered, with the `span` of their shingles in words."""
+    """The items' windows, with their words as one `phrase` and the `span` of their shingles."""
+    if window < 1:
+        raise ValueError("a window must have a word")
 
     def cut(blocks):
         for column, item_ids in blocks:
@@ -107,7 +120,7 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.select("text", "item_id")
     windows = map_blocks(items, cut, _WINDOWS.format(items.dtypes[1][1])).withColumns(
         {
-            "window_no": F.monotonically_increasing_id(),
+            "phrase": F.array_join(F.col("words").cast("array<string>"), " "),
             "span": F.size("words") - F.size("shingles") + 1,
         }
     )
@@ -117,9 +130,10 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
 def _prefixes(
     windows: DataFrame, docs: DataFrame, spans: list[int], containment: float
 ) -> DataFrame:
-    """For each window its rarest shingles, so many that every occurrence has one of them."""
-    members = windows.select("*", F.posexplode("shingles").alias("offset", "shingle"))
-    known = share(docs, BloomFilter.of(members.select("shingle")))
+    """For each phrase its rarest shingles, so many that every occurrence has one of them."""
+    phrases = windows.drop("item_id").distinct()
+    members = phrases.select("*", F.posexplode("shingles").alias("offset", "shingle"))
+    known = share(docs, BloomFilter.of(windows.select(F.explode("shingles"))))
 
     def benchmark_shingles(column):
         _, words, hashes = _words(column)
@@ -127,7 +141,7 @@ def _prefixes(
 
     frequencies = count_values(docs.select("text"), benchmark_shingles)
     frequencies = frequencies.select(F.col("value").alias("shingle"), "count")
-    rarest_first = Window.partitionBy("window_no").orderBy(F.asc_nulls_first("count"), "offset")
+    rarest_first = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
     size = F.size("shingles")
     ranked = members.join(frequencies, "shingle", "left").withColumns(
         {
@@ -136,7 +150,7 @@ def _prefixes(
         }
     )
     prefixes = ranked.where(F.col("rank") <= size - F.col("needed") + 1)
-    kept = prefixes.select("shingle", "offset", "item_id", "words", "span", "needed")
+    kept = prefixes.select("shingle", "offset", "phrase", "words", "span", "needed")
     return checkpointed(kept, "benchmark-prefixes")
 
 
@@ -160,7 +174,7 @@ def _probe(
 
 
 def _verify(probes: DataFrame, prefixes: DataFrame, window: int) -> DataFrame:
-    """`row_key`, `item_id` and the `first` and `last` word of every occurrence of a window."""
+    """`row_key`, `phrase` and the `place`, from first to last word, of every occurrence."""
     size, span = F.size("words"), F.col("span")
     first = F.col("position") - F.col("offset")
     long_enough = F.col("n_words") >= size
@@ -173,9 +187,8 @@ def _verify(probes: DataFrame, prefixes: DataFrame, window: int) -> DataFrame:
         return found == F.slice("words", offset + 1, span)
 
     shared = F.size(F.filter(F.sequence(F.lit(0), size - span), is_shared))
-    return candidates.where(shared >= F.col("needed")).select(
-        "row_key", "item_id", first.alias("first"), (first + size - 1).alias("last")
-    )
+    place = F.struct(first.alias("first"), (first + size - 1).alias("last")).alias("place")
+    return candidates.where(shared >= F.col("needed")).select("row_key", "phrase", place)
 
 
 def _words(column: pa.Array) -> tuple[Texts, Spans, np.ndarray]:

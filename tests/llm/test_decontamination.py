@@ -72,3 +72,11 @@ def test_ten_words_in_a_row_drop_a_document_and_nine_do_not(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     kept = drop_contaminated(frame(spark, ODD_ROWS), small_frame(spark, [], ITEMS))
     assert bag(kept.collect()) == bag(ODD_ROWS)
+
+
+def test_a_window_that_many_items_repeat_is_compared_once(spark):
+    # Every window of every item against every place would be over a billion comparisons.
+    items = small_frame(spark, [(n, "la " * 200) for n in range(300)], ITEMS)
+    docs = frame(spark, [(1, f"intro {'la ' * 20_000}end", None), (2, "la " * 9, None)])
+    found = find_contamination(docs, items).drop("row_key").collect()
+    assert bag(found) == [(1, 20_002, [*range(1, 20_001)], [*range(300)]), (2, 9, [], [])]
