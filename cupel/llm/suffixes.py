@@ -10,6 +10,9 @@ The bytes of a suffix that lie in every window that could have picked it are its
 suffixes with the same core need to meet. If a great many different ones do, as at the edge of a
 passage that a third of all documents quote, the core is *hot*. Its windows are then shared out
 among several closer anchors, whose longer cores tell them apart, and so on down to single windows.
+
+Text with a short period, such as a long rule of dashes, has an anchor in every period. These are
+twins: they carry the same bytes. So one in each window's length is enough to cover them all.
 """
 
 from bisect import bisect_left
@@ -30,6 +33,9 @@ Anchor = tuple[int, int, int]
 # A suffix's payload is its document's row key, its position there, and then the bytes before it.
 _ROW_KEY, _PLACE = 16, 20
 
+# Evenly spaced anchors are tested for a period once a stretch has this many with one spacing.
+_PERIODIC_ANCHORS = 16
+
 _ANCHORS_PER_SPLIT = 4
 _POSITION_BITS = 24
 _WINDOWS_AT_ONCE = 1 << 16
@@ -55,7 +61,7 @@ class Suffixes:
         return key[: self.core_sizes[key[0]]]
 
     def anchors(self, texts: Texts) -> Iterator[tuple[int, Anchor]]:
-        """The anchors of all windows, each after the number of its text."""
+        """The anchors of all windows but needless twins, each after the number of its text."""
         for offset in range(0, len(texts.raw) - self.length + 1, _WINDOWS_AT_ONCE):
             stretch = texts.raw[offset : offset + _WINDOWS_AT_ONCE + self.length - 1]
             picks = self._picks(stretch)
@@ -66,7 +72,7 @@ class Suffixes:
             lasts = np.append(firsts[1:], offset + len(picks)) - 1
             lasts = np.minimum(lasts, texts.bounds[owners + 1] - self.length)
             found = np.column_stack([owners, offset + picks[firsts - offset], firsts, lasts])
-            for owner, *anchor in found[firsts <= lasts].tolist():
+            for owner, *anchor in self._thinned(texts.data, found[firsts <= lasts]).tolist():
                 yield owner, anchor
 
     def entries(self, texts: Texts, row_keys: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
@@ -120,6 +126,24 @@ class Suffixes:
             if closer - reach < last:
                 yield closer, max(first, closer - reach + 1), min(last, closer)
 
+    def _thinned(self, data: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """Of each chain of twins among rows of text and anchor: its ends, and enough to span it."""
+        steps = np.diff(found, axis=0)
+        is_shifted = (steps[:, 0] == 0) & (steps[:, 1:] == steps[:, 1:2]).all(axis=1)
+        shifts = np.where(is_shifted, steps[:, 1], 0)
+        periods = np.flatnonzero(np.bincount(shifts[is_shifted]) >= _PERIODIC_ANCHORS)
+        if not len(periods):
+            return found
+        starts, ends = found[:, 2] - found[0, 2], found[:, 3] - found[0, 2] + self.length
+        stretch, has_twin_next = data[found[0, 2] :][: ends[-1]], np.zeros(len(shifts), bool)
+        for period in periods:
+            breaks = np.flatnonzero(stretch[:-period] != stretch[period:])
+            own = np.flatnonzero(shifts == period)
+            has_twin_next[own] = breaks.searchsorted(starts[own]) == breaks.searchsorted(ends[own])
+        begins_a_length = np.diff(starts // self.length)[:-1] > 0
+        needless = has_twin_next[:-1] & has_twin_next[1:] & ~begins_a_length
+        return np.delete(found, 1 + np.flatnonzero(needless), axis=0)
+
     def _picks(self, raw: bytes) -> np.ndarray:
         """The position that each window picks: the leftmost of those with the least hash."""
         reach, readable = self.reaches[0], self.core_sizes[0] - 1

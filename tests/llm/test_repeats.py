@@ -32,6 +32,13 @@ def covered(ranges):
     return {position for start, end in ranges for position in range(start, end)}
 
 
+def sparse_cover(suffixes, block):
+    keys, marks = [bytes([number]) * 16 for number in range(len(block))], []
+    run = sorted_runs.sorted_run(suffixes.entries(block, keys))
+    marks += list(suffixes.repeats(without_twins(run, marks)))
+    return [covered(mark[1:] for mark in marks if mark[0] == key) for key in keys]
+
+
 @many_examples
 @given(st.lists(st.lists(st.text("ab", max_size=40).map(str.encode)), max_size=9))
 def test_merging_coded_runs_sorts_them_and_knows_the_common_prefixes(keys):
@@ -65,11 +72,27 @@ def test_sparse_suffixes_cover_exactly_the_repeats_whatever_is_hot(length, draw,
         anchors = [anchor for _, anchor in suffixes.anchors(block)]
         cores = {core for anchor in anchors for core, _ in suffixes.divisible(block.raw, anchor)}
         suffixes = Suffixes(length, [core for core in cores if sum(core) % 4])
-    keys, marks = [bytes([number]) * 16 for number in range(6)], []
-    run = sorted_runs.sorted_run(suffixes.entries(block, keys))
-    marks += list(suffixes.repeats(without_twins(run, marks)))
-    found = [covered(mark[1:] for mark in marks if mark[0] == key) for key in keys]
-    assert found == plain_cover(texts, length)
+    assert sparse_cover(suffixes, block) == plain_cover(texts, length)
+
+
+@many_examples
+@given(st.integers(1, 60), st.randoms(use_true_random=False))
+def test_periodic_stretches_are_covered_exactly_up_to_their_edges(length, draw):
+    units = ["".join(draw.choices("abc", k=draw.randint(1, 7))) for _ in range(3)]
+
+    def stretch():
+        return (draw.choice(units) * 300)[draw.randint(0, 7) : draw.randint(0, 300)]
+
+    texts = [draw.choice(["", "x", "yz"]).join(stretch() for _ in range(3)) for _ in range(3)]
+    assert sparse_cover(Suffixes(length), Texts.of(pa.array(texts))) == plain_cover(texts, length)
+
+
+@pytest.mark.parametrize("unit", ["=", "ha ", "buy now! "])
+def test_periodic_text_needs_no_more_suffixes_than_prose(unit):
+    text = f"<{unit * (150_000 // len(unit))}>"
+    block, suffixes = Texts.of(pa.array([text])), Suffixes(400)
+    assert len(list(suffixes.anchors(block))) < len(text) / 170
+    assert sparse_cover(suffixes, block) == [set(range(1, len(text) - 1))]
 
 
 def quoting_documents(count, passage):
