@@ -8,6 +8,7 @@ A log probability is stored as a sum. Each known context adds the log of its bac
 known n-gram adds what it gains over backing off, and unknown ones add nothing. The entries are
 kept under their hashes in sorted arrays. Being a sum, a score can be taken in parts: tasks search
 the arrays for the most used entries, and a join supplies any that didn't fit into the broadcast.
+A text asks the join for each of those once, and a Bloom filter spares it the ones that don't exist.
 """
 
 import math
@@ -20,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.llm.lookups import BloomFilter
 from cupel.llm.tasks import Annotation, annotate_together, count_values, share, unused_name
 from cupel.llm.texts import Texts, bounds_of, eight_bytes, lists, numbered, ranges, sum_by
 from cupel.operators.frames import union_all
@@ -45,11 +47,11 @@ _BLOCK_BYTES = 1 << 22
 
 
 class HashArrays(NamedTuple):
-    """Sorted hashes with their weights. `complete` says that the model has no other entries."""
+    """Sorted hashes with their weights. `elsewhere` screens for the model's other entries."""
 
     keys: np.ndarray
     weights: np.ndarray
-    complete: bool
+    elsewhere: BloomFilter | None
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weight of each key, 0 if it is absent, and whether it is present."""
@@ -85,13 +87,14 @@ def fit(
         raise ValueError(f"the order must lie between 1 and {MAX_ORDER}")
     counts = _adjusted_counts(docs, order, unknown)
     entries = checkpointed(_entries(_discounted(counts), order), "ngrams")
-    overflow = None
+    overflow = elsewhere = None
     if (surplus := entries.count() - max_broadcast) > 0:
         (uses,) = Distribution(entries, "uses").values_at([surplus - 1])
         overflow = entries.where(F.col("uses") <= uses).select("key", "weight")
+        elsewhere = BloomFilter.of(overflow.select("key"))
         entries = entries.where(F.col("uses") > uses)
     table = entries.select("key", "weight").toArrow().sort_by("key")
-    arrays = HashArrays(table["key"].to_numpy(), table["weight"].to_numpy(), overflow is None)
+    arrays = HashArrays(table["key"].to_numpy(), table["weight"].to_numpy(), elsewhere)
     return KneserNeyModel(order, share(docs, arrays), overflow)
 
 
@@ -105,7 +108,7 @@ def with_perplexity(docs: DataFrame, model: KneserNeyModel, *alongside: Annotati
     scores = Annotation(
         ["text", F.xxhash64("lang")],
         lambda texts, languages: _log_probabilities(texts, languages, order, arrays.value),
-        f"{total} double, {absent} array<long>",
+        f"{total} double, {absent} array<struct<key: long, times: long>>",
         _BLOCK_BYTES,
     )
     scored = annotate_together(docs, scores, *alongside)
@@ -226,9 +229,9 @@ def _xxhash64(values: np.ndarray) -> np.ndarray:
 def _log_probabilities(
     column: pa.Array, languages: pa.Array, order: int, arrays: HashArrays
 ) -> tuple[np.ndarray, pa.Array]:
-    """Per text, the sum of the weights in the arrays and the keys left to look up elsewhere."""
+    """Per text, the sum of the weights in the arrays and the counted keys left to look up."""
     totals = np.zeros(len(column))
-    open_rows, open_keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    requests = [np.zeros((3, 0), np.int64)]
     for language, grams, rows, bounds in _ngrams(column, languages, order):
         codes, distinct = numbered(grams)
         sums = np.full(len(distinct), math.log(UNIFORM))
@@ -239,13 +242,15 @@ def _log_probabilities(
                 keys = _keys(values.to_numpy(), length, is_context, language)
                 weights, present = arrays.find(keys)
                 sums += weights[places]
-                if not arrays.complete and not present.all():
-                    positions = np.flatnonzero(~present[places][codes])
-                    open_rows.append(rows[np.searchsorted(bounds, positions, "right") - 1])
-                    open_keys.append(keys[places[codes[positions]]])
+                if arrays.elsewhere is not None:
+                    is_open = ~present & arrays.elsewhere.may_hold(keys)
+                    at = np.flatnonzero(is_open[places][codes])
+                    owners = rows[np.searchsorted(bounds, at, "right") - 1]
+                    pairs, times = np.unique(owners << 32 | places[codes[at]], return_counts=True)
+                    requests.append(np.stack([pairs >> 32, keys[pairs & 0xFFFFFFFF], times]))
         totals[rows] += sum_by(sums.take(codes), bounds)
-    owners = np.concatenate(open_rows)
-    by_row = np.concatenate(open_keys)[np.argsort(owners, kind="stable")]
+    owners, keys, times = np.hstack(requests)
+    by_row = pa.StructArray.from_arrays([keys, times], ["key", "times"]).take(np.argsort(owners))
     return totals, lists(by_row, bounds_of(np.bincount(owners, minlength=len(column))))
 
 
@@ -253,8 +258,9 @@ def _add_overflow(scored: DataFrame, total: str, absent: str, overflow: DataFram
     """Add to `total` the stored weights of the `absent` keys."""
     row, rest = unused_name(), unused_name()
     stored = checkpointed(scored.withColumn(row, F.monotonically_increasing_id()), "scores")
-    wanted = stored.select(row, F.explode(absent).alias("key"))
-    found = wanted.join(overflow, "key").groupBy(row).agg(F.sum("weight").alias(rest))
+    weighted = spread_lookup(stored.select(row, F.inline(absent)), "key", overflow, how="inner")
+    gain = F.col("times") * F.col("weight").cast("double")
+    found = weighted.groupBy(row).agg(F.sum(gain).alias(rest))
     is_open = F.size(absent) > 0
     completed = stored.where(is_open).join(found, row, "left")
     rows = completed.unionByName(stored.where(~is_open), allowMissingColumns=True)

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from cupel.llm import kneser_ney, quality
@@ -102,6 +103,27 @@ def test_perplexity_matches_the_textbook_wherever_entries_are_kept(spark, order,
         assert row.perplexity == pytest.approx(plain.perplexity(row.text), rel=1e-5)
 
 
+def test_a_stored_entry_is_asked_for_once_per_text_even_when_it_is_hot(spark, as_if_large):
+    learned = [prose(seed, 60) for seed in range(6)] + ["qxqz"]
+    docs = frame(spark, [(doc_id, text, "north") for doc_id, text in enumerate(learned)])
+    model = kneser_ney.fit(docs, order=3, max_broadcast=200, unknown=b"#")
+    filler = "qxqz#" * 2_000
+
+    language = docs.selectExpr("xxhash64(lang)").first()[0]
+    _, asked = kneser_ney._log_probabilities(
+        pa.array([filler]), pa.array([language]), model.order, model.arrays.value
+    )
+    keys, times = (column.to_pylist() for column in asked.flatten().flatten())
+    assert len(keys) == len(set(keys)) and max(times) >= 2_000
+
+    texts = [filler[:500]] * 60 + learned + [None, "#"]
+    rows = frame(spark, [(doc_id, text, "north") for doc_id, text in enumerate(texts)])
+    plain = PlainKneserNey(learned, model.order, b"#")
+    scored = kneser_ney.with_perplexity(rows, model).orderBy("doc_id").collect()
+    expected = [plain.perplexity(text) for text in texts]
+    assert [row.perplexity for row in scored] == pytest.approx(expected, rel=1e-5)
+
+
 def test_the_textbook_model_is_a_distribution():
     plain = PlainKneserNey([prose(1, 200)], 3)
     for context in (b"ka", b"zk", b"zz"):
