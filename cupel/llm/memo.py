@@ -29,22 +29,34 @@ class Memo:
         self._uses = np.zeros(0, np.int64)
 
     def __call__(self, keys: pa.Array) -> pa.Array:
-        known = len(self._keys)
-        codes, self._keys = numbered(pa.concat_arrays([self._keys, keys]))
-        values = [self._values]
-        for start in range(known, len(self._keys), _COMPUTED_AT_ONCE):
-            fresh = self._keys[start : start + _COMPUTED_AT_ONCE].to_numpy(zero_copy_only=False)
-            values.append(self._compute([key.decode(errors="replace") for key in fresh]))
-        self._values = pa.concat_arrays(values)
-        results = self._values.take(codes[known:])
-
-        uses = np.bincount(codes[known:], minlength=len(self._keys))
-        uses[:known] += self._uses
-        self._uses = uses
+        codes, distinct = numbered(keys)
+        places = self._places_of(distinct)
+        fresh = np.flatnonzero(places < 0)
+        places[fresh] = len(self._keys) + np.arange(len(fresh))
+        self._learn(distinct.take(fresh))
+        results = self._values.take(places).take(codes)
+
+        self._uses[places] += np.bincount(codes)
         if max(len(self._keys), self._keys.nbytes // LONGEST_KEY_BYTES) > self._capacity:
             self._forget_rare()
         return results
 
+    def _places_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where each key is remembered, or -1. Only these few keys are put into a hash table."""
+        asked = pc.index_in(self._keys, distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked >= 0)
+        places = np.full(len(distinct), -1)
+        places[asked[known]] = known
+        return places
+
+    def _learn(self, keys: pa.Array) -> None:
+        values = [self._values]
+        for start in range(0, len(keys), _COMPUTED_AT_ONCE):
+            lot = keys[start : start + _COMPUTED_AT_ONCE].to_numpy(zero_copy_only=False)
+            values.append(self._compute([key.decode(errors="replace") for key in lot]))
+        self._keys, self._values = pa.concat_arrays([self._keys, keys]), pa.concat_arrays(values)
+        self._uses = np.pad(self._uses, (0, len(keys)))
+
     def _forget_rare(self) -> None:
         short = np.flatnonzero(pc.binary_length(self._keys).to_numpy() <= LONGEST_KEY_BYTES)
         kept = short[np.argsort(self._uses[short], kind="stable")[-(self._capacity * 2 // 3) :]]
