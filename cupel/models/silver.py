@@ -72,7 +72,7 @@ def stg_order_items(order_items: DataFrame, products: DataFrame) -> DataFrame:
     # A gross too large for 64 bits comes out null, and any discount on it does round to 0%.
     gross_cents = F.try_multiply(quantity, cents("unit_price"))
     costs = keyed_like(products, products.select("product_id", "cost_price"))
-    return spread_join(keyed_like(order_items, lines), "product_id", costs).select(
+    return spread_join(keyed_like(order_items, lines), "product_id", costs, sized=True).select(
         "order_item_id",
         "order_id",
         "product_id",
@@ -120,7 +120,7 @@ def stg_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
     groups = {group: method.isin(*methods) for group, methods in vocabulary.METHOD_GROUPS.items()}
     cleaned = keyed_like(payments, clean_payments(payments))
     order_dates = keyed_like(orders, orders.select("order_id", "order_date"))
-    return spread_join(cleaned, "order_id", order_dates).select(
+    return spread_join(cleaned, "order_id", order_dates, sized=True).select(
         "payment_id",
         "order_id",
         "payment_method",

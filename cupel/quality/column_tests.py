@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cupel.functions.rules import all_present
 from cupel.models.layers import JOINED_MODELS, MODEL_KEYS
 from cupel.operators.frames import union_all
-from cupel.operators.skew import spread_lookup
+from cupel.operators.skew import keyed_like, spread_lookup, value_counts
 from cupel.quality import measures
 from cupel.quality.measures import Measure, Tables
 from cupel.scratch import checkpointed
@@ -138,11 +138,14 @@ def relationship_violations(models: Tables, tests: Sequence[ColumnTest]) -> Data
     """The rows that fail a `Relationship` test: their own id and the key that is missing."""
 
     def violations(test):
-        children = models[test.model].select(MODEL_KEYS[test.model], test.column)
-        referring = children.toDF("record_id", "missing_key").dropna(subset="missing_key")
-        known = models[test.parent].select(F.col(MODEL_KEYS[test.parent]).alias("missing_key"))
-        orphans = spread_lookup(referring, "missing_key", known.distinct(), how="left_anti")
-        return orphans.select(*_labels(test), "record_id", "missing_key")
+        children, key = models[test.model], test.column
+        ids = children.select(F.col(MODEL_KEYS[test.model]).alias("record_id"), key)
+        referring = keyed_like(children, ids.dropna(subset=key))
+        counts = value_counts(models[test.parent], MODEL_KEYS[test.parent]).toDF(key, "count")
+        known = counts.select(key, F.lit(True).alias("_known"))
+        # Spark would move an anti join ahead of the shuffle that sizes its tasks.
+        orphans = spread_lookup(referring, key, known, sized=True).where(F.isnull("_known"))
+        return orphans.select(*_labels(test), "record_id", F.col(key).alias("missing_key"))
 
     return union_all(violations(test) for test in tests if isinstance(test, Relationship))
 

@@ -72,6 +72,50 @@ def layers(spark: SparkSession, **changes: list[dict]) -> Layers:
     return Layers.over(bronze(spark, **changes), AS_OF)
 
 
+def write_extract(spark: SparkSession, folder: Path) -> str:
+    """Store 200 orders with a hot customer and product, and repeated, null and unknown ids."""
+
+    def ids(count):
+        return [*range(count), 1, 2, None]
+
+    def mostly_one(at, others):
+        return 1 if at % 3 == 0 else at % others
+
+    changes = {
+        "customers": [
+            {"customer_id": key, "email": f"c{at % 58}@example.com", "state": f"s{at % 7}"}
+            for at, key in enumerate(ids(60))
+        ],
+        "products": [
+            {"product_id": key, "cost_price": f"{at}.25"} for at, key in enumerate(ids(40))
+        ],
+        "orders": [
+            {
+                "order_id": key,
+                "customer_id": mostly_one(at, 64),
+                "order_date": f"2024-06-{1 + at % 9:02d}" if at % 50 else None,
+                "status": ("completed", "returned", "cancelled", None)[at % 4],
+                "total_amount": f"{at * 31 - 20}.10",
+            }
+            for at, key in enumerate([*ids(200), 5, 6])
+        ],
+        "order_items": [
+            {
+                "order_item_id": key,
+                "order_id": at % 204 if at % 97 else None,
+                "product_id": mostly_one(at, 44) if at % 89 else None,
+                "quantity": 1 + at % 5,
+            }
+            for at, key in enumerate(ids(500))
+        ],
+        "payments": [{"payment_id": key, "order_id": at % 203} for at, key in enumerate(ids(250))],
+        "shipments": [{"shipment_id": key, "order_id": at} for at, key in enumerate(ids(202))],
+    }
+    for feed, rows in bronze(spark, **changes).items():
+        rows.coalesce(2).write.parquet(str(folder / f"bronze_{feed}.parquet"))
+    return str(folder)
+
+
 def append(warehouse: Warehouse, label: str, **changes: list[dict]) -> None:
     """Add rows to the named bronze tables of a warehouse."""
     for feed, rows in changes.items():
