@@ -102,8 +102,13 @@ def run_tests(models: Tables, tests: Sequence[ColumnTest]) -> DataFrame:
 
 def unique_violations(models: Tables, tests: Sequence[ColumnTest]) -> DataFrame:
     """The values that fail a `Unique` test, with their number of rows."""
-    repeated = F.col("value").isNotNull() & (F.col("occurrences") > 1)
-    return union_all(_values(models, test, repeated) for test in tests if isinstance(test, Unique))
+
+    def violations(test):
+        values = value_counts(models[test.model], test.column).toDF("value", "occurrences")
+        repeated = values.where(F.col("occurrences") > 1)
+        return repeated.select(*_labels(test), F.col("value").cast("string"), "occurrences")
+
+    return union_all(violations(test) for test in tests if isinstance(test, Unique))
 
 
 def accepted_values_violations(models: Tables, tests: Sequence[ColumnTest]) -> DataFrame:

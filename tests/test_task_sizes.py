@@ -32,3 +32,7 @@ def merged_shuffles(spark, folder, as_if_large, monkeypatch):
 
 def test_references_are_checked_in_small_tasks(merged_shuffles):
     assert merged_shuffles("relationship_violations") == set()
+
+
+def test_repeated_values_are_counted_in_small_tasks(merged_shuffles):
+    assert merged_shuffles("unique_violations") == set()
