@@ -180,7 +180,7 @@ def _product_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
         return F.sum(cents(column).cast("double") * copies) / F.sum(copies) / 100
 
     return (
-        spread_lookup(items, "order_id", per_order, how="inner")
+        spread_lookup(items, "order_id", per_order, how="inner", sized=True)
         .groupBy("product_id")
         .agg(
             total("quantity").alias("total_units_sold"),

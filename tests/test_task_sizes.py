@@ -36,3 +36,7 @@ def test_references_are_checked_in_small_tasks(merged_shuffles):
 
 def test_repeated_values_are_counted_in_small_tasks(merged_shuffles):
     assert merged_shuffles("unique_violations") == set()
+
+
+def test_lines_meet_their_orders_in_small_tasks(merged_shuffles):
+    assert "order_id" not in merged_shuffles("top_products")
