@@ -17,7 +17,7 @@ from cupel.functions.numbers import (
 )
 from cupel.functions.rules import first_match
 from cupel.models import rollups, vocabulary
-from cupel.operators.skew import spread_lookup
+from cupel.operators.skew import keyed_like, spread_lookup
 
 # A customer's cash total: the column of the payment roll-up that it adds up.
 _CASH = {"total_paid": "amount_paid", "total_refunded": "amount_refunded"}
@@ -122,8 +122,9 @@ def dim_products(products: DataFrame, items: DataFrame, orders: DataFrame) -> Da
 
     `days_of_stock_remaining` assumes that the pace between the first and last sale goes on.
     """
-    sold = _product_sales(items, orders)
-    rows = spread_lookup(products, "product_id", sold).fillna(0, sold.columns[1:])
+    sold, ordered = _product_sales(items, orders), _product_orders(items, orders)
+    rows = spread_lookup(products, "product_id", sold, ordered)
+    rows = rows.fillna(0, [*sold.columns[1:], "orders_with_product"])
 
     # As decimals, these can be scaled for rounding without overflowing.
     units = F.col("total_units_sold").cast("decimal(20,0)")
@@ -186,7 +187,6 @@ def _product_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
             total("quantity").alias("total_units_sold"),
             total("line_total").cast(MONEY).alias("total_revenue"),
             total("item_margin").cast(MONEY).alias("total_margin"),
-            F.count_distinct("order_id").alias("orders_with_product"),
             line_mean("unit_price").alias("avg_selling_price"),
             line_mean("discount").alias("avg_discount"),
             line_mean("discount_pct").alias("avg_discount_pct"),
@@ -198,6 +198,16 @@ def _product_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def _product_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Counted apart from the sales, or a task would hold all their sums per product and order."""
+    lines = keyed_like(items, items.select("order_id", "product_id"))
+    known = orders.select("order_id").distinct()
+    ordered = spread_lookup(lines, "order_id", known, how="inner", sized=True)
+    return ordered.groupBy("product_id").agg(
+        F.count_distinct("order_id").alias("orders_with_product")
+    )
+
+
 def dim_dates(orders: DataFrame) -> DataFrame:
     """Every day from the first to the last order date. Weeks are ISO weeks, and Sunday is day 0."""
     day = F.col("date_key")

@@ -40,3 +40,10 @@ def test_repeated_values_are_counted_in_small_tasks(merged_shuffles):
 
 def test_lines_meet_their_orders_in_small_tasks(merged_shuffles):
     assert "order_id" not in merged_shuffles("top_products")
+
+
+def test_no_sums_are_held_per_product_and_order(spark, folder, merged_shuffles):
+    assert "order_id" not in merged_shuffles("dim_products")
+    plan = QUERIES["dim_products"](spark, folder)._jdf.queryExecution().executedPlan().toString()
+    held = re.findall(r"keys=\[product_id#\w+, order_id#\w+\], functions=\[(.*?)\]", plan)
+    assert set(held) == {""}
