@@ -78,7 +78,7 @@ def dim_customers(
 ) -> DataFrame:
     """One row per customer with order history, preferred channel, payments and loyalty tier."""
     # The join leaves each order's rows together, so the history needs no shuffle by order itself.
-    paid_orders = spread_lookup(orders, "order_id", rollups.payment_totals(payments))
+    paid_orders = spread_lookup(orders, "order_id", rollups.payment_totals(payments), sized=True)
     rows = customer_orders(customers, paid_orders, as_of, _preferred_channel(orders), **_CASH)
     net_paid = (F.col("total_paid") - F.col("total_refunded")).alias("net_paid")
     return rows.select(*rows.drop("loyalty_tier").columns, net_paid, "loyalty_tier")

@@ -47,3 +47,7 @@ def test_no_sums_are_held_per_product_and_order(spark, folder, merged_shuffles):
     plan = QUERIES["dim_products"](spark, folder)._jdf.queryExecution().executedPlan().toString()
     held = re.findall(r"keys=\[product_id#\w+, order_id#\w+\], functions=\[(.*?)\]", plan)
     assert set(held) == {""}
+
+
+def test_order_histories_are_built_in_small_tasks(merged_shuffles):
+    assert "order_id" not in merged_shuffles("dim_customers")
