@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cupel.functions.numbers import or_zero
 from cupel.models.layers import Layers
 from cupel.operators.frames import union_all
+from cupel.operators.skew import bucket_count
 from cupel.plans import steps
 from cupel.plans.merge import change_label
 from cupel.quality.measures import Tables
@@ -50,11 +51,13 @@ def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: `rows_before`, `rows_removed`, `rows_added` and `rows_after`, repeats included.
 
     An altered row is both removed and added. Stamps and unrounded means aren't compared. Only
-    128 bits of hash per row are shuffled, however wide the table is.
+    128 bits of hash per row are shuffled, however wide the table is, and nothing at all if both
+    states lie in the same buckets.
     """
     compared = [name for name, kind in after.dtypes if kind != "double" and name not in _STAMPS]
     values = ", ".join(f"{name}, {name} IS NULL" for name in compared)
-    hashes = f"xxhash64(0, {values}) AS high", f"xxhash64(1, {values}) AS low"
+    bucket_key = ["order_id"] if bucket_count("order_id", before, after) else []
+    hashes = *bucket_key, f"xxhash64(0, {values}) AS high", f"xxhash64(1, {values}) AS low"
     both = before.selectExpr(*hashes, "true AS old").union(after.selectExpr(*hashes, "false"))
     was, now = F.col("was"), F.col("now")
     totals = {
@@ -64,7 +67,7 @@ def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         "rows_after": now,
     }
     return (
-        both.groupBy("high", "low")
+        both.groupBy(*bucket_key, "high", "low")
         .agg(F.count_if("old").alias("was"), F.count_if(~F.col("old")).alias("now"))
         .agg(*(or_zero(F.sum(copies)).alias(name) for name, copies in totals.items()))
     )

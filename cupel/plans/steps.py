@@ -7,6 +7,7 @@ resumes: it is simply started again.
 import logging
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -18,16 +19,25 @@ from cupel.functions.dates import timestamp_literal
 from cupel.governance import dictionary, tags
 from cupel.models.layers import Layers
 from cupel.operators.frames import small_frame
-from cupel.operators.skew import keyed_like
+from cupel.operators.skew import bucket_count, keyed_like
 from cupel.quality import metrics, profile
 from cupel.quality.gates import Gate, Verdict
 from cupel.quality.measures import Tables
 from cupel.run import Run, files_digest
 from cupel.session import for_each
 from cupel.sources import schemas
+from cupel.sources.buckets import buckets_for
 from cupel.sources.feeds import FEEDS
 from cupel.sources.tables import MissingTable
-from cupel.sources.warehouse import GOLD_MODELS, LAYER_OF, RFM_SCORES, SILVER_MODELS, Warehouse
+from cupel.sources.warehouse import (
+    FACTS_BY_ORDER,
+    GOLD_MODELS,
+    JOINED_BY_ORDER,
+    LAYER_OF,
+    RFM_SCORES,
+    SILVER_MODELS,
+    Warehouse,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -85,16 +95,22 @@ def build_models(
     """Replace the named models, silver before gold, and put the stored tables into `layers`."""
     descriptions = dictionary.descriptions_of(warehouse)
 
-    def build(name):
-        table = warehouse.derived(name)
+    def build(name, buckets):
+        table = warehouse.derived(name, buckets)
         if not table.has(run.label):
             rows = layers[name].withColumn("_loaded_at", timestamp_literal(run.started_at))
             rows = dictionary.described(tags.mark_personal_columns(rows, name), name, descriptions)
-            table.replace(keyed_like(layers[name], rows), run.label)
+            source = "stg_orders" if name in FACTS_BY_ORDER else name
+            table.replace(keyed_like(layers[source], rows), run.label)
         return table.read(run.label)
 
-    for layer in (SILVER_MODELS, GOLD_MODELS):
-        layers.update(for_each(warehouse.spark, [name for name in layer if name in names], build))
+    if silver := [name for name in SILVER_MODELS if name in names]:
+        feeds = [name.removeprefix("stg_") for name in JOINED_BY_ORDER]
+        buckets = buckets_for(warehouse.spark, [layers[feed] for feed in feeds if feed in layers])
+        layers.update(for_each(warehouse.spark, silver, partial(build, buckets=buckets)))
+    if gold := [name for name in GOLD_MODELS if name in names]:
+        buckets = bucket_count("order_id", *(layers[name] for name in JOINED_BY_ORDER))
+        layers.update(for_each(warehouse.spark, gold, partial(build, buckets=buckets)))
 
 
 def log_anomalies(warehouse: Warehouse, layers: Layers, run: Run) -> dict[str, int]:

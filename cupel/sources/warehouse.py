@@ -32,6 +32,9 @@ DERIVED_TABLES = (*SILVER_MODELS, *GOLD_MODELS, RFM_SCORES)
 # The silver models that gate 2 and six gold models join or group on the order id.
 JOINED_BY_ORDER = ("stg_orders", "stg_order_items", "stg_payments", "stg_shipments")
 
+# The gold models that come out of those joins in the same buckets.
+FACTS_BY_ORDER = ("fact_sales", "fact_payment_summary", "fact_shipment_performance")
+
 LAYERS = {"bronze": tuple(FEEDS), "silver": SILVER_MODELS, "gold": (*GOLD_MODELS, RFM_SCORES)}
 LAYER_OF = {table: layer for layer, tables in LAYERS.items() for table in tables}
 
@@ -52,11 +55,11 @@ class Warehouse:
         """A feed's rows as they were loaded, each with the landing file that it came from."""
         return self._appended(f"bronze/{feed}", f"file_path string, {FEEDS[feed].schema}")
 
-    def derived(self, name: str) -> SnapshotTable:
-        """A silver or gold model, or the RFM scores."""
+    def derived(self, name: str, buckets: int | None = None) -> SnapshotTable:
+        """A model or the RFM scores. `buckets` is for new versions of those that go by order."""
         path = f"{self.root}/{LAYER_OF[name]}/{name}"
-        if name in JOINED_BY_ORDER:
-            return BucketedTable(self.spark, path, "order_id")
+        if name in (*JOINED_BY_ORDER, *FACTS_BY_ORDER):
+            return BucketedTable(self.spark, path, "order_id", buckets)
         return SnapshotTable(self.spark, path)
 
     def report(self, name: str) -> SnapshotTable:
