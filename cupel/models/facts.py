@@ -8,7 +8,13 @@ from cupel.functions.numbers import MONEY, amount_sum, cents, or_zero, percent
 from cupel.functions.rules import flag
 from cupel.models import rollups, vocabulary
 from cupel.operators.frames import union_all
-from cupel.operators.skew import distinct_count, keyed_like, spread_join, spread_lookup
+from cupel.operators.skew import (
+    bucket_count,
+    distinct_count,
+    keyed_like,
+    spread_join,
+    spread_lookup,
+)
 
 # An order's tally for a day has one bit for each known channel, and above them its number of rows.
 _CHANNEL_BITS = {channel: 1 << at for at, channel in enumerate(vocabulary.CHANNEL_COLUMNS)}
@@ -29,8 +35,7 @@ def sales(orders: DataFrame, customers: DataFrame, *order_rollups: DataFrame) ->
     repeaters = orders.groupBy("customer_id").agg(
         (F.min("order_id") < F.max("order_id")).alias("is_repeat_customer")
     )
-    buyers = keyed_like(customers, buyers)
-    headers = spread_join(_order_headers(orders), "customer_id", buyers, repeaters)
+    headers = _headers_with(orders, keyed_like(customers, buyers), repeaters)
     return rollups.with_rollups(headers, *order_rollups)
 
 
@@ -131,7 +136,7 @@ def fact_shipment_performance(
         F.col("segment").alias("customer_segment"),
         F.col("state").alias("customer_state"),
     )
-    context = spread_join(_order_headers(orders), "customer_id", keyed_like(customers, buyers))
+    context = _headers_with(orders, keyed_like(customers, buyers))
     return spread_join(shipments, "order_id", context, how="inner").select(
         "shipment_id",
         "order_id",
@@ -225,6 +230,22 @@ def _order_headers(orders: DataFrame) -> DataFrame:
     return keyed_like(orders, orders.withColumnsRenamed(names))
 
 
+def _headers_with(orders: DataFrame, buyers: DataFrame, *per_customer: DataFrame) -> DataFrame:
+    """Order headers with their customers' columns. Only two ids of an order leave its bucket."""
+    headers = _order_headers(orders)
+    if not bucket_count("order_id", orders):
+        return spread_join(headers, "customer_id", buyers, *per_customer)
+    ids = keyed_like(orders, orders.select("order_id", "customer_id").distinct())
+    found = spread_join(ids, "customer_id", buyers, *per_customer).withColumnsRenamed(
+        {"order_id": "_order", "customer_id": "_buyer"}
+    )
+    # For a second equality, Spark would shuffle both sides by both ids.
+    same_buyer = F.col("customer_id").between(F.col("_buyer"), F.col("_buyer"))
+    same_order = F.col("order_id") == F.col("_order")
+    joined = headers.join(found.hint("merge"), same_order & same_buyer, "left")
+    return keyed_like(orders, joined.drop("_order", "_buyer"))
+
+
 def _order_days(orders: DataFrame) -> DataFrame:
     """One `tally` per order and day. As all its readers need the same column, they share a pass."""
     channel = F.col("channel")

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.crosscheck import Statements
+from cupel.models.layers import Layers
 from cupel.plans.rebuild import rebuild
 from cupel.plans.restate import count_changes
 from cupel.run import Run
 from cupel.sources import buckets
 from cupel.sources.extract import read_bronze
-from cupel.sources.warehouse import GOLD_MODELS, JOINED_BY_ORDER, Warehouse
+from cupel.sources.warehouse import GOLD_MODELS, JOINED_BY_ORDER, SILVER_MODELS, Warehouse
 from tests import shop
 from tests.compare import assert_matches, connect
 
@@ -63,3 +64,12 @@ def test_two_states_in_the_same_buckets_are_compared_in_place(spark, warehouse,
     changes = count_changes(table.read("before"), table.read("after"))
     assert shuffles(changes) == []
     assert changes.collect() == [(101, 9, 5, 97)]
+
+
+@pytest.mark.parametrize("name", ["fact_sales", "fact_shipment_performance"])
+def test_only_the_ids_of_an_order_travel_to_its_customer(built, folder, as_if_large, name):
+    rows = Layers.over(built.read_all(SILVER_MODELS), shop.AS_OF)[name]
+    moved = set().union(*(columns for _, columns in shuffles(rows)))
+    assert "customer_state" in moved
+    assert moved.isdisjoint({"order_date", "order_total", "channel", "carrier", "sum"})
+    assert_matches(rows, connect(folder).sql(Statements().text(name)))
