@@ -11,7 +11,14 @@ from cupel.session import for_each
 from cupel.sources import schemas
 from cupel.sources.buckets import BucketedTable
 from cupel.sources.feeds import FEEDS
-from cupel.sources.tables import AppendTable, KeyedTable, MissingTable, Notes, SnapshotTable
+from cupel.sources.tables import (
+    AppendTable,
+    CompactTable,
+    KeyedTable,
+    MissingTable,
+    Notes,
+    SnapshotTable,
+)
 
 # The name of the warehouse in tags and metric results.
 DATABASE = "RETAIL"
@@ -60,7 +67,7 @@ class Warehouse:
         path = f"{self.root}/{LAYER_OF[name]}/{name}"
         if name in (*JOINED_BY_ORDER, *FACTS_BY_ORDER):
             return BucketedTable(self.spark, path, "order_id", buckets)
-        return SnapshotTable(self.spark, path)
+        return CompactTable(self.spark, path)
 
     def report(self, name: str) -> SnapshotTable:
         """A report that is stored for the dashboards."""

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +74,11 @@ def test_only_the_ids_of_an_order_travel_to_its_customer(built, folder, as_if_la
     assert "customer_state" in moved
     assert moved.isdisjoint({"order_date", "order_total", "channel", "carrier", "sum"})
     assert_matches(rows, connect(folder).sql(Statements().text(name)))
+
+
+@pytest.mark.parametrize("name", ["stg_order_items", "dim_customers"])
+def test_models_are_stored_compactly(built, name):
+    path = built.read(name).select("_metadata.file_path").first()[0]
+    ids = pq.read_metadata(path.removeprefix("file:")).row_group(0).column(0)
+    assert ids.compression == "ZSTD"
+    assert {"DELTA_BINARY_PACKED", "RLE_DICTIONARY"} & set(ids.encodings)
