@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.dates import days_between
-from cupel.functions.numbers import MONEY, amount_sum, cents, or_zero, percent
+from cupel.functions.numbers import MONEY, amount_sum, cents, distinct_beside_sums, or_zero, percent
 from cupel.functions.rules import flag
 from cupel.models import rollups, vocabulary
 from cupel.operators.frames import union_all
@@ -166,7 +166,7 @@ def fact_shipment_performance(
 def daily_orders(orders: DataFrame, *per_day: DataFrame) -> DataFrame:
     """What order headers determine of the daily revenue fact, then the columns of `per_day`."""
     amounts = orders.groupBy(F.col("order_date").alias("revenue_date")).agg(
-        F.count_distinct("customer_id").alias("unique_customers"),
+        distinct_beside_sums("customer_id").alias("unique_customers"),
         amount_sum("total_amount").alias("gross_revenue"),
         (F.sum(cents("total_amount")) / F.count("*") / 100).alias("avg_order_value"),
         F.min("total_amount").alias("min_order_value"),
@@ -201,7 +201,7 @@ def fact_daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
         "total_discount": total("discount").cast(MONEY),
         "total_line_revenue": total("line_total").cast(MONEY),
         "total_item_margin": total("item_margin").cast(MONEY),
-        "unique_products_sold": F.count_distinct("product_id"),
+        "unique_products_sold": distinct_beside_sums("product_id"),
     }
     is_dated = F.col("revenue_date").isNotNull()
     sold = (

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.numbers import MONEY, amount_mean, amount_sum, money_sum, rounded_ratio
+from cupel.functions.numbers import (
+    MONEY,
+    amount_mean,
+    amount_sum,
+    distinct_beside_sums,
+    money_sum,
+    rounded_ratio,
+)
 from cupel.models.facts import revenue_by_status
 from cupel.models.vocabulary import CHANNEL_COLUMNS, FINAL_STATUSES
 from cupel.operators.frames import side_by_side, small_frame, union_all
@@ -43,7 +50,7 @@ def daily_sales(sales: DataFrame) -> DataFrame:
     """The sales fact by day. Unlike in the daily revenue fact, `net_revenue` is cash."""
     return sales.groupBy(F.col("order_date").alias("revenue_date")).agg(
         F.count("*").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        distinct_beside_sums("customer_id").alias("unique_customers"),
         amount_sum("order_total").alias("gross_revenue"),
         money_sum("net_revenue").alias("net_revenue"),
         amount_mean("order_total").alias("avg_order_value"),

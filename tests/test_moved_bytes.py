@@ -10,6 +10,7 @@ from cupel.crosscheck import Statements
 from cupel.models.layers import Layers
 from cupel.plans.rebuild import rebuild
 from cupel.plans.restate import count_changes
+from cupel.queries import QUERIES
 from cupel.run import Run
 from cupel.sources import buckets
 from cupel.sources.extract import read_bronze
@@ -82,3 +83,11 @@ def test_models_are_stored_compactly(built, name):
     ids = pq.read_metadata(path.removeprefix("file:")).row_group(0).column(0)
     assert ids.compression == "ZSTD"
     assert {"DELTA_BINARY_PACKED", "RLE_DICTIONARY"} & set(ids.encodings)
+
+
+@pytest.mark.parametrize("name", ["daily_sales", "fact_daily_revenue"])
+def test_daily_sums_are_not_shuffled_per_customer_or_product(spark, folder, name):
+    rows = QUERIES[name](spark, folder)
+    by_value = [keys for keys, _ in shuffles(rows) if keys[0].endswith("_date") and keys[1:]]
+    assert {keys[-1] for keys in by_value} == {"gid"}
+    assert_matches(rows, connect(folder).sql(Statements().text(name)))
