@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.models import dimensions, facts, silver
-from cupel.operators.skew import keyed_like
+from cupel.operators.skew import dealt_into, keyed_like
 from cupel.sources import extract
 
 
@@ -15,13 +15,15 @@ class Layers(dict[str, DataFrame]):
     """Bronze, silver and gold frames by name, each opened or built on first use.
 
     `read` opens a bronze table. Assigning a stored table to a model's name makes later models
-    read it instead of computing it again.
+    read it instead of computing it again. Silver that is built while `buckets` is set comes in that
+    many partitions by order.
     """
 
     def __init__(self, read: Callable[[str], DataFrame], as_of: date):
         super().__init__()
         self._read = read
         self.as_of = as_of
+        self.buckets = 0
 
     @classmethod
     def over(cls, tables: Mapping[str, DataFrame], as_of: date) -> "Layers":
@@ -30,6 +32,10 @@ class Layers(dict[str, DataFrame]):
         layers.update(tables)
         return layers
 
+    def by_order(self, feed: str) -> DataFrame:
+        """A bronze table in the partitions that its silver model is to have."""
+        return dealt_into(self.buckets, "order_id", self[feed])
+
     def __missing__(self, name: str) -> DataFrame:
         rows = MODELS[name](self) if name in MODELS else self._read(name)
         if name.startswith("stg_"):
@@ -45,11 +51,11 @@ def layers_of(spark: SparkSession, folder: str, as_of: date = extract.EXTRACT_DA
 
 MODELS: dict[str, Callable[[Layers], DataFrame]] = {
     "stg_customers": lambda t: silver.stg_customers(t["customers"], t.as_of),
-    "stg_orders": lambda t: silver.stg_orders(t["orders"], t.as_of),
-    "stg_order_items": lambda t: silver.stg_order_items(t["order_items"], t["products"]),
+    "stg_orders": lambda t: silver.stg_orders(t.by_order("orders"), t.as_of),
+    "stg_order_items": lambda t: silver.stg_order_items(t["order_items"], t["products"], t.buckets),
     "stg_products": lambda t: silver.stg_products(t["products"]),
-    "stg_payments": lambda t: silver.stg_payments(t["payments"], t["orders"]),
-    "stg_shipments": lambda t: silver.stg_shipments(t["shipments"]),
+    "stg_payments": lambda t: silver.stg_payments(t["payments"], t["orders"], t.buckets),
+    "stg_shipments": lambda t: silver.stg_shipments(t.by_order("shipments")),
     "dim_customers": lambda t: dimensions.dim_customers(
         t["stg_customers"], t["stg_orders"], t["stg_payments"], t.as_of
     ),

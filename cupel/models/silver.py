@@ -2,6 +2,8 @@
 
 Nothing here removes repeats. The two lookups read bronze, so a repeated product or order
 multiplies its lines or payments; the first gate is what keeps such data out.
+
+Rows that will be stored in `buckets` of their order go there before columns are derived from them.
 """
 
 from datetime import date
@@ -14,7 +16,7 @@ from cupel.functions.numbers import MONEY, cents, or_zero, percent
 from cupel.functions.rules import all_present, first_match, flag
 from cupel.functions.text import lower_trimmed, upper_trimmed
 from cupel.models import vocabulary
-from cupel.operators.skew import keyed_like, spread_join
+from cupel.operators.skew import dealt_into, keyed_like, spread_join
 
 
 def stg_customers(customers: DataFrame, as_of: date) -> DataFrame:
@@ -58,7 +60,7 @@ def stg_orders(orders: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def stg_order_items(order_items: DataFrame, products: DataFrame) -> DataFrame:
+def stg_order_items(order_items: DataFrame, products: DataFrame, buckets: int = 0) -> DataFrame:
     """Order lines with total, discount share and margin.
 
     `discount` is an amount off the whole line. An unknown product or cost counts as costing 0.
@@ -72,7 +74,8 @@ def stg_order_items(order_items: DataFrame, products: DataFrame) -> DataFrame:
     # A gross too large for 64 bits comes out null, and any discount on it does round to 0%.
     gross_cents = F.try_multiply(quantity, cents("unit_price"))
     costs = keyed_like(products, products.select("product_id", "cost_price"))
-    return spread_join(keyed_like(order_items, lines), "product_id", costs, sized=True).select(
+    costed = spread_join(keyed_like(order_items, lines), "product_id", costs, sized=True)
+    return dealt_into(buckets, "order_id", costed).select(
         "order_item_id",
         "order_id",
         "product_id",
@@ -114,13 +117,13 @@ def clean_payments(payments: DataFrame) -> DataFrame:
     )
 
 
-def stg_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
+def stg_payments(payments: DataFrame, orders: DataFrame, buckets: int = 0) -> DataFrame:
     """Clean payments with their method group and the days since their order, if it is known."""
     method = F.col("payment_method")
     groups = {group: method.isin(*methods) for group, methods in vocabulary.METHOD_GROUPS.items()}
-    cleaned = keyed_like(payments, clean_payments(payments))
+    cleaned = keyed_like(payments, clean_payments(dealt_into(buckets, "order_id", payments)))
     order_dates = keyed_like(orders, orders.select("order_id", "order_date"))
-    return spread_join(cleaned, "order_id", order_dates, sized=True).select(
+    return spread_join(cleaned, "order_id", order_dates, sized=not buckets).select(
         "payment_id",
         "order_id",
         "payment_method",

@@ -107,6 +107,7 @@ def build_models(
     if silver := [name for name in SILVER_MODELS if name in names]:
         feeds = [name.removeprefix("stg_") for name in JOINED_BY_ORDER]
         buckets = buckets_for(warehouse.spark, [layers[feed] for feed in feeds if feed in layers])
+        layers.buckets = buckets
         layers.update(for_each(warehouse.spark, silver, partial(build, buckets=buckets)))
     if gold := [name for name in GOLD_MODELS if name in names]:
         buckets = bucket_count("order_id", *(layers[name] for name in JOINED_BY_ORDER))

@@ -91,3 +91,14 @@ def test_daily_sums_are_not_shuffled_per_customer_or_product(spark, folder, name
     by_value = [keys for keys, _ in shuffles(rows) if keys[0].endswith("_date") and keys[1:]]
     assert {keys[-1] for keys in by_value} == {"gid"}
     assert_matches(rows, connect(folder).sql(Statements().text(name)))
+
+
+@pytest.mark.parametrize("name", JOINED_BY_ORDER)
+def test_silver_reaches_its_buckets_without_its_derived_columns(spark, folder, as_if_large, name):
+    layers = Layers.over(read_bronze(spark, folder), shop.AS_OF)
+    layers.buckets = 4
+    stored = layers[name].repartition(4, "order_id")
+    moved = set().union(*(columns for _, columns in shuffles(stored)))
+    assert "order_id" in moved
+    assert moved.isdisjoint({"is_high_value", "line_total", "days_to_payment", "shipping_speed"})
+    assert_matches(stored, connect(folder).sql(Statements().text(name)))
