@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.crosscheck import Statements
+from cupel.governance import dictionary, glossary, inventory
 from cupel.models.layers import Layers
 from cupel.plans.rebuild import rebuild
 from cupel.plans.restate import count_changes
@@ -102,3 +103,12 @@ def test_silver_reaches_its_buckets_without_its_derived_columns(spark, folder, a
     assert "order_id" in moved
     assert moved.isdisjoint({"is_high_value", "line_total", "days_to_payment", "shipping_speed"})
     assert_matches(stored, connect(folder).sql(Statements().text(name)))
+
+
+def test_models_in_buckets_keep_their_descriptions_and_file_details(built):
+    tables = dictionary.data_dictionary(built).where("column_name = '*'").collect()
+    assert {row.model: row.description for row in tables} == glossary.TABLES
+    sales = built.read("fact_sales")
+    assert ".buckets" in sales.inputFiles()[0]
+    assert dictionary.table_description(sales) == glossary.TABLES["fact_sales"]
+    assert inventory.table_catalog({"fact_sales": sales}).first().row_count == sales.count()
