@@ -14,6 +14,7 @@ from cupel.functions.numbers import (
     or_zero,
     percent,
     rounded_ratio,
+    weighted_sum,
 )
 from cupel.functions.rules import first_match
 from cupel.models import rollups, vocabulary
@@ -175,7 +176,7 @@ def _product_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
     copies, returned = F.col("copies"), _if_positive(F.col("returned_copies"))
 
     def total(column, weight=copies):
-        return F.sum(F.col(column) * weight)
+        return weighted_sum(column, weight)
 
     def line_mean(column):
         return F.sum(cents(column).cast("double") * copies) / F.sum(copies) / 100

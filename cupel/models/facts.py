@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.dates import days_between
-from cupel.functions.numbers import MONEY, amount_sum, cents, distinct_beside_sums, or_zero, percent
+from cupel.functions.numbers import (
+    MONEY,
+    amount_sum,
+    cents,
+    distinct_beside_sums,
+    or_zero,
+    percent,
+    weighted_sum,
+)
 from cupel.functions.rules import flag
 from cupel.models import rollups, vocabulary
 from cupel.operators.frames import union_all
@@ -194,7 +202,7 @@ def fact_daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     """
 
     def total(column):
-        return F.sum(F.col(column) * F.shiftright("tally", len(_CHANNEL_BITS)))
+        return weighted_sum(column, F.shiftright("tally", len(_CHANNEL_BITS)))
 
     totals = {
         "total_units_sold": total("quantity"),

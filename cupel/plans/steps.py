@@ -18,13 +18,14 @@ from cupel.analytics import anomalies, rfm
 from cupel.functions.dates import timestamp_literal
 from cupel.governance import dictionary, tags
 from cupel.models.layers import Layers
+from cupel.models.rollups import ONE_PASS_SETTINGS
 from cupel.operators.frames import small_frame
 from cupel.operators.skew import bucket_count, keyed_like
 from cupel.quality import metrics, profile
 from cupel.quality.gates import Gate, Verdict
 from cupel.quality.measures import Tables
 from cupel.run import Run, files_digest
-from cupel.session import for_each
+from cupel.session import default_settings, for_each
 from cupel.sources import schemas
 from cupel.sources.buckets import buckets_for
 from cupel.sources.feeds import FEEDS
@@ -111,7 +112,8 @@ def build_models(
         layers.update(for_each(warehouse.spark, silver, partial(build, buckets=buckets)))
     if gold := [name for name in GOLD_MODELS if name in names]:
         buckets = bucket_count("order_id", *(layers[name] for name in JOINED_BY_ORDER))
-        layers.update(for_each(warehouse.spark, gold, partial(build, buckets=buckets)))
+        with default_settings(warehouse.spark, ONE_PASS_SETTINGS if buckets else {}):
+            layers.update(for_each(warehouse.spark, gold, partial(build, buckets=buckets)))
 
 
 def log_anomalies(warehouse: Warehouse, layers: Layers, run: Run) -> dict[str, int]:

@@ -2,10 +2,10 @@
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.numbers import or_zero, percent
+from cupel.functions.numbers import cents, or_zero, percent
 from cupel.operators.frames import small_frame, union_all
 from cupel.quality.measures import Tables
 
@@ -14,34 +14,34 @@ WHOLE_TABLE = "*"
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
 SKETCH_BITS = 14
 
+# The types whose `cents` are exact.
+_AMOUNTS = {f"decimal({digits},2)" for digits in range(2, 16)}
+
 
 def exact_statistics(tables: Tables) -> DataFrame:
     """One row per column with `row_count`, `null_count` and `distinct_count`.
 
     All columns of one type share a shuffle of narrow (column, value, count) rows, so each column
-    is read once and each task sends on only one copy of each value that it saw.
+    is read once and each task sends on only one copy of each value that it saw. Integers, dates
+    and amounts all travel as whole numbers, of which up to 64 neighbours share a row.
     """
     names, cells = [], defaultdict(list)
     for table_name, table in tables.items():
         by_type = defaultdict(list)
         for column, kind in table.dtypes:
-            by_type[kind].append(f"{len(names)}, `{column}`")
+            number = _as_whole_number(f"`{column}`", kind)
+            shared, value = (kind, F.col(f"`{column}`")) if number is None else ("bigint", number)
+            by_type[shared] += [F.lit(len(names)), value]
             names.append((len(names), table_name.upper(), column.upper()))
         for kind, pairs in by_type.items():
-            stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_no, value)"
-            cells[kind].append(table.selectExpr(stacked))
-
-    values = union_all(
-        union_all(of_type)
-        .groupBy("column_no", "value")
-        .count()
-        .selectExpr("column_no", "count", "if(value IS NULL, count, 0) AS nulls")
-        for of_type in cells.values()
-    )
+            stacked = F.stack(F.lit(len(pairs) // 2), *pairs).alias("column_no", "value")
+            cells[kind].append(table.select(stacked))
+
+    values = union_all(_tallies(union_all(of_type), kind) for kind, of_type in cells.items())
     figures = values.groupBy("column_no").agg(
         F.sum("count").alias("row_count"),
         F.sum("nulls").alias("null_count"),
-        F.count("*").alias("distinct_count"),
+        F.sum("distincts").alias("distinct_count"),
     )
     schema = "column_no int, table_name string, column_name string"
     columns = small_frame(figures.sparkSession, names, schema)
@@ -93,3 +93,25 @@ def profile(tables: Tables) -> DataFrame:
         entry(column, "DISTINCT_COUNT", F.col("distinct_count")),
     )
     return statistics.select("table_name", F.inline(entries)).distinct()
+
+
+def _as_whole_number(column: str, kind: str) -> Column | None:
+    """A bigint that differs exactly where the column's values do, if their type has one."""
+    if kind in _AMOUNTS:
+        return cents(column)
+    if kind == "date":
+        return F.unix_date(column).cast("bigint")
+    return F.col(column).cast("bigint") if kind in ("int", "bigint") else None
+
+
+def _tallies(cells: DataFrame, kind: str) -> DataFrame:
+    """Rows whose `count`, `nulls` and `distincts` add up to those of their `column_no`."""
+    count = F.count("*").alias("count")
+    if kind == "bigint":
+        words = cells.groupBy("column_no", F.shiftright("value", 6).alias("value"))
+        seen = F.expr("bit_count(bit_or(shiftleft(1L, CAST(value & 63 AS INT))))")
+        groups = words.agg(count, F.coalesce(seen, F.lit(1)).alias("distincts"))
+    else:
+        groups = cells.groupBy("column_no", "value").agg(count, F.lit(1).alias("distincts"))
+    nulls = "if(value IS NULL, count, 0) AS nulls"
+    return groups.selectExpr("column_no", "count", nulls, "distincts")
