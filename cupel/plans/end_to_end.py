@@ -7,7 +7,7 @@ from cupel.quality.gates import ENFORCING, Gates
 from cupel.run import Run
 from cupel.sources.landing import LandingFolder
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming.ingest import start_ingest
+from cupel.streaming.ingest import load_waiting
 
 
 def landing_to_gold(
@@ -18,5 +18,5 @@ def landing_to_gold(
     The run is named after the date and the state of bronze. So after a stop the job picks up
     where it was, and with nothing new it changes nothing.
     """
-    start_ingest(landing, warehouse, every=None).awaitTermination()
+    load_waiting(landing, warehouse)
     return refresh(warehouse, Run.for_state(as_of, warehouse.bronze_state()), gates)

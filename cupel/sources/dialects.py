@@ -50,17 +50,7 @@ def typed_records(records: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame
     The fault holds the record's first field and the leftmost value that doesn't fit its column.
     A blank record is one empty field. A quote that is never closed is a fault in every dialect.
     """
-    nulls = ", ".join(map(sql_text, dialect.null_words))
-    quoted = f"regexp_extract_all(',' || record, {sql_text(f',({_FIELD})')})"
-    plain = f"split(record, ',', {len(feed.columns) + 1})"
-    # No filter moves through a generator, so a record is cut once however its fields are used.
-    cut = f"explode(array(if(contains(record, '\"'), {quoted}, {plain}))) AS fields"
-    texts = {name: _unquoted(f"trim(get(fields, {at}))") for at, name in enumerate(feed.columns)}
-    fields = records.selectExpr("*", cut).selectExpr(
-        "*",
-        *(f"if({text} IN ({nulls}), NULL, {text}) AS {name}_text" for name, text in texts.items()),
-    )
-    typed = fields.selectExpr(
+    typed = _with_field_texts(records, feed, dialect).selectExpr(
         "*", *(f"{_typed(f'{name}_text', kind)} AS {name}" for name, kind in feed.columns.items())
     )
 
@@ -78,6 +68,29 @@ def typed_records(records: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame
     return typed.selectExpr("file_path", *feed.columns, f"CASE {' '.join(faults)} END AS fault")
 
 
+def _with_field_texts(records: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame:
+    """The records with their `fields`, and each column's cleaned field as `<name>_text`.
+
+    Every step is a projection of its own, so that its code is generated once. Nested, the steps
+    add up to a method of over 8,000 bytes, which the JVM interprets instead of compiling.
+    """
+    nulls = f"array({', '.join(map(sql_text, dialect.null_words))})"
+    quoted = f"regexp_extract_all(',' || record, {sql_text(f',({_FIELD})')})"
+    plain = f"split(record, ',', {len(feed.columns) + 1})"
+    # No filter moves through a generator, so a record is cut once however its fields are used.
+    cut = f"explode(array(if(contains(record, '\"'), {quoted}, {plain}))) AS fields"
+    texts = [f"{name}_text" for name in feed.columns]
+    steps = (
+        [f"trim(get(fields, {at})) AS {text}" for at, text in enumerate(texts)],
+        [f"{_unquoted(text)} AS {text}" for text in texts],
+        [f"if(array_contains({nulls}, {text}), NULL, {text}) AS {text}" for text in texts],
+    )
+    rows = records.selectExpr("*", cut)
+    for step in steps:
+        rows = rows.selectExpr(*records.columns, "fields", *step)
+    return rows
+
+
 def _unquoted(field: str) -> str:
     """SQL for a field's text without the quotes that enclose it."""
     inside = f"replace(substr({field}, 2, length({field}) - 2), '\"\"', '\"')"

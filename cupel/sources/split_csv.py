@@ -21,7 +21,8 @@ MAX_RECORD_BYTES = 8 * 1024**2
 
 # A field within a whole text. An unclosed one runs up to the file's last line end.
 _FIELD = r'(?: *+"(?:[^"\n]++|\n(?!\z)|"")*+)?+[^,\n]*+'
-_RECORD = rf"(?:\A\uFEFF)?+(?!\z)({_FIELD}(?:,{_FIELD})*+)\n?"
+# A line without a quote is a record as it stands, so its fields needn't be told apart.
+_RECORD = rf'(?:\A\uFEFF)?+(?!\z)([^"\n]*+(?!")|{_FIELD}(?:,{_FIELD})*+)\n?'
 
 _SPLIT = ["file_path", "split"]
 
